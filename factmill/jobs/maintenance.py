@@ -1,0 +1,231 @@
+"""Jobs that keep stored facts current over several runs: reloads, backfills and corrections."""
+
+from __future__ import annotations
+
+import datetime as dt
+import json
+from dataclasses import replace
+from itertools import pairwise
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from factmill.jobs.workspace import (
+    DAILY_FLOW,
+    YEAR_2020,
+    new_runner,
+    recipe,
+    recipe_document,
+    recipes,
+)
+from factmill.model import ROW_ID, RUN_ID, Run
+from factmill.operators.blend_join import affected_targets
+from factmill.operators.changes import Update, Upsert, with_keys, without_keys
+from factmill.operators.checks import run_counts
+from factmill.operators.columns import project
+from factmill.operators.dedup import dedup_preferred
+from factmill.operators.stamps import stamp
+from factmill.plans.reading import read_recipe_folder
+from factmill.session import together
+from factmill.sources.raw import as_loaded_before
+from factmill.sources.store import FactStore
+
+MID_YEAR = dt.date(2020, 7, 1)
+
+# How long a scheduled run waits after the end of its range for stragglers to land.
+GRACE = dt.timedelta(days=2)
+
+
+def months(run_id: int, first: int, last: int) -> Run:
+    """The run that covers the months ``first`` to ``last`` of the reporting year."""
+    year = YEAR_2020.start.year
+    return Run(run_id, dt.date(year, first, 1), dt.date(year + last // 12, last % 12 + 1, 1))
+
+
+def run_single_recipe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run one recipe, given as JSON text, with the default run id and date range."""
+    document = recipe_document("collect_outcomes")
+    coarsening = document["ingredients"]["coarsening"]
+    coarsening["aggregations"] = {" Total_Amount": coarsening["aggregations"]["sum_outcome_amount"]}
+    return new_runner(spark, data_dir).run(json.dumps(document))
+
+
+def recipe_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What reloading June onwards would insert into, and replace in, the mid-year ``crm`` fact."""
+    runner, collect = new_runner(spark, data_dir), recipe("collect_crm")
+    runner.reading(as_loaded_before(runner.raw, MID_YEAR)).run(collect, YEAR_2020)
+    return runner.run(collect, months(2, 6, 12), dry_run=True)
+
+
+def flow_quarterly_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calls after the daily flow has run once per quarter, on what had landed by then."""
+    runner, flow = new_runner(spark, data_dir), read_recipe_folder(spark, DAILY_FLOW)
+    for quarter in range(1, 5):
+        run = months(quarter, 3 * quarter - 2, 3 * quarter)
+        runner.reading(as_loaded_before(runner.raw, run.end + GRACE)).run_all(flow, run)
+    calls = runner.store.read("calls")
+    joined = [name for blend in recipes("blend_dispositions", "blend_outcomes") for name in blend.rule.outputs]
+    return calls.select(*calls.drop(*joined).columns, *joined)
+
+
+def backfill_late_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calls after a mid-year load and a later one that goes back over June for late rows."""
+    runner, collect = new_runner(spark, data_dir), recipe("collect_calls")
+    runner.reading(as_loaded_before(runner.raw, MID_YEAR)).run(collect, months(1, 1, 6))
+    return runner.run(collect, months(2, 6, 12))
+
+
+def run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many ``outcomes`` rows each of the five latest of six overlapping loads wrote last."""
+    runner, collect = new_runner(spark, data_dir), recipe("collect_outcomes")
+    for number, (first, last) in enumerate(pairwise((1, 3, 5, 7, 9, 11, 12)), start=1):
+        runner.run_all([collect], months(10 * number, first, last))
+    return run_counts(runner.store.read("outcomes"))
+
+
+def upsert_clears_blended_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The credited calls after December is reloaded: replaced rows await their next blend."""
+    runner = new_runner(spark, data_dir)
+    runner.run_all(recipes("collect_calls", "collect_outcomes", "blend_outcomes"), YEAR_2020)
+    return runner.run(recipe("collect_calls"), months(2, 12, 12))
+
+
+def update_matched_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``crm`` fact with each worth overwritten by its latest correction over a week late."""
+    runner = new_runner(spark, data_dir)
+    runner.run_all(recipes("collect_crm"), YEAR_2020)
+    crm = runner.store.fact("crm").spec
+    late = runner.raw("crm").where("customer_id is not null and datediff(loaded_at, data_date) > 7")
+    corrections = project(
+        late,
+        {
+            "customer_id": "trim(customer_id)",
+            "date_data": "data_date",
+            "num_attrib": "customer_num_attrib",
+            "time_corrected": "loaded_at",
+        },
+    )
+    latest = dedup_preferred(corrections, crm.key, "time_corrected desc, num_attrib desc")
+    runner.store.commit(Update(crm, latest, run_id=2))
+    return runner.store.read("crm")
+
+
+def fact_schema_widening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A fact created empty, loaded, and loaded again by a recipe that reorders and adds columns."""
+
+    def collecting(*columns: str) -> dict:
+        document = recipe_document("collect_crm")
+        extract = document["ingredients"]["expression_extract"]
+        extract["expression_list"] = {name: extract["expression_list"][name] for name in columns}
+        return document
+
+    runner = new_runner(spark, data_dir)
+    narrow = collecting("customer_id", "date_data", "num_attrib")
+    runner.run(narrow, replace(YEAR_2020, end=YEAR_2020.start))
+    runner.run(narrow, months(2, 1, 7))
+    wide = collecting("cat_attrib", "num_attrib", "date_data", "customer_id")
+    return runner.run(wide, months(3, 7, 12))
+
+
+def dispositions_with_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The row ids of the dispositions after two overlapping loads; later inserts get higher ids."""
+    document = recipe_document("collect_dispositions")
+    document["target_fact"]["row_ids"] = True
+    runner = new_runner(spark, data_dir)
+    runner.run(document, months(1, 1, 7))
+    stored = runner.run(document, months(2, 7, 12))
+    return stored.select("agent_id", "time_disposition_made", RUN_ID, ROW_ID)
+
+
+def union_current_run_only(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A union of spend and worth that skipped the second of three runs, and so lacks its rows."""
+    runner = new_runner(spark, data_dir)
+    loads, union = recipes("collect_outcomes", "collect_crm"), recipe("union_customer_measures")
+    runner.run_all([*loads, union], months(1, 1, 4))
+    runner.run_all(loads, months(2, 5, 8))
+    runner.run_all([*loads, union], months(3, 8, 12))
+    return runner.store.read(union.target_id)
+
+
+def join_affected_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calls that the outcome blend has to revisit after June's outcomes are reloaded."""
+    runner = new_runner(spark, data_dir)
+    runner.run_all(recipes("collect_calls", "collect_outcomes"), YEAR_2020)
+    runner.run_all(recipes("collect_outcomes"), months(2, 6, 6))
+    calls, outcomes = runner.store.fact("calls"), runner.store.fact("outcomes")
+    return affected_targets(
+        calls.rows,
+        outcomes.rows,
+        recipe("blend_outcomes").rule,
+        target_key=calls.spec.key,
+        source_key=outcomes.spec.key,
+        run_id=2,
+    ).select("call_id", "customer_id", "time_call_start")
+
+
+def join_backfill_delta_scope(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The credits after the first half-year's outcomes are backfilled and blended incrementally."""
+    runner, credit = new_runner(spark, data_dir), recipes("collect_outcomes", "blend_outcomes")
+    runner.run_all(recipes("collect_calls"), YEAR_2020)
+    runner.run_all(credit, months(1, 7, 12))
+    runner.run_all(credit, months(2, 1, 6))
+    return runner.store.read("calls").select("call_id", "sum_outcome_amount", RUN_ID)
+
+
+def join_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each call's credit before and after later calls arrive and the blend is redone in full."""
+    runner = new_runner(spark, data_dir)
+    (calls,) = runner.draft(YEAR_2020).apply(recipe("collect_calls")).staged("calls")
+    early = F.col("time_call_start") < F.lit(MID_YEAR)
+
+    _store_calls(runner.store, calls.where(early), run_id=1)
+    runner.run_all(recipes("collect_outcomes", "blend_outcomes"), YEAR_2020)
+    before = runner.store.read("calls").selectExpr("call_id", "sum_outcome_amount as amount_before")
+
+    _store_calls(runner.store, calls.where(~early), run_id=2)
+    refresh = recipe_document("blend_outcomes")
+    refresh["ingredients"]["scope"] = "full"
+    after = runner.run(refresh, Run(2)).join(before.dropna(), "call_id", "left")
+    return after.select("call_id", "amount_before", "sum_outcome_amount", RUN_ID)
+
+
+def rollup_changed_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly distinct customers and medians per agent, kept exact as calls land after mid-November."""
+    runner, rollup = new_runner(spark, data_dir), recipe("rollup_agent_reach")
+    (calls,) = runner.draft(YEAR_2020).apply(recipe("collect_calls")).staged("calls")
+    landed = as_loaded_before(runner.raw, dt.date(2020, 11, 15))("calltable")
+    known = landed.select("call_id").distinct()
+    for run_id, arrivals in enumerate((with_keys, without_keys), start=1):
+        _store_calls(runner.store, arrivals(calls, known, ["call_id"]), run_id)
+        runner.run_all([rollup], Run(run_id))
+    return runner.store.read(rollup.target_id)
+
+
+def rollup_retract_failed_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-time callers per quarter after two loads, under both policies for those who call again."""
+    runner, rollups = new_runner(spark, data_dir), {}
+    for policy in ("keep", "retract"):
+        rollups[policy] = recipe_document("rollup_one_time_callers")
+        rollups[policy]["target_fact"]["id"] += f"_{policy}"
+        rollups[policy]["ingredients"]["retract"] = policy == "retract"
+
+    def load(arrivals: DataFrame, run_id: int) -> list[DataFrame]:
+        _store_calls(runner.store, arrivals, run_id)
+        return together(
+            spark,
+            lambda policy: runner.run(rollups[policy], Run(run_id)).select(
+                F.lit(policy).alias("policy"), "*"
+            ),
+            list(rollups),
+        )
+
+    (calls,) = runner.draft(YEAR_2020).apply(recipe("collect_calls")).staged("calls")
+    early = F.col("time_call_start") < F.lit(dt.date(2020, 8, 15))
+    load(calls.where(early), run_id=1)
+    kept, retracted = load(calls.where(~early), run_id=2)
+    return kept.union(retracted)
+
+
+def _store_calls(store: FactStore, calls: DataFrame, run_id: int) -> None:
+    """Upsert already collected calls as the given run."""
+    store.commit(Upsert(recipe("collect_calls").target, stamp(calls, run_id), run_id))
