@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from factmill.jobs.workspace import DAILY_FLOW, YEAR_2020, new_runner, raw_tables, recipe, recipes
 from factmill.model import ROW_ID, RUN_ID, Run
 from factmill.operators.checks import filled_counts
+from factmill.plans.recipes import fuse_blends
 from factmill.plans.runner import Runner
 from factmill.sources.raw import RawTables
 from factmill.sources.scratch import fresh_path
@@ -21,7 +22,7 @@ def run_call_centre(spark: SparkSession, raw: RawTables, namespace: str, run: Ru
     runner = Runner(spark, namespace, raw)
     collects = recipes("collect_calls", "collect_outcomes", "collect_crm", "collect_dispositions")
     blends = recipes("blend_neighbour_calls", "blend_dispositions", "blend_outcomes")
-    runner.run_all(collects + blends, run)
+    runner.run_all(collects + fuse_blends(blends), run)
     return runner.store.read("calls")
 
 

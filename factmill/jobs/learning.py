@@ -109,7 +109,7 @@ def learn_customer_segments(spark: SparkSession, data_dir: str, segments: int =
 
 def segment_customers(customers: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     """Add ``segment`` by k-means on the standardised logarithms of the three measures."""
-    if customers.isEmpty():
+    if customers.count() < 2:
         return customers.withColumn("segment", F.lit(0))
     logarithms = {f"log_{name}": f"log1p({name})" for name in _CUSTOMER_MEASURES}
     points = derive(customers, logarithms)

@@ -26,6 +26,7 @@ from factmill.operators.columns import project
 from factmill.operators.dedup import dedup_preferred
 from factmill.operators.stamps import stamp
 from factmill.plans.reading import read_recipe_folder
+from factmill.plans.recipes import fuse_blends
 from factmill.session import together
 from factmill.sources.raw import as_loaded_before
 from factmill.sources.store import FactStore
@@ -59,7 +60,7 @@ def recipe_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flow_quarterly_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calls after the daily flow has run once per quarter, on what had landed by then."""
-    runner, flow = new_runner(spark, data_dir), read_recipe_folder(spark, DAILY_FLOW)
+    runner, flow = new_runner(spark, data_dir), fuse_blends(read_recipe_folder(spark, DAILY_FLOW))
     for quarter in range(1, 5):
         run = months(quarter, 3 * quarter - 2, 3 * quarter)
         runner.reading(as_loaded_before(runner.raw, run.end + GRACE)).run_all(flow, run)

@@ -69,8 +69,10 @@ def approx_distinct_callers(spark: SparkSession, data_dir: str) -> DataFrame:
     Each day is sketched once, and its sketch is merged into the 28 days that it counts for.
     """
     calls = draft(spark, data_dir, "collect_calls").read("calls")
+    # Ids are hashed first, because a sketch would ignore the empty text.
+    callers = F.hll_sketch_agg(F.xxhash64("customer_id"), _SKETCH_LOG_SIZE)
     days = calls.groupBy(F.to_date("time_call_start").alias("day")).agg(
-        F.count("*").alias("calls"), F.hll_sketch_agg("customer_id", _SKETCH_LOG_SIZE).alias("callers")
+        F.count("*").alias("calls"), callers.alias("callers")
     )
     return (
         days.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(TRAILING_DAYS - 1))))

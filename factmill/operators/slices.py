@@ -39,22 +39,19 @@ def slice_hot_keys(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     if total <= share:
         return None
 
-    key_hash = F.xxhash64(F.lit(_SEED), *map(quoted, key))
-    place = F.struct(key_hash.alias("key_hash"), *map(quoted, order))
+    key_hash = f"xxhash64({', '.join(['0', *map(quoted, key)])})"
+    place = F.expr(f"struct({key_hash} as key_hash, {', '.join(map(quoted, order))})")
     places = rows.select(place.alias("place"))
     cuts = _choose_cuts(places, share)
     if not cuts:
         return None
 
-    hot_hashes = _constant_array({str(cut.key_hash) for cut in cuts}, T.LongType())
-    boundaries = _constant_array({cut.place for cut in cuts}, places.schema[0].dataType)
-    sliced = rows.withColumn(SLICE, F.when(F.array_contains(hot_hashes, key_hash), 0))
-    # A binary search for the number of cuts at or before the row, one projection per step.
-    for bit in reversed(range(len(cuts).bit_length())):
-        further = F.col(SLICE) + (1 << bit)
-        passed = F.try_element_at(boundaries, further) <= place
-        sliced = sliced.withColumn(SLICE, F.when(passed, further).otherwise(F.col(SLICE)))
-    return sliced
+    hot_hashes = ", ".join(sorted({f"{cut.key_hash}L" for cut in cuts}))
+    is_hot = F.expr(f"{key_hash} in ({hot_hashes})")
+    # One JSON text is much quicker to send to Spark than a literal for each cut.
+    listed = F.lit("[" + ",".join(sorted({cut.place for cut in cuts})) + "]")
+    boundaries = F.sort_array(F.from_json(listed, T.ArrayType(places.schema[0].dataType)))
+    return rows.withColumn(SLICE, F.when(is_hot, _count_up_to(place, boundaries, len(cuts))))
 
 
 def _choose_cuts(places: DataFrame, share: float) -> list[Row]:
@@ -75,7 +72,13 @@ def _choose_cuts(places: DataFrame, share: float) -> list[Row]:
     )
 
 
-def _constant_array(json_items: set[str], item_type: T.DataType) -> Column:
-    """A sorted array constant, sent to Spark as one text rather than item by item."""
-    text = "[" + ",".join(sorted(json_items)) + "]"
-    return F.sort_array(F.from_json(F.lit(text), T.ArrayType(item_type)))
+def _count_up_to(place: Column, boundaries: Column, size: int) -> Column:
+    """How many of at most ``size`` sorted boundaries are not above ``place``, by binary search."""
+
+    def advance(passed: Column, step: Column) -> Column:
+        further = passed + step
+        return F.when(F.try_element_at(boundaries, further) <= place, further).otherwise(passed)
+
+    steps = [1 << bit for bit in reversed(range(size.bit_length()))]
+    # Knowing that the count is never null, Spark can filter for hot rows without searching.
+    return F.coalesce(F.aggregate(F.lit(steps), F.lit(0), advance), F.lit(0))

@@ -34,6 +34,28 @@ class Frame(Enum):
         return self in (Frame.BEFORE, Frame.UP_TO_HERE, Frame.WHOLE)
 
 
+# Where a frame ends when it is walked from the end of the partition that it touches.
+_FRAME_END = {
+    Frame.BEFORE: "1 preceding",
+    Frame.UP_TO_HERE: "current row",
+    Frame.FROM_HERE: "current row",
+    Frame.AFTER: "1 preceding",
+    Frame.WHOLE: "unbounded following",
+}
+
+# Which whole slices a frame covers besides the part of its own.
+_OUTSIDE = {
+    Frame.BEFORE: Frame.BEFORE,
+    Frame.UP_TO_HERE: Frame.BEFORE,
+    Frame.FROM_HERE: Frame.AFTER,
+    Frame.AFTER: Frame.AFTER,
+    Frame.WHOLE: Frame.WHOLE,
+}
+
+# Spark's own `first` and `last` aggregates depend on the order in which rows happen to arrive.
+_BY_PLACE = {"first": "min_by", "last": "max_by"}
+
+
 @dataclass(frozen=True, eq=False)
 class Fold:
     """The ``sum``, ``min``, ``max``, ``first`` or ``last`` of the non-null values in a frame."""
@@ -91,31 +113,30 @@ class SplitWindow:
 
     def _carries(self, rows: DataFrame, folds: Mapping[str, Fold]) -> DataFrame:
         """For each slice, what the slices of its key contribute to each fold from outside."""
-        place = ", ".join(map(quoted, self._order))
-        summary = {"first": "min_by({0}, {1})", "last": "max_by({0}, {1})"}
+        place = f"struct({', '.join(map(quoted, self._order))})"
+
+        def summary(function: str, value: str) -> Column:
+            if function in _BY_PLACE:
+                return F.expr(f"{_BY_PLACE[function]}({value}, if({value} is null, null, {place}))")
+            return F.expr(f"{function}({value})")
+
         summaries = (
             rows.where(F.isnotnull(SLICE))
-            .groupBy(*map(quoted, self._key), SLICE)
-            .agg(
-                *(
-                    F.expr(
-                        summary.get(fold.function, fold.function + "({0})").format(
-                            _input(name), f"if({_input(name)} is null, null, struct({place}))"
-                        )
-                    ).alias(_input(name))
-                    for name, fold in folds.items()
-                )
-            )
+            .groupBy(self._slice_id().alias("_slice_id"))
+            .agg(*(summary(f.function, _input(n)).alias(_input(n)) for n, f in folds.items()))
+            .select("*", "_slice_id.*")
         )
-        outside = {Frame.UP_TO_HERE: Frame.BEFORE, Frame.FROM_HERE: Frame.AFTER}
-        across = {name: replace(f, frame=outside.get(f.frame, f.frame)) for name, f in folds.items()}
+        across = {name: replace(fold, frame=_OUTSIDE[fold.frame]) for name, fold in folds.items()}
         carries = summaries.withColumns(_windowed(across, self._key, [SLICE]))
-        return carries.select(F.struct(*map(quoted, self._key), SLICE, *folds).alias("_carry"))
+        return carries.select("_slice_id", F.struct(*folds).alias("_carry"))
+
+    def _slice_id(self) -> Column:
+        """Identifies a row's slice, even if its key is null. Null outside the hot keys."""
+        return F.when(F.isnotnull(SLICE), F.struct(SLICE, *map(quoted, self._key)))
 
     def _add_carries(
         self, folded: DataFrame, carries: DataFrame, folds: Mapping[str, Fold]
     ) -> DataFrame:
-        same_slice = all_of(f"{name} <=> _carry.{name}" for name in map(quoted, [*self._key, SLICE]))
         results = {}
         for name, fold in folds.items():
             data_type = folded.schema.toNullable()[name].dataType
@@ -127,8 +148,8 @@ class SplitWindow:
                 result = combine(fold.function, *parts, data_type)
             results[name] = result.cast(data_type)
         # There is one carry per slice, and the number of slices does not grow with the data.
-        joined = folded.join(F.broadcast(carries), same_slice, "left")
-        return joined.withColumns(results).drop("_carry")
+        joined = folded.join(F.broadcast(carries), self._slice_id() == F.col("_slice_id"), "left")
+        return joined.withColumns(results).drop(*carries.columns)
 
 
 def combine(function: str, earlier: Column, later: Column, data_type: T.DataType) -> Column:
@@ -169,15 +190,6 @@ def _windowed(
     return {name: F.expr(windowed(fold, _input(name))) for name, fold in folds.items()}
 
 
-_FRAME_END = {
-    Frame.BEFORE: "1 preceding",
-    Frame.AFTER: "1 preceding",
-    Frame.UP_TO_HERE: "current row",
-    Frame.FROM_HERE: "current row",
-    Frame.WHOLE: "unbounded following",
-}
-
-
 def _input(name: str) -> str:
     return f"_input_{name}"
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 import hashlib
 import inspect
 import json
+import posixpath
 from collections.abc import Callable, Mapping
 from typing import Any, TypeVar
 
@@ -55,6 +56,14 @@ def read_recipe(recipe: RecipeLike, name: str | None = None) -> Recipe:
         raise RecipeError(f"{name}: {error}" if name else str(error)) from None
 
 
+def read_recipe_file(spark: SparkSession, path: str) -> Recipe:
+    folder, name = posixpath.split(path)
+    files = Folder(spark, folder or ".")
+    if not files.holds(name):
+        raise RecipeError(f"there is no recipe file {path}")
+    return read_recipe(files.read_text(name), name)
+
+
 def read_recipe_folder(spark: SparkSession, folder: str) -> list[Recipe]:
     """The recipes in a folder's ``.json`` files, in file-name order."""
     files = Folder(spark, folder)

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 
@@ -66,6 +67,11 @@ class _BlendingRecipe(Recipe, ABC):
     def target_id(self) -> str:
         return self.target
 
+    @property
+    def rewrites_all(self) -> bool:
+        """Whether every row of the target is written again."""
+        return True
+
 
 @dataclass(frozen=True)
 class CollectFact(_BuildingRecipe):
@@ -129,9 +135,13 @@ class BlendJoin(_BlendingRecipe):
     def rereads(self) -> list[str]:
         return [self.target_id, self.source_id]
 
+    @property
+    def rewrites_all(self) -> bool:
+        return self.rule.scope == "full"
+
     def change(self, facts: Facts, raw: RawTables, run: Run) -> Update | Rewrite:
         target, source = facts(self.target_id), facts(self.source_id)
-        kind, blend = (Rewrite, blend_join) if self.rule.scope == "full" else (Update, join_patch)
+        kind, blend = (Rewrite, blend_join) if self.rewrites_all else (Update, join_patch)
         rows = blend(
             target.rows,
             source.rows,
@@ -154,3 +164,40 @@ class BlendWindow(_BlendingRecipe):
     def change(self, facts: Facts, raw: RawTables, run: Run) -> Rewrite:
         spec, rows = facts(self.target_id)
         return Rewrite(spec, blend_window(rows, self.rule, key=spec.key, run_id=run.id), run.id)
+
+
+@dataclass(frozen=True)
+class FusedBlends(_BlendingRecipe):
+    """Successive blends of one fact as a single step, each seeing the result of the one before."""
+
+    blends: tuple[_BlendingRecipe, ...]
+
+    @property
+    def rereads(self) -> list[str]:
+        return [fact_id for blend in self.blends for fact_id in blend.rereads]
+
+    def change(self, facts: Facts, raw: RawTables, run: Run) -> Rewrite:
+        target = facts(self.target_id)
+
+        def facts_so_far(fact_id: str) -> Fact:
+            return target if fact_id == self.target_id else facts(fact_id)
+
+        for blend in self.blends:
+            target = Fact(target.spec, blend.change(facts_so_far, raw, run).applied_to(target.rows))
+        return Rewrite(target.spec, target.rows, run.id)
+
+
+def fuse_blends(recipes: Iterable[Recipe]) -> list[Recipe]:
+    """Let neighbouring blends of a fact share one write, if any of them rewrites it whole anyway.
+
+    The results are the same. It pays when the blends do not read each other's columns, because
+    Spark then leaves the earlier blends out of the passes that the later ones make.
+    """
+    fused = []
+    for target, group in groupby(recipes, lambda r: isinstance(r, _BlendingRecipe) and r.target):
+        steps = tuple(group)
+        if target and len(steps) > 1 and any(step.rewrites_all for step in steps):
+            names, digests = zip(*((step.name, step.digest) for step in steps))
+            steps = (FusedBlends(" + ".join(names), "+".join(digests), target, steps),)
+        fused += steps
+    return fused

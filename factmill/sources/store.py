@@ -31,12 +31,15 @@ from factmill.model import ROW_ID, Fact, FactSpec, check_fact_id
 from factmill.operators.changes import Change, Rewrite, Upsert, conform
 from factmill.operators.checks import PROBLEM, judged_keys, key_violations
 from factmill.operators.stamps import assign_row_ids
-from factmill.session import configure
+from factmill.session import configure, shuffle_partitions
 from factmill.sources.files import Folder
 
 _PERIOD = "_period"
 _MANIFEST_NAME = re.compile(r"\d{8}\.json")
 
+# Enough for periods to rarely share one. Adaptive execution merges small ones and splits large ones.
+_MIN_WRITE_PARTITIONS = 512
+
 
 @dataclass(frozen=True)
 class _Manifest:
@@ -132,9 +135,10 @@ class FactStore:
 
     def write_files(self, rows: DataFrame, spec: FactSpec, path: str) -> None:
         """Write rows to a new folder: by period, in evenly sized files that are sorted by date."""
+        partitions = max(shuffle_partitions(self.spark), _MIN_WRITE_PARTITIONS)
         (
             rows.withColumn(_PERIOD, _period_of(rows, spec))
-            .hint("rebalance", _PERIOD)
+            .hint("rebalance", partitions, _PERIOD)
             .sortWithinPartitions(_PERIOD, quoted(spec.date))
             .write.partitionBy(_PERIOD)
             .parquet(path)
