@@ -109,13 +109,14 @@ def learn_customer_segments(spark: SparkSession, data_dir: str, segments: int =
 
 def segment_customers(customers: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     """Add ``segment`` by k-means on the standardised logarithms of the three measures."""
-    if customers.count() < 2:
+    if customers.isEmpty():
         return customers.withColumn("segment", F.lit(0))
     logarithms = {f"log_{name}": f"log1p({name})" for name in _CUSTOMER_MEASURES}
     points = derive(customers, logarithms)
     steps = [
         VectorAssembler(inputCols=list(logarithms), outputCol="point"),
         StandardScaler(inputCol="point", outputCol="features", withMean=True),
-        KMeans(k=segments, predictionCol="segment", seed=1, maxIter=100, tol=0.005),
+        # The default, block solver fails when there are fewer distinct points than segments.
+        KMeans(k=segments, predictionCol="segment", solver="row", seed=1, maxIter=100, tol=0.005),
     ]
     return Pipeline(stages=steps).fit(points).transform(points).select(*customers.columns, "segment")
