@@ -16,6 +16,23 @@ from factmill.errors import RecipeError
 
 Expression = str | Column
 
+EXACT_NUMBER = "decimal(38,10)"
+
+# Database type names that Spark lacks or, like a bare `numeric`, would give no decimal places.
+_TYPE_SYNONYMS = {
+    "bool": "boolean",
+    "int2": "smallint",
+    "int4": "int",
+    "int8": "bigint",
+    "float4": "float",
+    "float8": "double",
+    "double precision": "double",
+    "numeric": EXACT_NUMBER,
+    "text": "string",
+    "varchar": "string",
+    "timestamptz": "timestamp",
+}
+
 # `x`, `s.x`, `x::type` and `f(...)` name themselves; anything else needs an alias.
 _SELF_NAMING = re.compile(r"(?:\w+\.)*([^\W\d]\w*)\s*(?:\(.*\))?\s*(?:::.+)?", re.DOTALL)
 _QUOTED_OR_PUNCTUATION = re.compile(r"""'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`|[(\[)\],]""")
@@ -38,11 +55,13 @@ class Named:
             if not match:
                 raise RecipeError(f"expression {expression!r} needs an alias")
             alias = match[1]
-        return cls(fold_name(alias), expression, data_type or None)
+        return cls(fold_name(alias), expression, data_type)
 
     def value(self) -> Column:
         value = as_column(self.expression)
-        return value.cast(self.data_type) if self.data_type else value
+        if not self.data_type:
+            return value
+        return value.cast(_TYPE_SYNONYMS.get(fold_name(self.data_type), self.data_type))
 
     def column(self) -> Column:
         return self.value().alias(self.name)
@@ -65,18 +84,25 @@ def named_columns(entries: NamedList) -> list[Column]:
     return [entry.column() for entry in named_list(entries)]
 
 
-def _named(entry: Named | str | Mapping[str, str]) -> Named:
+def positional_list(entries: NamedList) -> list[Named]:
+    """Like ``named_list`` where only positions matter, so that no expression needs an alias."""
+    if isinstance(entries, Mapping):
+        return named_list(entries)
+    return [_named(entry, f"column{index}") for index, entry in enumerate(split_list(entries))]
+
+
+def _named(entry: Named | str | Mapping[str, str], alias: str | None = None) -> Named:
     if isinstance(entry, Named):
         return entry
     if not isinstance(entry, Mapping):
-        return Named.of(entry)
+        return Named.of(entry, alias)
     if "expression" not in entry or set(entry) - {"expression", "alias", "data_type"}:
         raise RecipeError(f"expected expression, alias and data_type, got {dict(entry)}")
-    return Named.of(**entry)
+    return Named.of(entry["expression"], alias or entry.get("alias"), entry.get("data_type"))
 
 
 def as_column(expression: Expression) -> Column:
-    return F.expr(expression) if isinstance(expression, str) else expression
+    return F.expr(expression) if isinstance(expression, str) else F.lit(expression)
 
 
 def all_of(predicates: Iterable[Expression]) -> Column:

@@ -7,9 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from factmill.functions.expressions import quoted
-
-EXACT_NUMBER = "decimal(38,10)"
+from factmill.functions.expressions import EXACT_NUMBER, quoted
 
 
 def normalize_types(

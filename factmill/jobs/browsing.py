@@ -12,7 +12,7 @@ from factmill.operators.columns import project, select_from
 CALL_EXTRACT = {
     "call_ref": "call_id",
     "agent_login": "coalesce(trim(agent_id), 'unknown')",
-    "minutes": "cast(call_duration / 60.0 as decimal(12,2))",
+    "minutes": "cast(round(call_duration / 60.0, 2) as decimal(12,2))",
     "load_date": "date(loaded_at)",
 }
 

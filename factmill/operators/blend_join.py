@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from factmill.errors import AmbiguousMatchError, RecipeError
 from factmill.functions.expressions import (
+    EXACT_NUMBER,
     Expression,
     NamedList,
     all_of,
@@ -20,7 +21,7 @@ from factmill.functions.expressions import (
     one_of,
     quoted,
 )
-from factmill.functions.types import EXACT_NUMBER, normalize_types
+from factmill.functions.types import normalize_types
 from factmill.operators.changes import require_writable, update_columns
 from factmill.operators.columns import project
 from factmill.operators.dedup import maximum_of
@@ -80,7 +81,7 @@ class JoinRule:
             raise RecipeError("a blend needs at least one matched expression")
         if self.choice == "collapse" and not named_list(self.aggregations):
             raise RecipeError("collapsing sources needs at least one aggregation")
-        if (self._ranks_targets or self.choice == "best") and not self.preferences:
+        if (self.ranks_targets or self.choice == "best") and not self.preferences:
             raise RecipeError("choosing the best match needs at least one preference")
         if self.target_grain and self.mapping == "best":
             raise RecipeError("a target grain merges targets, so no source can pick the best one")
@@ -94,10 +95,11 @@ class JoinRule:
         return [entry.name for entry in named_list(entries)]
 
     @property
-    def _ranks_targets(self) -> bool:
-        return self.mapping == "best" and not self._has_one_pair_per("source")
+    def ranks_targets(self) -> bool:
+        """Whether a source row still has to pick among its pairs."""
+        return self.mapping == "best" and not self.has_one_pair_per("source")
 
-    def _has_one_pair_per(self, side: str) -> bool:
+    def has_one_pair_per(self, side: str) -> bool:
         return isinstance(self.pairing, AsOf) and self.pairing.chooser == side
 
 
@@ -176,10 +178,10 @@ def _blended_values(
         targets = targets._replace(rows=stage(affected))
 
     pairs = _Pairs.scored(targets, sources, rule)
-    if rule._ranks_targets:
+    if rule.ranks_targets:
         pairs = pairs.best_per_source(rule.carry)
     values = pairs.per_target(rule).toDF(*target_key, *rule.outputs)
-    if rule.choice == "single" and not rule._has_one_pair_per("target"):
+    if rule.choice == "single" and not rule.has_one_pair_per("target"):
         values = _require_single_source(stage(values), target_key)
 
     values = normalize_types(values, rule.outputs, float_type=rule.float_type, wall_clock=False)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from factmill.errors import RecipeError
 from factmill.functions.expressions import (
     Expression,
+    Named,
     as_column,
     fold_name,
     one_of,
@@ -104,7 +105,7 @@ def blend_window(
         value = computed[column.name] if column.function else as_column(column.expression)
         if column.ifnull is not None:
             value = F.coalesce(value, as_column(column.ifnull))
-        results[column.name] = value.cast(column.data_type) if column.data_type else value
+        results[column.name] = Named(column.name, value, column.data_type).value()
     return conform(rows.select(*(value.alias(name) for name, value in results.items())), fact.schema)
 
 

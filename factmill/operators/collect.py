@@ -8,8 +8,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from factmill.functions.expressions import Expression, NamedList, as_column
-from factmill.functions.types import EXACT_NUMBER, normalize_types
+from factmill.functions.expressions import EXACT_NUMBER, Expression, NamedList, as_column
+from factmill.functions.types import normalize_types
 from factmill.model import Run
 from factmill.operators.coarsen import Coarsening, coarsen
 from factmill.operators.columns import derive, generate_rows, in_run_range, keep, project

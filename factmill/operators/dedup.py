@@ -9,25 +9,32 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from factmill.functions.expressions import name_list, quoted
+from factmill.functions.expressions import NamedList, name_list, named_list, quoted
 from factmill.functions.ordering import Ordering, order_terms
 from factmill.functions.types import is_orderable
+from factmill.operators.columns import derive
 
 
 @dataclass(frozen=True)
 class Deduplication:
-    """Keep the first row under ``preference``, or without one take each column's maximum."""
+    """Keep the first row under ``preference``, or without one take each column's maximum.
 
-    key: str | Sequence[str]
+    A part of the ``key`` that is an expression becomes a column of the result.
+    """
+
+    key: NamedList
     preference: Ordering | None = None
 
 
 def deduplicate(rows: DataFrame, rule: Deduplication | None) -> DataFrame:
     if rule is None:
         return rows
+    key = named_list(rule.key)
+    rows = derive(rows, [entry for entry in key if entry.name not in rows.columns])
+    names = [entry.name for entry in key]
     if rule.preference is None:
-        return dedup_max(rows, rule.key)
-    return dedup_preferred(rows, rule.key, rule.preference)
+        return dedup_max(rows, names)
+    return dedup_preferred(rows, names, rule.preference)
 
 
 def dedup_max(rows: DataFrame, key: str | Sequence[str]) -> DataFrame:

@@ -17,6 +17,7 @@ from factmill.functions.expressions import (
     named_columns,
     named_list,
     one_of,
+    quoted,
     require_distinct,
 )
 from factmill.operators.columns import derive, keep, project
@@ -72,18 +73,16 @@ def recompute_groups(
 
     Reading whole groups again is what keeps medians and distinct counts exact.
     """
-    grain = {f"_group{index}": entry for index, entry in enumerate(named_list(rule.grain))}
-    rows = fact.alias("s").withColumns({slot: entry.value() for slot, entry in grain.items()})
-    rows = rows.where(all_present(grain))
+    grain = named_list(rule.grain)
+    slots = {f"_group{index}": entry.value() for index, entry in enumerate(grain)}
+    rows = fact.alias("s").withColumns(slots).where(all_present(slots))
     if groups is not None:
-        rows = rows.join(groups.toDF(*grain), list(grain), "left_semi")
+        rows = rows.join(groups.toDF(*slots), list(slots), "left_semi")
+    grouping = named_columns(grain)
     if rule.histogram_of:
-        rows = rows.groupBy(*grain, *rule.histogram_of).agg(F.count("*").alias(FREQUENCY))
-    totals = (
-        rows.groupBy(*grain)
-        .agg(*named_columns(rule.aggregations), all_of(rule.having).alias("_passes"))
-        .where("_passes")
-        .drop("_passes")
-        .withColumnsRenamed({slot: entry.name for slot, entry in grain.items()})
-    )
+        rows = rows.groupBy(*grouping, *rule.histogram_of).agg(F.count("*").alias(FREQUENCY))
+        grouping = [quoted(entry.name) for entry in grain]
+    passes = all_of(rule.having).alias("_passes")
+    totals = rows.groupBy(*grouping).agg(*named_columns(rule.aggregations), passes)
+    totals = totals.where("_passes").drop("_passes")
     return stamp(keep(derive(totals, rule.derived), rule.filters), run_id)

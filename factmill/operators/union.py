@@ -9,7 +9,14 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from factmill.errors import RecipeError
-from factmill.functions.expressions import Expression, NamedList, named_list, one_of
+from factmill.functions.expressions import (
+    Expression,
+    Named,
+    NamedList,
+    named_list,
+    one_of,
+    positional_list,
+)
 from factmill.operators.columns import generate_rows, keep, project
 from factmill.operators.dedup import Deduplication, deduplicate
 from factmill.operators.stamps import SCOPES, stamp, written_by
@@ -38,17 +45,23 @@ class UnionRule:
 
     def __post_init__(self):
         one_of("scope", self.scope, SCOPES)
-        if len({len(named_list(branch.columns)) for branch in self.branches}) != 1:
+        if len({len(columns) for columns in self.branch_columns()}) != 1:
             raise RecipeError("a union needs one or more branches with equally many columns")
 
+    def branch_columns(self) -> list[list[Named]]:
+        return [
+            positional_list(branch.columns) if index else named_list(branch.columns)
+            for index, branch in enumerate(self.branches)
+        ]
+
 
 def collect_union(facts: Mapping[str, DataFrame], rule: UnionRule, run_id: int = 0) -> DataFrame:
     """Stack the rows that this run wrote to the facts, then filter, deduplicate and stamp them."""
 
-    def rows_of(branch: Branch) -> DataFrame:
+    def rows_of(branch: Branch, columns: list[Named]) -> DataFrame:
         fact = facts[branch.fact_id]
         rows = written_by(fact, run_id) if rule.scope == "delta" else fact
-        return project(generate_rows(rows, branch.lateral).alias("s"), branch.columns)
+        return project(generate_rows(rows, branch.lateral).alias("s"), columns)
 
-    stacked = reduce(DataFrame.union, map(rows_of, rule.branches))
+    stacked = reduce(DataFrame.union, map(rows_of, rule.branches, rule.branch_columns()))
     return stamp(deduplicate(keep(stacked, rule.filters), rule.deduplication), run_id)

@@ -47,11 +47,11 @@ class WindowFunctions:
         last_peer = self._refold("first", F.when(closes_peers, self.row_number), Frame.FROM_HERE)
         return last_peer / self._size
 
-    def ntile(self, tiles: int) -> Column:
+    def ntile(self, tiles: Column) -> Column:
         """Consecutive groups whose sizes differ by at most one, the larger ones first."""
         divide = partial(F.call_function, "div")
         index = self.row_number - 1
-        small_size, large_tiles = divide(self._size, F.lit(tiles)), self._size % tiles
+        small_size, large_tiles = divide(self._size, tiles), self._size % tiles
         in_large_tile = index < large_tiles * (small_size + 1)
         tile = F.when(in_large_tile, divide(index, small_size + 1))
         return tile.otherwise(divide(index - large_tiles, small_size)) + 1
@@ -71,7 +71,7 @@ class WindowFunctions:
     def last_value(self, value: Column) -> Column:
         return self._fold("last", _boxed(value), Frame.WHOLE)["value"]
 
-    def nth_value(self, value: Column, n: int) -> Column:
+    def nth_value(self, value: Column, n: Column) -> Column:
         nth = F.when(self.row_number == n, _boxed(value))
         return self._refold("first", nth, Frame.WHOLE)["value"]
 

@@ -16,8 +16,7 @@ from typing import Any, TypeVar
 from pyspark.sql import SparkSession
 
 from factmill.errors import RecipeError
-from factmill.functions.expressions import Named, name_list, named_list, one_of
-from factmill.functions.types import EXACT_NUMBER
+from factmill.functions.expressions import EXACT_NUMBER, Named, name_list, named_list, one_of
 from factmill.model import FactSpec, check_fact_id
 from factmill.operators.blend_join import JoinRule
 from factmill.operators.blend_window import WindowColumn, WindowRule
@@ -242,7 +241,7 @@ def _derived(expression_list=()) -> list[Named]:
 
 
 def _branch(source_fact, expression_list, lateral=None) -> Branch:
-    return Branch(check_fact_id(source_fact), named_list(expression_list), lateral)
+    return Branch(check_fact_id(source_fact), expression_list, lateral)
 
 
 def _filter(conjunctions=()) -> list[str]:
@@ -266,7 +265,8 @@ def _listed(entries) -> list:
 
 
 def _deduplication(grouping_key, preference=ARBITRARY) -> Deduplication:
-    return Deduplication(name_list(grouping_key), None if _is_arbitrary(preference) else preference)
+    ordering = None if _is_arbitrary(preference) else preference
+    return Deduplication(named_list(grouping_key), ordering)
 
 
 def _is_arbitrary(value) -> bool:

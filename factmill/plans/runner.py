@@ -98,26 +98,32 @@ class Runner:
         steps that a stopped attempt at the same run committed are skipped. With ``audit``, the
         target's rows are counted by run stamp after each step.
         """
-        steps, history = [], f"{run.id}/{run.start}/{run.end}"
-        for position, recipe in enumerate(map(read_recipe, recipes)):
-            steps.append(_Step(f"{history}/{position}/{recipe.digest}", recipe))
-
-        reports = []
-        for group in _independent_groups(steps):
-            done = {step.label for step in group if resume and self._has_committed(step)}
-            # Once one step has to run, those after it would see new input and must run as well.
-            resume = len(done) == len(group)
-            reports += together(
-                self.spark, lambda step: self._take(step, run, step.label in done, audit), group
-            )
-        return reports
+        steps = [
+            _Step(f"{run.id}/{run.start}/{run.end}/{position}/{recipe.digest}", recipe)
+            for position, recipe in enumerate(map(read_recipe, recipes))
+        ]
+        groups = list(_independent_groups(steps))
+        done = self._finished_steps(groups) if resume else set()
+
+        def take(step: _Step) -> StepReport:
+            return self._take(step, run, skip=step.label in done, audit=audit)
+
+        return [report for group in groups for report in together(self.spark, take, group)]
 
     def run_folder(self, folder: str, run: Run = Run(), *, resume: bool = False) -> list[StepReport]:
         """Apply a folder's ``.json`` recipes in file-name order as one audited run."""
         return self.run_all(read_recipe_folder(self.spark, folder), run, resume=resume, audit=True)
 
-    def _has_committed(self, step: _Step) -> bool:
-        return self.store.has_committed(step.recipe.target_id, step.label)
+    def _finished_steps(self, groups: Sequence[Sequence[_Step]]) -> set[str]:
+        """The labels of the steps that were committed after all the steps that they follow."""
+        finished, inputs_time = set(), 0.0
+        for group in groups:
+            times = {label: self.store.committed_at(recipe.target_id, label) for label, recipe in group}
+            finished |= {label for label, time in times.items() if time > inputs_time}
+            if not finished.issuperset(times):
+                break
+            inputs_time = max(times.values())
+        return finished
 
     def _take(self, step: _Step, run: Run, skip: bool, audit: bool) -> StepReport:
         recipe = step.recipe

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import json
 import re
+import time
 import uuid
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
@@ -52,7 +53,11 @@ class _Manifest:
     quarantine_by_run: dict[str, str] = field(default_factory=dict)
     last_row_id: int = 0
     last_run_id: int | None = None
-    steps_of_last_run: list[str] = field(default_factory=list)
+    step_times: dict[str, float] = field(default_factory=dict)
+
+    @property
+    def file_name(self) -> str:
+        return f"{self.version:08d}.json"
 
     def to_json(self) -> str:
         return json.dumps(asdict(replace(self, schema=self.schema.jsonValue())), indent=1)
@@ -94,20 +99,21 @@ class FactStore:
         paths = [self._path(fact_id, folder) for folder in folders]
         return self.spark.read.option("mergeSchema", True).parquet(*paths)
 
-    def has_committed(self, fact_id: str, step: str) -> bool:
-        """Whether the latest run that changed the fact got as far as committing ``step``."""
+    def committed_at(self, fact_id: str, step: str) -> float:
+        """When the latest run that changed the fact committed ``step``; 0 if it did not."""
         manifest = self._find(fact_id)
-        return manifest is not None and step in manifest.steps_of_last_run
+        return manifest.step_times.get(step, 0) if manifest else 0
 
-    def unused_folders(self, fact_id: str) -> list[str]:
-        """Folders of superseded or unfinished writes, for a retention job to remove when idle."""
+    def unused_paths(self, fact_id: str) -> list[str]:
+        """What superseded and unfinished writes left, for a retention job to remove when idle."""
         manifest = self._require(fact_id)
         in_use = {*manifest.periods.values(), *manifest.quarantine_by_run.values()}
-        folders = self._children(fact_id, "quarantine")
+        in_use.add(f"versions/{manifest.file_name}")
+        paths = self._children(fact_id, "versions") + self._children(fact_id, "quarantine")
         for write in self._children(fact_id, "data"):
             periods = self._written_periods(fact_id, write).values()
-            folders += periods if in_use & set(periods) else [write]
-        return [self._path(fact_id, folder) for folder in folders if folder not in in_use]
+            paths += periods if in_use.intersection(periods) else [write]
+        return [self._path(fact_id, path) for path in paths if path not in in_use]
 
     def commit(self, change: Change, step: str | None = None) -> None:
         """Apply a change completely or not at all, recording it as ``step`` of its run.
@@ -123,13 +129,13 @@ class FactStore:
                 periods = _checked_periods(change.rows, current.spec)
                 write = self._upsert if isinstance(change, Upsert) else self._rewrite
                 changed = write(current, change, periods)
-        steps = current.steps_of_last_run if current.last_run_id == change.run_id else []
+        step_times = current.step_times if current.last_run_id == change.run_id else {}
         self._publish(
             replace(
                 changed,
                 version=current.version + 1,
                 last_run_id=change.run_id,
-                steps_of_last_run=[*steps, step] if step and step not in steps else steps,
+                step_times=step_times | ({step: time.time()} if step else {}),
             )
         )
 
@@ -186,7 +192,7 @@ class FactStore:
 
     def _publish(self, manifest: _Manifest) -> None:
         versions = Folder(self.spark, self._path(manifest.spec.id, "versions"))
-        if not versions.publish_text(f"{manifest.version:08d}.json", manifest.to_json()):
+        if not versions.publish_text(manifest.file_name, manifest.to_json()):
             raise ConcurrentWriteError(f"another writer changed fact {manifest.spec.id!r} meanwhile")
 
     def _scan(self, manifest: _Manifest, periods: Collection[str]) -> DataFrame:

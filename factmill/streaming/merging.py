@@ -73,7 +73,7 @@ def days_around(
     ``entity`` and ``day``, and the result also has ``distance``. This bounds what a change can
     affect through "previous" and "next" relations, however long the gaps between them are.
     """
-    active = with_keys(rows, touched.select(entity).distinct(), [entity])
+    active = with_keys(rows, stage(touched.select(entity).distinct()), [entity])
     calendar = (
         active.select(entity, as_column(day).alias("day"), F.lit(1).alias("active"))
         .unionByName(touched.withColumn("touched", F.lit(True)), allowMissingColumns=True)

@@ -10,7 +10,7 @@ from factmill import RecipeError, Run
 from factmill.operators.coarsen import Coarsening, coarsen, maxima, presence_flags
 from factmill.operators.collect import Collection, collect_fact, quarantined_rows
 from factmill.operators.columns import derive, in_run_range, keep, select_from
-from factmill.operators.dedup import Deduplication, dedup_max, dedup_preferred
+from factmill.operators.dedup import Deduplication, dedup_max, dedup_preferred, deduplicate
 from factmill.operators.union import Branch, UnionRule, collect_union
 from tests.support import table, tuples
 
@@ -41,6 +41,13 @@ def test_preferred_dedup_breaks_ties_alike_under_any_partitioning(spark):
         assert tuples(dedup_preferred(rows.repartition(partitions), "k", "o")) == [(0, 1, "d")]
 
 
+def test_an_expression_in_the_key_becomes_a_column(spark):
+    rows = table(spark, "n int", [(-2,), (2,), (3,)])
+    deduplicated = deduplicate(rows, Deduplication("abs(n)"))
+    assert deduplicated.columns == ["n", "abs"]
+    assert tuples(deduplicated) == [(2, 2), (3, 3)]
+
+
 def test_dedup_copes_with_columns_that_have_no_order(spark):
     rows = spark.sql("select * from values (1, map('a', 1)), (1, map('b', 2)), (1, null) t(k, m)")
     assert dedup_max(rows, "k").first().m == {"b": 2}
@@ -124,7 +131,7 @@ def wide(spark):
 
 UNPIVOT = [
     Branch("wide", {"k": "k", "metric": "'x'", "value": "s.x"}),
-    Branch("wide", {"value": "k", "k": "'y'", "metric": "bigint(y)"}),
+    Branch("wide", ["k", "'y'", {"expression": "y", "alias": "k", "data_type": "int8"}]),
 ]
 
 

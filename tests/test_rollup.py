@@ -38,12 +38,12 @@ def test_only_touched_groups_are_recomputed_but_from_all_their_rows(spark):
 
 
 def test_having_sees_the_input_and_filters_see_the_output(spark):
-    values = {"a": [1, 3], "b": [4], "c": [1, 1], "d": [5, 9]}
+    values = {"a": [1, 3], "b": [4], "c": [1, 1], "d": [5, 9], "e": [1, 3]}
     rows = [(0, k, DAY, n, 0) for k, numbers in values.items() for n in numbers]
     rule = Rollup(
         grain={"k": "k", "day": "day", "expiry": "day + 1"},
         aggregations={"n": "sum(n)", "events": "count(*)"},
-        having=["count(distinct n) > 1"],
+        having=["count(distinct n) > 1", "s.k <> 'e'"],
         derived={"mean": "t.n div events"},
         filters=["mean < 5"],
     )

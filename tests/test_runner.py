@@ -118,12 +118,19 @@ def test_a_run_that_dies_in_every_write_resumes_to_the_same_facts(spark, raw, fl
     assert_same_facts(store, finished.store)
 
 
-def test_resuming_does_not_skip_an_edited_recipe_or_those_after_it(spark, raw, store):
+def test_resuming_redoes_the_steps_whose_input_or_recipe_has_changed(spark, raw, store):
     runner = Runner(spark, store, raw)
     steps = [recipe_document("collect_calls"), recipe_document("rollup_agent_months")]
-    runner.run_all(steps, YEAR_2020)
+
+    def skipped_on_resuming() -> list[bool]:
+        return [step.skipped for step in runner.run_all(steps, YEAR_2020, resume=True)]
+
+    assert skipped_on_resuming() == [False, False]
+    assert skipped_on_resuming() == [True, True]
+    runner.run_all(steps[:1], YEAR_2020)
+    assert skipped_on_resuming() == [True, False]
     steps[0]["ingredients"]["filter_conjunctions"].append("true")
-    assert [step.skipped for step in runner.run_all(steps, YEAR_2020, resume=True)] == [False, False]
+    assert skipped_on_resuming() == [False, False]
 
 
 def test_a_dry_run_labels_what_it_would_do(finished):

@@ -60,8 +60,9 @@ def test_an_upsert_rewrites_only_the_periods_it_touches(loaded):
 
     kept = {file.parent for file in local_files(before) & local_files(after)}
     superseded = {file.parent for file in local_files(before) - local_files(after)}
+    first_version = Path(loaded.namespace, "sales", "versions", "00000001.json")
     assert [folder.name for folder in kept] == ["_period=2020-01-01"]
-    assert set(map(Path, loaded.unused_folders("sales"))) == superseded
+    assert set(map(Path, loaded.unused_paths("sales"))) == superseded | {first_version}
 
 
 def test_batches_align_by_name_keep_stored_types_and_add_columns(loaded):
@@ -97,7 +98,7 @@ def test_a_bad_key_refuses_the_whole_batch_before_anything_is_written(loaded):
     violations = [("a", None, "null_key", 1), ("b", FEB, "repeated_key", 2)]
     assert tuples(refusal.value.violations) == violations
     assert tuples(loaded.read("sales")) == FIRST_LOAD
-    assert loaded.unused_folders("sales") == []
+    assert loaded.unused_paths("sales") == []
 
 
 def test_keys_are_checked_in_the_stored_types(loaded):
