@@ -8,7 +8,7 @@ from factmill.errors import (
     RecipeError,
     UnknownFactError,
 )
-from factmill.model import Fact, FactSpec, Run
+from factmill.model import Fact, FactSpec, Keyed, Run
 from factmill.plans.draft import Draft
 from factmill.plans.reading import read_recipe, read_recipe_folder
 from factmill.plans.runner import Runner
@@ -24,6 +24,7 @@ __all__ = [
     "FactSpec",
     "FactStore",
     "FactmillError",
+    "Keyed",
     "RecipeError",
     "Run",
     "Runner",

@@ -122,7 +122,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--namespace", help="folder of the facts")
     run.add_argument("--run-id", type=int, default=Run.id)
     run.add_argument("--start", type=dt.date.fromisoformat, default=Run.start, help="first day")
-    run.add_argument("--end", type=dt.date.fromisoformat, default=Run.end, help="first day left out")
+    run.add_argument("--end", type=dt.date.fromisoformat, default=Run.end, help="day after last")
     run.add_argument("--dry-run", action="store_true", help="show the outcome without storing it")
     run.add_argument("--resume", action="store_true", help="skip what a stopped attempt committed")
     preview.add_argument("table")

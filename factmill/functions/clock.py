@@ -1,4 +1,4 @@
-"""Dates, timestamps and whole numbers on one integer scale, so that time joins handle them alike."""
+"""Dates, timestamps and whole numbers on one integer scale, so that time joins treat them alike."""
 
 from __future__ import annotations
 
@@ -46,11 +46,12 @@ class Clock(Enum):
         """A distance in ticks."""
         return distance * _MICROS_PER_SECOND if self is Clock.SECONDS else distance
 
-    def literal(self, ticks: int) -> Column:
-        """The time at ``ticks``, as a constant that filters can push down to a scan."""
+    def time(self, ticks: Column | int) -> Column:
+        """The inverse of ``ticks``."""
+        value = F.lit(ticks)
         if self is Clock.SECONDS:
-            return F.timestamp_micros(F.lit(ticks))
-        return F.date_from_unix_date(F.lit(ticks)) if self is Clock.DAYS else F.lit(ticks)
+            return F.timestamp_micros(value)
+        return F.date_from_unix_date(value.cast("int")) if self is Clock.DAYS else value
 
 
 def floor_to(ticks: Column, width: Column | int) -> Column:

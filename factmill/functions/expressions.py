@@ -71,7 +71,7 @@ NamedList = Mapping[str, Expression] | Sequence[Named | str | Mapping[str, str]]
 
 
 def named_list(entries: NamedList) -> list[Named]:
-    """Read ``{alias: expression}``, or a list of expressions and ``{expression, alias}`` objects."""
+    """Read ``{alias: expression}``, or a list of expressions and ``{expression, alias}`` dicts."""
     if isinstance(entries, Mapping):
         named = [Named.of(expression, alias) for alias, expression in entries.items()]
     else:

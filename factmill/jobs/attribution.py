@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from factmill.jobs.workspace import draft, recipes
+from factmill.jobs.workspace import draft, recipe, recipes
 from factmill.model import RUN_ID
 from factmill.sources.scratch import stage
 
@@ -36,7 +36,8 @@ def join_outcome_lag_maxima(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_nearest_campaign_launch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every outcome with the campaign launched nearest to it and the days since that launch."""
-    facts = draft(spark, data_dir, "collect_outcomes", "collect_campaigns", "blend_nearest_campaign_launch")
+    facts = draft(spark, data_dir, "collect_outcomes", "collect_campaigns")
+    facts.apply(recipe("blend_nearest_campaign_launch"))
     return facts.read("outcomes").drop(RUN_ID)
 
 

@@ -36,6 +36,8 @@ def extract_query(
     return select_from(rows, table, query) if query else project(rows, columns)
 
 
-def normalized_table(spark: SparkSession, data_dir: str, table: str = "call_recordings") -> DataFrame:
+def normalized_table(
+    spark: SparkSession, data_dir: str, table: str = "call_recordings"
+) -> DataFrame:
     """A raw table with the types in which a recipe's expressions will see it."""
     return normalize_types(raw_tables(spark, data_dir)(table))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from factmill.jobs.subscriptions import holdings_history
 from factmill.jobs.workspace import YEAR_2020, draft, new_runner, recipe, recipes
@@ -53,6 +52,12 @@ def join_campaign_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.read("calls").select("call_id", "campaign_id", "campaign_name", "priority")
 
 
+def join_campaign_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every call with how many campaigns ran on its day, and the age of the newest of them."""
+    facts = draft(spark, data_dir, "collect_calls", "collect_campaigns", "blend_campaign_overlap")
+    return facts.read("calls").select("call_id", "cnt_campaigns", "days_since_launch")
+
+
 def join_repeat_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every call with the calls that its customer made in the week after it ended."""
     (calls,) = draft(spark, data_dir, "collect_calls").staged("calls")
@@ -83,7 +88,7 @@ def join_repeat_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def call_context_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store one wide row per call: what was known of the customer then, and what the call earned."""
+    """Store one wide row per call: what was known of the customer then, and what it earned."""
     runner = new_runner(spark, data_dir)
     facts = runner.draft(YEAR_2020).apply(
         *recipes("collect_calls", "collect_outcomes", "collect_crm", "collect_ownership")
@@ -92,7 +97,7 @@ def call_context_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
     known = with_holdings(with_snapshot(calls, crm), ownership)
     known = with_prior_spend(with_prior_calls(known, calls), outcomes)
-    credit = recipe("blend_outcomes").change(facts.fact, runner.raw, YEAR_2020)
+    credit = facts.change(recipe("blend_outcomes"))
     wide = credit.applied_to(known).selectExpr(
         "call_id",
         "customer_id",

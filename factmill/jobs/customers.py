@@ -14,9 +14,17 @@ from factmill.operators.intervals import state_intervals
 
 # What is kept of each fact's latest row. The leading columns are those that say which is latest.
 _LAST_STATE = {
-    "calls": {"time_last_call": "time_call_start", "last_call_id": "call_id", "last_agent_id": "agent_id"},
+    "calls": {
+        "time_last_call": "time_call_start",
+        "last_call_id": "call_id",
+        "last_agent_id": "agent_id",
+    },
     "outcomes": {"date_last_outcome": "date_outcome", "last_outcome_amount": "sum_outcome_amount"},
-    "crm": {"date_last_snapshot": "date_data", "num_attrib": "num_attrib", "cat_attrib": "cat_attrib"},
+    "crm": {
+        "date_last_snapshot": "date_data",
+        "num_attrib": "num_attrib",
+        "cat_attrib": "cat_attrib",
+    },
 }
 
 

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factmill.jobs.workspace import YEAR_2020, raw_tables, recipe_document
+from factmill.jobs.workspace import YEAR_2020, recipe_document
 from factmill.model import Run
 from factmill.plans.runner import Runner
 from factmill.sources.delimited import LINE_PROBLEM, Field, parse_lines, read_lines, split_lines
-from factmill.sources.raw import overlay
+from factmill.sources.raw import RawTables, overlay
 
 DIALER_TABLE = "dialer_export"
 
@@ -30,22 +30,23 @@ def dialer_export(lines: DataFrame) -> DataFrame:
     return parsed.withColumn("call_start_epoch", F.unix_seconds("call_start"))
 
 
-def landed_dialer_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``dialer_export`` of the lines that have been landed in the table ``dialer_lines``."""
-    return dialer_export(split_lines(raw_tables(spark, data_dir)("dialer_lines"), "line_text"))
+def with_dialer_export(raw: RawTables) -> RawTables:
+    """The raw tables, plus the export made of the lines landed in the table ``dialer_lines``."""
+    export = dialer_export(split_lines(raw("dialer_lines"), "line_text"))
+    return overlay({DIALER_TABLE: export}, raw)
 
 
 def dialer_recipe() -> dict:
     """The recipe for the switch's calls, pointed at the export so that both are cleaned alike."""
-    document = recipe_document("collect_calls")
-    document["target_fact"]["id"] = "dialer_calls"
-    document["ingredients"]["expression_extract"]["source_raw"] = DIALER_TABLE
     # The range is applied after the quarantine, because an invalid line may have no start.
-    document["ingredients"].update(
+    document = recipe_document(
+        "collect_calls",
         incremental_raw_column=None,
         quarantine={"invalid_line": f"{LINE_PROBLEM} is not null"},
         incremental_update_on="time_call_start",
     )
+    document["target_fact"]["id"] = "dialer_calls"
+    document["ingredients"]["expression_extract"]["source_raw"] = DIALER_TABLE
     return document
 
 

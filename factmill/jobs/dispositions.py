@@ -3,21 +3,47 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factmill.errors import AmbiguousMatchError
 from factmill.jobs.workspace import YEAR_2020, draft, new_runner, recipe, recipes
+from factmill.operators.changes import with_keys, without_keys
+from factmill.operators.crowds import (
+    RANGE_END,
+    RANGE_START,
+    STANDS_FOR,
+    Contender,
+    find_crowds,
+    thin_crowds,
+)
 from factmill.operators.one_to_one import match_one_to_one
 from factmill.operators.range_join import range_join
+from factmill.operators.split_window import Fold, Frame, SplitWindow
+from factmill.sources.scratch import stage
 
 DISPOSITION_KEY = ["agent_id", "time_disposition_made"]
 
-# How far before or after a call its disposition may be entered.
-SLACK = "interval 120 seconds"
+# A disposition can belong to a call with the same parties, from two minutes before to two after.
+PARTIES = ["agent_id", "customer_id"]
+EARLIEST = "time_call_start - interval 2 minutes"
+LATEST = "time_call_end + interval 2 minutes"
+
+# Which call is nearest to a disposition that comes before, during and after it.
+_NEAREST = (
+    Contender("time_call_start asc", end="time_call_start - interval 1 microsecond"),
+    Contender(start="time_call_start", end="time_call_end"),
+    Contender("time_call_end desc", start="time_call_end + interval 1 microsecond"),
+)
+
+# Where this many calls overlap, pairs so many seconds apart are settled before others are formed.
+_CROWD_SIZE = 64
+_CROWD_DISTANCES = (0, 4, 32)
+
 _CELL_SECONDS = 900
-_SECONDS_PER_WEEK = 7 * 86_400
+_BLOCK_SECONDS = 86_400
 
 
 def join_single_source_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +67,7 @@ def join_single_source_conflicts(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def join_dispositions_nearest_call(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every disposition with its nearest call on any day, the gap, and how many calls came close."""
+    """Every disposition with its nearest call on any day, the gap, and how many calls were near."""
     calls, dispositions = _calls_and_dispositions(spark, data_dir)
     gap = """
         greatest(
@@ -50,14 +76,17 @@ def join_dispositions_nearest_call(spark: SparkSession, data_dir: str) -> DataFr
             interval 0 seconds
         )
     """
+    contending = thin_crowds(
+        calls, on=PARTIES, key=["call_id"], start=EARLIEST, end=LATEST, contenders=_NEAREST
+    )
     nearest = (
-        _candidates(calls, dispositions)
+        _candidates(contending, dispositions, RANGE_START, RANGE_END)
         .withColumn("gap", F.expr(gap).cast("int"))
         .groupBy(*DISPOSITION_KEY)
         .agg(
             F.expr("max_by(call_id, struct(-gap, call_id))").alias("call_id"),
             F.min("gap").alias("gap_seconds"),
-            F.count("*").alias("n_candidates"),
+            F.sum(STANDS_FOR).alias("n_candidates"),
         )
     )
     linked = dispositions.select(*DISPOSITION_KEY).join(nearest, DISPOSITION_KEY, "left")
@@ -67,21 +96,48 @@ def join_dispositions_nearest_call(spark: SparkSession, data_dir: str) -> DataFr
 def rematch_dispositions_one_to_one(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every disposition with a call of its own, taking the pairs nearest to a call's end first."""
     calls, dispositions = _calls_and_dispositions(spark, data_dir)
-    possible = _candidates(calls, dispositions).selectExpr(
+    free_calls, free_dispositions, taken = calls, dispositions, []
+    crowds = find_crowds(calls, on=PARTIES, start=EARLIEST, end=LATEST, size=_CROWD_SIZE)
+    if crowds is not None:
+        crowded = stage(_without_surplus_copies(with_keys(calls, crowds, PARTIES)))
+        for seconds in _CROWD_DISTANCES:
+            near_end = (f"time_call_end {sign} interval {seconds} seconds" for sign in "-+")
+            waiting = with_keys(free_dispositions, crowds, PARTIES)
+            taken.append(_pair_off(crowded, waiting, *near_end))
+            crowded = without_keys(crowded, taken[-1], ["call_id"])
+            free_dispositions = without_keys(free_dispositions, taken[-1], DISPOSITION_KEY)
+        free_calls = without_keys(calls, crowds, PARTIES).union(crowded)
+    taken.append(_pair_off(free_calls, free_dispositions, EARLIEST, LATEST))
+    pairs = reduce(DataFrame.union, taken).drop("customer_id")
+    return dispositions.select(*DISPOSITION_KEY).join(pairs, DISPOSITION_KEY, "left")
+
+
+def _pair_off(calls: DataFrame, dispositions: DataFrame, start: str, end: str) -> DataFrame:
+    possible = _candidates(calls, dispositions, start, end).selectExpr(
         *DISPOSITION_KEY,
         "customer_id",
         "call_id",
         "abs(bigint(time_disposition_made - time_call_end)) as distance_seconds",
     )
-    taken = match_one_to_one(
+    return match_one_to_one(
         possible,
-        group=["agent_id", "customer_id"],
+        group=PARTIES,
         event_time="time_disposition_made",
         partner="call_id",
         preference="distance_seconds, call_id desc, time_disposition_made desc",
-        block=_SECONDS_PER_WEEK,
+        block=_BLOCK_SECONDS,
     )
-    return dispositions.select(*DISPOSITION_KEY).join(taken.drop("customer_id"), DISPOSITION_KEY, "left")
+
+
+def _without_surplus_copies(calls: DataFrame) -> DataFrame:
+    """Leave out the calls that are certain to stay single.
+
+    Calls that differ only in their id are served by descending id, and there is at most one
+    disposition for each second in their reach.
+    """
+    copies = SplitWindow.over(calls, [*PARTIES, "time_call_start", "time_call_end"], ["call_id"])
+    queued = copies.fold(place=Fold("sum", F.lit(1), Frame.FROM_HERE)).rows()
+    return queued.where(f"place <= bigint(({LATEST}) - ({EARLIEST})) + 1").drop("place")
 
 
 def _calls_and_dispositions(spark: SparkSession, data_dir: str) -> list[DataFrame]:
@@ -89,17 +145,14 @@ def _calls_and_dispositions(spark: SparkSession, data_dir: str) -> list[DataFram
     return facts.staged("calls", "dispositions")
 
 
-def _candidates(calls: DataFrame, dispositions: DataFrame) -> DataFrame:
-    """The pairs with the same agent and customer in which the disposition is within the slack.
-
-    An agent has one disposition per second at most, so a call's length bounds its pairs.
-    """
+def _candidates(calls: DataFrame, dispositions: DataFrame, start: str, end: str) -> DataFrame:
+    """Each call with the dispositions of its parties from ``start`` to ``end``."""
     return range_join(
         dispositions.alias("d"),
         calls.alias("c"),
         time="time_disposition_made",
-        start=f"time_call_start - {SLACK}",
-        end=f"time_call_end + {SLACK}",
+        start=start,
+        end=end,
         cell=_CELL_SECONDS,
-        condition="d.agent_id = c.agent_id and d.customer_id = c.customer_id",
+        condition=" and ".join(f"d.{name} = c.{name}" for name in PARTIES),
     ).select("c.*", "time_disposition_made")

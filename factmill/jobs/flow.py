@@ -18,7 +18,7 @@ from factmill.sources.store import FactStore
 
 
 def run_call_centre(spark: SparkSession, raw: RawTables, namespace: str, run: Run) -> DataFrame:
-    """Collect the four base facts into ``namespace``, enrich the calls and return them as stored."""
+    """Collect the four base facts into ``namespace``, enrich the calls and read them back."""
     runner = Runner(spark, namespace, raw)
     collects = recipes("collect_calls", "collect_outcomes", "collect_crm", "collect_dispositions")
     blends = recipes("blend_neighbour_calls", "blend_dispositions", "blend_outcomes")
@@ -27,18 +27,17 @@ def run_call_centre(spark: SparkSession, raw: RawTables, namespace: str, run: Ru
 
 
 def call_centre_flow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The year's calls with their neighbours, dispositions and credited spend, built from nothing."""
+    """The year's calls with their neighbours, dispositions and credited spend, built afresh."""
     namespace = fresh_path(spark, "facts")
     return run_call_centre(spark, raw_tables(spark, data_dir), namespace, YEAR_2020)
 
 
 def blend_agent_neighbour_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store on each call when its agent's next and previous calls start, in a run of its own."""
-    runner = new_runner(spark, data_dir)
-    runner.run(recipe("collect_calls"), YEAR_2020)
-    return runner.run(recipe("blend_neighbour_calls"), Run(2)).select(
-        "call_id", "agent_id", "time_call_start", "time_agent_next_call", "time_agent_prev_call", RUN_ID
-    )
+    runner, blend = new_runner(spark, data_dir), recipe("blend_neighbour_calls")
+    runner.run_all(recipes("collect_calls"), YEAR_2020)
+    calls = runner.run(blend, Run(2))
+    return calls.select("call_id", "agent_id", "time_call_start", *blend.rule.outputs, RUN_ID)
 
 
 def blend_dispositions_to_calls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +59,8 @@ def blend_outcomes_to_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 def rollup_agent_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the daily summary per agent: calls taken, and calls with each disposition code."""
     runner = new_runner(spark, data_dir)
-    runner.run_all(recipes("collect_calls", "collect_dispositions", "blend_dispositions"), YEAR_2020)
+    steps = recipes("collect_calls", "collect_dispositions", "blend_dispositions")
+    runner.run_all(steps, YEAR_2020)
     return runner.run(recipe("rollup_agent_calls"), YEAR_2020)
 
 

@@ -79,7 +79,7 @@ def conversion_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_conversion_model(examples: DataFrame) -> PipelineModel:
-    """A logistic regression. Categories are hashed, so its size is fixed and unseen ones are fine."""
+    """A logistic regression. Hashing the categories fixes its size and admits unseen ones."""
     # Declaring both classes keeps the model binary even if only one of them occurs.
     labelled = examples.withMetadata("converted", {"ml_attr": {"type": "nominal", "num_vals": 2}})
     steps = [
@@ -90,7 +90,9 @@ def train_conversion_model(examples: DataFrame) -> PipelineModel:
     return Pipeline(stages=steps).fit(labelled)
 
 
-def learn_customer_segments(spark: SparkSession, data_dir: str, segments: int = SEGMENTS) -> DataFrame:
+def learn_customer_segments(
+    spark: SparkSession, data_dir: str, segments: int = SEGMENTS
+) -> DataFrame:
     """Group customers by how often they call, how long they talk and how much they spend."""
     facts = draft(spark, data_dir, "collect_calls", "collect_outcomes")
     customers = stage(
@@ -119,4 +121,5 @@ def segment_customers(customers: DataFrame, segments: int = SEGMENTS) -> DataFra
         # The default, block solver fails when there are fewer distinct points than segments.
         KMeans(k=segments, predictionCol="segment", solver="row", seed=1, maxIter=100, tol=0.005),
     ]
-    return Pipeline(stages=steps).fit(points).transform(points).select(*customers.columns, "segment")
+    model = Pipeline(stages=steps).fit(points)
+    return model.transform(points).select(*customers.columns, "segment")

@@ -3,17 +3,27 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from factmill.errors import FactKeyError
-from factmill.jobs.workspace import YEAR_2020, draft, new_runner, raw_tables, recipe, recipe_document
+from factmill.jobs.dialer import dialer_recipe, with_dialer_export
+from factmill.jobs.workspace import YEAR_2020, draft, new_runner, raw_tables, recipe
 from factmill.operators.checks import key_violations, missing_values, repeated_values
-from factmill.operators.columns import is_in_run_range
+from factmill.operators.columns import in_run_range, is_in_run_range
 
 REQUIRED_CALL_COLUMNS = ("call_id", "call_start_epoch", "call_duration", "customer_id", "agent_id")
 
+# The column that says when a row of each raw table happened.
+_EVENT_TIMES = {
+    "calltable": "call_start_epoch",
+    "calldispositions": "disposition_epoch",
+    "outcomes": "outcome_date",
+    "crm": "data_date",
+}
+
 
 def check_unique(
     spark: SparkSession, data_dir: str, table: str = "calltable", column: str = "call_id"
@@ -37,16 +47,57 @@ def check_fact_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys for which the stored ``crm`` fact refuses snapshots that were not cleaned first."""
     runner, collect = new_runner(spark, data_dir), recipe("collect_crm")
     runner.run_all([collect], YEAR_2020)
-    uncleaned = recipe_document("collect_crm")
-    uncleaned["ingredients"] = {"expression_extract": uncleaned["ingredients"]["expression_extract"]}
+    uncleaned = recipe(
+        "collect_crm", filter_conjunctions=None, incremental_update_on=None, deduplication=None
+    )
     try:
         return key_violations(runner.run(uncleaned, YEAR_2020), collect.target.key)
     except FactKeyError as refusal:
         return refusal.violations
 
 
+def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many raw rows the loads set aside for each problem, with one example of the bad text."""
+    runner = new_runner(spark, data_dir)
+    loads = [recipe("collect_outcomes"), dialer_recipe()]
+    runner.reading(with_dialer_export(runner.raw)).run_all(loads, YEAR_2020)
+
+    def summary(fact_id: str, problem: str, text: str) -> DataFrame:
+        return (
+            runner.store.quarantined(fact_id)
+            .groupBy(F.lit(fact_id).alias("fact_id"), F.col(problem).alias("problem"))
+            .agg(F.count("*").alias("n_rows"), F.max(text).alias("example"))
+        )
+
+    amounts = summary("outcomes", "quarantine_reason", "outcome_code")
+    return amounts.union(summary("dialer_calls", "line_problem", "line_text"))
+
+
+def load_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each raw table, the share of the year's rows that had landed after so many days.
+
+    It shows how far back a run has to reach in order to pick up late rows.
+    """
+    raw = raw_tables(spark, data_dir)
+    delays = (
+        in_run_range(raw(table), happened, YEAR_2020).select(
+            F.lit(table).alias("source_table"),
+            F.expr(f"greatest(datediff(loaded_at, timestamp({happened})), 0) as days_late"),
+        )
+        for table, happened in _EVENT_TIMES.items()
+    )
+    by_table = Window.partitionBy("source_table")
+    landed = F.sum("n_rows").over(by_table.orderBy("days_late")) / F.sum("n_rows").over(by_table)
+    return (
+        reduce(DataFrame.union, delays)
+        .groupBy("source_table", "days_late")
+        .agg(F.count("*").alias("n_rows"))
+        .withColumn("share_landed", landed)
+    )
+
+
 def reconcile_call_collection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many raw call rows each rule drops, how many merge into another, and how many are kept."""
+    """How many raw call rows each rule drops, how many merge into another, and how many stay."""
     raw = raw_tables(spark, data_dir)("calltable")
     dropped_as = (
         F.when(F.expr("call_id is null or customer_id is null or agent_id is null"), "null_id")

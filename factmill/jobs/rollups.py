@@ -90,7 +90,9 @@ def approx_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame
     """Per month: calls, and estimates of the median, 90th and 99th percentile of their length."""
     calls = draft(spark, data_dir, "collect_calls").read("calls")
     shares = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
-    estimates = F.percentile_approx("num_duration_seconds", list(shares.values()), _PERCENTILE_ACCURACY)
+    estimates = F.percentile_approx(
+        "num_duration_seconds", list(shares.values()), _PERCENTILE_ACCURACY
+    )
     return calls.groupBy(F.trunc("time_call_start", "month").alias("date_month")).agg(
         F.count("*").alias("cnt_calls"),
         *(estimates[index].alias(name) for index, name in enumerate(shares)),

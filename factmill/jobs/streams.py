@@ -15,38 +15,36 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from factmill.jobs.workspace import recipe, recipe_document
-from factmill.model import RUN_ID, Fact, Run
-from factmill.operators.blend_join import join_patch
+from factmill.model import RUN_ID, Fact, Keyed, Run
+from factmill.operators.blend_join import blend_join
 from factmill.operators.blend_window import blend_window
-from factmill.operators.changes import Upsert, update_columns, with_keys
+from factmill.operators.changes import Upsert, with_keys
 from factmill.operators.dedup import dedup_max, dedup_preferred
-from factmill.operators.rollup import groups_of, recompute_groups
+from factmill.operators.rollup import chop_rollup, groups_of
 from factmill.operators.stamps import written_by
 from factmill.plans.runner import Runner
 from factmill.session import together
-from factmill.sources.scratch import stage
+from factmill.sources.scratch import stage, stage_all
 from factmill.streaming.merging import Revision, days_around, revise
 from factmill.streaming.runs import Feed, run_per_batch
 
-_CALL_KEY = ["call_id", "time_call_end"]
+_CALL_KEY = ["call_id"]
 _CALL_DAY = "date(time_call_start)"
 _DISPOSITION_DAY = "date(time_disposition_made)"
 
 
 def stream_calls(runner: Runner, feed: Feed) -> StreamingQuery:
     """Keep ``calls`` current from the stream ``calltable``."""
-    return run_per_batch(
-        runner, feed, lambda batch, run: batch.store.commit(_revise_calls(batch, run).change)
-    )
+    return run_per_batch(runner, feed, _advance_calls)
 
 
 def stream_enriched_calls(runner: Runner, feed: Feed) -> StreamingQuery:
-    """Keep ``calls`` and all its blends current from ``calltable``, ``calldispositions`` and ``outcomes``."""
+    """Keep the blended ``calls`` current from ``calltable``, ``calldispositions``, ``outcomes``."""
     return run_per_batch(runner, feed, _advance_enriched_calls)
 
 
 def stream_agent_calls(runner: Runner, feed: Feed) -> StreamingQuery:
-    """Keep the daily summary ``agent_calls`` current from ``calltable`` and ``calldispositions``."""
+    """Keep the summary ``agent_calls`` current from ``calltable`` and ``calldispositions``."""
     return run_per_batch(runner, feed, _advance_agent_calls)
 
 
@@ -55,11 +53,14 @@ def stream_latest_snapshots(runner: Runner, feed: Feed) -> StreamingQuery:
     return run_per_batch(runner, feed, _advance_latest_snapshots)
 
 
+def _advance_calls(runner: Runner, run: Run) -> None:
+    runner.store.commit(_revise_calls(runner, run).change)
+
+
 def _advance_latest_snapshots(runner: Runner, run: Run) -> None:
-    document = recipe_document("collect_crm")
-    document["target_fact"]["id"] = "crm_latest"
-    document["ingredients"].update(incremental_update_on=None, deduplication=None)
+    document = recipe_document("collect_crm", incremental_update_on=None, deduplication=None)
     document["ingredients"]["filter_conjunctions"].append("date_data is not null")
+    document["target_fact"]["id"] = "crm_latest"
     batch, identity = runner.change(document, run), ["customer_id"]
     batch = replace(batch, rows=_newest_snapshot(batch.rows, identity))
     runner.store.commit(revise(runner.store, batch, identity, _newest_snapshot).change)
@@ -71,73 +72,57 @@ def _newest_snapshot(snapshots: DataFrame, identity: Sequence[str]) -> DataFrame
 
 
 def _advance_agent_calls(runner: Runner, run: Run) -> None:
-    store, rollup = runner.store, recipe("rollup_agent_calls")
-    calls, dispositions = together(
+    """Recompute the agent days that the batch touched; a disposition never leaves its own."""
+    store, rollup = runner.store, recipe("rollup_agent_calls", scope="full")
+    calls, new_dispositions = together(
         runner.spark, lambda step: step(runner, run), [_revise_calls, _merge_dispositions]
     )
-    # A disposition can only go to a call of its own agent and day.
-    days = stage(
-        _days(calls.both_versions(), "agent_id", _CALL_DAY)
-        .union(_days(dispositions, "agent_id", _DISPOSITION_DAY))
-        .distinct()
-    )
-    stored = store.fact("dispositions")
-    their_calls, their_dispositions = together(
-        runner.spark,
-        stage,
-        [
-            _on_days(calls.revised_fact(), days, "agent_id", _CALL_DAY),
-            _on_days(stored.rows, days, "agent_id", _DISPOSITION_DAY),
-        ],
+    days = stage(_touched_days("agent_id", calls, new_dispositions, _DISPOSITION_DAY).distinct())
+    dispositions = store.fact("dispositions")
+    their_calls, their_dispositions = stage_all(
+        _on_agent_days(calls.revised_fact(), _CALL_DAY, days),
+        _on_agent_days(dispositions.rows, _DISPOSITION_DAY, days),
     )
-    source = stored._replace(rows=their_dispositions)
-    flagged = _reblend(their_calls, their_calls, source, "blend_dispositions", run)
-    summary = recompute_groups(flagged, rollup.rule, None, run.id)
-    emptied = groups_of(calls.before, rollup.rule)
-    store.commit(Upsert(rollup.target, summary, run.id, retracted=emptied))
+    source = dispositions._replace(rows=their_dispositions)
+    flagged = _blend_afresh(their_calls, source, "blend_dispositions", run)
+    summary = chop_rollup(flagged, rollup.rule, run.id)
+    vacated = groups_of(calls.before, rollup.rule)
+    store.commit(Upsert(rollup.target, summary, run.id, retracted=vacated))
     store.commit(calls.change)
 
 
 def _advance_enriched_calls(runner: Runner, run: Run) -> None:
     """Redo the blends around what the batch touched, and commit the calls that changed.
 
-    A change on one day reaches no further than the entity's previous and next active day. Calls up
-    to two active days away are loaded, so that those one day away see all their neighbours.
+    A change on one day reaches no further than the agent's or customer's previous and next active
+    day. Calls up to two active days away are loaded, so that those one day away see all their
+    neighbours.
     """
-    spark, store = runner.spark, runner.store
+    steps = [_revise_calls, _merge_dispositions, _merge_outcomes]
     calls, new_dispositions, new_outcomes = together(
-        spark, lambda step: step(runner, run), [_revise_calls, _merge_dispositions, _merge_outcomes]
+        runner.spark, lambda step: step(runner, run), steps
     )
     all_calls = calls.revised_fact()
 
     def around(entity: str, news: DataFrame, day: str) -> DataFrame:
-        touched = _days(calls.both_versions(), entity, _CALL_DAY).union(_days(news, entity, day))
-        return days_around(all_calls, touched, entity, _CALL_DAY, reach=2)
-
-    agent_days, customer_days = together(
-        spark,
-        stage,
-        [
-            around("agent_id", new_dispositions, _DISPOSITION_DAY),
-            around("customer_id", new_outcomes, "date_outcome"),
-        ],
+        touched = _touched_days(entity, calls, news, day)
+        days = days_around(all_calls, touched, entity, _CALL_DAY, reach=2)
+        return days.withColumnRenamed("distance", _distance(entity))
+
+    agent_days, customer_days = stage_all(
+        around("agent_id", new_dispositions, _DISPOSITION_DAY),
+        around("customer_id", new_outcomes, "date_outcome"),
     )
-    nearby = (
+    distances = [_distance("agent_id"), _distance("customer_id")]
+    dispositions, outcomes = runner.store.fact("dispositions"), runner.store.fact("outcomes")
+    nearby, their_dispositions, their_outcomes = stage_all(
         all_calls.withColumn("day", F.expr(_CALL_DAY))
-        .join(agent_days.withColumnRenamed("distance", "_by_agent"), ["agent_id", "day"], "left")
-        .join(customer_days.withColumnRenamed("distance", "_by_customer"), ["customer_id", "day"], "left")
-        .where("coalesce(_by_agent, _by_customer) is not null")
-        .select(*all_calls.columns, "_by_agent", "_by_customer")
-    )
-    dispositions, outcomes = store.fact("dispositions"), store.fact("outcomes")
-    nearby, their_dispositions, their_outcomes = together(
-        spark,
-        stage,
-        [
-            nearby,
-            _on_days(dispositions.rows, agent_days, "agent_id", _DISPOSITION_DAY),
-            with_keys(outcomes.rows, customer_days, ["customer_id"]),
-        ],
+        .join(agent_days, ["agent_id", "day"], "left")
+        .join(customer_days, ["customer_id", "day"], "left")
+        .dropna(how="all", subset=distances)
+        .select(*all_calls.columns, *distances),
+        _on_agent_days(dispositions.rows, _DISPOSITION_DAY, agent_days),
+        with_keys(outcomes.rows, customer_days, ["customer_id"]),
     )
     refreshed = _refresh_blends(
         nearby,
@@ -145,39 +130,39 @@ def _advance_enriched_calls(runner: Runner, run: Run) -> None:
         outcomes._replace(rows=their_outcomes),
         run,
     )
-    store.commit(replace(calls.change, rows=refreshed))
+    runner.store.commit(replace(calls.change, rows=refreshed.drop(*distances)))
 
 
 def _refresh_blends(nearby: DataFrame, dispositions: Fact, outcomes: Fact, run: Run) -> DataFrame:
     """The nearby calls that are new, or whose blended columns come out differently now."""
     neighbours = recipe("blend_neighbour_calls").rule
-    by_agent = [column.name for column in neighbours.columns]
-    by_agent += recipe("blend_dispositions").rule.outputs
-    distances = dict.fromkeys(by_agent, "_by_agent")
-    distances |= dict.fromkeys(recipe("blend_outcomes").rule.outputs, "_by_customer")
-
-    known = [name for name in distances if name in nearby.columns]
-    blended = nearby.withColumn("_stored", F.struct(RUN_ID, *known))
-    blended = blend_window(blended, neighbours, key=_CALL_KEY, run_id=run.id)
-    blended = _reblend(blended, nearby, dispositions, "blend_dispositions", run)
-    blended = _reblend(blended, nearby, outcomes, "blend_outcomes", run)
+    entity_of = {
+        **dict.fromkeys(neighbours.outputs, "agent_id"),
+        **dict.fromkeys(recipe("blend_dispositions").rule.outputs, "agent_id"),
+        **dict.fromkeys(recipe("blend_outcomes").rule.outputs, "customer_id"),
+    }
+    stored = [name for name in entity_of if name in nearby.columns]
+
+    calls = nearby.withColumn("_old", F.struct(RUN_ID, *stored))
+    calls = blend_window(calls, neighbours, key=_CALL_KEY, run_id=run.id)
+    calls = _blend_afresh(calls, dispositions, "blend_dispositions", run)
+    calls = _blend_afresh(calls, outcomes, "blend_outcomes", run)
 
     # Calls at the rim were loaded only as context and may have missed neighbours of their own.
-    trusted = {name: F.expr(f"if({distances[name]} <= 1, {name}, _stored.{name})") for name in known}
-    changed = [f"_stored.{RUN_ID} = {run.id}", *(f"not {name} <=> _stored.{name}" for name in known)]
-    refreshed = blended.withColumns(trusted).where(" or ".join(changed))
-    return refreshed.drop("_stored", "_by_agent", "_by_customer")
+    trusted = {
+        name: F.expr(f"if({_distance(entity_of[name])} <= 1, {name}, _old.{name})")
+        for name in stored
+    }
+    changed = [f"_old.{RUN_ID} = {run.id}", *(f"not {name} <=> _old.{name}" for name in stored)]
+    return calls.withColumns(trusted).where(" or ".join(changed)).drop("_old")
 
 
-def _reblend(rows: DataFrame, calls: DataFrame, source: Fact, blend: str, run: Run) -> DataFrame:
-    """Match all of ``source`` to ``calls`` afresh, and put the result on the same calls in ``rows``."""
-    rule = replace(recipe(blend).rule, scope="full")
-    patch = join_patch(calls, source.rows, rule, target_key=_CALL_KEY, source_key=source.spec.key)
-    return update_columns(rows, patch, _CALL_KEY, run.id, clear_unmatched=True)
+def _blend_afresh(calls: DataFrame, source: Fact, blend: str, run: Run) -> DataFrame:
+    return blend_join(Keyed(calls, _CALL_KEY), source, recipe(blend, scope="full").rule, run.id)
 
 
 def _revise_calls(runner: Runner, run: Run) -> Revision:
-    return revise(runner.store, runner.change(recipe("collect_calls"), run), ["call_id"])
+    return revise(runner.store, runner.change(recipe("collect_calls"), run), _CALL_KEY)
 
 
 def _merge_dispositions(runner: Runner, run: Run) -> DataFrame:
@@ -194,18 +179,22 @@ def _merge_outcomes(runner: Runner, run: Run) -> DataFrame:
     A sum of distinct amounts cannot be continued from the sum alone, so the amounts are kept in a
     fact of their own and the touched days are added up again.
     """
-    amounts = recipe_document("collect_outcomes")
+    distinct = {"grouping_key": "customer_id, amount, date_outcome"}
+    amounts = recipe_document("collect_outcomes", coarsening=None, deduplication=distinct)
     amounts["target_fact"].update(id="outcome_amounts", entity="customer_id, amount")
-    amounts["ingredients"].update(
-        coarsening=None, deduplication={"grouping_key": "customer_id, amount, date_outcome"}
-    )
     runner.run_all([amounts, recipe("rollup_outcome_amounts")], run)
     return written_by(runner.store.read("outcomes"), run.id)
 
 
-def _days(rows: DataFrame, entity: str, day: str) -> DataFrame:
-    return rows.selectExpr(entity, f"{day} as day")
+def _touched_days(entity: str, calls: Revision, news: DataFrame, day: str) -> DataFrame:
+    """The entity and ``day`` of the revised calls, before and after, and of other new rows."""
+    call_days = calls.both_versions().selectExpr(entity, f"{_CALL_DAY} as day")
+    return call_days.union(news.selectExpr(entity, day))
+
+
+def _on_agent_days(rows: DataFrame, day: str, days: DataFrame) -> DataFrame:
+    return with_keys(rows.withColumn("day", F.expr(day)), days, ["agent_id", "day"]).drop("day")
 
 
-def _on_days(rows: DataFrame, days: DataFrame, entity: str, day: str) -> DataFrame:
-    return with_keys(rows.withColumn("day", F.expr(day)), days, [entity, "day"]).drop("day")
+def _distance(entity: str) -> str:
+    return f"_distance_by_{entity}"

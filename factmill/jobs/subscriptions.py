@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from factmill.jobs.workspace import YEAR_2020, draft
-from factmill.model import Run
+from factmill.model import Keyed, Run
 from factmill.operators.blend_join import JoinRule, blend_join
 from factmill.operators.intervals import (
     UNCOVERED_FROM,
@@ -17,8 +17,7 @@ from factmill.operators.intervals import (
     with_uncovered_from,
 )
 from factmill.operators.pairing import AsOf
-from factmill.session import together
-from factmill.sources.scratch import stage
+from factmill.sources.scratch import stage_all
 
 # A customer starts a product once a day at most, so the calendar bounds the rows of such a key.
 _HOLDING = ["customer_id", "product_id"]
@@ -28,7 +27,7 @@ CANCELLATION_DAYS = 14
 
 
 def daily_active_subscribers(spark: SparkSession, data_dir: str, run: Run = YEAR_2020) -> DataFrame:
-    """For every product and day of the run, the subscriptions in force and their distinct holders."""
+    """For every product and day of the run, the subscriptions in force and their holders."""
     ownership = draft(spark, data_dir, "collect_ownership").read("ownership")
     first_day, last_day = F.lit(run.start), F.lit(run.end - dt.timedelta(days=1))
     terms = with_uncovered_from(ownership, _HOLDING, "date_start", "date_expire", bounded=True)
@@ -59,8 +58,8 @@ def cancellations_after_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     stretches = merge_intervals(
         facts.read("ownership"), _HOLDING, "date_start", "date_expire", bounded=True
     )
-    calls, cancellations = together(
-        spark, stage, [facts.read("calls"), stretches.select(*_HOLDING, "date_expire")]
+    calls, cancellations = stage_all(
+        facts.read("calls"), stretches.select(*_HOLDING, "date_expire")
     )
     last_call = AsOf(
         chooser="source",
@@ -79,7 +78,7 @@ def cancellations_after_calls(spark: SparkSession, data_dir: str) -> DataFrame:
         scope="full",
     )
     return (
-        blend_join(calls, cancellations, blame, target_key=["call_id"], source_key=cancellations.columns)
+        blend_join(Keyed(calls, ["call_id"]), Keyed(cancellations, cancellations.columns), blame)
         .groupBy("agent_id", F.trunc("time_call_start", "month").alias("date_month"))
         .agg(
             F.count("*").alias("cnt_calls"),
@@ -99,7 +98,10 @@ def holdings_history(ownership: DataFrame) -> DataFrame:
     counts = level_changes(
         terms,
         ["customer_id"],
-        {"subscriptions": ("date_start", "date_expire"), "products": (UNCOVERED_FROM, "date_expire")},
+        {
+            "subscriptions": ("date_start", "date_expire"),
+            "products": (UNCOVERED_FROM, "date_expire"),
+        },
         "date_from",
     )
     starts = ownership.groupBy("customer_id", "date_start").agg(F.max("date_expire").alias("end"))

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from factmill.jobs.dialer import DIALER_TABLE, dialer_recipe, landed_dialer_export
+from factmill.jobs.dialer import dialer_recipe, with_dialer_export
 from factmill.jobs.workspace import YEAR_2020, draft, new_runner, raw_tables, recipe, recipes
 from factmill.model import RUN_ID
 from factmill.plans.draft import Draft
-from factmill.sources.raw import overlay
 
 
 def union_customer_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +32,6 @@ def union_customer_day_max(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def union_calls_preferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calls of both phone systems, keeping the better record where both report a call."""
-    raw = overlay({DIALER_TABLE: landed_dialer_export(spark, data_dir)}, raw_tables(spark, data_dir))
-    facts = Draft(spark, raw, YEAR_2020)
+    facts = Draft(spark, with_dialer_export(raw_tables(spark, data_dir)), YEAR_2020)
     facts.apply(recipe("collect_calls"), dialer_recipe(), recipe("union_phone_systems"))
     return facts.read("all_calls").drop(RUN_ID)

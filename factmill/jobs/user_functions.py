@@ -1,4 +1,4 @@
-"""Jobs whose recipes call functions supplied by the user: a scalar, an aggregate and a generator."""
+"""Jobs whose recipes call the user's own functions: a scalar, an aggregate and a generator."""
 
 from __future__ import annotations
 
@@ -34,7 +34,7 @@ def user_aggregate_trimmed_mean(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def user_table_call_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every call once for each clock hour of the year that it spans, with its seconds in that hour."""
+    """Every call once for each clock hour of the year that it spans, with its seconds in it."""
     register_sql_function(
         configure(spark),
         "clock_hours(since timestamp, until timestamp)",

@@ -9,7 +9,7 @@ from factmill.model import RUN_ID
 
 
 def window_customer_call_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every call's place in its customer's history, and who took the first, second and last call."""
+    """Every call's place in its customer's history, and who took the first, second and last."""
     return _blended_calls(spark, data_dir, "blend_call_sequence", "customer_id")
 
 
@@ -36,11 +36,11 @@ def window_running_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def window_fill_crm_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Snapshots with missing attributes filled from earlier ones, and the previous reported worth."""
+    """Snapshots with missing attributes filled from earlier ones, and the previous worth."""
     return draft(spark, data_dir, "collect_crm", "blend_crm_gaps").read("crm").drop(RUN_ID)
 
 
 def _blended_calls(spark: SparkSession, data_dir: str, name: str, shown: str) -> DataFrame:
     blend = recipe(name)
     calls = draft(spark, data_dir, "collect_calls").apply(blend).read("calls")
-    return calls.select("call_id", shown, *(column.name for column in blend.rule.columns))
+    return calls.select("call_id", shown, *blend.rule.outputs)

@@ -1,7 +1,8 @@
-"""What the jobs share: the raw schemas, the reporting year, the shipped recipes, and places to work."""
+"""What the jobs share: raw schemas, the reporting year, the shipped recipes and places to work."""
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 from pathlib import Path
 
@@ -18,6 +19,7 @@ from factmill.sources.raw import RawTables, file_tables
 from factmill.sources.scratch import fresh_path
 
 YEAR_2020 = Run.between(1, "2020-01-01", "2021-01-01")
+MID_YEAR = dt.date(2020, 7, 1)
 
 RECIPES = Path(__file__).resolve().parent / "recipes"
 DAILY_FLOW = f"file://{RECIPES / 'daily_flow'}"
@@ -44,16 +46,27 @@ def raw_tables(spark: SparkSession, data_dir: str) -> RawTables:
     return file_tables(configure(spark), data_dir, schemas=RAW_SCHEMAS)
 
 
-def recipe_document(name: str) -> dict:
-    """A shipped recipe as an editable dict. ``name`` leaves out the folder and any order prefix."""
+def months(first: int, last: int, *, run_id: int) -> Run:
+    """The run that covers the months ``first`` to ``last`` of the reporting year."""
+    year = YEAR_2020.start.year
+    return Run(run_id, dt.date(year, first, 1), dt.date(year + last // 12, last % 12 + 1, 1))
+
+
+def recipe_document(name: str, **ingredients) -> dict:
+    """A shipped recipe as an editable dict, with the given ingredients replaced.
+
+    ``name`` is its file name without folder, order prefix and extension.
+    """
     for path in RECIPES.rglob("*.json"):
         if path.stem.lstrip("0123456789_") == name:
-            return json.loads(path.read_text(encoding="utf-8"))
+            document = json.loads(path.read_text(encoding="utf-8"))
+            document["ingredients"].update(ingredients)
+            return document
     raise RecipeError(f"there is no shipped recipe {name!r}")
 
 
-def recipe(name: str) -> Recipe:
-    return read_recipe(recipe_document(name), name)
+def recipe(name: str, **ingredients) -> Recipe:
+    return read_recipe(recipe_document(name, **ingredients), name)
 
 
 def recipes(*names: str) -> list[Recipe]:

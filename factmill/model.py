@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -65,6 +66,17 @@ class Fact(NamedTuple):
     spec: FactSpec
     rows: DataFrame
 
+    @property
+    def key(self) -> list[str]:
+        return self.spec.key
+
+
+class Keyed(NamedTuple):
+    """Any rows with the columns that identify them, for blending what is not a fact."""
+
+    rows: DataFrame
+    key: Sequence[str]
+
 
 def check_fact_id(fact_id: str) -> str:
     """Return ``fact_id`` if it is safe to use as a folder name."""

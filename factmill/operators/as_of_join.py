@@ -55,7 +55,7 @@ def as_of_join(
     best_last = ascending_keys(right, [term.reversed() for term in order_terms(prefer)])
 
     offers = right.select(
-        *(F.col(quoted(theirs)).alias(ours) for ours, theirs in zip(on, right_on or on, strict=True)),
+        *(F.col(quoted(name)).alias(ours) for ours, name in zip(on, right_on or on, strict=True)),
         (clock.ticks(right_time) * sign).alias("_ticks"),
         F.struct(F.lit(0), *best_last).alias("_rank"),
         F.struct(*map(quoted, right.columns)).alias("_row"),

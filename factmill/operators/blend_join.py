@@ -1,10 +1,10 @@
-"""Attributes the rows of a source fact to the rows of a target fact, adding columns to the target."""
+"""Attributes the rows of a source fact to the rows of a target fact, as columns of the target."""
 
 from __future__ import annotations
 
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,10 +22,11 @@ from factmill.functions.expressions import (
     quoted,
 )
 from factmill.functions.types import normalize_types
+from factmill.model import Fact, Keyed
 from factmill.operators.changes import require_writable, update_columns
 from factmill.operators.columns import project
 from factmill.operators.dedup import maximum_of
-from factmill.operators.pairing import AsOf, ByKey, Pairing, Side
+from factmill.operators.pairing import AsOf, ByKey, InRange, Pairing, Side
 from factmill.operators.stamps import SCOPES, wholly_written_by, written_by
 from factmill.sources.scratch import stage
 
@@ -56,8 +57,8 @@ class JoinRule:
     All source rows are assigned among those alone, and the rest keep their values, so an old source
     row can end up credited twice. With ``scope="full"`` every target is cleared and recomputed.
 
-    ``target_grain`` names the few expressions through which the rule looks at a target. Targets that
-    agree in them are matched once, and ``t`` then has just those columns.
+    ``target_grain`` names the few expressions through which the rule looks at a target. Targets
+    that agree in them are matched once, and ``t`` then has just those columns.
     """
 
     payload: NamedList
@@ -87,6 +88,16 @@ class JoinRule:
             raise RecipeError("a target grain merges targets, so no source can pick the best one")
         if isinstance(self.pairing, AsOf) and self.conditions:
             raise RecipeError("an as-of blend takes its keys from `on` and no other conditions")
+        if isinstance(self.pairing, InRange) and self.pairing.contenders:
+            if self.pairing.time_of == "source":
+                only_winners_matter = (self.mapping, self.carry) == ("best", "winner")
+            else:
+                only_winners_matter = (self.mapping, self.choice) == ("all", "best")
+            if self.conditions or not only_winners_matter:
+                raise RecipeError(
+                    "contenders need a blend without further conditions, "
+                    "in which each time takes the values of its best range alone"
+                )
 
     @property
     def outputs(self) -> list[str]:
@@ -104,103 +115,83 @@ class JoinRule:
 
 
 def blend_join(
-    target: DataFrame,
-    source: DataFrame,
-    rule: JoinRule,
-    *,
-    target_key: Sequence[str],
-    source_key: Sequence[str],
-    run_id: int = 0,
+    target: Fact | Keyed, source: Fact | Keyed, rule: JoinRule, run_id: int = 0
 ) -> DataFrame:
     """The target with the blended columns. No target row is ever added or removed.
 
     Both inputs are read more than once, so they should be stored or staged.
     """
-    require_writable(rule.outputs, target_key)
-    values = _blended_values(target, source, rule, target_key, source_key, run_id)
+    values = _blended_values(target, source, rule, run_id)
     clear = rule.scope == "full"
     if not rule.target_grain:
-        return update_columns(target, values, target_key, run_id, clear_unmatched=clear)
-    profiled = target.withColumn(_PROFILE, F.struct(*named_columns(rule.target_grain)))
+        return update_columns(target.rows, values, target.key, run_id, clear_unmatched=clear)
+    profiled = _with_profile(target.rows, rule)
     blended = update_columns(profiled, values, [_PROFILE], run_id, clear_unmatched=clear)
     return blended.drop(_PROFILE)
 
 
 def join_patch(
-    target: DataFrame,
-    source: DataFrame,
-    rule: JoinRule,
-    *,
-    target_key: Sequence[str],
-    source_key: Sequence[str],
-    run_id: int = 0,
+    target: Fact | Keyed, source: Fact | Keyed, rule: JoinRule, run_id: int = 0
 ) -> DataFrame:
     """The key and the blended columns of just the targets that receive a source row."""
-    require_writable(rule.outputs, target_key)
-    values = _blended_values(target, source, rule, target_key, source_key, run_id)
+    values = _blended_values(target, source, rule, run_id)
     if not rule.target_grain:
         return values
-    profile = F.struct(*named_columns(rule.target_grain)).alias(_PROFILE)
-    return target.select(*map(quoted, target_key), profile).join(values, _PROFILE).drop(_PROFILE)
+    matched = _with_profile(target.rows, rule).select(*map(quoted, target.key), _PROFILE)
+    return matched.join(values, _PROFILE).drop(_PROFILE)
 
 
 def affected_targets(
-    target: DataFrame,
-    source: DataFrame,
-    rule: JoinRule,
-    *,
-    target_key: Sequence[str],
-    source_key: Sequence[str],
-    run_id: int = 0,
+    target: Fact | Keyed, source: Fact | Keyed, rule: JoinRule, run_id: int = 0
 ) -> DataFrame:
     """The target rows that are a candidate for a source row written by this run."""
-    news = _side("s", written_by(source, run_id), source_key, rule)
-    return rule.pairing.reached(Side("t", target, target_key), news, all_of(rule.conditions))
+    news = Side("s", written_by(source.rows, run_id), source.key)
+    return rule.pairing.reached(Side("t", target.rows, target.key), news, all_of(rule.conditions))
 
 
 def _blended_values(
-    target: DataFrame,
-    source: DataFrame,
-    rule: JoinRule,
-    target_key: Sequence[str],
-    source_key: Sequence[str],
-    run_id: int,
+    target: Fact | Keyed, source: Fact | Keyed, rule: JoinRule, run_id: int
 ) -> DataFrame:
     """The blended columns by target key or, if the rule has a target grain, by ``_profile``."""
+    require_writable(rule.outputs, target.key)
     if rule.target_grain:
-        target = stage(project(target, rule.target_grain).distinct())
-        target_key = target.columns
-    targets, sources = _side("t", target, target_key, rule), _side("s", source, source_key, rule)
-    if rule.scope == "delta" and not wholly_written_by(source, run_id):
-        affected = affected_targets(
-            targets.rows, source, rule, target_key=target_key, source_key=source_key, run_id=run_id
-        )
-        targets = targets._replace(rows=stage(affected))
+        profiles = stage(project(target.rows, rule.target_grain).distinct())
+        target = Keyed(profiles, profiles.columns)
+    target = _narrowed(target, rule)
+    if rule.scope == "delta" and not wholly_written_by(source.rows, run_id):
+        target = Keyed(stage(affected_targets(target, source, rule, run_id)), target.key)
 
-    pairs = _Pairs.scored(targets, sources, rule)
+    pairs = _Pairs.scored(Side("t", *target), Side("s", *_narrowed(source, rule)), rule)
     if rule.ranks_targets:
         pairs = pairs.best_per_source(rule.carry)
-    values = pairs.per_target(rule).toDF(*target_key, *rule.outputs)
+    values = pairs.per_target(rule).toDF(*target.key, *rule.outputs)
     if rule.choice == "single" and not rule.has_one_pair_per("target"):
-        values = _require_single_source(stage(values), target_key)
+        values = _require_single_source(stage(values), target.key)
 
     values = normalize_types(values, rule.outputs, float_type=rule.float_type, wall_clock=False)
     if not rule.target_grain:
         return values
-    profile = F.struct(*map(quoted, target_key)).alias(_PROFILE)
+    profile = F.struct(*map(quoted, target.key)).alias(_PROFILE)
     return stage(values.select(profile, *map(quoted, rule.outputs)))
 
 
-def _side(name: str, rows: DataFrame, key: Sequence[str], rule: JoinRule) -> Side:
-    """Keep the key and the columns that the rule might use; an as-of join carries whole rows."""
+def _with_profile(targets: DataFrame, rule: JoinRule) -> DataFrame:
+    """The grain goes into a struct, in which nulls compare equal."""
+    return targets.withColumn(_PROFILE, F.struct(*named_columns(rule.target_grain)))
+
+
+def _narrowed(side: Fact | Keyed, rule: JoinRule) -> Keyed:
+    """Keep the key and the columns that the rule mentions.
+
+    Spark would prune the others itself, but not where rows are staged or carried in a struct.
+    """
     payload = [entry.expression for entry in named_list(rule.payload)]
     expressions = [*rule.conditions, *rule.preferences, *payload, *rule.pairing.expressions()]
-    if all(isinstance(expression, str) for expression in expressions):
-        text = " ".join([*key, *expressions])
-        if f"{name}.*" not in text:
-            used = [c for c in rows.columns if re.search(rf"(?i)(?<!\w){re.escape(c)}(?!\w)", text)]
-            rows = rows.select(*map(quoted, used))
-    return Side(name, rows, key)
+    if not all(isinstance(text, str) and ".*" not in text for text in expressions):
+        return Keyed(side.rows, side.key)
+    text = " ".join([*side.key, *expressions])
+    used = [c for c in side.rows.columns if re.search(rf"(?i)(?<!\w){re.escape(c)}(?!\w)", text)]
+    return Keyed(side.rows.select(*map(quoted, used)), side.key)
 
 
 @dataclass(frozen=True, eq=False)
@@ -233,8 +224,7 @@ class _Pairs:
         maxima = [maximum_of(self.rows.schema[name]) for name in carried if name not in from_winner]
         winner = self._best(from_winner, self.target_key)
         rows = self.rows.groupBy(*self.source_key).agg(winner, *maxima)
-        rows = rows.select("*", "_best.*").drop("_best")
-        return _Pairs(rows, self.target_key, self.source_key, self.scores, self.payload)
+        return replace(self, rows=rows.select("*", "_best.*").drop("_best"))
 
     def per_target(self, rule: JoinRule) -> DataFrame:
         """The target key followed by the columns to write."""
@@ -249,7 +239,7 @@ class _Pairs:
         return self.rows.select(*self.target_key, *map(quoted, self.payload))
 
     def _best(self, columns: Sequence[str], tie_break: Sequence[str]) -> Column:
-        """Aggregate: ``columns`` of the pair with the highest scores, a null score being highest."""
+        """Aggregate: ``columns`` of the pair with the highest scores, null being highest."""
         scores = [f"{score} is null, {score}" for score in self.scores]
         rank = F.expr(f"struct({', '.join([*scores, *tie_break])})")
         return F.max_by(F.struct(*map(quoted, columns)), rank).alias("_best")

@@ -56,7 +56,8 @@ class WindowColumn:
         expected = ("expression",)
         if self.function is not None:
             expected = _INPUTS[one_of("window function", self.function, _INPUTS)]
-        given = tuple(name for name in ("expression", "argument") if getattr(self, name) is not None)
+        inputs = {"expression": self.expression, "argument": self.argument}
+        given = tuple(name for name, value in inputs.items() if value is not None)
         if given != expected:
             raise RecipeError(f"window column {self.alias!r} takes {expected}, but got {given}")
         if self.argument is not None and self.argument < (0 if self.function in _TRAILING else 1):
@@ -81,10 +82,15 @@ class WindowRule:
     def __post_init__(self):
         if not self.columns:
             raise RecipeError("a window blend needs at least one column")
-        require_distinct(column.name for column in self.columns)
+        require_distinct(self.outputs)
         if any(column.function in _TRAILING for column in self.columns):
             if not self.order_by or order_terms(self.order_by)[0].descending:
-                raise RecipeError("trailing aggregates need an ascending time as first ordering term")
+                raise RecipeError("trailing aggregates need an ordering led by an ascending time")
+
+    @property
+    def outputs(self) -> list[str]:
+        """The columns that the blend writes."""
+        return [column.name for column in self.columns]
 
 
 def blend_window(
@@ -95,7 +101,7 @@ def blend_window(
     Every expression sees the values from before the blend. A column that exists keeps its type.
     With named functions the fact is read more than once, so it should be stored or staged.
     """
-    require_writable((column.name for column in rule.columns), key)
+    require_writable(rule.outputs, key)
     rows, trailing = _add_trailing(fact, rule, key)
     rows, ordered = _add_ordered(rows, rule, key)
     computed = trailing | ordered
@@ -106,7 +112,8 @@ def blend_window(
         if column.ifnull is not None:
             value = F.coalesce(value, as_column(column.ifnull))
         results[column.name] = Named(column.name, value, column.data_type).value()
-    return conform(rows.select(*(value.alias(name) for name, value in results.items())), fact.schema)
+    blended = rows.select(*(value.alias(name) for name, value in results.items()))
+    return conform(blended, fact.schema)
 
 
 def _add_ordered(

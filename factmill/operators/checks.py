@@ -46,7 +46,7 @@ def run_counts(fact: DataFrame, runs: int = 5) -> DataFrame:
 
 
 def filled_counts(fact: DataFrame) -> DataFrame:
-    """For each column, in one scan: its name, the fact's ``n_rows`` and its non-null ``n_filled``."""
+    """For each column, in one scan: its name, the fact's ``n_rows`` and non-null ``n_filled``."""
     counts = [
         F.struct(
             F.lit(name).alias("column_name"),

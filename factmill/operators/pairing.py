@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +13,7 @@ from factmill.errors import RecipeError
 from factmill.functions.expressions import all_of, one_of, quoted, split_list
 from factmill.functions.ordering import Term, order_terms
 from factmill.operators.as_of_join import DIRECTIONS, as_of_join
+from factmill.operators.crowds import RANGE_END, RANGE_START, Contender, thin_crowds
 from factmill.operators.range_join import range_join
 from factmill.sources.scratch import stage
 
@@ -60,9 +61,14 @@ class ByKey:
 
 @dataclass(frozen=True)
 class InRange:
-    """The candidates are the pairs with ``start <= time <= end`` that meet the conditions.
+    """The candidates are the pairs with equal ``on`` and ``start <= time <= end``.
 
-    ``time`` is computed from the side named by ``time_of``, the bounds from the other side.
+    ``time`` is computed from the side named by ``time_of``, the bounds from the other side. The
+    rule's conditions narrow the candidates further.
+
+    ``contenders`` is for rules in which each time picks its best range. It promises that the
+    preferences always favour the winner of one of them, so that where many ranges overlap, the
+    others need not be paired at all.
     """
 
     time_of: str
@@ -70,15 +76,45 @@ class InRange:
     start: str
     end: str
     cell: int
+    on: Sequence[str] = ()
+    contenders: Sequence[Contender] = ()
 
     def __post_init__(self):
         one_of("side", self.time_of, ("source", "target"))
 
     def expressions(self) -> list[str]:
-        return [self.time, self.start, self.end]
+        used = [*self.on, self.time, self.start, self.end]
+        for contender in self.contenders:
+            used += [*split_list(contender.prefer), contender.start or "", contender.end or ""]
+        return used
 
     def pairs(self, target: Side, source: Side, condition: Column) -> DataFrame:
         points, ranges = (source, target) if self.time_of == "source" else (target, source)
+        if not self.contenders:
+            return self._join(points, ranges, condition)
+        thinned = thin_crowds(
+            ranges.aliased(),
+            on=self.on,
+            key=ranges.key,
+            start=self.start,
+            end=self.end,
+            contenders=self.contenders,
+        )
+        by_pieces = replace(self, start=RANGE_START, end=RANGE_END)
+        return by_pieces._join(points, ranges._replace(rows=thinned), condition)
+
+    def reached(self, target: Side, source: Side, condition: Column) -> DataFrame:
+        """The target rows that are a candidate for at least one source row."""
+        if self.time_of == "source":
+            matched = self._join(source, target, condition, keep="ranges")
+        else:
+            matched = self._join(target, source, condition, keep="points")
+        return matched.dropDuplicates(list(target.key))
+
+    def _join(
+        self, points: Side, ranges: Side, condition: Column, keep: str = "pairs"
+    ) -> DataFrame:
+        equal = (f"s.{name} = t.{name}" for name in map(quoted, self.on))
         return range_join(
             points.aliased(),
             ranges.aliased(),
@@ -86,13 +122,10 @@ class InRange:
             start=self.start,
             end=self.end,
             cell=self.cell,
-            condition=condition,
+            condition=all_of([*equal, condition]),
+            keep=keep,
         )
 
-    def reached(self, target: Side, source: Side, condition: Column) -> DataFrame:
-        """The target rows that are a candidate for at least one source row."""
-        return self.pairs(target, source, condition).select("t.*").dropDuplicates(list(target.key))
-
 
 @dataclass(frozen=True)
 class AsOf:
@@ -123,7 +156,8 @@ class AsOf:
     def pairs(self, target: Side, source: Side, condition: Column) -> DataFrame:
         chooser, other = (source, target) if self.chooser == "source" else (target, source)
         greatest_key = [Term(quoted(name), descending=True, nulls_first=True) for name in other.key]
-        return self._nearest(chooser, other, self.direction, order_terms(self.prefer) + greatest_key)
+        prefer = order_terms(self.prefer) + greatest_key
+        return self._nearest(chooser, other, self.direction, prefer)
 
     def reached(self, target: Side, source: Side, condition: Column) -> DataFrame:
         """The target rows that are a candidate for at least one source row."""

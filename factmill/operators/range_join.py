@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from factmill.errors import RecipeError
 from factmill.functions.clock import Clock, floor_to
-from factmill.functions.expressions import Expression, as_column
+from factmill.functions.expressions import Expression, as_column, one_of
 
 # A range that would cover more cells than this moves to a grid that is this much coarser.
 MAX_CELLS = 512
@@ -32,9 +32,13 @@ def range_join(
     end: Expression,
     cell: int,
     condition: Expression | None = None,
+    keep: str = "pairs",
 ) -> DataFrame:
     """The pairs with ``start <= time <= end`` that also meet ``condition``.
 
+    With ``keep="points"`` or ``"ranges"`` no pairs are formed, and the result is that side's rows
+    that have a match, each at least once.
+
     Given only the inequalities, Spark would compare all rows that share the condition's equality
     keys, or all rows if there are none. Here each range is listed under the cells it covers, so a
     point meets only ranges near it. ``cell`` (days between dates, else seconds) affects only speed;
@@ -44,6 +48,7 @@ def range_join(
     ranges short, and keeps history out of the shuffle when one side holds only recent rows. It
     costs one narrow pass over each side, which should therefore be cheap to scan.
     """
+    one_of("result to keep", keep, ("pairs", "points", "ranges"))
     if cell < 1:
         raise RecipeError("the cell width of a range join must be at least 1")
     clock = Clock.shared_by((points, time), (ranges, start), (ranges, end))
@@ -55,9 +60,7 @@ def range_join(
         widths.append(widths[-1] * MAX_CELLS)
 
     placed = (
-        points.where(
-            as_column(time).between(clock.literal(overlap.first), clock.literal(overlap.last))
-        )
+        points.where(as_column(time).between(clock.time(overlap.first), clock.time(overlap.last)))
         .withColumn("_point_grid", F.explode(F.lit(widths)))
         .withColumn("_point_cell", floor_to(at, F.col("_point_grid")))
     )
@@ -76,8 +79,9 @@ def range_join(
     matches &= at.between(lower, upper)
     if condition is not None:
         matches &= as_column(condition)
-    pairs = placed.join(listed, matches)
-    return pairs.drop("_point_grid", "_point_cell", "_range_grid", "_range_cell")
+    kept, other = (listed, placed) if keep == "ranges" else (placed, listed)
+    joined = kept.join(other, matches, "inner" if keep == "pairs" else "left_semi")
+    return joined.drop("_point_grid", "_point_cell", "_range_grid", "_range_cell")
 
 
 def _overlap(

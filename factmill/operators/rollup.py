@@ -29,7 +29,7 @@ FREQUENCY = "frequency"
 
 @dataclass(frozen=True)
 class Rollup:
-    """One row per ``grain`` group; there are no subtotals, and groups with a null part are left out.
+    """One row per ``grain`` group, without subtotals. Groups with a null part are left out.
 
     ``aggregations`` and ``having`` see the fact's columns (also as ``s.name``), while ``derived``
     and ``filters`` see the results. With ``histogram_of``, the aggregations instead see one row per

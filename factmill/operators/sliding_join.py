@@ -50,10 +50,12 @@ def sliding_join(
     for index, (function, expression) in enumerate(aggregates.values()):
         one_of("sliding function", function, SLIDING_FUNCTIONS)
         value = as_column(expression)
-        values[f"_value{index}"] = value.isNotNull().cast("int") if function == "count" else value
-        for part, frame, shift in (("_head", Frame.UP_TO_HERE, 0), ("_tail", Frame.AFTER, 1)):
-            shifted = F.expr(f"if(_shift = {shift}, _value{index}, null)")
-            folds[f"{part}{index}"] = Fold("sum" if function == "count" else function, shifted, frame)
+        if function == "count":
+            function, value = "sum", value.isNotNull().cast("int")
+        values[f"_value{index}"] = value
+        own, shifted = (F.expr(f"if(_shift = {shift}, _value{index}, null)") for shift in (0, 1))
+        folds[f"_head{index}"] = Fold(function, own, Frame.UP_TO_HERE)
+        folds[f"_tail{index}"] = Fold(function, shifted, Frame.AFTER)
 
     # A right row appears in its own block, for heads, and one width later, for tails.
     events = (
@@ -81,6 +83,7 @@ def sliding_join(
     results = []
     for index, (name, (function, _)) in enumerate(aggregates.items()):
         head, tail = f"_head{index}", f"_tail{index}"
-        total = combine(folds[head].function, F.col(tail), F.col(head), folded.schema[head].dataType)
+        data_type = folded.schema[head].dataType
+        total = combine(folds[head].function, F.col(tail), F.col(head), data_type)
         results.append((F.zeroifnull(total) if function == "count" else total).alias(name))
     return folded.select(*map(quoted, left.columns), *results)

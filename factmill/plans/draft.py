@@ -9,9 +9,9 @@ from factmill.functions.registry import register_standard_functions
 from factmill.model import Fact, Run
 from factmill.operators.changes import Change
 from factmill.plans.reading import RecipeLike, read_recipe
-from factmill.session import configure, together
+from factmill.session import configure
 from factmill.sources.raw import RawTables
-from factmill.sources.scratch import stage
+from factmill.sources.scratch import stage_all
 from factmill.sources.store import FactStore
 
 
@@ -26,7 +26,7 @@ class Draft:
         self, spark: SparkSession, raw: RawTables, run: Run = Run(), store: FactStore | None = None
     ):
         register_standard_functions(configure(spark))
-        self._spark, self._raw, self._run, self._store = spark, raw, run, store
+        self._raw, self._run, self._store = raw, run, store
         self._changed: dict[str, Fact] = {}
         self._lazy: set[str] = set()
 
@@ -56,8 +56,7 @@ class Draft:
     def staged(self, *fact_ids: str) -> list[DataFrame]:
         """The rows of these facts, computed once so that they are cheap to read repeatedly."""
         lazy = sorted(self._lazy.intersection(fact_ids))
-        tables = together(self._spark, stage, [self.read(fact_id) for fact_id in lazy])
-        for fact_id, rows in zip(lazy, tables):
+        for fact_id, rows in zip(lazy, stage_all(*map(self.read, lazy))):
             self._changed[fact_id] = self._changed[fact_id]._replace(rows=rows)
             self._lazy.remove(fact_id)
         return [self.read(fact_id) for fact_id in fact_ids]

@@ -22,6 +22,7 @@ from factmill.operators.blend_join import JoinRule
 from factmill.operators.blend_window import WindowColumn, WindowRule
 from factmill.operators.coarsen import Coarsening, maxima, presence_flags
 from factmill.operators.collect import Collection
+from factmill.operators.crowds import Contender
 from factmill.operators.dedup import Deduplication
 from factmill.operators.pairing import AsOf, ByKey, InRange, Pairing
 from factmill.operators.rollup import Rollup
@@ -212,7 +213,8 @@ def _chop_rollup(
         "expire": times[1].name if expire_expression else None,
     }
     spec = _read("target_fact", _spec, target | key if isinstance(target, dict) else target)
-    return {"target": spec, "source_id": check_fact_id(source_fact), "rule": rule, "retract": retract}
+    source_id = check_fact_id(source_fact)
+    return {"target": spec, "source_id": source_id, "rule": rule, "retract": retract}
 
 
 _KINDS = {
@@ -314,10 +316,15 @@ def _pairing(in_range, as_of, chooser: str) -> Pairing:
     if in_range and as_of:
         raise RecipeError("a blend takes either `in_range` or `as_of`, not both")
     if in_range:
-        return _read("in_range", InRange, in_range)
+        return _read("in_range", _in_range, in_range)
     return _read("as_of", _as_of, as_of, chooser) if as_of else ByKey()
 
 
+def _in_range(time_of, time, start, end, cell, on=(), contenders=()) -> InRange:
+    ways_to_win = [_read("contender", Contender, entry) for entry in _listed(contenders)]
+    return InRange(time_of, time, start, end, cell, name_list(on), ways_to_win)
+
+
 def _as_of(
     chooser,
     /,

@@ -141,16 +141,9 @@ class BlendJoin(_BlendingRecipe):
 
     def change(self, facts: Facts, raw: RawTables, run: Run) -> Update | Rewrite:
         target, source = facts(self.target_id), facts(self.source_id)
-        kind, blend = (Rewrite, blend_join) if self.rewrites_all else (Update, join_patch)
-        rows = blend(
-            target.rows,
-            source.rows,
-            self.rule,
-            target_key=target.spec.key,
-            source_key=source.spec.key,
-            run_id=run.id,
-        )
-        return kind(target.spec, rows, run.id)
+        if self.rewrites_all:
+            return Rewrite(target.spec, blend_join(target, source, self.rule, run.id), run.id)
+        return Update(target.spec, join_patch(target, source, self.rule, run.id), run.id)
 
 
 @dataclass(frozen=True)

@@ -110,7 +110,9 @@ class Runner:
 
         return [report for group in groups for report in together(self.spark, take, group)]
 
-    def run_folder(self, folder: str, run: Run = Run(), *, resume: bool = False) -> list[StepReport]:
+    def run_folder(
+        self, folder: str, run: Run = Run(), *, resume: bool = False
+    ) -> list[StepReport]:
         """Apply a folder's ``.json`` recipes in file-name order as one audited run."""
         return self.run_all(read_recipe_folder(self.spark, folder), run, resume=resume, audit=True)
 
@@ -118,7 +120,9 @@ class Runner:
         """The labels of the steps that were committed after all the steps that they follow."""
         finished, inputs_time = set(), 0.0
         for group in groups:
-            times = {label: self.store.committed_at(recipe.target_id, label) for label, recipe in group}
+            times = {
+                label: self.store.committed_at(recipe.target_id, label) for label, recipe in group
+            }
             finished |= {label for label, time in times.items() if time > inputs_time}
             if not finished.issuperset(times):
                 break
@@ -141,7 +145,7 @@ class Runner:
             return rows.withColumn("action", F.lit("update"))
         if not self.store.exists(change.spec.id):
             return rows.withColumn("action", F.lit("insert"))
-        stored = self.store.read(change.spec.id).select(*map(quoted, key), F.lit(True).alias("_known"))
+        stored = self.store.read(change.spec.id).selectExpr(*map(quoted, key), "true as _known")
         action = F.expr("if(_known, 'replace', 'insert') as action")
         return rows.join(stored, key, "left").select(*map(quoted, rows.columns), action)
 

@@ -44,7 +44,7 @@ def build_session(
             "spark.ui.enabled": "false",
             # Recording the Python call site of every column makes wide plans slow to build.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
-            # One run compiles several hundred pieces of generated code, and the next needs them again.
+            # A run compiles hundreds of pieces of generated code, and the next needs them again.
             "spark.sql.codegen.cache.maxEntries": "2000",
             **(settings or {}),
         }

@@ -12,6 +12,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from factmill.errors import FactmillError
+from factmill.session import together
 from factmill.sources.files import TemporaryFolder
 
 _staged_in_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("staged", default=None)
@@ -53,6 +54,11 @@ def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
+def stage_all(*tables: DataFrame) -> list[DataFrame]:
+    """Stage independent tables side by side."""
+    return together(tables[0].sparkSession, stage, tables) if tables else []
+
+
 @contextmanager
 def staging_scope() -> Iterator[None]:
     """Remove the tables staged inside the block once it succeeds.

@@ -38,7 +38,7 @@ from factmill.sources.files import Folder
 _PERIOD = "_period"
 _MANIFEST_NAME = re.compile(r"\d{8}\.json")
 
-# Enough for periods to rarely share one. Adaptive execution merges small ones and splits large ones.
+# Enough for periods to rarely share one. Spark then merges small ones and splits large ones.
 _MIN_WRITE_PARTITIONS = 512
 
 
@@ -118,7 +118,7 @@ class FactStore:
     def commit(self, change: Change, step: str | None = None) -> None:
         """Apply a change completely or not at all, recording it as ``step`` of its run.
 
-        Raises ``FactKeyError``, before anything is written, if its rows have a null or repeated key.
+        Rows with a null or repeated key raise ``FactKeyError`` before anything is written.
         """
         current = self._manifest_for(change)
         change = replace(change, spec=current.spec, rows=conform(change.rows, current.schema))
@@ -167,7 +167,8 @@ class FactStore:
         if change.retracted is not None and current.periods:
             periods = periods | _periods_in(change.retracted, spec)
         if spec.row_ids:
-            change = replace(change, rows=assign_row_ids(change.rows, spec.key, current.last_row_id))
+            numbered = assign_row_ids(change.rows, spec.key, after=current.last_row_id)
+            change = replace(change, rows=numbered)
         changed = self._rewrite(current, change, periods)
         if spec.row_ids:
             highest = self._scan(changed, periods).agg(F.max(ROW_ID)).first()[0]
@@ -193,7 +194,7 @@ class FactStore:
     def _publish(self, manifest: _Manifest) -> None:
         versions = Folder(self.spark, self._path(manifest.spec.id, "versions"))
         if not versions.publish_text(manifest.file_name, manifest.to_json()):
-            raise ConcurrentWriteError(f"another writer changed fact {manifest.spec.id!r} meanwhile")
+            raise ConcurrentWriteError(f"another writer has changed fact {manifest.spec.id!r}")
 
     def _scan(self, manifest: _Manifest, periods: Collection[str]) -> DataFrame:
         stored = sorted(manifest.periods.keys() & periods)

@@ -42,9 +42,9 @@ def revise(
 ) -> Revision:
     """Combine a batch with the stored rows of the same ``identity``, without committing yet.
 
-    ``combine`` reduces rows to one per identity. If it ignores order and repeats, as a maximum does,
-    then neither late rows nor replayed batches can alter the outcome. When combining changes a
-    row's key, the row under the old key is retracted.
+    ``combine`` reduces rows to one per identity. If it ignores order and repeats, as a maximum
+    does, then neither late rows nor replayed batches can alter the outcome. When combining changes
+    a row's key, the row under the old key is retracted.
     """
     arrived = stage(batch.rows)
     if not store.exists(batch.spec.id):
@@ -84,7 +84,8 @@ def days_around(
     forwards = Window.partitionBy(entity).orderBy("day")
     backwards = Window.partitionBy(entity).orderBy(F.desc("day"))
     since = F.col("position") - F.expr("max(if(touched, position, null))").over(forwards)
-    until = F.expr("min(if(touched, position + 1 - active, null))").over(backwards) - F.col("position")
+    next_touched = F.expr("min(if(touched, position + 1 - active, null))").over(backwards)
+    until = next_touched - F.col("position")
     return (
         calendar.withColumn("position", F.sum("active").over(forwards))
         .withColumn("distance", F.least(since, until))

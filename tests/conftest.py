@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from factmill import FactStore, build_session, configure
 from factmill.operators.slices import MIN_HOT_ROWS
-from tests.odd_tables import write_odd_tables
+from tests.odd_tables import write_crowded_tables, write_odd_tables
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -21,6 +21,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         {
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.maxMetadataStringLength": "2000",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
         },
@@ -32,7 +33,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def strained_spark(spark) -> SparkSession:
-    """A session that treats tiny tables as it would huge ones: it cuts hot keys and shuffles joins."""
+    """A session that treats tiny tables like huge ones: it cuts hot keys and shuffles joins."""
     session = configure(spark.newSession())
     session.conf.set(MIN_HOT_ROWS, "1")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
@@ -64,3 +65,10 @@ def odd_dir(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("odd")
     write_odd_tables(folder)
     return str(folder)
+
+
+@pytest.fixture(scope="session")
+def crowded_dir(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("crowded")
+    write_crowded_tables(folder)
+    return str(folder)

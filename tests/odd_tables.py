@@ -13,6 +13,8 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from factmill.operators.intervals import OPEN_END
+
 _INSTANT = pa.timestamp("us", "UTC")
 _UTC = dt.timezone.utc
 
@@ -24,13 +26,17 @@ _DAYS = [
         2020-09-30 2020-10-01 2020-11-15 2020-11-30 2020-12-01 2020-12-31 2021-01-01
     """.split()
 ]
-_FAR_DAYS = [None, dt.date(1, 1, 1), dt.date(1900, 1, 1), dt.date(2100, 1, 1), dt.date(9999, 12, 31)]
+_FAR_DAYS = [None, dt.date.min, dt.date(1900, 1, 1), dt.date(2100, 1, 1), dt.date.max]
 _SECONDS_OF_DAY = [0, 0, 1, 60, 120, 121, 180, 240, 1860, 1861, 3600, 3601, 86_280, 86_340, 86_399]
 _FAR_EPOCHS = [None, 0, -1, 1_600_000_000_000, 2**63 - 1, -(2**63)]
 _DURATIONS = [11, 59, 60, 60, 60, 120, 599, 600, 3600]
 _FAR_DURATIONS = [None, -1, -(2**31), 0, 10, 200_000, 2**31 - 1]
-_CUSTOMERS = ["hot"] * 9 + [" hot ", "HOT", "c1", "c1", "c2", "c1\t", "", "  ", "ｚ", "\U0001d433", None]
+_CUSTOMERS = [
+    *["hot"] * 9,
+    *(" hot ", "HOT", "c1", "c1", "c2", "c1\t", "", "  ", "ｚ", "\U0001d433", None),
+]
 _AGENTS = ["bot"] * 7 + [" BOT", "ann", "Ann ", "RENÉ", "rené", "", None]
+_CATEGORIES = ["gold", "gold", "GOLD", "unknown", "", None, None]
 _PRODUCTS = ["FIBRE-100"] * 3 + ["fibre-100", "Mobile 5G", "TV+Sport", "Roam (World)", "", None]
 _AMOUNTS = [
     *("15", "15.00", "+15", " 7 ", "1e2", "1E-3", ".75", "60.", "9999999999", "5e-11", "4e-11"),
@@ -51,7 +57,7 @@ _BAD_LINES = [
     "x|2020-03-08 17:05:09|1234567890|c1|ann",
     "x|2020-03-08 17:05:09|60|c1",
     'x|2020-03-08 17:05:09|60|"c|1"|ann',
-    "y1|2020-03-08 17:05:09|000000060||\r\ny2|2020-03-08 17:05:09|999999999|c1|ann\rjunk\nmore junk",
+    "y1|2020-03-08 17:05:09|000000060||\r\ny2|2020-03-08 17:05:09|999999999|c1|ann\rjunk\nmore",
 ]
 
 
@@ -60,6 +66,29 @@ def write_odd_tables(folder: Path, seed: int = 1) -> None:
         pq.write_table(rows, folder / f"{name}.parquet")
 
 
+def write_crowded_tables(folder: Path, seed: int = 1) -> None:
+    """The odd tables, plus thousands of overlapping calls of one agent and customer at midnight."""
+    draw, tables = random.Random(seed), _OddTables(seed).all()
+    midnight = dt.datetime(2020, 3, 3, tzinfo=_UTC)
+    at, parties = int(midnight.timestamp()), {"customer_id": "hot", "agent_id": "bot"}
+    spans = [(at + draw.randrange(-300, 100, 7), draw.randrange(11, 400, 9)) for _ in range(2000)]
+    spans += [(at + 2000, 20)] * 400
+    extra = {
+        "calltable": [
+            {"call_id": f"x{n * 7919 % 10_000}", "call_start_epoch": start, "call_duration": length}
+            for n, (start, length) in enumerate(spans)
+        ],
+        "calldispositions": [
+            {"disposition_epoch": at + offset, "disp_code": draw.choice("kma")}
+            for offset in (*draw.sample(range(-500, 700), 200), *range(1850, 2200))
+        ],
+    }
+    for name, rows in tables.items():
+        added = [row | parties | {"loaded_at": midnight} for row in extra.get(name, ())]
+        whole = pa.concat_tables([rows, pa.Table.from_pylist(added, rows.schema)])
+        pq.write_table(whole, folder / f"{name}.parquet")
+
+
 class _OddTables:
     def __init__(self, seed: int):
         self.random = random.Random(seed)
@@ -68,7 +97,7 @@ class _OddTables:
     def all(self) -> dict[str, pa.Table]:
         customer, agent = (pa.string(), _CUSTOMERS), (pa.string(), _AGENTS)
         day, epoch = (pa.date32(), self.day), (pa.int64(), self.epoch)
-        end_day = (pa.date32(), lambda: self.pick([self.day(), self.day(), None, dt.date(2199, 12, 31)]))
+        end_day = (pa.date32(), lambda: self.pick([self.day(), self.day(), None, OPEN_END]))
         call_id = (pa.string(), self.call_id)
         loaded_at = (_INSTANT, self.instant)
         scores = [None, float("nan"), float("inf"), 1e30, 0.1, 2.675, -0.005, 1.5]
@@ -101,7 +130,7 @@ class _OddTables:
                 120,
                 data_date=day,
                 customer_id=customer,
-                customer_cat_attrib=(pa.string(), ["gold", "gold", "GOLD", "unknown", "", None, None]),
+                customer_cat_attrib=(pa.string(), _CATEGORIES),
                 customer_num_attrib=(
                     pa.decimal128(38, 10),
                     [None, None, Decimal(-5), Decimal("0.0000000001"), Decimal("9" * 28)],

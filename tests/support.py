@@ -39,7 +39,7 @@ def assert_same_rows(actual, expected) -> None:
     """The same rows in any order; floats may differ in their last digits."""
     actual, expected = tuples(actual), tuples(expected)
     for got, wanted in zip(actual, expected):
-        assert got == tuple(pytest.approx(v, rel=1e-9) if isinstance(v, float) else v for v in wanted)
+        assert got == tuple(pytest.approx(v, 1e-9) if isinstance(v, float) else v for v in wanted)
     assert len(actual) == len(expected)
 
 

@@ -7,14 +7,14 @@ from dataclasses import replace
 
 import pytest
 
-from factmill import AmbiguousMatchError, RecipeError
+from factmill import AmbiguousMatchError, Keyed, RecipeError
 from factmill.operators.blend_join import JoinRule, blend_join, join_patch
+from factmill.operators.crowds import Contender
 from factmill.operators.pairing import AsOf, InRange
 from tests.support import table, tuples
 
 TARGETS = "id string, k int, time int, run_id bigint"
 SOURCES = "id string, k int, time int, value int, run_id bigint"
-KEYS = {"target_key": ["id"], "source_key": ["id"]}
 
 NEAREST_EARLIER = JoinRule(
     payload=["s.value"],
@@ -35,8 +35,12 @@ def sources_of(spark, *rows):
     return table(spark, SOURCES, [(f"S{n}", 0, *row, 1)[:5] for n, row in enumerate(rows)])
 
 
+def by_id(*sides):
+    return [Keyed(rows, ["id"]) for rows in sides]
+
+
 def blend(targets, sources, run_id=1, **changes):
-    return blend_join(targets, sources, replace(NEAREST_EARLIER, **changes), **KEYS, run_id=run_id)
+    return blend_join(*by_id(targets, sources), replace(NEAREST_EARLIER, **changes), run_id)
 
 
 def values(blended) -> list:
@@ -56,13 +60,15 @@ def values(blended) -> list:
 )
 def test_modes_that_combine_sources(spark, mapping, choice, expected):
     sources = sources_of(spark, (2, 5), (4, 7), (11, 1), (15, 3))
-    assert values(blend(targets_at(spark, 0, 10), sources, mapping=mapping, choice=choice)) == expected
+    blended = blend(targets_at(spark, 0, 10), sources, mapping=mapping, choice=choice)
+    assert values(blended) == expected
 
 
 @pytest.mark.parametrize("mapping, expected", [("best", [None, 1]), ("all", [1, 1])])
 def test_single_source_is_copied(spark, mapping, expected):
     sources = sources_of(spark, (11, 1))
-    assert values(blend(targets_at(spark, 0, 10), sources, mapping=mapping, choice="single")) == expected
+    blended = blend(targets_at(spark, 0, 10), sources, mapping=mapping, choice="single")
+    assert values(blended) == expected
 
 
 @pytest.mark.parametrize("mapping, conflicts", [("best", [("T1", 2)]), ("all", [("T1", 3)])])
@@ -92,13 +98,14 @@ def test_a_source_carries_its_maxima_unless_told_otherwise(spark, carry, lag):
 )
 def test_a_backfill_credits_twice_unless_the_scope_is_full(spark, scope, expected):
     after_first = blend(targets_at(spark, 1, 5), sources_of(spark, (6, 100)))
-    after_second = blend(after_first, sources_of(spark, (6, 100), (2, 10, 2)), run_id=2, scope=scope)
+    after_second = blend(after_first, sources_of(spark, (6, 100), (2, 10, 2)), 2, scope=scope)
     assert tuples(after_second, "id", "value", "run_id") == expected
 
 
 @pytest.mark.parametrize("scope, expected", [("delta", [None]), ("full", [100])])
 def test_a_late_target_meets_old_sources_only_in_full_scope(spark, scope, expected):
-    assert values(blend(targets_at(spark, 1), sources_of(spark, (6, 100)), 2, scope=scope)) == expected
+    blended = blend(targets_at(spark, 1), sources_of(spark, (6, 100)), run_id=2, scope=scope)
+    assert values(blended) == expected
 
 
 def test_a_matched_null_overwrites_and_an_existing_column_keeps_its_type(spark):
@@ -111,7 +118,7 @@ def test_a_matched_null_overwrites_and_an_existing_column_keeps_its_type(spark):
 def test_a_fact_can_be_blended_with_itself_and_new_columns_are_normalised(spark):
     rows = targets_at(spark, 0, 10)
     rule = JoinRule({"later": "s.id", "far": "s.time > 5"}, ["s.k = t.k", "s.time > t.time"])
-    blended = blend_join(rows, rows, rule, **KEYS, run_id=1)
+    blended = blend_join(*by_id(rows, rows), rule, run_id=1)
     assert blended.dtypes[-1] == ("far", "int")
     assert tuples(blended, "id", "later", "far") == [("T1", "T2", 1), ("T2", None, None)]
 
@@ -127,6 +134,7 @@ def test_a_fact_can_be_blended_with_itself_and_new_columns_are_normalised(spark)
         ({"target_grain": ["k", "time"]}, "merges targets"),
         ({"conditions": ["s.time >= t.time"]}, "every pair"),
         ({"conditions": []}, "every pair"),
+        ({"pairing": InRange("source", "s.time", "0", "9", 8, (), [Contender()])}, "contenders"),
     ],
 )
 def test_unsound_rules_are_refused(spark, changes, complaint):
@@ -148,6 +156,10 @@ IN_BAND = "s.time between t.time and t.time + 6"
 EACH_TARGET = {"mapping": "all", "choice": "best", "preferences": ["-abs(s.time - t.time)"]}
 EQUIVALENT_RULES = {
     "range": (by_conditions(IN_BAND), by_pairing(BAND)),
+    "range of the source": (
+        by_conditions(IN_BAND),
+        by_pairing(InRange("target", "t.time", "s.time - 6", "s.time", cell=5)),
+    ),
     "grain": (
         by_conditions(IN_BAND, mapping="all"),
         by_pairing(BAND, mapping="all", target_grain=["k", "time"]),
@@ -179,6 +191,6 @@ def test_pairings_give_what_plain_conditions_give_in_an_incremental_run(strained
     rows = [(f"S{n}", *place(), n, 2 if n < 8 else 1) for n in range(100)]
     sources = table(strained_spark, SOURCES, rows)
     plain, paired = EQUIVALENT_RULES[case]
-    expected = tuples(join_patch(targets, sources, plain, **KEYS, run_id=2))
+    expected = tuples(join_patch(*by_id(targets, sources), plain, run_id=2))
     assert 0 < len(expected) < 100
-    assert tuples(join_patch(targets, sources, paired, **KEYS, run_id=2)) == expected
+    assert tuples(join_patch(*by_id(targets, sources), paired, run_id=2)) == expected

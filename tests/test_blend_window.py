@@ -23,7 +23,7 @@ def skewed_fact(spark, orders=(None, *range(25), *[7] * 15)):
     draw = random.Random(4)
     keys = ["hot"] * 10 + [None] * 5 + [*"abcde"]
     amounts = [None] * 6 + [Decimal(n) + Decimal("1e-10") for n in range(-3, 4)]
-    rows = [(n, draw.choice(keys), draw.choice(orders), draw.choice(amounts), 1) for n in range(400)]
+    rows = [(n, *map(draw.choice, (keys, orders, amounts)), 1) for n in range(400)]
     return table(spark, SCHEMA, [*rows, (400, "alone", 1, None, 1)])
 
 
@@ -34,7 +34,10 @@ def assert_equivalent(fact, named: WindowRule, native: dict[str, str]) -> None:
 
 @pytest.mark.parametrize(
     "partition_by, order_by, native_order",
-    [("k", "o", "o nulls last"), ("", "k desc, o nulls first", "k desc nulls first, o nulls first")],
+    [
+        ("k", "o", "o nulls last"),
+        ("", "k desc, o nulls first", "k desc nulls first, o nulls first"),
+    ],
 )
 def test_named_functions_match_native_windows(either_spark, partition_by, order_by, native_order):
     peers = f"{partition_by and 'partition by ' + partition_by} order by {native_order}"
@@ -59,14 +62,19 @@ def test_named_functions_match_native_windows(either_spark, partition_by, order_
 
     columns = [WindowColumn(name, value, name, argument) for name, value, argument in cases]
     native = {name: text for (name, _, _), text in cases.items()}
-    assert_equivalent(skewed_fact(either_spark), WindowRule(columns, partition_by, order_by), native)
+    named = WindowRule(columns, partition_by, order_by)
+    assert_equivalent(skewed_fact(either_spark), named, native)
 
 
 def test_trailing_aggregates_match_native_range_frames(either_spark):
     reaches = {"count": 0, "sum": 4, "min": 4, "max": 11}
     columns = [WindowColumn(f, "v", f"trailing_{f}", reach) for f, reach in reaches.items()]
-    native = {f: f"{f}(v) over (partition by k order by o range {n} preceding)" for f, n in reaches.items()}
-    assert_equivalent(skewed_fact(either_spark, range(-9, 9)), WindowRule(columns, "k", "o"), native)
+    native = {
+        function: f"{function}(v) over (partition by k order by o range {reach} preceding)"
+        for function, reach in reaches.items()
+    }
+    fact = skewed_fact(either_spark, orders=range(-9, 9))
+    assert_equivalent(fact, WindowRule(columns, "k", "o"), native)
 
 
 def test_hot_keys_are_cut_evenly_and_in_order_even_within_a_burst(strained_spark):
@@ -108,4 +116,5 @@ def test_all_columns_see_the_old_values_and_every_row_is_restamped(spark):
 )
 def test_unsound_columns_are_refused(spark, column, complaint):
     with pytest.raises(RecipeError, match=complaint):
-        blend_window(table(spark, "id int, n int"), WindowRule([WindowColumn(**column)]), key=["id"])
+        rule = WindowRule([WindowColumn(**column)])
+        blend_window(table(spark, "id int, n int"), rule, key=["id"])

@@ -23,7 +23,8 @@ def test_lists_split_only_at_outer_commas():
 
 
 @pytest.mark.parametrize(
-    "expression, name", [("Amount", "amount"), ("s.x", "x"), ("date(t.at)", "date"), ("n::int", "n")]
+    "expression, name",
+    [("Amount", "amount"), ("s.x", "x"), ("date(t.at)", "date"), ("n::int", "n")],
 )
 def test_simple_expressions_name_themselves(expression, name):
     assert Named.of(expression).name == name
@@ -96,7 +97,8 @@ def test_normalisation_goes_by_type_and_lets_other_types_through(spark):
 def test_read_amount_takes_plain_decimal_numbers_only(spark):
     readable = {" +15 ": "15", ".75": ".75", "60.": "60", "-1E2": "-100", "5e-11": "1e-10"}
     readable |= {"1e-9999999": "0", "9999999999": "9999999999"}
-    unreadable = ["", ".", "NaN", "Infinity", "12,50", "1d", "0x1", "7\n", "\t7", "٧", "1e10", "1e999"]
+    unreadable = ["", ".", "NaN", "Infinity", "12,50", "1d", "0x1", "7\n", "\t7", "٧"]
+    unreadable += ["1e10", "1e999"]
     register_standard_functions(spark)
     texts = table(spark, "text string", [(text,) for text in (*readable, *unreadable)])
     amounts = dict(tuples(texts, "text", "read_amount(text)"))

@@ -50,7 +50,8 @@ def test_uncovered_pieces_cover_every_instant_once(either_spark):
     rows = table(either_spark, SCHEMA, INTERVALS)
     pieces = with_uncovered_from(rows, ["k"], "since", "until", tie_break=["id"])
     spans = tuples(pieces, "k", "uncovered_from", "until")
-    assert sorted((k, at) for k, since, until in spans for at in range(since, until)) == sorted(LEVELS)
+    covered = [(k, at) for k, since, until in spans for at in range(since, until)]
+    assert sorted(covered) == sorted(LEVELS)
 
 
 def test_level_changes_add_up_to_the_number_in_force(spark):

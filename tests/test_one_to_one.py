@@ -32,7 +32,9 @@ def tangled_pairs() -> list[tuple]:
 CHAIN = [(0, n // 2, (n + 1) // 2, n) for n in range(30)]
 
 
-@pytest.mark.parametrize("pairs, block", [(tangled_pairs(), 1000), (tangled_pairs(), 10), (CHAIN, 6)])
+@pytest.mark.parametrize(
+    "pairs, block", [(tangled_pairs(), 1000), (tangled_pairs(), 10), (CHAIN, 6)]
+)
 def test_blocks_do_not_change_the_outcome(spark, pairs, block):
     taken = match_one_to_one(
         table(spark, "g int, at int, partner int, cost int", pairs),
@@ -47,7 +49,7 @@ def test_blocks_do_not_change_the_outcome(spark, pairs, block):
     assert tuples(taken) == sorted((*event, partner[1], cost) for event, partner, cost in expected)
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
+@pytest.mark.parametrize("tables", ["small_dir", "odd_dir", "crowded_dir"])
 def test_dispositions_are_rematched_as_by_brute_force(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     calls = tuples(run_sql(data_dir, definition("collect_calls")))
@@ -56,7 +58,8 @@ def test_dispositions_are_rematched_as_by_brute_force(spark, request, tables):
         ((agent, made), call_id, int(abs(made - end).total_seconds()))
         for call_id, start, end, _, caller, taker, *_ in calls
         for agent, made, customer, *_ in dispositions
-        if (taker, caller) == (agent, customer) and max(start - made, made - end).total_seconds() <= 120
+        if (taker, caller) == (agent, customer)
+        if max(start - made, made - end).total_seconds() <= 120
     ]
     possible.sort(key=lambda pair: (-pair[2], pair[1], pair[0][1]), reverse=True)
     taken = {event: rest for event, *rest in take_in_order(possible)}

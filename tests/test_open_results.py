@@ -13,7 +13,7 @@ from pyspark.ml import PipelineModel
 
 from factmill.jobs import learning, rollups, user_rules
 from factmill.jobs.definitions import definition
-from factmill.jobs.maintenance import dispositions_with_row_ids
+from factmill.jobs.reloading import dispositions_with_row_ids
 from factmill.jobs.staffing import EFFECT_PENALTY, agent_duration_effects
 from factmill.jobs.user_functions import user_scalar_menu_path
 from tests.support import run_sql, table, tuples
@@ -90,7 +90,8 @@ def test_odd_or_missing_training_data_still_gives_probabilities(spark, odd_dir,
 
 
 def test_segments_are_compact_and_each_customer_is_nearest_to_its_own(spark, medium_dir):
-    customers = learning.learn_customer_segments(spark, medium_dir).toPandas().set_index("customer_id")
+    segmented = learning.learn_customer_segments(spark, medium_dir)
+    customers = segmented.toPandas().set_index("customer_id")
     calls = frame(medium_dir, "collect_calls").groupby("customer_id").num_duration_seconds
     spend = frame(medium_dir, "collect_outcomes").groupby("customer_id").sum_outcome_amount.sum()
     assert customers.cnt_calls.to_dict() == calls.size().to_dict()

@@ -10,10 +10,9 @@ import pytest
 from factmill import FactStore, RecipeError, Run, Runner, read_recipe, read_recipe_folder
 from factmill.jobs.workspace import DAILY_FLOW, RAW_SCHEMAS, RECIPES, YEAR_2020, recipe_document
 from factmill.plans.recipes import fuse_blends
-from factmill.sources.raw import overlay
 from tests.support import assert_same_rows, table, tuples
 
-# The people and calls are made up. Times are seconds after this instant, noon on 13 September.
+# The people and calls are made up. Times are seconds after this instant on 13 September 2020.
 ORIGIN = 1_600_000_000
 
 # id, agent, start, end, code, when it was entered; then minutes, previous call, next call, spend.
@@ -29,7 +28,9 @@ CALLS = [
     (9, "charlie", 150, 210, "a", 200, 1, 90, None, None),
     (10, "alice", 100_000, 100_060, "k", 100_020, 1, 200, None, None),
 ]
-SPEND = [(1, 14, "100"), (1, 15, "10"), (2, 15, "200"), (6, 15, "100"), (7, 17, "100"), (3, 15, "n/a")]
+# customer, day of September, amount
+SPEND = [(1, 14, "100"), (1, 15, "10"), (2, 15, "200"), (6, 15, "100"), (7, 17, "100")]
+SPEND += [(3, 15, "n/a")]
 AGENT_DAYS = [
     ("alice", dt.date(2020, 9, 13), 2, 1, 0, 3, 1),
     ("alice", dt.date(2020, 9, 14), 1, 0, 0, 1, 1),
@@ -46,7 +47,7 @@ def raw(spark):
         "outcomes": [(dt.date(2020, 9, day), f"c{n}", amount) for n, day, amount in SPEND],
         "crm": [],
     }
-    return overlay({t: table(spark, RAW_SCHEMAS[t], [(*row, None) for row in rows[t]]) for t in rows})
+    return lambda name: table(spark, RAW_SCHEMAS[name], [(*row, None) for row in rows[name]])
 
 
 @pytest.fixture(scope="module")
@@ -96,7 +97,7 @@ def test_a_draft_gives_the_same_facts_without_storing_them(spark, raw, flow, sto
     assert store.fact_ids() == []
 
 
-def test_a_run_that_dies_in_every_write_resumes_to_the_same_facts(spark, raw, flow, store, finished):
+def test_a_run_that_dies_in_every_write_resumes_unharmed(spark, raw, flow, store, finished):
     stops = set()
 
     class Dying(FactStore):
@@ -154,7 +155,11 @@ def test_spelled_out_recipes_with_plain_conditions_are_understood(finished):
             "target_collapse_aggregations": [{"expression": "sum(sum_outcome_amount)"}],
         },
     }
-    branch = ["agent_id", {"expression": "date(time_call_end)"}, {"expression": "sum", "data_type": "int"}]
+    branch = [
+        {"expression": "agent_id"},
+        {"expression": "date(time_call_end)"},
+        {"expression": "sum", "data_type": "int"},
+    ]
     best_sale = {
         "recipe_type": "collect_union",
         "target_fact": {"id": "best_sales", "entity": "agent_id", "date": "date", "expire": ""},
@@ -203,7 +208,7 @@ def test_by_default_tables_come_from_the_catalog_and_facts_go_to_the_warehouse(s
         ("collect_crm", {"target_fact": {"id": "crm"}}, {}, "missing a required field: 'date'"),
         ("collect_crm", {}, {"filter_conjunction": ["true"]}, "unexpected field"),
         ("collect_crm", {}, {"filter_conjunctions": "true"}, "expected a list"),
-        ("collect_crm", {}, {"coarsening": {"aggregations": [{"apply": "pivot"}]}}, "unknown apply"),
+        ("collect_crm", {}, {"coarsening": {"aggregations": [{"apply": "sum"}]}}, "unknown apply"),
         ("blend_outcomes", {"source_fact": None}, {}, "fact id"),
         ("blend_outcomes", {}, {"at_target_choose_sources": "any"}, "unknown choice"),
         ("blend_outcomes", {}, {"conjunctions": ["true"]}, "no other conditions"),

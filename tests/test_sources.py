@@ -7,7 +7,6 @@ from collections import Counter
 
 import pytest
 
-from factmill import FactStore
 from factmill.cli import main
 from factmill.jobs.browsing import extract_query, preview_table
 from factmill.jobs.collecting import collect_outcomes_from_database
@@ -54,7 +53,8 @@ def test_every_invalid_line_of_an_export_is_quarantined(spark, odd_dir, store, t
     folder = tmp_path / "export"
     folder.mkdir()
     for part in range(3):
-        (folder / f"{part}.txt").write_bytes("".join(f"{line}\n" for line in lines[part::3]).encode())
+        text = "".join(f"{line}\n" for line in lines[part::3])
+        (folder / f"{part}.txt").write_bytes(text.encode())
 
     stored = collect_dialer_folder(spark, str(folder), store.namespace)
     assert_matches_sql(stored, odd_dir, definition("dialer_calls"))
@@ -97,16 +97,17 @@ def test_the_command_line_dry_runs_runs_and_resumes(spark, odd_dir, store, capsy
     main([*command, "--resume"], spark)
     assert "skipped" in capsys.readouterr().out
     main(["fact", store.namespace, "roster", "--view", "runs"], spark)
-    assert f" {FactStore(spark, store.namespace).read('roster').count()}|" in capsys.readouterr().out
+    assert f" {store.read('roster').count()}|" in capsys.readouterr().out
 
 
-def test_the_command_line_previews_a_database_and_runs_jobs(spark, database, odd_dir, tmp_path, capsys):
+def test_the_command_line_previews_and_runs_jobs(spark, database, odd_dir, tmp_path, capsys):
     split = ["--split", "spend", "outcome_date", "2020-01-01", "2021-01-01", "3"]
     query = ["--query", "select count(*) from spend"]
     main(["preview", "spend", "--jdbc-url", database, *split, *query], spark)
     assert " 330|" in capsys.readouterr().out
 
     main(["job", "quality.check_unique", odd_dir, "--output", str(tmp_path / "out")], spark)
-    assert_matches_sql(spark.read.parquet(str(tmp_path / "out")), odd_dir, definition("check_unique"))
+    written = spark.read.parquet(str(tmp_path / "out"))
+    assert_matches_sql(written, odd_dir, definition("check_unique"))
     with pytest.raises(SystemExit, match="cannot load the job"):
         main(["job", "quality.nothing", odd_dir], spark)

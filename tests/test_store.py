@@ -55,7 +55,7 @@ def test_an_upsert_rewrites_only_the_periods_it_touches(loaded):
     before = loaded.read("sales")
     loaded.commit(batch(loaded, [("a", FEB, 20), ("c", MAR, 30)]))
     after = loaded.read("sales")
-    assert tuples(after) == [("a", JAN, 1, 1), ("a", FEB, 20, 2), ("b", FEB, 3, 1), ("c", MAR, 30, 2)]
+    assert tuples(after) == [FIRST_LOAD[0], ("a", FEB, 20, 2), FIRST_LOAD[2], ("c", MAR, 30, 2)]
     assert tuples(before) == FIRST_LOAD
 
     kept = {file.parent for file in local_files(before) & local_files(after)}
@@ -66,7 +66,8 @@ def test_an_upsert_rewrites_only_the_periods_it_touches(loaded):
 
 
 def test_batches_align_by_name_keep_stored_types_and_add_columns(loaded):
-    loaded.commit(batch(loaded, [("x", "7", FEB, "a")], schema="note string, n string, day date, shop string"))
+    reordered = "note string, n string, day date, shop string"
+    loaded.commit(batch(loaded, [("x", "7", FEB, "a")], schema=reordered))
     loaded.commit(batch(loaded, [("b", FEB)], run_id=3, schema="shop string, day date"))
     assert tuples(loaded.read("sales")) == [
         ("a", JAN, 1, 1, None),
@@ -76,7 +77,8 @@ def test_batches_align_by_name_keep_stored_types_and_add_columns(loaded):
 
 
 def test_an_update_touches_matched_rows_only(loaded):
-    patch = table(loaded.spark, f"{SCHEMA}, note string", [("b", FEB, None, "x"), ("z", MAR, 9, "y")])
+    rows = [("b", FEB, None, "x"), ("z", MAR, 9, "y")]
+    patch = table(loaded.spark, f"{SCHEMA}, note string", rows)
     loaded.commit(Update(SPEC, patch, run_id=2))
     assert tuples(loaded.read("sales")) == [
         ("a", JAN, 1, 1, None),

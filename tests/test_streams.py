@@ -82,7 +82,8 @@ def test_any_recipes_can_be_applied_to_each_batch(spark, odd_dir, store, tmp_pat
 
 
 def test_distance_is_counted_in_active_days(spark):
-    rows = table(spark, "k string, at int", [(k, day) for k in "abc" for day in (1, 2, 10, 50, 51, 99)])
+    days = (1, 2, 10, 50, 51, 99)
+    rows = table(spark, "k string, at int", [(k, day) for k in "abc" for day in days])
     touched = table(spark, "k string, day int", [("a", 10), ("b", 60), ("z", 1)])
     assert tuples(days_around(rows, touched, "k", "at", reach=1)) == [
         *[("a", 2, 1), ("a", 10, 0), ("a", 50, 1)],

@@ -48,7 +48,7 @@ def offsets(key, time, keyed=True):
 )
 def test_as_of_join_finds_the_nearest_row(either_spark, direction, within, on):
     reach = 99 if within is None else within
-    low, high = {"backward": (-reach, 0), "forward": (0, reach), "nearest": (-reach, reach)}[direction]
+    low, high = 0 if direction == "forward" else -reach, 0 if direction == "backward" else reach
 
     def nearest(key, time):
         ranked = [
@@ -90,7 +90,8 @@ def test_sliding_join_aggregates_each_frame_exactly(either_spark, between, close
         aggregates={function: (function, "v") for function in functions},
         **TIMES,
     )
-    assert tuples(joined, "id", *functions) == [(n, *summary(key, time)) for n, key, time, _ in LEFT]
+    expected = [(n, *summary(key, time)) for n, key, time, _ in LEFT]
+    assert tuples(joined, "id", *functions) == expected
 
 
 def test_an_empty_frame_is_refused(spark):
