@@ -7,7 +7,6 @@ from collections.abc import Callable
 
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 # Digits with optional padding, sign, point and exponent.
 _DECIMAL_TEXT = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
@@ -31,15 +30,13 @@ def register_sql_function(spark: SparkSession, signature: str, returns: str, bod
     spark.sql(f"create or replace temporary function {signature} returns {returns} return {body}")
 
 
-def register_pandas_function(
-    spark: SparkSession, name: str, function: Callable, returns: str
-) -> None:
-    """Define a scalar (Series to Series) or aggregate (Series to value) function in Python.
+def register_python_function(spark: SparkSession, name: str, udf: Callable) -> None:
+    """Name a scalar or aggregate function made with ``pandas_udf`` or ``arrow_udf``.
 
     The function travels to the executors by value, so its module need not be installed there.
     """
-    cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
-    spark.udf.register(name, F.pandas_udf(function, returns))
+    cloudpickle.register_pickle_by_value(sys.modules[udf.func.__module__])
+    spark.udf.register(name, udf)
 
 
 def register_standard_functions(spark: SparkSession) -> None:

@@ -54,6 +54,18 @@ def union_current_run_only(spark: SparkSession, data_dir: str) -> DataFrame:
     return runner.store.read(union.target_id)
 
 
+def window_changed_rows_only(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The agents' neighbouring calls after December is added, without rewriting the whole year.
+
+    Besides the new calls, only each agent's last earlier one changes and bears the second run's id.
+    """
+    runner, blend = new_runner(spark, data_dir), recipe("blend_neighbour_calls", scope="delta")
+    runner.run_all(recipes("collect_calls", "blend_neighbour_calls"), months(1, 11, run_id=1))
+    runner.run_all([recipe("collect_calls"), blend], months(12, 12, run_id=2))
+    calls = runner.store.fact("calls")
+    return calls.rows.select(*calls.key, "agent_id", *blend.rule.outputs, RUN_ID)
+
+
 def join_affected_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calls that the outcome blend has to revisit after June's outcomes are reloaded."""
     runner = new_runner(spark, data_dir)

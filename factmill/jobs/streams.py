@@ -10,11 +10,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from factmill.jobs.workspace import recipe, recipe_document
+from factmill.jobs.workspace import RAW_SCHEMAS, YEAR_2020, recipe, recipe_document
 from factmill.model import RUN_ID, Fact, Keyed, Run
 from factmill.operators.blend_join import blend_join
 from factmill.operators.blend_window import blend_window
@@ -33,6 +33,26 @@ _CALL_DAY = "date(time_call_start)"
 _DISPOSITION_DAY = "date(time_disposition_made)"
 
 
+def landing_feed(
+    spark: SparkSession,
+    folder: str,
+    tables: Sequence[str],
+    checkpoint: str,
+    first_run: Run = YEAR_2020,
+    *,
+    every: str | None = None,
+    files_per_batch: int = 10_000,
+) -> Feed:
+    """The Parquet files that land in ``<folder>/<table>``, read with the declared raw schemas."""
+    streams = {
+        table: spark.readStream.schema(RAW_SCHEMAS[table])
+        .option("maxFilesPerTrigger", files_per_batch)
+        .parquet(f"{folder}/{table}")
+        for table in tables
+    }
+    return Feed(streams, checkpoint, first_run, every)
+
+
 def stream_calls(runner: Runner, feed: Feed) -> StreamingQuery:
     """Keep ``calls`` current from the stream ``calltable``."""
     return run_per_batch(runner, feed, _advance_calls)

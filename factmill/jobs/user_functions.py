@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.functions import arrow_udf, pandas_udf
 
-from factmill.functions.registry import register_pandas_function, register_sql_function
-from factmill.jobs import user_rules
+from factmill.functions.registry import register_python_function, register_sql_function
+from factmill.jobs.user_rules import strip_loops, total_frequency, trimmed_mean
 from factmill.jobs.workspace import draft
 from factmill.model import RUN_ID
 from factmill.session import configure
@@ -21,14 +22,14 @@ CLOCK_HOURS = """
 
 def user_scalar_menu_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every recording with its number of menu steps and its route without loops."""
-    register_pandas_function(spark, "strip_loops", user_rules.strip_loops, "string")
+    register_python_function(spark, "strip_loops", pandas_udf(strip_loops, "string"))
     return draft(spark, data_dir, "collect_menu_routes").read("menu_routes").drop(RUN_ID)
 
 
 def user_aggregate_trimmed_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each agent's monthly mean call length without the shortest and the longest tenth."""
-    register_pandas_function(spark, "trimmed_mean", user_rules.trimmed_mean, "double")
-    register_pandas_function(spark, "total_frequency", user_rules.total_frequency, "bigint")
+    register_python_function(spark, "trimmed_mean", arrow_udf(trimmed_mean, "double"))
+    register_python_function(spark, "total_frequency", arrow_udf(total_frequency, "bigint"))
     facts = draft(spark, data_dir, "collect_calls", "rollup_trimmed_durations")
     return facts.read("trimmed_durations").drop(RUN_ID)
 

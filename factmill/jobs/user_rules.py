@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 
 STEP_SEPARATOR = ">"
 
@@ -25,16 +26,18 @@ def _direct_route(path: str) -> str:
     return STEP_SEPARATOR.join(positions)
 
 
-def trimmed_mean(values: pd.Series, frequencies: pd.Series) -> float:
+def trimmed_mean(values: pa.Array, frequencies: pa.Array) -> float:
     """The mean of a histogram without its lowest and highest tenth."""
-    order = np.argsort(values.to_numpy())
-    counts = frequencies.to_numpy()[order]
-    total = counts.sum()
-    trimmed = total // TRIM_ONE_IN
-    kept = np.diff(np.clip(np.cumsum(counts), trimmed, total - trimmed), prepend=trimmed)
-    return float(np.average(values.to_numpy(float)[order], weights=kept))
+    numbers = np.asarray(values, float)
+    order = numbers.argsort()
+    counts = np.asarray(frequencies)[order]
+    ends = counts.cumsum()
+    first = ends[-1] // TRIM_ONE_IN
+    last = ends[-1] - first
+    kept = np.maximum(np.minimum(ends, last) - np.maximum(ends - counts, first), 0)
+    return float(numbers[order] @ kept / (last - first))
 
 
-def total_frequency(frequencies: pd.Series) -> int:
+def total_frequency(frequencies: pa.Array) -> int:
     """The size of a histogram. Spark cannot mix Python and built-in aggregates in one grouping."""
-    return int(frequencies.to_numpy().sum())
+    return int(np.asarray(frequencies).sum())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -47,7 +48,7 @@ def as_of_join(
     match nothing. ``left_key`` tells left rows apart, so that a burst of them can be split.
 
     Both sides are sorted into one sequence, along which the latest right row is carried. The cost
-    is one shuffle, however many rows share a key.
+    is that of a sort, however many rows share a key.
     """
     one_of("direction", direction, DIRECTIONS)
     clock = Clock.shared_by((left, left_time), (right, right_time))
@@ -63,19 +64,23 @@ def as_of_join(
     offer = F.expr("if(_probe is null, struct(_ticks, _rank, _row), null)")
     folds = {"_earlier": Fold("last", offer, Frame.UP_TO_HERE)}
     if direction == "nearest":
-        # Looking ahead meets the rows of an instant worst first, so keep only the best of each.
-        offers = offers.groupBy(*map(quoted, on), "_ticks").agg(
-            F.max("_rank").alias("_rank"), F.max_by("_row", "_rank").alias("_row")
-        )
         folds["_later"] = Fold("first", offer, Frame.AFTER)
 
+    # Only an instant's best right row can match. Looking ahead would meet the others first, and
+    # without them a daily left side leaves sequences that the calendar bounds.
+    is_daily = bool(on) and clock is Clock.DAYS and _one_row_per_time(left_key, on, left_time)
+    if is_daily or direction == "nearest":
+        best = F.expr("max_by(struct(_rank, _row), _rank) as _best")
+        instant = [*map(quoted, on), "_ticks"]
+        offers = offers.groupBy(*instant).agg(best).select(*instant, "_best.*")
+
     # `_probe` is null on right rows, which puts them ahead of the left rows of the same instant.
     probes = left.withColumns(
         {"_ticks": clock.ticks(left_time) * sign, "_probe": F.xxhash64(*map(quoted, left_key))}
     )
     sequence = probes.unionByName(offers, allowMissingColumns=True)
     matched = (
-        SplitWindow.over(sequence, on, ["_ticks", "_probe", "_rank"])
+        SplitWindow.over(sequence, on, ["_ticks", "_probe", "_rank"], bounded=is_daily)
         .fold(**folds)
         .rows()
         .where("_probe is not null")
@@ -86,3 +91,9 @@ def as_of_join(
     return matched.select(
         *map(quoted, left.columns), F.when(in_reach, F.col("_match._row")).alias(into)
     )
+
+
+def _one_row_per_time(key: Sequence[str], on: Sequence[str], time: Expression) -> bool:
+    """Whether ``time`` is a plain column that, together with ``on``, makes up the whole key."""
+    column = isinstance(time, str) and re.fullmatch(r"(?:\w+\.)?(\w+)", time)
+    return bool(column) and set(key) <= {*on, column[1]}

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -24,7 +23,7 @@ from factmill.functions.expressions import (
 from factmill.functions.types import normalize_types
 from factmill.model import Fact, Keyed
 from factmill.operators.changes import require_writable, update_columns
-from factmill.operators.columns import project
+from factmill.operators.columns import keep_mentioned, project
 from factmill.operators.dedup import maximum_of
 from factmill.operators.pairing import AsOf, ByKey, InRange, Pairing, Side
 from factmill.operators.stamps import SCOPES, wholly_written_by, written_by
@@ -181,17 +180,9 @@ def _with_profile(targets: DataFrame, rule: JoinRule) -> DataFrame:
 
 
 def _narrowed(side: Fact | Keyed, rule: JoinRule) -> Keyed:
-    """Keep the key and the columns that the rule mentions.
-
-    Spark would prune the others itself, but not where rows are staged or carried in a struct.
-    """
     payload = [entry.expression for entry in named_list(rule.payload)]
-    expressions = [*rule.conditions, *rule.preferences, *payload, *rule.pairing.expressions()]
-    if not all(isinstance(text, str) and ".*" not in text for text in expressions):
-        return Keyed(side.rows, side.key)
-    text = " ".join([*side.key, *expressions])
-    used = [c for c in side.rows.columns if re.search(rf"(?i)(?<!\w){re.escape(c)}(?!\w)", text)]
-    return Keyed(side.rows.select(*map(quoted, used)), side.key)
+    used = [*side.key, *rule.conditions, *rule.preferences, *payload, *rule.pairing.expressions()]
+    return Keyed(keep_mentioned(side.rows, used), side.key)
 
 
 @dataclass(frozen=True, eq=False)

@@ -12,6 +12,7 @@ from factmill.errors import RecipeError
 from factmill.functions.expressions import (
     Expression,
     Named,
+    all_of,
     as_column,
     fold_name,
     one_of,
@@ -21,11 +22,13 @@ from factmill.functions.expressions import (
 )
 from factmill.functions.ordering import Ordering, ascending_keys, order_terms
 from factmill.model import RUN_ID
-from factmill.operators.changes import conform, require_writable
+from factmill.operators.changes import conform, require_writable, with_keys
+from factmill.operators.columns import keep_mentioned
 from factmill.operators.sliding_join import SLIDING_FUNCTIONS, sliding_join
 from factmill.operators.split_window import SplitWindow
-from factmill.operators.stamps import run_stamp
+from factmill.operators.stamps import run_stamp, wholly_written_by, written_by
 from factmill.operators.window_functions import FUNCTIONS, WindowFunctions
+from factmill.sources.scratch import stage
 
 _TRAILING = {f"trailing_{function}": function for function in SLIDING_FUNCTIONS}
 _INPUTS = {name: inputs for name, (_, inputs) in FUNCTIONS.items()}
@@ -92,6 +95,11 @@ class WindowRule:
         """The columns that the blend writes."""
         return [column.name for column in self.columns]
 
+    def expressions(self) -> list[Expression]:
+        values = (part for column in self.columns for part in (column.expression, column.ifnull))
+        ordering = (term.expression for term in order_terms(self.order_by))
+        return [*split_list(self.partition_by), *ordering, *(v for v in values if v is not None)]
+
 
 def blend_window(
     fact: DataFrame, rule: WindowRule, *, key: Sequence[str], run_id: int = 0
@@ -116,6 +124,30 @@ def blend_window(
     return conform(blended, fact.schema)
 
 
+def window_patch(
+    fact: DataFrame, rule: WindowRule, *, key: Sequence[str], run_id: int = 0
+) -> DataFrame:
+    """The key and the rule's columns of just those rows whose values this run changes.
+
+    Only the partitions that hold a row written by the run are recomputed, so no column, free text
+    included, may look beyond the rule's ``partition_by``.
+    """
+    stored = [name for name in rule.outputs if name in fact.columns]
+    rows = keep_mentioned(fact, [*key, RUN_ID, *stored, *rule.expressions()])
+    if rule.partition_by and not wholly_written_by(fact, run_id):
+        rows = rows.withColumn("_within", F.struct(*_partition(rule)))
+        touched = stage(written_by(rows, run_id).select("_within").distinct())
+        rows = stage(with_keys(rows, touched, ["_within"]).drop("_within"))
+
+    rows = rows.withColumn("_old", F.struct(RUN_ID, *map(quoted, stored)))
+    unchanged = all_of(
+        f"{quoted(name)} <=> {'_old.' + quoted(name) if name in stored else 'null'}"
+        for name in rule.outputs
+    )
+    changed = blend_window(rows, rule, key=key).where(~unchanged)
+    return changed.select(*map(quoted, [*key, *rule.outputs]))
+
+
 def _add_ordered(
     rows: DataFrame, rule: WindowRule, key: Sequence[str]
 ) -> tuple[DataFrame, dict[str, Column]]:

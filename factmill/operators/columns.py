@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import calendar
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,6 +37,18 @@ def derive(rows: DataFrame, columns: NamedList) -> DataFrame:
     return rows.alias("t").select("*", *named_columns(added))
 
 
+def keep_mentioned(rows: DataFrame, expressions: Sequence[Expression]) -> DataFrame:
+    """Drop the columns that none of the expressions can be using.
+
+    Spark prunes columns itself, but not where rows are staged or carried whole in a struct.
+    """
+    if not all(isinstance(text, str) and ".*" not in text for text in expressions):
+        return rows
+    text = " ".join(expressions)
+    used = (c for c in rows.columns if re.search(rf"(?i)(?<!\w){re.escape(c)}(?!\w)", text))
+    return rows.select(*map(quoted, used))
+
+
 def select_from(rows: DataFrame, name: str, query: str) -> DataFrame:
     """Run a SQL query in which the table ``name`` stands for ``rows``."""
     literal = query.strip().rstrip(";").replace("{", "{{").replace("}", "}}")

@@ -26,6 +26,7 @@ from factmill.operators.crowds import Contender
 from factmill.operators.dedup import Deduplication
 from factmill.operators.pairing import AsOf, ByKey, InRange, Pairing
 from factmill.operators.rollup import Rollup
+from factmill.operators.stamps import SCOPES
 from factmill.operators.union import Branch, UnionRule
 from factmill.plans.recipes import (
     BlendJoin,
@@ -173,9 +174,12 @@ def _blend_join(
     return {"target": check_fact_id(target), "rule": rule}
 
 
-def _blend_window(target, /, window_expression_list, partition_by=(), order_by=()) -> dict:
+def _blend_window(
+    target, /, window_expression_list, partition_by=(), order_by=(), scope="full"
+) -> dict:
     columns = [_read("window column", WindowColumn, entry) for entry in window_expression_list]
-    return {"target": check_fact_id(target), "rule": WindowRule(columns, partition_by, order_by)}
+    rule = WindowRule(columns, partition_by, order_by)
+    return {"target": check_fact_id(target), "rule": rule, "scope": one_of("scope", scope, SCOPES)}
 
 
 def _chop_rollup(

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from factmill.errors import UnknownFactError
 from factmill.model import Fact, FactSpec, Run
 from factmill.operators.blend_join import JoinRule, blend_join, join_patch
-from factmill.operators.blend_window import WindowRule, blend_window
+from factmill.operators.blend_window import WindowRule, blend_window, window_patch
 from factmill.operators.changes import Change, Rewrite, Update, Upsert
 from factmill.operators.collect import Collection, collect_fact, quarantined_rows
 from factmill.operators.rollup import Rollup, chop_rollup, groups_of
@@ -68,9 +68,9 @@ class _BlendingRecipe(Recipe, ABC):
         return self.target
 
     @property
+    @abstractmethod
     def rewrites_all(self) -> bool:
         """Whether every row of the target is written again."""
-        return True
 
 
 @dataclass(frozen=True)
@@ -148,15 +148,25 @@ class BlendJoin(_BlendingRecipe):
 
 @dataclass(frozen=True)
 class BlendWindow(_BlendingRecipe):
+    """With ``scope="delta"``, only the rows whose values change are written and restamped."""
+
     rule: WindowRule
+    scope: str = "full"
 
     @property
     def rereads(self) -> list[str]:
-        return [self.target_id] if any(column.function for column in self.rule.columns) else []
+        single_pass = self.rewrites_all and not any(c.function for c in self.rule.columns)
+        return [] if single_pass else [self.target_id]
 
-    def change(self, facts: Facts, raw: RawTables, run: Run) -> Rewrite:
+    @property
+    def rewrites_all(self) -> bool:
+        return self.scope == "full"
+
+    def change(self, facts: Facts, raw: RawTables, run: Run) -> Update | Rewrite:
         spec, rows = facts(self.target_id)
-        return Rewrite(spec, blend_window(rows, self.rule, key=spec.key, run_id=run.id), run.id)
+        if self.rewrites_all:
+            return Rewrite(spec, blend_window(rows, self.rule, key=spec.key, run_id=run.id), run.id)
+        return Update(spec, window_patch(rows, self.rule, key=spec.key, run_id=run.id), run.id)
 
 
 @dataclass(frozen=True)
@@ -169,6 +179,10 @@ class FusedBlends(_BlendingRecipe):
     def rereads(self) -> list[str]:
         return [fact_id for blend in self.blends for fact_id in blend.rereads]
 
+    @property
+    def rewrites_all(self) -> bool:
+        return True
+
     def change(self, facts: Facts, raw: RawTables, run: Run) -> Rewrite:
         target = facts(self.target_id)
 

@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 
 from factmill import RecipeError
-from factmill.operators.blend_window import WindowColumn, WindowRule, blend_window
+from factmill.operators.blend_window import WindowColumn, WindowRule, blend_window, window_patch
 from factmill.operators.slices import SLICE, slice_hot_keys
 from tests.support import assert_same_rows, table, tuples
 
@@ -104,6 +104,13 @@ def test_all_columns_see_the_old_values_and_every_row_is_restamped(spark):
     assert tuples(blended) == [(1, 10, 2, "-10"), (2, 30, 2, "10")]
 
 
+def test_a_patch_holds_only_the_rows_that_the_run_changes(spark):
+    rows = [(1, None, 2, 1), (2, None, None, 1), (3, None, None, 2), (4, "untouched", -1, 1)]
+    fact = table(spark, "id int, k string, next int, run_id bigint", rows)
+    rule = WindowRule([WindowColumn("next", "id", "lead")], partition_by="k", order_by="id")
+    assert tuples(window_patch(fact, rule, key=["id"], run_id=2)) == [(2, 3)]
+
+
 @pytest.mark.parametrize(
     "column, complaint",
     [

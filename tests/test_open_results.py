@@ -6,6 +6,7 @@ import datetime as dt
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -148,5 +149,5 @@ def test_stripping_loops_is_idempotent(steps):
 def test_the_trimmed_mean_of_a_histogram_is_that_of_its_values(histogram):
     values = sorted(value for value, count in histogram.items() for _ in range(count))
     kept = values[len(values) // 10 : len(values) - len(values) // 10]
-    mean = user_rules.trimmed_mean(pd.Series(list(histogram)), pd.Series(list(histogram.values())))
+    mean = user_rules.trimmed_mean(pa.array(histogram.keys()), pa.array(histogram.values()))
     assert mean == pytest.approx(sum(kept) / len(kept))

@@ -30,7 +30,7 @@ def test_preferred_dedup_reduces_before_it_shuffles(spark):
 @pytest.mark.parametrize(
     "job",
     [
-        attribution.join_first_outcome_per_call,
+        attribution.click_purchase_attribution,
         context.join_crm_as_of_call,
         windows.window_customer_call_sequence,
         windows.window_global_duration_rank,
@@ -58,6 +58,11 @@ def test_time_joins_need_neither_nested_loops_nor_python(strained_spark, odd_dir
     assert not re.search("CartesianProduct|NestedLoop|Python|InArrow", plan)
 
 
+def test_calls_are_reduced_to_one_per_day_before_outcomes_look_for_them(strained_spark, odd_dir):
+    plan = physical_plan(attribution.join_first_outcome_per_call(strained_spark, odd_dir))
+    assert "partial_max_by" in plan.partition("Window")[2]
+
+
 def test_the_plan_stays_small_with_the_partitions_of_a_large_cluster(spark):
     session = configure(spark.newSession())
     session.conf.set("spark.sql.shuffle.partitions", "5000")

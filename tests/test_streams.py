@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 from pathlib import Path
 
@@ -12,7 +13,7 @@ from pyspark.errors import StreamingQueryException
 from factmill import FactStore, Runner
 from factmill.jobs import streams
 from factmill.jobs.definitions import definition
-from factmill.jobs.workspace import RAW_SCHEMAS, YEAR_2020, recipes
+from factmill.jobs.workspace import RAW_SCHEMAS, recipes
 from factmill.streaming.merging import days_around
 from factmill.streaming.runs import Feed, stream_recipes
 from tests.support import assert_matches_sql, run_sql, table, tuples
@@ -31,16 +32,17 @@ def shuffled_feed(spark, data_dir: str, tables: list[str], folder: Path, seed: i
 
     The small batches touch few days, so they show whether enough is refreshed around them.
     """
-    sources = {}
     for name in tables:
         rows = pq.read_table(f"{data_dir}/{name}.parquet")
         order = random.Random(seed).sample(range(len(rows)), len(rows))
         (folder / name).mkdir()
         for number, part in enumerate((order[16:], order[8:18], order[:10])):
-            pq.write_table(rows.take(part), folder / name / f"{number}.parquet")
-        reader = spark.readStream.schema(RAW_SCHEMAS[name]).option("maxFilesPerTrigger", 1)
-        sources[name] = reader.parquet(str(folder / name))
-    return Feed(sources, str(folder / "checkpoint"), YEAR_2020)
+            file = folder / name / f"{number}.parquet"
+            pq.write_table(rows.take(part), file)
+            # Spark takes files in order of modification time.
+            os.utime(file, (number + 1, number + 1))
+    checkpoint = str(folder / "checkpoint")
+    return streams.landing_feed(spark, str(folder), tables, checkpoint, files_per_batch=1)
 
 
 class DyingStore(FactStore):
@@ -73,6 +75,19 @@ def test_a_stream_that_is_stopped_twice_ends_like_a_batch_run(spark, odd_dir, tm
     assert_matches_sql(store.read(fact_id).drop("run_id"), odd_dir, without_stamp)
 
 
+def test_a_day_whose_only_call_is_corrected_away_disappears(spark, store, tmp_path):
+    def deliver(calls: list[tuple]) -> list[tuple]:
+        for name, rows in ((CALLS, calls), (CODES, [])):
+            table(spark, RAW_SCHEMAS[name], rows).write.parquet(str(tmp_path / name), "append")
+        feed = streams.landing_feed(spark, str(tmp_path), [CALLS, CODES], f"{tmp_path}/progress")
+        streams.stream_agent_calls(Runner(spark, store), feed).awaitTermination()
+        return tuples(store.read("agent_calls"), "agent_id", "month(date_call)", "cnt_calls")
+
+    assert deliver([("k", 1_580_000_000, 60, "c", "ann", None)]) == [("ann", 1, 1)]
+    assert deliver([("k", 1_600_000_000, 60, "c", "bot", None)]) == [("bot", 9, 1)]
+    assert store.read("calls").count() == 1
+
+
 def test_any_recipes_can_be_applied_to_each_batch(spark, odd_dir, store, tmp_path):
     feed = shuffled_feed(spark, odd_dir, ["crm"], tmp_path)
     stream_recipes(Runner(spark, store), feed, recipes("collect_crm")).awaitTermination()
