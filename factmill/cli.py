@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import datetime as dt
 import importlib
+import inspect
 import sys
 from collections.abc import Sequence
 
@@ -71,7 +72,10 @@ def _job(spark: SparkSession, options: argparse.Namespace) -> None:
         job = getattr(importlib.import_module(f"factmill.jobs.{module}"), function)
     except (ModuleNotFoundError, AttributeError) as error:
         raise FactmillError(f"cannot load the job {options.name!r}: {error}") from error
-    result = job(spark, options.data_dir)
+    if options.between and "run" not in inspect.signature(job).parameters:
+        raise FactmillError(f"the job {options.name!r} takes no date range")
+    dates = {"run": Run(1, *options.between)} if options.between else {}
+    result = job(spark, options.data_dir, **dates)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -136,5 +140,6 @@ def _parser() -> argparse.ArgumentParser:
     job = add("job", _job)
     job.add_argument("name")
     job.add_argument("data_dir")
+    job.add_argument("--between", nargs=2, type=dt.date.fromisoformat, metavar=("START", "END"))
     job.add_argument("--output", help="write the result as Parquet to this new folder")
     return parser

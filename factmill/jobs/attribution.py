@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from factmill.jobs.workspace import draft, recipe, recipes
-from factmill.model import RUN_ID
+from factmill.jobs.workspace import YEAR_2020, draft, recipes, report
+from factmill.model import Run
 from factmill.sources.scratch import stage
 
 # Calls up to this many days before an outcome share in it.
@@ -15,35 +15,37 @@ SHARING_DAYS = 14
 
 def click_purchase_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per web user and day: clicks, and the purchases they earned within a week."""
-    facts = draft(spark, data_dir, "collect_clicks", "collect_purchases")
-    facts.apply(*recipes("blend_purchases", "rollup_click_days"))
-    return facts.read("click_days").drop(RUN_ID)
+    steps = ["collect_clicks", "collect_purchases", "blend_purchases", "rollup_click_days"]
+    return report(spark, data_dir, Run(), *steps)
 
 
-def join_first_outcome_per_call(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_first_outcome_per_call(
+    spark: SparkSession, data_dir: str, run: Run = YEAR_2020
+) -> DataFrame:
     """Every call with the earliest of the outcomes credited to it."""
-    facts = draft(spark, data_dir, "collect_calls", "collect_outcomes", "blend_first_outcome")
+    facts = draft(spark, data_dir, run, "collect_calls", "collect_outcomes", "blend_first_outcome")
     return facts.read("calls").select("call_id", "date_outcome", "sum_outcome_amount")
 
 
-def join_outcome_lag_maxima(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_outcome_lag_maxima(spark: SparkSession, data_dir: str, run: Run = YEAR_2020) -> DataFrame:
     """Every call's largest outcome, and the days from the customer's first call to its last one."""
-    facts = draft(spark, data_dir, "collect_calls", "collect_outcomes")
+    facts = draft(spark, data_dir, run, "collect_calls", "collect_outcomes")
     facts.staged("calls", "outcomes")
     facts.apply(*recipes("blend_first_call_day", "blend_outcome_maxima"))
     return facts.read("calls").select("call_id", "max_outcome_amount", "max_lag_days")
 
 
-def join_nearest_campaign_launch(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_nearest_campaign_launch(
+    spark: SparkSession, data_dir: str, run: Run = YEAR_2020
+) -> DataFrame:
     """Every outcome with the campaign launched nearest to it and the days since that launch."""
-    facts = draft(spark, data_dir, "collect_outcomes", "collect_campaigns")
-    facts.apply(recipe("blend_nearest_campaign_launch"))
-    return facts.read("outcomes").drop(RUN_ID)
+    steps = ["collect_outcomes", "collect_campaigns", "blend_nearest_campaign_launch"]
+    return report(spark, data_dir, run, *steps)
 
 
-def shared_outcome_credit(spark: SparkSession, data_dir: str) -> DataFrame:
+def shared_outcome_credit(spark: SparkSession, data_dir: str, run: Run = YEAR_2020) -> DataFrame:
     """Every call's part of the spend when an outcome is split equally among the recent calls."""
-    facts = draft(spark, data_dir, "collect_calls", "collect_outcomes")
+    facts = draft(spark, data_dir, run, "collect_calls", "collect_outcomes")
     (calls,) = facts.staged("calls")
     calls = calls.selectExpr("call_id", "customer_id", "unix_date(date(time_call_start)) as day")
     spend = facts.read("outcomes").selectExpr(

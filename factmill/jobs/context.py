@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from factmill.jobs.subscriptions import holdings_history
 from factmill.jobs.workspace import YEAR_2020, draft, new_runner, recipe, recipes
-from factmill.model import FactSpec
+from factmill.model import FactSpec, Run
 from factmill.operators.as_of_join import as_of_join
 from factmill.operators.changes import Upsert
 from factmill.operators.sliding_join import sliding_join
@@ -17,50 +17,52 @@ CALL_CONTEXT = FactSpec("call_context", entity=("call_id",), date="time_call_sta
 _DAY = 86_400
 
 
-def join_crm_as_of_call(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_crm_as_of_call(spark: SparkSession, data_dir: str, run: Run = YEAR_2020) -> DataFrame:
     """Every call with the customer's snapshot in force on its day."""
-    calls, crm = draft(spark, data_dir, "collect_calls", "collect_crm").staged("calls", "crm")
+    calls, crm = draft(spark, data_dir, run, "collect_calls", "collect_crm").staged("calls", "crm")
     return with_snapshot(calls, crm).select(
         "call_id", "customer_id", "date_data", "num_attrib", "cat_attrib"
     )
 
 
-def join_products_at_call(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_products_at_call(spark: SparkSession, data_dir: str, run: Run = YEAR_2020) -> DataFrame:
     """Every call with a summary of the subscriptions that the customer held that day."""
-    facts = draft(spark, data_dir, "collect_calls", "collect_ownership")
+    facts = draft(spark, data_dir, run, "collect_calls", "collect_ownership")
     return with_holdings(*facts.staged("calls", "ownership")).select(
         "call_id", "cnt_subscriptions", "cnt_products", "date_first_subscribed"
     )
 
 
-def join_recent_crm_maxima(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_recent_crm_maxima(spark: SparkSession, data_dir: str, run: Run = YEAR_2020) -> DataFrame:
     """Every call with each attribute's maximum over the customer's last 90 days of snapshots."""
-    facts = draft(spark, data_dir, "collect_calls", "collect_crm", "blend_recent_crm_maxima")
+    facts = draft(spark, data_dir, run, "collect_calls", "collect_crm", "blend_recent_crm_maxima")
     return facts.read("calls").select("call_id", "date_data", "num_attrib", "cat_attrib")
 
 
-def join_recording_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_recording_lookup(spark: SparkSession, data_dir: str, run: Run = YEAR_2020) -> DataFrame:
     """Every call with the data of its first recording."""
     blend = recipe("blend_recordings")
-    facts = draft(spark, data_dir, "collect_calls", "collect_first_recordings").apply(blend)
+    facts = draft(spark, data_dir, run, "collect_calls", "collect_first_recordings").apply(blend)
     return facts.read("calls").select("call_id", *blend.rule.outputs)
 
 
-def join_campaign_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_campaign_in_force(spark: SparkSession, data_dir: str, run: Run = YEAR_2020) -> DataFrame:
     """Every call with the most important campaign running on its day."""
-    facts = draft(spark, data_dir, "collect_calls", "collect_campaigns", "blend_campaign_in_force")
+    facts = draft(spark, data_dir, run, "collect_calls", "collect_campaigns")
+    facts.apply(recipe("blend_campaign_in_force"))
     return facts.read("calls").select("call_id", "campaign_id", "campaign_name", "priority")
 
 
-def join_campaign_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_campaign_overlap(spark: SparkSession, data_dir: str, run: Run = YEAR_2020) -> DataFrame:
     """Every call with how many campaigns ran on its day, and the age of the newest of them."""
-    facts = draft(spark, data_dir, "collect_calls", "collect_campaigns", "blend_campaign_overlap")
+    facts = draft(spark, data_dir, run, "collect_calls", "collect_campaigns")
+    facts.apply(recipe("blend_campaign_overlap"))
     return facts.read("calls").select("call_id", "cnt_campaigns", "days_since_launch")
 
 
-def join_repeat_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_repeat_calls(spark: SparkSession, data_dir: str, run: Run = YEAR_2020) -> DataFrame:
     """Every call with the calls that its customer made in the week after it ended."""
-    (calls,) = draft(spark, data_dir, "collect_calls").staged("calls")
+    (calls,) = draft(spark, data_dir, run, "collect_calls").staged("calls")
 
     def with_next_week(rows: DataFrame, on: list[str], **aggregates: tuple[str, str]) -> DataFrame:
         return sliding_join(
@@ -87,10 +89,10 @@ def join_repeat_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def call_context_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+def call_context_fact(spark: SparkSession, data_dir: str, run: Run = YEAR_2020) -> DataFrame:
     """Store one wide row per call: what was known of the customer then, and what it earned."""
     runner = new_runner(spark, data_dir)
-    facts = runner.draft(YEAR_2020).apply(
+    facts = runner.draft(run).apply(
         *recipes("collect_calls", "collect_outcomes", "collect_crm", "collect_ownership")
     )
     calls, outcomes, crm, ownership = facts.staged("calls", "outcomes", "crm", "ownership")
@@ -111,7 +113,7 @@ def call_context_fact(spark: SparkSession, data_dir: str) -> DataFrame:
         "sum_outcome_amount",
         "run_id",
     )
-    runner.store.commit(Upsert(CALL_CONTEXT, wide, YEAR_2020.id))
+    runner.store.commit(Upsert(CALL_CONTEXT, wide, run.id))
     return runner.store.read(CALL_CONTEXT.id).drop("run_id")
 
 

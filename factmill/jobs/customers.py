@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factmill.functions.expressions import named_columns
-from factmill.jobs.workspace import draft
+from factmill.jobs.workspace import YEAR_2020, draft
+from factmill.model import Run
 from factmill.operators.dedup import dedup_max
 from factmill.operators.intervals import state_intervals
 
@@ -28,15 +29,15 @@ _LAST_STATE = {
 }
 
 
-def crm_state_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+def crm_state_intervals(spark: SparkSession, data_dir: str, run: Run = YEAR_2020) -> DataFrame:
     """Each customer's category history, as intervals without gaps or overlaps."""
-    crm = draft(spark, data_dir, "collect_crm").read("crm")
+    crm = draft(spark, data_dir, run, "collect_crm").read("crm")
     return state_intervals(crm, ["customer_id"], "date_data", ["cat_attrib"])
 
 
-def customer_last_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_last_state(spark: SparkSession, data_dir: str, run: Run = YEAR_2020) -> DataFrame:
     """One row per customer with the last call, the last spend and the last snapshot."""
-    facts = draft(spark, data_dir, "collect_calls", "collect_outcomes", "collect_crm")
+    facts = draft(spark, data_dir, run, "collect_calls", "collect_outcomes", "collect_crm")
     packed = (
         facts.read(fact_id).select("customer_id", F.struct(*named_columns(columns)).alias(fact_id))
         for fact_id, columns in _LAST_STATE.items()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from factmill.errors import AmbiguousMatchError
 from factmill.jobs.workspace import YEAR_2020, draft, new_runner, recipe, recipes
+from factmill.model import Run
 from factmill.operators.changes import with_keys, without_keys
 from factmill.operators.crowds import (
     RANGE_END,
@@ -46,13 +47,15 @@ _CELL_SECONDS = 900
 _BLOCK_SECONDS = 86_400
 
 
-def join_single_source_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_single_source_conflicts(
+    spark: SparkSession, data_dir: str, run: Run = YEAR_2020
+) -> DataFrame:
     """Try to store one disposition per call, and list the calls for which the blend is refused."""
     runner, blend = new_runner(spark, data_dir), recipe("blend_dispositions")
-    runner.run_all(recipes("collect_calls", "collect_dispositions"), YEAR_2020)
+    runner.run_all(recipes("collect_calls", "collect_dispositions"), run)
     single = replace(blend.rule, payload=["s.time_disposition_made"], choice="single")
     try:
-        matches = runner.run(replace(blend, rule=single), YEAR_2020)
+        matches = runner.run(replace(blend, rule=single), run)
     except AmbiguousMatchError as refusal:
         matches = refusal.matches
     return (
@@ -66,9 +69,11 @@ def join_single_source_conflicts(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
-def join_dispositions_nearest_call(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_dispositions_nearest_call(
+    spark: SparkSession, data_dir: str, run: Run = YEAR_2020
+) -> DataFrame:
     """Every disposition with its nearest call on any day, the gap, and how many calls were near."""
-    calls, dispositions = _calls_and_dispositions(spark, data_dir)
+    calls, dispositions = _calls_and_dispositions(spark, data_dir, run)
     gap = """
         greatest(
             time_call_start - time_disposition_made,
@@ -93,9 +98,11 @@ def join_dispositions_nearest_call(spark: SparkSession, data_dir: str) -> DataFr
     return linked.fillna(0, "n_candidates")
 
 
-def rematch_dispositions_one_to_one(spark: SparkSession, data_dir: str) -> DataFrame:
+def rematch_dispositions_one_to_one(
+    spark: SparkSession, data_dir: str, run: Run = YEAR_2020
+) -> DataFrame:
     """Every disposition with a call of its own, taking the pairs nearest to a call's end first."""
-    calls, dispositions = _calls_and_dispositions(spark, data_dir)
+    calls, dispositions = _calls_and_dispositions(spark, data_dir, run)
     free_calls, free_dispositions, taken = calls, dispositions, []
     crowds = find_crowds(calls, on=PARTIES, start=EARLIEST, end=LATEST, size=_CROWD_SIZE)
     if crowds is not None:
@@ -140,8 +147,8 @@ def _without_surplus_copies(calls: DataFrame) -> DataFrame:
     return queued.where(f"place <= bigint(({LATEST}) - ({EARLIEST})) + 1").drop("place")
 
 
-def _calls_and_dispositions(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    facts = draft(spark, data_dir, "collect_calls", "collect_dispositions")
+def _calls_and_dispositions(spark: SparkSession, data_dir: str, run: Run) -> list[DataFrame]:
+    facts = draft(spark, data_dir, run, "collect_calls", "collect_dispositions")
     return facts.staged("calls", "dispositions")
 
 

@@ -26,42 +26,46 @@ def run_call_centre(spark: SparkSession, raw: RawTables, namespace: str, run: Ru
     return runner.store.read("calls")
 
 
-def call_centre_flow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The year's calls with their neighbours, dispositions and credited spend, built afresh."""
+def call_centre_flow(spark: SparkSession, data_dir: str, run: Run = YEAR_2020) -> DataFrame:
+    """The calls with their neighbours, dispositions and credited spend, built afresh."""
     namespace = fresh_path(spark, "facts")
-    return run_call_centre(spark, raw_tables(spark, data_dir), namespace, YEAR_2020)
+    return run_call_centre(spark, raw_tables(spark, data_dir), namespace, run)
 
 
-def blend_agent_neighbour_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+def blend_agent_neighbour_calls(
+    spark: SparkSession, data_dir: str, run: Run = YEAR_2020
+) -> DataFrame:
     """Store on each call when its agent's next and previous calls start, in a run of its own."""
     runner, blend = new_runner(spark, data_dir), recipe("blend_neighbour_calls")
-    runner.run_all(recipes("collect_calls"), YEAR_2020)
-    calls = runner.run(blend, Run(2))
+    runner.run_all(recipes("collect_calls"), run)
+    calls = runner.run(blend, Run(run.id + 1))
     return calls.select("call_id", "agent_id", "time_call_start", *blend.rule.outputs, RUN_ID)
 
 
-def blend_dispositions_to_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+def blend_dispositions_to_calls(
+    spark: SparkSession, data_dir: str, run: Run = YEAR_2020
+) -> DataFrame:
     """Store on each call the wrap-up codes entered during or around it."""
     runner, blend = new_runner(spark, data_dir), recipe("blend_dispositions")
-    runner.run_all(recipes("collect_calls", "collect_dispositions"), YEAR_2020)
-    return runner.run(blend, YEAR_2020).select("call_id", *blend.rule.outputs, RUN_ID)
+    runner.run_all(recipes("collect_calls", "collect_dispositions"), run)
+    return runner.run(blend, run).select("call_id", *blend.rule.outputs, RUN_ID)
 
 
-def blend_outcomes_to_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+def blend_outcomes_to_calls(spark: SparkSession, data_dir: str, run: Run = YEAR_2020) -> DataFrame:
     """Store on each call the spend that followed it before the customer's next call day."""
     runner = new_runner(spark, data_dir)
-    runner.run_all(recipes("collect_calls", "collect_outcomes"), YEAR_2020)
-    return runner.run(recipe("blend_outcomes"), YEAR_2020).select(
+    runner.run_all(recipes("collect_calls", "collect_outcomes"), run)
+    return runner.run(recipe("blend_outcomes"), run).select(
         "call_id", "customer_id", "time_call_start", "sum_outcome_amount", RUN_ID
     )
 
 
-def rollup_agent_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+def rollup_agent_calls(spark: SparkSession, data_dir: str, run: Run = YEAR_2020) -> DataFrame:
     """Store the daily summary per agent: calls taken, and calls with each disposition code."""
     runner = new_runner(spark, data_dir)
     steps = recipes("collect_calls", "collect_dispositions", "blend_dispositions")
-    runner.run_all(steps, YEAR_2020)
-    return runner.run(recipe("rollup_agent_calls"), YEAR_2020)
+    runner.run_all(steps, run)
+    return runner.run(recipe("rollup_agent_calls"), run)
 
 
 def run_recipe_folder(
@@ -72,7 +76,7 @@ def run_recipe_folder(
     run: Run = YEAR_2020,
 ) -> DataFrame:
     """Apply a folder of recipes as one run, and report how full each stored column is."""
-    runner = Runner(spark, namespace or fresh_path(spark, "facts"), raw_tables(spark, data_dir))
+    runner = new_runner(spark, data_dir, namespace)
     runner.run_folder(folder, run)
     return fill_report(runner.store)
 

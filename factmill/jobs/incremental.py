@@ -126,7 +126,7 @@ def rollup_changed_groups(
 ) -> DataFrame:
     """Monthly distinct customers and medians per agent, kept exact as late calls arrive."""
     runner, rollup = new_runner(spark, data_dir), recipe("rollup_agent_reach")
-    (calls,) = draft(spark, data_dir, "collect_calls").staged("calls")
+    (calls,) = draft(spark, data_dir, YEAR_2020, "collect_calls").staged("calls")
     landed = as_loaded_before(runner.raw, cutoff)("calltable").select("call_id").distinct()
     for run_id, arrivals in enumerate((with_keys, without_keys), start=1):
         _store_calls(runner, arrivals(calls, landed, ["call_id"]), run_id)
@@ -150,7 +150,7 @@ def rollup_retract_failed_groups(
 
 def _calls_around(spark: SparkSession, data_dir: str, day: dt.date) -> tuple[DataFrame, DataFrame]:
     """The year's calls that start before ``day``, and the others."""
-    (calls,) = draft(spark, data_dir, "collect_calls").staged("calls")
+    (calls,) = draft(spark, data_dir, YEAR_2020, "collect_calls").staged("calls")
     is_earlier = F.col("time_call_start") < F.lit(day)
     return calls.where(is_earlier), calls.where(~is_earlier)
 

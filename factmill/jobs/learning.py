@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factmill.jobs.context import with_snapshot
-from factmill.jobs.workspace import draft, recipes
+from factmill.jobs.workspace import YEAR_2020, draft, recipes
+from factmill.model import Run
 from factmill.operators.blend_window import WindowColumn, WindowRule, blend_window
 from factmill.operators.columns import derive, project
 from factmill.sources.scratch import fresh_path, stage
@@ -44,11 +45,12 @@ _CUSTOMER_MEASURES = ["cnt_calls", "sum_seconds", "sum_outcome_amount"]
 def learn_call_conversion(
     spark: SparkSession,
     data_dir: str,
+    run: Run = YEAR_2020,
     model_path: str | None = None,
     training_end: dt.date = TRAINING_END,
 ) -> DataFrame:
     """Learn from earlier calls which lead to spend, store the model, and score the later calls."""
-    examples = stage(conversion_examples(spark, data_dir))
+    examples = stage(conversion_examples(spark, data_dir, run))
     is_training = F.col("time_call_start") < F.lit(training_end)
     training, later = examples.where(is_training), examples.where(~is_training)
     if training.isEmpty():
@@ -61,9 +63,9 @@ def learn_call_conversion(
     return scored.select("call_id", "converted", probability.alias("probability"))
 
 
-def conversion_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+def conversion_examples(spark: SparkSession, data_dir: str, run: Run) -> DataFrame:
     """Every call with its features and the label ``converted``."""
-    facts = draft(spark, data_dir, "collect_calls", "collect_crm")
+    facts = draft(spark, data_dir, run, "collect_calls", "collect_crm")
     facts.apply(*recipes("collect_dispositions", "collect_outcomes"))
     calls, crm, *_ = facts.staged("calls", "crm", "dispositions", "outcomes")
     known = blend_window(with_snapshot(calls, crm), _PREVIOUS_CALL, key=["call_id"])
@@ -91,10 +93,10 @@ def train_conversion_model(examples: DataFrame) -> PipelineModel:
 
 
 def learn_customer_segments(
-    spark: SparkSession, data_dir: str, segments: int = SEGMENTS
+    spark: SparkSession, data_dir: str, run: Run = YEAR_2020, segments: int = SEGMENTS
 ) -> DataFrame:
     """Group customers by how often they call, how long they talk and how much they spend."""
-    facts = draft(spark, data_dir, "collect_calls", "collect_outcomes")
+    facts = draft(spark, data_dir, run, "collect_calls", "collect_outcomes")
     customers = stage(
         facts.read("calls")
         .unionByName(facts.read("outcomes"), allowMissingColumns=True)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from factmill.errors import FactKeyError
 from factmill.jobs.dialer import dialer_recipe, with_dialer_export
 from factmill.jobs.workspace import YEAR_2020, draft, new_runner, raw_tables, recipe
+from factmill.model import Run
 from factmill.operators.checks import key_violations, missing_values, repeated_values
 from factmill.operators.columns import in_run_range, is_in_run_range
 
@@ -43,24 +44,24 @@ def check_not_null(
     return missing_values(raw_tables(spark, data_dir)(table), columns)
 
 
-def check_fact_key(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_fact_key(spark: SparkSession, data_dir: str, run: Run = YEAR_2020) -> DataFrame:
     """The keys for which the stored ``crm`` fact refuses snapshots that were not cleaned first."""
     runner, collect = new_runner(spark, data_dir), recipe("collect_crm")
-    runner.run_all([collect], YEAR_2020)
+    runner.run_all([collect], run)
     uncleaned = recipe(
         "collect_crm", filter_conjunctions=None, incremental_update_on=None, deduplication=None
     )
     try:
-        return key_violations(runner.run(uncleaned, YEAR_2020), collect.target.key)
+        return key_violations(runner.run(uncleaned, run), collect.target.key)
     except FactKeyError as refusal:
         return refusal.violations
 
 
-def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_report(spark: SparkSession, data_dir: str, run: Run = YEAR_2020) -> DataFrame:
     """How many raw rows the loads set aside for each problem, with one example of the bad text."""
     runner = new_runner(spark, data_dir)
     loads = [recipe("collect_outcomes"), dialer_recipe()]
-    runner.reading(with_dialer_export(runner.raw)).run_all(loads, YEAR_2020)
+    runner.reading(with_dialer_export(runner.raw)).run_all(loads, run)
 
     def summary(fact_id: str, problem: str, text: str) -> DataFrame:
         return (
@@ -73,14 +74,14 @@ def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return amounts.union(summary("dialer_calls", "line_problem", "line_text"))
 
 
-def load_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each raw table, the share of the year's rows that had landed after so many days.
+def load_lateness(spark: SparkSession, data_dir: str, run: Run = YEAR_2020) -> DataFrame:
+    """For each raw table, the share of the run's rows that had landed after so many days.
 
     It shows how far back a run has to reach in order to pick up late rows.
     """
     raw = raw_tables(spark, data_dir)
     delays = (
-        in_run_range(raw(table), happened, YEAR_2020).select(
+        in_run_range(raw(table), happened, run).select(
             F.lit(table).alias("source_table"),
             F.expr(f"greatest(datediff(loaded_at, timestamp({happened})), 0) as days_late"),
         )
@@ -96,13 +97,15 @@ def load_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def reconcile_call_collection(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_call_collection(
+    spark: SparkSession, data_dir: str, run: Run = YEAR_2020
+) -> DataFrame:
     """How many raw call rows each rule drops, how many merge into another, and how many stay."""
     raw = raw_tables(spark, data_dir)("calltable")
     dropped_as = (
         F.when(F.expr("call_id is null or customer_id is null or agent_id is null"), "null_id")
         .when(F.expr("(call_duration > 10) is not true"), "too_short")
-        .when(is_in_run_range(raw, "call_start_epoch", YEAR_2020), None)
+        .when(is_in_run_range(raw, "call_start_epoch", run), None)
         .otherwise("out_of_range")
     )
     kept = "count(distinct if(dropped_as is null, call_id, null))"
@@ -116,9 +119,9 @@ def reconcile_call_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.unpivot([], counts.columns, "fate", "n_rows")
 
 
-def reconcile_outcome_credit(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_outcome_credit(spark: SparkSession, data_dir: str, run: Run = YEAR_2020) -> DataFrame:
     """Per month: the outcomes, and their total, that can and that cannot be credited to a call."""
-    facts = draft(spark, data_dir, "collect_calls", "collect_outcomes")
+    facts = draft(spark, data_dir, run, "collect_calls", "collect_outcomes")
     callers = facts.read("calls").groupBy("customer_id")
     first_calls = callers.agg(F.expr("min(date(time_call_start)) as date_first_call"))
     return (

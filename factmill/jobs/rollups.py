@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factmill.jobs.context import with_snapshot
-from factmill.jobs.workspace import draft, recipe, recipes
-from factmill.model import RUN_ID
+from factmill.jobs.workspace import YEAR_2020, draft, recipe, report
+from factmill.model import Run
 from factmill.sources.scratch import stage
 
 # 2**14 registers give a standard error of 0.8%, in sketches of at most 16 KB.
@@ -18,35 +18,43 @@ TRAILING_DAYS = 28
 _PERCENTILE_ACCURACY = 5_000
 
 
-def rollup_having_frequent_callers(spark: SparkSession, data_dir: str) -> DataFrame:
+def rollup_having_frequent_callers(
+    spark: SparkSession, data_dir: str, run: Run = YEAR_2020
+) -> DataFrame:
     """The weeks in which a customer called at least three times and spoke to several agents."""
-    facts = draft(spark, data_dir, "collect_calls", "rollup_frequent_callers")
-    return facts.read("frequent_callers").drop(RUN_ID)
+    return report(spark, data_dir, run, "collect_calls", "rollup_frequent_callers")
 
 
-def rollup_agent_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+def rollup_agent_conversion(spark: SparkSession, data_dir: str, run: Run = YEAR_2020) -> DataFrame:
     """Per agent and month: the share of calls that led to spend, and the spend per hour of talk."""
-    facts = draft(spark, data_dir, "collect_calls", "collect_outcomes", "blend_outcomes")
-    return facts.apply(recipe("rollup_agent_conversion")).read("agent_conversion").drop(RUN_ID)
+    steps = ["collect_calls", "collect_outcomes", "blend_outcomes", "rollup_agent_conversion"]
+    return report(spark, data_dir, run, *steps)
 
 
 def rollup_subscription_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subscriptions and their holders per product, starting month and expiry month."""
-    facts = draft(spark, data_dir, "collect_ownership", "rollup_subscription_cohorts")
-    return facts.read("subscription_cohorts").drop(RUN_ID)
+    return report(spark, data_dir, Run(), "collect_ownership", "rollup_subscription_cohorts")
 
 
-def rollup_team_months(spark: SparkSession, data_dir: str) -> DataFrame:
+def rollup_team_months(spark: SparkSession, data_dir: str, run: Run = YEAR_2020) -> DataFrame:
     """The daily agent summary added up by month and by the team that each agent was in that day."""
-    facts = draft(spark, data_dir, "collect_calls", "collect_dispositions", "collect_roster")
-    facts.apply(*recipes("blend_dispositions", "rollup_agent_calls"))
-    facts.apply(*recipes("blend_agent_teams", "rollup_team_months"))
-    return facts.read("team_months").drop(RUN_ID)
-
-
-def agent_category_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    steps = [
+        "collect_calls",
+        "collect_dispositions",
+        "collect_roster",
+        "blend_dispositions",
+        "rollup_agent_calls",
+        "blend_agent_teams",
+        "rollup_team_months",
+    ]
+    return report(spark, data_dir, run, *steps)
+
+
+def agent_category_performance(
+    spark: SparkSession, data_dir: str, run: Run = YEAR_2020
+) -> DataFrame:
     """Each agent's conversion rate per customer category, and its lift over all agents' rate."""
-    facts = draft(spark, data_dir, "collect_calls", "collect_outcomes", "collect_crm")
+    facts = draft(spark, data_dir, run, "collect_calls", "collect_outcomes", "collect_crm")
     calls, _, crm = facts.staged("calls", "outcomes", "crm")
     credited = facts.change(recipe("blend_outcomes")).applied_to(with_snapshot(calls, crm))
     agents = stage(
@@ -63,12 +71,12 @@ def agent_category_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_distinct_callers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_callers(spark: SparkSession, data_dir: str, run: Run = YEAR_2020) -> DataFrame:
     """Per day: calls, and estimates of the distinct callers of that day and of the last 28 days.
 
     Each day is sketched once, and its sketch is merged into the 28 days that it counts for.
     """
-    calls = draft(spark, data_dir, "collect_calls").read("calls")
+    calls = draft(spark, data_dir, run, "collect_calls").read("calls")
     # Ids are hashed first, because a sketch would ignore the empty text.
     callers = F.hll_sketch_agg(F.xxhash64("customer_id"), _SKETCH_LOG_SIZE)
     days = calls.groupBy(F.to_date("time_call_start").alias("day")).agg(
@@ -86,9 +94,11 @@ def approx_distinct_callers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_duration_percentiles(
+    spark: SparkSession, data_dir: str, run: Run = YEAR_2020
+) -> DataFrame:
     """Per month: calls, and estimates of the median, 90th and 99th percentile of their length."""
-    calls = draft(spark, data_dir, "collect_calls").read("calls")
+    calls = draft(spark, data_dir, run, "collect_calls").read("calls")
     shares = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
     estimates = F.percentile_approx(
         "num_duration_seconds", list(shares.values()), _PERCENTILE_ACCURACY

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from factmill.jobs.workspace import YEAR_2020, draft
+from factmill.model import Run
 from factmill.operators.effects import adjusted_effects
 from factmill.operators.intervals import level_changes, merge_intervals
 
@@ -16,9 +19,9 @@ SESSION_GAP_SECONDS = 1_800
 EFFECT_PENALTY = 10.0
 
 
-def agent_work_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def agent_work_sessions(spark: SparkSession, data_dir: str, run: Run = YEAR_2020) -> DataFrame:
     """Each agent's stretches of work, with the share of each that was spent on the phone."""
-    (calls,) = draft(spark, data_dir, "collect_calls").staged("calls")
+    (calls,) = draft(spark, data_dir, run, "collect_calls").staged("calls")
     sessions = merge_intervals(
         calls,
         ["agent_id"],
@@ -37,20 +40,20 @@ def agent_work_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def peak_concurrent_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+def peak_concurrent_calls(spark: SparkSession, data_dir: str, year: int = 2020) -> DataFrame:
     """For each day of the year, the most calls in progress at once and when that was first so."""
-    calls = draft(spark, data_dir, "collect_calls").read("calls")
-    year_start, year_end = F.lit(YEAR_2020.start), F.lit(YEAR_2020.end)
+    run = Run(start=dt.date(year, 1, 1), end=dt.date(year + 1, 1, 1))
+    calls = draft(spark, data_dir, run, "collect_calls").read("calls")
     changes = level_changes(calls, [], {"change": ("time_call_start", "time_call_end")}, "time")
-    midnights = spark.range((YEAR_2020.end - YEAR_2020.start).days, numPartitions=1).select(
-        F.date_add(year_start, F.col("id").cast("int")).cast("timestamp").alias("time"),
+    midnights = spark.range((run.end - run.start).days, numPartitions=1).select(
+        F.date_add(F.lit(run.start), F.col("id").cast("int")).cast("timestamp").alias("time"),
         F.lit(0).alias("change"),
     )
 
     # Each day, with its 86,400 instants at most, is swept on its own as if it opened with no calls.
     within_day = Window.partitionBy("date_day").orderBy("time")
     days = (
-        changes.where(F.col("time") < year_end)
+        changes.where(F.col("time") < F.lit(run.end))
         .union(midnights)
         .withColumn("date_day", F.to_date("time"))
         .withColumn("rise", F.sum("change").over(within_day))
@@ -68,10 +71,10 @@ def peak_concurrent_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return days.select("date_day", peak, "time_peak").where("peak_calls > 0")
 
 
-def agent_duration_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+def agent_duration_effects(spark: SparkSession, data_dir: str, run: Run = YEAR_2020) -> DataFrame:
     """By what factor each agent's calls run longer, once the mix of customers is accounted for."""
     effects = adjusted_effects(
-        draft(spark, data_dir, "collect_calls").read("calls"),
+        draft(spark, data_dir, run, "collect_calls").read("calls"),
         subject="agent_id",
         control="customer_id",
         measure="ln(num_duration_seconds)",

@@ -28,7 +28,7 @@ CANCELLATION_DAYS = 14
 
 def daily_active_subscribers(spark: SparkSession, data_dir: str, run: Run = YEAR_2020) -> DataFrame:
     """For every product and day of the run, the subscriptions in force and their holders."""
-    ownership = draft(spark, data_dir, "collect_ownership").read("ownership")
+    ownership = draft(spark, data_dir, run, "collect_ownership").read("ownership")
     first_day, last_day = F.lit(run.start), F.lit(run.end - dt.timedelta(days=1))
     terms = with_uncovered_from(ownership, _HOLDING, "date_start", "date_expire", bounded=True)
     changes = level_changes(
@@ -51,9 +51,11 @@ def daily_active_subscribers(spark: SparkSession, data_dir: str, run: Run = YEAR
     )
 
 
-def cancellations_after_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+def cancellations_after_calls(
+    spark: SparkSession, data_dir: str, run: Run = YEAR_2020
+) -> DataFrame:
     """Per agent and month: calls, and the products given up within two weeks of one of them."""
-    facts = draft(spark, data_dir, "collect_calls", "collect_ownership")
+    facts = draft(spark, data_dir, run, "collect_calls", "collect_ownership")
     # A product is given up where a stretch of touching or overlapping subscriptions ends.
     stretches = merge_intervals(
         facts.read("ownership"), _HOLDING, "date_start", "date_expire", bounded=True

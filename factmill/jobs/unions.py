@@ -5,33 +5,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from factmill.jobs.dialer import dialer_recipe, with_dialer_export
-from factmill.jobs.workspace import YEAR_2020, draft, new_runner, raw_tables, recipe, recipes
-from factmill.model import RUN_ID
+from factmill.jobs.workspace import YEAR_2020, new_runner, raw_tables, recipe, recipes, report
+from factmill.model import RUN_ID, Run
 from factmill.plans.draft import Draft
 
 
-def union_customer_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+def union_customer_timeline(spark: SparkSession, data_dir: str, run: Run = YEAR_2020) -> DataFrame:
     """Store one timeline of every known customer's calls, dispositions and outcomes."""
     runner = new_runner(spark, data_dir)
-    runner.run_all(recipes("collect_calls", "collect_dispositions", "collect_outcomes"), YEAR_2020)
-    return runner.run(recipe("union_customer_timeline"), YEAR_2020)
+    runner.run_all(recipes("collect_calls", "collect_dispositions", "collect_outcomes"), run)
+    return runner.run(recipe("union_customer_timeline"), run)
 
 
-def union_unpivot_agent_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def union_unpivot_agent_metrics(
+    spark: SparkSession, data_dir: str, run: Run = YEAR_2020
+) -> DataFrame:
     """The daily agent summary in long form, with one row per metric that has a value."""
-    facts = draft(spark, data_dir, "collect_calls", "collect_dispositions", "blend_dispositions")
-    facts.apply(*recipes("rollup_agent_calls", "union_agent_metrics"))
-    return facts.read("agent_metrics").drop(RUN_ID)
+    steps = [
+        "collect_calls",
+        "collect_dispositions",
+        "blend_dispositions",
+        "rollup_agent_calls",
+        "union_agent_metrics",
+    ]
+    return report(spark, data_dir, run, *steps)
 
 
-def union_customer_day_max(spark: SparkSession, data_dir: str) -> DataFrame:
+def union_customer_day_max(spark: SparkSession, data_dir: str, run: Run = YEAR_2020) -> DataFrame:
     """One row per customer and day, with what the calls, outcomes and snapshots say about it."""
-    facts = draft(spark, data_dir, "collect_calls", "collect_outcomes", "collect_crm")
-    return facts.apply(recipe("union_customer_days")).read("customer_days").drop(RUN_ID)
+    steps = ["collect_calls", "collect_outcomes", "collect_crm", "union_customer_days"]
+    return report(spark, data_dir, run, *steps)
 
 
-def union_calls_preferred(spark: SparkSession, data_dir: str) -> DataFrame:
+def union_calls_preferred(spark: SparkSession, data_dir: str, run: Run = YEAR_2020) -> DataFrame:
     """The calls of both phone systems, keeping the better record where both report a call."""
-    facts = Draft(spark, with_dialer_export(raw_tables(spark, data_dir)), YEAR_2020)
+    facts = Draft(spark, with_dialer_export(raw_tables(spark, data_dir)), run)
     facts.apply(recipe("collect_calls"), dialer_recipe(), recipe("union_phone_systems"))
     return facts.read("all_calls").drop(RUN_ID)

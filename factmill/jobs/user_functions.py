@@ -7,15 +7,15 @@ from pyspark.sql.functions import arrow_udf, pandas_udf
 
 from factmill.functions.registry import register_python_function, register_sql_function
 from factmill.jobs.user_rules import strip_loops, total_frequency, trimmed_mean
-from factmill.jobs.workspace import draft
-from factmill.model import RUN_ID
+from factmill.jobs.workspace import YEAR_2020, report
+from factmill.model import Run
 from factmill.session import configure
 
-# The clock hours that [since, until) overlaps, and for how long.
+# The clock hours that [since, end) overlaps, and for how long.
 CLOCK_HOURS = """
-    select hour, int(least(until, hour + interval 1 hour) - greatest(since, hour))
+    select hour, int(least({end}, hour + interval 1 hour) - greatest(since, hour))
     from explode(
-        sequence(date_trunc('hour', since), until - interval 1 microsecond, interval 1 hour)
+        sequence(date_trunc('hour', since), {end} - interval 1 microsecond, interval 1 hour)
     ) as hours(hour)
 """
 
@@ -23,24 +23,24 @@ CLOCK_HOURS = """
 def user_scalar_menu_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every recording with its number of menu steps and its route without loops."""
     register_python_function(spark, "strip_loops", pandas_udf(strip_loops, "string"))
-    return draft(spark, data_dir, "collect_menu_routes").read("menu_routes").drop(RUN_ID)
+    return report(spark, data_dir, Run(), "collect_menu_routes")
 
 
-def user_aggregate_trimmed_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_aggregate_trimmed_mean(
+    spark: SparkSession, data_dir: str, run: Run = YEAR_2020
+) -> DataFrame:
     """Each agent's monthly mean call length without the shortest and the longest tenth."""
     register_python_function(spark, "trimmed_mean", arrow_udf(trimmed_mean, "double"))
     register_python_function(spark, "total_frequency", arrow_udf(total_frequency, "bigint"))
-    facts = draft(spark, data_dir, "collect_calls", "rollup_trimmed_durations")
-    return facts.read("trimmed_durations").drop(RUN_ID)
+    return report(spark, data_dir, run, "collect_calls", "rollup_trimmed_durations")
 
 
-def user_table_call_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every call once for each clock hour of the year that it spans, with its seconds in it."""
+def user_table_call_hours(spark: SparkSession, data_dir: str, run: Run = YEAR_2020) -> DataFrame:
+    """Every call once for each clock hour of the run that it spans, with its seconds in it."""
     register_sql_function(
         configure(spark),
         "clock_hours(since timestamp, until timestamp)",
         "table(time_hour timestamp, seconds_in_hour int)",
-        CLOCK_HOURS,
+        CLOCK_HOURS.format(end=f"least(until, timestamp '{run.end}')"),
     )
-    facts = draft(spark, data_dir, "collect_calls", "union_call_hours")
-    return facts.read("call_hours").drop(RUN_ID)
+    return report(spark, data_dir, run, "collect_calls", "union_call_hours")

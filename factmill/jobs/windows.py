@@ -4,43 +4,52 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from factmill.jobs.workspace import draft, recipe
-from factmill.model import RUN_ID
+from factmill.jobs.workspace import YEAR_2020, draft, recipe, report
+from factmill.model import Run
 
 
-def window_customer_call_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
+def window_customer_call_sequence(
+    spark: SparkSession, data_dir: str, run: Run = YEAR_2020
+) -> DataFrame:
     """Every call's place in its customer's history, and who took the first, second and last."""
-    return _blended_calls(spark, data_dir, "blend_call_sequence", "customer_id")
+    return _blended_calls(spark, data_dir, run, "blend_call_sequence", "customer_id")
 
 
-def window_trailing_agent_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def window_trailing_agent_load(
+    spark: SparkSession, data_dir: str, run: Run = YEAR_2020
+) -> DataFrame:
     """Every call with the number and length of its agent's calls in the hour up to its start."""
-    return _blended_calls(spark, data_dir, "blend_trailing_agent_load", "agent_id")
+    return _blended_calls(spark, data_dir, run, "blend_trailing_agent_load", "agent_id")
 
 
-def window_global_duration_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def window_global_duration_rank(
+    spark: SparkSession, data_dir: str, run: Run = YEAR_2020
+) -> DataFrame:
     """Every call's rank by length among all calls, with the talk time accumulated up to it."""
-    return _blended_calls(spark, data_dir, "blend_duration_ranks", "num_duration_seconds")
+    return _blended_calls(spark, data_dir, run, "blend_duration_ranks", "num_duration_seconds")
 
 
-def window_agent_monthly_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+def window_agent_monthly_ranks(
+    spark: SparkSession, data_dir: str, run: Run = YEAR_2020
+) -> DataFrame:
     """The agents of each month, ranked by how many calls they took."""
-    facts = draft(spark, data_dir, "collect_calls", "rollup_agent_months", "blend_monthly_ranks")
-    return facts.read("agent_months").drop(RUN_ID)
+    steps = ["collect_calls", "rollup_agent_months", "blend_monthly_ranks"]
+    return report(spark, data_dir, run, *steps)
 
 
-def window_running_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def window_running_outcomes(spark: SparkSession, data_dir: str, run: Run = YEAR_2020) -> DataFrame:
     """Every outcome with the customer's running total, moving average and share of total spend."""
-    facts = draft(spark, data_dir, "collect_outcomes", "blend_running_outcomes")
-    return facts.read("outcomes").drop(RUN_ID)
+    return report(spark, data_dir, run, "collect_outcomes", "blend_running_outcomes")
 
 
-def window_fill_crm_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def window_fill_crm_gaps(spark: SparkSession, data_dir: str, run: Run = YEAR_2020) -> DataFrame:
     """Snapshots with missing attributes filled from earlier ones, and the previous worth."""
-    return draft(spark, data_dir, "collect_crm", "blend_crm_gaps").read("crm").drop(RUN_ID)
+    return report(spark, data_dir, run, "collect_crm", "blend_crm_gaps")
 
 
-def _blended_calls(spark: SparkSession, data_dir: str, name: str, shown: str) -> DataFrame:
+def _blended_calls(
+    spark: SparkSession, data_dir: str, run: Run, name: str, shown: str
+) -> DataFrame:
     blend = recipe(name)
-    calls = draft(spark, data_dir, "collect_calls").apply(blend).read("calls")
+    calls = draft(spark, data_dir, run, "collect_calls").apply(blend).read("calls")
     return calls.select("call_id", shown, *blend.rule.outputs)

@@ -6,10 +6,10 @@ import datetime as dt
 import json
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from factmill.errors import RecipeError
-from factmill.model import Run
+from factmill.model import RUN_ID, Run
 from factmill.plans.draft import Draft
 from factmill.plans.reading import read_recipe
 from factmill.plans.recipes import Recipe
@@ -73,11 +73,16 @@ def recipes(*names: str) -> list[Recipe]:
     return [recipe(name) for name in names]
 
 
-def new_runner(spark: SparkSession, data_dir: str) -> Runner:
-    """A runner on the raw tables and an empty namespace in the cluster's shared folder."""
-    return Runner(spark, fresh_path(spark, "facts"), raw_tables(spark, data_dir))
+def new_runner(spark: SparkSession, data_dir: str, namespace: str | None = None) -> Runner:
+    """A runner on the raw tables. By default its namespace is a new one in the shared folder."""
+    return Runner(spark, namespace or fresh_path(spark, "facts"), raw_tables(spark, data_dir))
 
 
-def draft(spark: SparkSession, data_dir: str, *names: str) -> Draft:
-    """The unstored facts that the named recipes build for the reporting year."""
-    return Draft(spark, raw_tables(spark, data_dir), YEAR_2020).apply(*recipes(*names))
+def draft(spark: SparkSession, data_dir: str, run: Run, *names: str) -> Draft:
+    """The unstored facts that the named recipes build from the raw tables."""
+    return Draft(spark, raw_tables(spark, data_dir), run).apply(*recipes(*names))
+
+
+def report(spark: SparkSession, data_dir: str, run: Run, *names: str) -> DataFrame:
+    """The fact that the last of the named recipes leaves, unstored and without its run stamp."""
+    return draft(spark, data_dir, run, *names).read(recipe(names[-1]).target_id).drop(RUN_ID)

@@ -15,6 +15,7 @@ from factmill.errors import RecipeError
 RUN_ID = "run_id"
 ROW_ID = "row_id"
 
+FACT_ID = re.compile(r"[^\W_]\w*")
 PERIODS = ("day", "week", "month", "quarter", "year")
 
 
@@ -80,6 +81,6 @@ class Keyed(NamedTuple):
 
 def check_fact_id(fact_id: str) -> str:
     """Return ``fact_id`` if it is safe to use as a folder name."""
-    if not isinstance(fact_id, str) or not re.fullmatch(r"[^\W_]\w*", fact_id):
+    if not isinstance(fact_id, str) or not FACT_ID.fullmatch(fact_id):
         raise RecipeError(f"a fact id is made of letters, digits and underscores, not {fact_id!r}")
     return fact_id

@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 
 from factmill.errors import ConcurrentWriteError, FactKeyError, RecipeError, UnknownFactError
 from factmill.functions.expressions import all_present, quoted
-from factmill.model import ROW_ID, Fact, FactSpec, check_fact_id
+from factmill.model import FACT_ID, ROW_ID, Fact, FactSpec, check_fact_id
 from factmill.operators.changes import Change, Rewrite, Upsert, conform
 from factmill.operators.checks import PROBLEM, judged_keys, key_violations
 from factmill.operators.stamps import assign_row_ids
@@ -50,7 +50,7 @@ class _Manifest:
     schema: T.StructType
     version: int = 0
     periods: dict[str, str] = field(default_factory=dict)
-    quarantine_by_run: dict[str, str] = field(default_factory=dict)
+    quarantine_by_step: dict[str, str] = field(default_factory=dict)
     last_row_id: int = 0
     last_run_id: int | None = None
     step_times: dict[str, float] = field(default_factory=dict)
@@ -78,7 +78,7 @@ class FactStore:
 
     def fact_ids(self) -> list[str]:
         names = Folder(self.spark, self.namespace).names()
-        return [name for name in names if re.fullmatch(r"[^\W_]\w*", name) and self.exists(name)]
+        return [name for name in names if FACT_ID.fullmatch(name) and self.exists(name)]
 
     def exists(self, fact_id: str) -> bool:
         return self._find(fact_id) is not None
@@ -92,8 +92,8 @@ class FactStore:
         return self.fact(fact_id).rows
 
     def quarantined(self, fact_id: str) -> DataFrame:
-        """The raw rows that runs set aside. Repeating a run replaces that run's rows."""
-        folders = self._require(fact_id).quarantine_by_run.values()
+        """The raw rows that runs set aside. Repeating a step of a run replaces its rows."""
+        folders = self._require(fact_id).quarantine_by_step.values()
         if not folders:
             raise UnknownFactError(f"no recipe for fact {fact_id!r} has a quarantine rule")
         paths = [self._path(fact_id, folder) for folder in folders]
@@ -107,7 +107,7 @@ class FactStore:
     def unused_paths(self, fact_id: str) -> list[str]:
         """What superseded and unfinished writes left, for a retention job to remove when idle."""
         manifest = self._require(fact_id)
-        in_use = {*manifest.periods.values(), *manifest.quarantine_by_run.values()}
+        in_use = {*manifest.periods.values(), *manifest.quarantine_by_step.values()}
         in_use.add(f"versions/{manifest.file_name}")
         paths = self._children(fact_id, "versions") + self._children(fact_id, "quarantine")
         for write in self._children(fact_id, "data"):
@@ -129,6 +129,8 @@ class FactStore:
                 periods = _checked_periods(change.rows, current.spec)
                 write = self._upsert if isinstance(change, Upsert) else self._rewrite
                 changed = write(current, change, periods)
+        if isinstance(change, Upsert) and change.quarantined is not None:
+            changed = self._set_aside(changed, change.quarantined, step or str(change.run_id))
         step_times = current.step_times if current.last_run_id == change.run_id else {}
         self._publish(
             replace(
@@ -173,11 +175,6 @@ class FactStore:
         if spec.row_ids:
             highest = self._scan(changed, periods).agg(F.max(ROW_ID)).first()[0]
             changed = replace(changed, last_row_id=max(highest or 0, current.last_row_id))
-        if change.quarantined is not None:
-            folder = f"quarantine/{uuid.uuid4().hex}"
-            change.quarantined.write.parquet(self._path(spec.id, folder))
-            by_run = current.quarantine_by_run | {str(change.run_id): folder}
-            changed = replace(changed, quarantine_by_run=by_run)
         return changed
 
     def _rewrite(self, current: _Manifest, change: Change, periods: Collection[str]) -> _Manifest:
@@ -191,6 +188,11 @@ class FactStore:
             folders |= self._written_periods(fact_id, write)
         return replace(current, schema=rows.schema.toNullable(), periods=folders)
 
+    def _set_aside(self, current: _Manifest, raw_rows: DataFrame, step: str) -> _Manifest:
+        folder = f"quarantine/{uuid.uuid4().hex}"
+        raw_rows.write.parquet(self._path(current.spec.id, folder))
+        return replace(current, quarantine_by_step=current.quarantine_by_step | {step: folder})
+
     def _publish(self, manifest: _Manifest) -> None:
         versions = Folder(self.spark, self._path(manifest.spec.id, "versions"))
         if not versions.publish_text(manifest.file_name, manifest.to_json()):

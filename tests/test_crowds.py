@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import random
+from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
+from factmill import Keyed
 from factmill.jobs import dispositions, flow
 from factmill.jobs.definitions import definition
-from factmill.jobs.workspace import draft
+from factmill.jobs.workspace import YEAR_2020, draft
+from factmill.operators.blend_join import JoinRule, join_patch
 from factmill.operators.crowds import Contender, find_crowds, thin_crowds
+from factmill.operators.pairing import InRange
 from tests.support import assert_matches_sql, table, tuples
 
 SCHEMA = "id int, k string, since int, until int, score int"
@@ -52,6 +57,21 @@ def test_every_instant_keeps_its_winner_and_its_count(either_spark):
     assert pairs_after < pairs_before / 4
 
 
+def test_targets_pick_the_same_source_with_and_without_contenders(spark):
+    ranges = table(spark, SCHEMA, crowded_ranges())
+    ranges = ranges.withColumns({name: F.date_from_unix_date(name) for name in ("since", "until")})
+    days = spark.range(-45, 365).selectExpr("'a' as k", "date_from_unix_date(int(id)) as day")
+    pairing = InRange("target", "t.day", "s.since", "s.until", cell=64, on=["k"])
+
+    def picks(**changes) -> list[tuple]:
+        in_range = replace(pairing, **changes)
+        rule = JoinRule(["s.id"], [], ["s.score"], choice="best", pairing=in_range, scope="full")
+        return tuples(join_patch(Keyed(days, ["k", "day"]), Keyed(ranges, ["id"]), rule))
+
+    assert find_crowds(ranges, **BOUNDS) is not None
+    assert picks(contenders=[Contender("s.score desc")]) == picks() != []
+
+
 def test_ranges_that_barely_overlap_form_no_crowd(spark):
     ranges = spark.range(20_000).selectExpr("'a' as k", "id * 10 as since", "id * 10 + 35 as until")
     assert find_crowds(ranges, **BOUNDS) is None
@@ -61,6 +81,7 @@ def test_ranges_that_barely_overlap_form_no_crowd(spark):
     "job", [flow.blend_dispositions_to_calls, dispositions.join_dispositions_nearest_call]
 )
 def test_dispositions_find_their_call_in_a_crowd(spark, crowded_dir, job):
-    calls = draft(spark, crowded_dir, "collect_calls").read("calls")
-    assert find_crowds(calls, on=["agent_id"], start="time_call_start", end="time_call_end")
+    calls = draft(spark, crowded_dir, YEAR_2020, "collect_calls").read("calls")
+    crowds = find_crowds(calls, on=["agent_id"], start="time_call_start", end="time_call_end")
+    assert crowds is not None
     assert_matches_sql(job(spark, crowded_dir), crowded_dir, definition(job.__name__))

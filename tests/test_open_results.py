@@ -68,7 +68,7 @@ def test_duration_percentiles_are_close_in_rank(spark, data_dir):
 
 def test_the_conversion_model_predicts_calls_it_has_not_seen(spark, medium_dir, tmp_path):
     model_path = str(tmp_path / "model")
-    scored = learning.learn_call_conversion(spark, medium_dir, model_path).toPandas()
+    scored = learning.learn_call_conversion(spark, medium_dir, model_path=model_path).toPandas()
     assert PipelineModel.load(model_path).stages
 
     calls = frame(medium_dir, "blend_outcomes_to_calls").set_index("call_id")

@@ -8,14 +8,14 @@ import pytest
 
 from factmill import configure
 from factmill.jobs import attribution, context, dispositions, windows
-from factmill.jobs.workspace import draft
+from factmill.jobs.workspace import YEAR_2020, draft
 from factmill.operators.blend_window import WindowColumn, WindowRule, blend_window
 from factmill.operators.dedup import dedup_preferred
 from tests.support import physical_plan
 
 
 def test_collecting_reads_only_the_needed_columns_of_the_run_range(spark, small_dir):
-    plan = physical_plan(draft(spark, small_dir, "collect_calls").read("calls"))
+    plan = physical_plan(draft(spark, small_dir, YEAR_2020, "collect_calls").read("calls"))
     assert "GreaterThanOrEqual(call_start_epoch,1577836800)" in plan
     assert "loaded_at" not in plan
     assert plan.count("Exchange") == 1 and "partial_max" in plan

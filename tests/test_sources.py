@@ -106,8 +106,9 @@ def test_the_command_line_previews_and_runs_jobs(spark, database, odd_dir, tmp_p
     main(["preview", "spend", "--jdbc-url", database, *split, *query], spark)
     assert " 330|" in capsys.readouterr().out
 
-    main(["job", "quality.check_unique", odd_dir, "--output", str(tmp_path / "out")], spark)
-    written = spark.read.parquet(str(tmp_path / "out"))
-    assert_matches_sql(written, odd_dir, definition("check_unique"))
+    output, january = str(tmp_path / "out"), ["--between", "2020-01-01", "2020-02-01"]
+    main(["job", "collecting.collect_crm", odd_dir, *january, "--output", output], spark)
+    expected = f"select * from ({definition('collect_crm')}) where month(date_data) = 1"
+    assert_matches_sql(spark.read.parquet(output), odd_dir, expected)
     with pytest.raises(SystemExit, match="cannot load the job"):
         main(["job", "quality.nothing", odd_dir], spark)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import replace
 from pathlib import Path
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from factmill import (
     ConcurrentWriteError,
     FactKeyError,
+    FactmillError,
     FactSpec,
     FactStore,
     RecipeError,
@@ -116,6 +118,19 @@ def test_a_write_that_fails_midway_leaves_the_fact_whole(loaded):
     assert tuples(loaded.read("sales")) == FIRST_LOAD
 
 
+def test_losing_the_cached_batch_changes_neither_rows_nor_row_ids(store, tmp_path):
+    class Forgetful(FactStore):
+        def write_files(self, rows, spec, path):
+            self.spark.catalog.clearCache()
+            super().write_files(rows, spec, path)
+
+    forgetful = Forgetful(store.spark, str(tmp_path / "other"))
+    change = batch(store, [(str(n), JAN, n) for n in range(50)], spec=replace(SPEC, row_ids=True))
+    store.commit(change)
+    forgetful.commit(replace(change, rows=change.rows.repartition(3)))
+    assert tuples(forgetful.read("sales")) == tuples(store.read("sales"))
+
+
 def test_the_slower_of_two_writers_is_refused(loaded):
     class Overtaken(FactStore):
         def write_files(self, rows, spec, path):
@@ -167,3 +182,11 @@ def test_staged_tables_live_in_the_shared_folder_until_their_scope_ends(spark):
     assert not any(file.exists() for file in inner)
     root = urlparse(shared_folder(spark)).path
     assert outer and all(file.exists() and file.is_relative_to(root) for file in outer)
+
+
+def test_a_cluster_never_falls_back_to_a_local_folder():
+    cluster = Mock()
+    cluster.sparkContext.master = "yarn"
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(FactmillError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)
