@@ -24,15 +24,30 @@ from factmill.functions.ordering import Ordering, ascending_keys, order_terms
 from factmill.model import RUN_ID
 from factmill.operators.changes import conform, require_writable, with_keys
 from factmill.operators.columns import keep_mentioned
-from factmill.operators.sliding_join import SLIDING_FUNCTIONS, sliding_join
-from factmill.operators.split_window import SplitWindow
+from factmill.operators.split_window import Frame
 from factmill.operators.stamps import run_stamp, wholly_written_by, written_by
-from factmill.operators.window_functions import FUNCTIONS, WindowFunctions
+from factmill.operators.window_frames import SlidingFrames
+from factmill.operators.window_functions import OrderedFunctions
 from factmill.sources.scratch import stage
 
-_TRAILING = {f"trailing_{function}": function for function in SLIDING_FUNCTIONS}
-_INPUTS = {name: inputs for name, (_, inputs) in FUNCTIONS.items()}
-_INPUTS |= dict.fromkeys(_TRAILING, ("expression", "argument"))
+_AGGREGATES = ("count", "sum", "avg", "min", "max")
+_TAKE_NOTHING = ("row_number", "rank", "dense_rank", "percent_rank", "cume_dist")
+_TAKE_EXPRESSION = (
+    *("lag", "lead", "difference", "fill_forward", "fill_backward", "first_value", "last_value"),
+    *(f"{extent}_{aggregate}" for extent in ("running", "total") for aggregate in _AGGREGATES),
+)
+_TAKE_BOTH = (
+    *("lag", "lead", "nth_value"),
+    *(f"{extent}_{aggregate}" for extent in ("moving", "trailing") for aggregate in _AGGREGATES),
+)
+
+# The functions that fit a column, by whether it has an expression and whether it has an argument.
+_FUNCTIONS = {
+    (False, False): _TAKE_NOTHING,
+    (False, True): ("ntile",),
+    (True, False): _TAKE_EXPRESSION,
+    (True, True): _TAKE_BOTH,
+}
 
 
 @dataclass(frozen=True, eq=False)
@@ -43,9 +58,10 @@ class WindowColumn:
     gives each partition to one task, so that suits partitions known to be small.
 
     With ``function``, that function is applied to ``expression`` over the rule's partitions, which
-    may be of any size. ``argument`` is the n of ``ntile`` and ``nth_value``, or how far back the
-    ``trailing_*`` aggregates reach along the first ordering term (inclusive; days for dates, else
-    seconds). ``first_value``, ``last_value`` and ``nth_value`` look at the whole partition.
+    may be of any size. ``argument`` is the n of ``ntile``, ``nth_value``, ``lag`` and ``lead``, the
+    earlier rows that a ``moving_*`` aggregate includes, or how far back a ``trailing_*`` one
+    reaches along the first ordering term (days for dates, else seconds). ``first_value``,
+    ``last_value`` and ``nth_value`` look at the whole partition.
     """
 
     alias: str
@@ -56,14 +72,14 @@ class WindowColumn:
     ifnull: Expression | None = None
 
     def __post_init__(self):
-        expected = ("expression",)
+        inputs = (self.expression is not None, self.argument is not None)
         if self.function is not None:
-            expected = _INPUTS[one_of("window function", self.function, _INPUTS)]
-        inputs = {"expression": self.expression, "argument": self.argument}
-        given = tuple(name for name, value in inputs.items() if value is not None)
-        if given != expected:
-            raise RecipeError(f"window column {self.alias!r} takes {expected}, but got {given}")
-        if self.argument is not None and self.argument < (0 if self.function in _TRAILING else 1):
+            one_of("window function", self.function, sorted(set().union(*_FUNCTIONS.values())))
+        fits = self.function in _FUNCTIONS[inputs] if self.function else inputs == (True, False)
+        if not fits:
+            raise RecipeError(f"window column {self.alias!r} takes other inputs than it was given")
+        looks_back = (self.function or "").startswith(("moving_", "trailing_"))
+        if self.argument is not None and self.argument < (0 if looks_back else 1):
             raise RecipeError(f"the argument of window column {self.alias!r} is too small")
 
     @property
@@ -86,7 +102,7 @@ class WindowRule:
         if not self.columns:
             raise RecipeError("a window blend needs at least one column")
         require_distinct(self.outputs)
-        if any(column.function in _TRAILING for column in self.columns):
+        if any((column.function or "").startswith("trailing_") for column in self.columns):
             if not self.order_by or order_terms(self.order_by)[0].descending:
                 raise RecipeError("trailing aggregates need an ordering led by an ascending time")
 
@@ -110,16 +126,18 @@ def blend_window(
     With named functions the fact is read more than once, so it should be stored or staged.
     """
     require_writable(rule.outputs, key)
-    rows, trailing = _add_trailing(fact, rule, key)
-    rows, ordered = _add_ordered(rows, rule, key)
-    computed = trailing | ordered
+    order = ascending_keys(fact, rule.order_by)
+    ordered, sliding = OrderedFunctions(peers=F.struct(F.lit(0), *order)), SlidingFrames()
 
     results = {name: F.col(quoted(name)) for name in fact.columns} | {RUN_ID: run_stamp(run_id)}
     for column in rule.columns:
-        value = computed[column.name] if column.function else as_column(column.expression)
+        value = _value_of(column, ordered, sliding)
         if column.ifnull is not None:
             value = F.coalesce(value, as_column(column.ifnull))
         results[column.name] = Named(column.name, value, column.data_type).value()
+
+    rows = sliding.compute(fact, _partition(rule), rule.order_by, key)
+    rows = ordered.compute(rows, _partition(rule), [*order, *key])
     blended = rows.select(*(value.alias(name) for name, value in results.items()))
     return conform(blended, fact.schema)
 
@@ -148,50 +166,26 @@ def window_patch(
     return changed.select(*map(quoted, [*key, *rule.outputs]))
 
 
-def _add_ordered(
-    rows: DataFrame, rule: WindowRule, key: Sequence[str]
-) -> tuple[DataFrame, dict[str, Column]]:
-    """Prepare the functions that follow the row order; returns the rows and each result."""
-    columns = [column for column in rule.columns if column.function in FUNCTIONS]
-    if not columns:
-        return rows, {}
-    order = ascending_keys(rows, rule.order_by)
-    functions = WindowFunctions(peers=F.struct(F.lit(0), *order))
-    results = {}
-    for column in columns:
-        inputs = [as_column(i) for i in (column.expression, column.argument) if i is not None]
-        results[column.name] = FUNCTIONS[column.function][0](functions, *inputs)
-    window = SplitWindow.over(rows, _partition(rule), [*order, *key])
-    return functions.compute(window).rows(), results
-
-
-def _add_trailing(
-    fact: DataFrame, rule: WindowRule, key: Sequence[str]
-) -> tuple[DataFrame, dict[str, Column]]:
-    """Prepare the aggregates over a trailing stretch of time; returns the rows and each result."""
-    columns = {f"_trailing{i}": c for i, c in enumerate(rule.columns) if c.function in _TRAILING}
-    if not columns:
-        return fact, {}
-    time = order_terms(rule.order_by)[0].expression
-    # In a struct, null keys match each other and so form a partition, as they do in SQL.
-    events = fact.withColumn("_trailing_key", F.struct(F.lit(0), *_partition(rule)))
-    rows = events
-    for reach in sorted({column.argument for column in columns.values()}):
-        rows = sliding_join(
-            rows,
-            events,
-            on=["_trailing_key"],
-            left_time=time,
-            right_time=time,
-            left_key=key,
-            between=(-reach, 0),
-            aggregates={
-                helper: (_TRAILING[column.function], column.expression)
-                for helper, column in columns.items()
-                if column.argument == reach
-            },
-        )
-    return rows, {column.name: F.col(helper) for helper, column in columns.items()}
+def _value_of(column: WindowColumn, ordered: OrderedFunctions, sliding: SlidingFrames) -> Column:
+    function, value, n = column.function, as_column(column.expression), column.argument
+    if function is None:
+        return value
+    if function in _TAKE_NOTHING:
+        return getattr(ordered, function)
+    match function.split("_"):
+        case ["ntile"]:
+            return ordered.ntile(n)
+        case ["nth", "value"]:
+            return ordered.nth_value(value, n)
+        case ["lag" | "lead"] if n not in (None, 1):
+            return sliding.shifted(value, -n if function == "lag" else n)
+        case ["running", aggregate]:
+            return ordered.aggregate(aggregate, value, Frame.UP_TO_HERE)
+        case ["total", aggregate]:
+            return ordered.aggregate(aggregate, value, Frame.WHOLE)
+        case ["moving" | "trailing" as extent, aggregate]:
+            return sliding.aggregate(aggregate, value, n, in_rows=extent == "moving")
+    return getattr(ordered, function)(value)
 
 
 def _partition(rule: WindowRule) -> list[Column]:

@@ -1,17 +1,17 @@
-"""The named window functions, each expressed through folds so that it works on any size of key."""
+"""The named window functions that follow the row order, expressed through folds."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Sequence
 from functools import cached_property, partial
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factmill.operators.split_window import Fold, Frame, SplitWindow
 
 
-class WindowFunctions:
+class OrderedFunctions:
     """Builds result columns, collecting the folds they need in two successive steps.
 
     ``peers`` is equal on the rows that rank together.
@@ -21,9 +21,14 @@ class WindowFunctions:
         self._peers = peers
         self._steps: tuple[dict[str, Fold], dict[str, Fold]] = ({}, {})
 
-    def compute(self, window: SplitWindow) -> SplitWindow:
+    def compute(
+        self, rows: DataFrame, partition: Sequence[Column], order: Sequence[str | Column]
+    ) -> DataFrame:
         """Add the helper columns on which the results built so far depend."""
-        return window.fold(**self._steps[0]).fold(**self._steps[1])
+        first, second = self._steps
+        if not first:
+            return rows
+        return SplitWindow.over(rows, partition, order).fold(**first).fold(**second).rows()
 
     @cached_property
     def row_number(self) -> Column:
@@ -47,11 +52,11 @@ class WindowFunctions:
         last_peer = self._refold("first", F.when(closes_peers, self.row_number), Frame.FROM_HERE)
         return last_peer / self._size
 
-    def ntile(self, tiles: Column) -> Column:
+    def ntile(self, tiles: int) -> Column:
         """Consecutive groups whose sizes differ by at most one, the larger ones first."""
         divide = partial(F.call_function, "div")
         index = self.row_number - 1
-        small_size, large_tiles = divide(self._size, tiles), self._size % tiles
+        small_size, large_tiles = divide(self._size, F.lit(tiles)), self._size % tiles
         in_large_tile = index < large_tiles * (small_size + 1)
         tile = F.when(in_large_tile, divide(index, small_size + 1))
         return tile.otherwise(divide(index - large_tiles, small_size)) + 1
@@ -71,7 +76,7 @@ class WindowFunctions:
     def last_value(self, value: Column) -> Column:
         return self._fold("last", _boxed(value), Frame.WHOLE)["value"]
 
-    def nth_value(self, value: Column, n: Column) -> Column:
+    def nth_value(self, value: Column, n: int) -> Column:
         nth = F.when(self.row_number == n, _boxed(value))
         return self._refold("first", nth, Frame.WHOLE)["value"]
 
@@ -81,7 +86,10 @@ class WindowFunctions:
     def fill_backward(self, value: Column) -> Column:
         return self._fold("first", value, Frame.FROM_HERE)
 
-    def aggregate(self, value: Column, *, function: str, frame: Frame) -> Column:
+    def aggregate(self, function: str, value: Column, frame: Frame) -> Column:
+        if function == "avg":
+            total, count = (self.aggregate(part, value, frame) for part in ("sum", "count"))
+            return total.cast("double") / F.nullifzero(count)
         if function == "count":
             return self._fold("sum", value.isNotNull().cast("int"), frame)
         return self._fold(function, value, frame)
@@ -107,30 +115,3 @@ class WindowFunctions:
 def _boxed(value: Column) -> Column:
     """Folds skip nulls; in a struct, a null value is still seen."""
     return F.struct(value.alias("value"))
-
-
-# Function name -> (builder, the inputs it takes from a window column).
-FUNCTIONS: dict[str, tuple[Callable[..., Column], tuple[str, ...]]] = {
-    "row_number": (lambda window: window.row_number, ()),
-    "rank": (lambda window: window.rank, ()),
-    "dense_rank": (lambda window: window.dense_rank, ()),
-    "percent_rank": (lambda window: window.percent_rank, ()),
-    "cume_dist": (lambda window: window.cume_dist, ()),
-    "ntile": (WindowFunctions.ntile, ("argument",)),
-    "lag": (WindowFunctions.lag, ("expression",)),
-    "lead": (WindowFunctions.lead, ("expression",)),
-    "difference": (WindowFunctions.difference, ("expression",)),
-    "first_value": (WindowFunctions.first_value, ("expression",)),
-    "last_value": (WindowFunctions.last_value, ("expression",)),
-    "nth_value": (WindowFunctions.nth_value, ("expression", "argument")),
-    "fill_forward": (WindowFunctions.fill_forward, ("expression",)),
-    "fill_backward": (WindowFunctions.fill_backward, ("expression",)),
-    **{
-        f"{prefix}_{function}": (
-            partial(WindowFunctions.aggregate, function=function, frame=frame),
-            ("expression",),
-        )
-        for prefix, frame in (("running", Frame.UP_TO_HERE), ("total", Frame.WHOLE))
-        for function in ("count", "sum", "min", "max")
-    },
-}

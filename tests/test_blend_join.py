@@ -6,6 +6,8 @@ import random
 from dataclasses import replace
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from factmill import AmbiguousMatchError, Keyed, RecipeError
 from factmill.operators.blend_join import JoinRule, blend_join, join_patch
@@ -194,3 +196,18 @@ def test_pairings_give_what_plain_conditions_give_in_an_incremental_run(strained
     expected = tuples(join_patch(*by_id(targets, sources), plain, run_id=2))
     assert 0 < len(expected) < 100
     assert tuples(join_patch(*by_id(targets, sources), paired, run_id=2)) == expected
+
+
+TIMES = st.one_of(st.none(), st.integers(-3, 3))
+
+
+@settings(max_examples=15, deadline=None, derandomize=True)
+@given(st.lists(TIMES, max_size=6), st.lists(st.tuples(TIMES, st.integers(1, 99)), max_size=6))
+def test_a_full_blend_keeps_every_target_and_credits_each_amount_once(spark, times, amounts):
+    rule = by_pairing(AsOf("source", "t.time", "s.time", ["k"]), scope="full")
+    targets = targets_at(spark, *times)
+    blended = tuples(blend_join(*by_id(targets, sources_of(spark, *amounts)), rule, run_id=1))
+    assert [row[:-1] for row in blended] == tuples(targets)
+    earliest = min((time for time in times if time is not None), default=99)
+    due = sum(amount for time, amount in amounts if time is not None and time >= earliest)
+    assert sum(row[-1] or 0 for row in blended) == due

@@ -59,6 +59,7 @@ def test_named_functions_match_native_windows(either_spark, partition_by, order_
     for function in ("count", "sum", "min", "max"):
         cases[f"running_{function}", "v", None] = f"{function}(v) over ({rows} {SO_FAR})"
         cases[f"total_{function}", "v", None] = f"{function}(v) over ({rows} {WHOLE})"
+    cases["running_avg", "o", None] = f"avg(o) over ({rows} {SO_FAR})"
 
     columns = [WindowColumn(name, value, name, argument) for name, value, argument in cases]
     native = {name: text for (name, _, _), text in cases.items()}
@@ -77,6 +78,19 @@ def test_trailing_aggregates_match_native_range_frames(either_spark):
     assert_equivalent(fact, WindowRule(columns, "k", "o"), native)
 
 
+def test_moving_aggregates_and_offsets_match_native_row_frames(either_spark):
+    rows = "partition by k order by o desc nulls first, id"
+    cases = {
+        ("moving_sum", "v", 3): f"sum(v) over ({rows} rows 3 preceding)",
+        ("moving_avg", "o", 3): f"avg(o) over ({rows} rows 3 preceding)",
+        ("lag", "v", 50): f"lag(v, 50) over ({rows})",
+        ("lead", "k", 2): f"lead(k, 2) over ({rows})",
+    }
+    columns = [WindowColumn(name, value, name, argument) for name, value, argument in cases]
+    native = {name: text for (name, _, _), text in cases.items()}
+    assert_equivalent(skewed_fact(either_spark), WindowRule(columns, "k", "o desc"), native)
+
+
 def test_hot_keys_are_cut_evenly_and_in_order_even_within_a_burst(strained_spark):
     rows = strained_spark.range(30_000).selectExpr(
         "id", "if(id % 3 = 0, 'hot', string(id % 100)) as k", "if(id % 2 = 0, 5000, id) as o"

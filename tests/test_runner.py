@@ -173,6 +173,50 @@ def test_spelled_out_recipes_with_plain_conditions_are_understood(finished):
     assert tuples(sales, "agent_id", "sum") == [("alice", 200), ("bob", 100), ("charlie", 100)]
 
 
+def test_collecting_windows_and_rollups_can_be_spelled_out_too(finished):
+    def listed(**expressions: str) -> list[dict]:
+        return [{"expression": text, "alias": alias} for alias, text in expressions.items()]
+
+    entries = listed(who="agent_id", code="upper(disp_code)", at="to_timestamp(disposition_epoch)")
+    flags = {"apply": "unpivot", "cat_column": "code", "val_list": ["M"], "alias_prefix": "used_"}
+    code_days = {
+        "recipe_type": "collect_fact",
+        "target_fact": {"id": "code_days", "entity_and_dims": "who", "date": "day"},
+        "ingredients": {
+            "expression_extract": {"source_raw": "calldispositions", "expression_list": entries},
+            "expression_extract_outer": {"expression_list": listed(day="at::date")},
+            "incremental_update_on": "at",
+            "deduplication": {"grouping_key": "who, code, day", "preference": "at desc"},
+            "coarsening": {
+                "entity_and_dims": "who",
+                "date_expression": "day",
+                "aggregations": [*listed(codes="count(*)"), flags],
+            },
+        },
+    }
+    share = {"expression": "100 * codes div sum(codes) over (partition by who)", "alias": "percent"}
+    shares = {
+        "recipe_type": "blend_window",
+        "target_fact": "code_days",
+        "ingredients": {"window_expression_list": [share | {"data_type": "int4", "ifnull": 0}]},
+    }
+    days = {
+        "recipe_type": "chop_rollup",
+        "target_fact": {"id": "days", "entity": "ignored", "date": "ignored"},
+        "ingredients": {
+            "source_fact": "code_days",
+            "entity": "used_m",
+            "date_expression": "dayofmonth(day)",
+            "date_alias": " Nth",
+            "aggregations": listed(least="min(percent)"),
+            "having_filter": [{"filter_expression": "max(codes) <> 2"}],
+        },
+    }
+    summary = finished.draft(YEAR_2020).apply(code_days, shares, days).fact("days")
+    assert summary.key == ["used_m", "nth"]
+    assert tuples(summary.rows) == [(0, 14, 33, 1), (1, 13, 66, 1)]
+
+
 def test_a_folder_runs_in_name_order_and_is_validated_before_any_work(spark, raw, store, tmp_path):
     (tmp_path / "b.json").write_text(json.dumps(recipe_document("rollup_agent_months")))
     (tmp_path / "a.json").write_text(json.dumps(recipe_document("collect_calls")))
