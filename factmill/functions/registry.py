@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 # Digits with optional padding, sign, point and exponent.
 _DECIMAL_TEXT = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 
-# The magnitude is judged on a double first: casting `1e-9999999` to a decimal takes seconds.
+# The magnitude is tested on a double first: casting `1e-9999999` to a decimal takes seconds.
 _READ_AMOUNT = f"""
     case
         when not rlike(text, r'{_DECIMAL_TEXT}') then null

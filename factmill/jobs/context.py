@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from factmill.jobs.subscriptions import holdings_history
+from factmill.jobs.subscriptions import holding_changes, holdings_history
 from factmill.jobs.workspace import YEAR_2020, draft, new_runner, recipe, recipes
 from factmill.model import FactSpec, Run
 from factmill.operators.as_of_join import as_of_join
 from factmill.operators.changes import Upsert
 from factmill.operators.sliding_join import sliding_join
-from factmill.sources.scratch import stage
+from factmill.sources.scratch import stage, stage_all
 
 CALL_CONTEXT = FactSpec("call_context", entity=("call_id",), date="time_call_start")
 
@@ -28,9 +29,9 @@ def join_crm_as_of_call(spark: SparkSession, data_dir: str, run: Run = YEAR_2020
 def join_products_at_call(spark: SparkSession, data_dir: str, run: Run = YEAR_2020) -> DataFrame:
     """Every call with a summary of the subscriptions that the customer held that day."""
     facts = draft(spark, data_dir, run, "collect_calls", "collect_ownership")
-    return with_holdings(*facts.staged("calls", "ownership")).select(
-        "call_id", "cnt_subscriptions", "cnt_products", "date_first_subscribed"
-    )
+    calls, holdings = stage_all(facts.read("calls"), holdings_history(facts.read("ownership")))
+    summary = ["cnt_subscriptions", "cnt_products", "date_first_subscribed"]
+    return _as_of_call_day(calls, holdings, "date_from", summary).select("call_id", *summary)
 
 
 def join_recent_crm_maxima(spark: SparkSession, data_dir: str, run: Run = YEAR_2020) -> DataFrame:
@@ -95,18 +96,18 @@ def call_context_fact(spark: SparkSession, data_dir: str, run: Run = YEAR_2020)
     facts = runner.draft(run).apply(
         *recipes("collect_calls", "collect_outcomes", "collect_crm", "collect_ownership")
     )
-    calls, outcomes, crm, ownership = facts.staged("calls", "outcomes", "crm", "ownership")
+    calls, outcomes = facts.staged("calls", "outcomes")
+    history = stage(customer_history(facts.read("crm"), facts.read("ownership"), outcomes))
 
-    known = with_holdings(with_snapshot(calls, crm), ownership)
-    known = with_prior_spend(with_prior_calls(known, calls), outcomes)
+    state = ["snapshot", "cnt_products", "amount_prior_90d"]
+    known = _as_of_call_day(with_prior_calls(calls), history, "date_from", state)
     credit = facts.change(recipe("blend_outcomes"))
     wide = credit.applied_to(known).selectExpr(
         "call_id",
         "customer_id",
         "agent_id",
         "time_call_start",
-        "num_attrib",
-        "cat_attrib",
+        "snapshot.*",
         "zeroifnull(cnt_products) as cnt_products",
         "cnt_calls_prior_30d",
         "zeroifnull(amount_prior_90d) as amount_prior_90d",
@@ -122,17 +123,47 @@ def with_snapshot(calls: DataFrame, crm: DataFrame) -> DataFrame:
     return _as_of_call_day(calls, crm, "date_data", ["date_data", "num_attrib", "cat_attrib"])
 
 
-def with_holdings(calls: DataFrame, ownership: DataFrame) -> DataFrame:
-    """Add the customer's subscriptions and products in force on the call's day, null if none."""
-    summary = ["cnt_subscriptions", "cnt_products", "date_first_subscribed"]
-    return _as_of_call_day(calls, stage(holdings_history(ownership)), "date_from", summary)
+def customer_history(crm: DataFrame, ownership: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """What is known of each customer from each ``date_from`` on, until the customer's next row.
+
+    Gathering the snapshot, the products held and the recent spend here lets one as-of join put all
+    three on the calls.
+    """
+    snapshots = crm.selectExpr(
+        "customer_id", "date_data as date_from", "struct(num_attrib, cat_attrib) as snapshot"
+    )
+    # An outcome counts from the day after it, and stops counting 90 days later.
+    spend = outcomes.selectExpr(
+        "customer_id",
+        "stack(2, date_outcome + 1, sum_outcome_amount, date_outcome + 91, -sum_outcome_amount)"
+        " as (date_from, spend)",
+    )
+    changes = (
+        snapshots.unionByName(spend, allowMissingColumns=True)
+        .unionByName(holding_changes(ownership), allowMissingColumns=True)
+        .groupBy("customer_id", "date_from")
+        .agg(
+            F.max("snapshot").alias("snapshot"),
+            F.sum("products").alias("products"),
+            F.sum("spend").alias("spend"),
+        )
+    )
+    # With one row per customer and day, the calendar bounds this window.
+    so_far = Window.partitionBy("customer_id").orderBy("date_from")
+    return changes.select(
+        "customer_id",
+        "date_from",
+        F.last("snapshot", ignorenulls=True).over(so_far).alias("snapshot"),
+        F.sum("products").over(so_far).alias("cnt_products"),
+        F.sum("spend").over(so_far).alias("amount_prior_90d"),
+    )
 
 
-def with_prior_calls(calls: DataFrame, history: DataFrame) -> DataFrame:
+def with_prior_calls(calls: DataFrame) -> DataFrame:
     """Add ``cnt_calls_prior_30d``: the customer's calls in the 30 days before this one started."""
     return sliding_join(
         calls,
-        history,
+        calls,
         on=["customer_id"],
         left_time="time_call_start",
         right_time="time_call_start",
@@ -143,20 +174,6 @@ def with_prior_calls(calls: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
-def with_prior_spend(calls: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Add ``amount_prior_90d``: the customer's spend in the 90 days before the call's day."""
-    return sliding_join(
-        calls,
-        outcomes,
-        on=["customer_id"],
-        left_time="date(time_call_start)",
-        right_time="date_outcome",
-        left_key=["call_id"],
-        between=(-90, -1),
-        aggregates={"amount_prior_90d": ("sum", "sum_outcome_amount")},
-    )
-
-
 def _as_of_call_day(calls: DataFrame, states: DataFrame, day: str, columns: list[str]) -> DataFrame:
     matched = as_of_join(
         calls,

@@ -90,22 +90,22 @@ def cancellations_after_calls(
     )
 
 
+def holding_changes(ownership: DataFrame) -> DataFrame:
+    """By how much a customer's ``subscriptions`` and distinct ``products`` change on a day."""
+    terms = with_uncovered_from(ownership, _HOLDING, "date_start", "date_expire", bounded=True)
+    levels = {
+        "subscriptions": ("date_start", "date_expire"),
+        "products": (UNCOVERED_FROM, "date_expire"),
+    }
+    return level_changes(terms, ["customer_id"], levels, "date_from")
+
+
 def holdings_history(ownership: DataFrame) -> DataFrame:
     """What each customer holds from each ``date_from`` on, until the customer's next row.
 
     ``cnt_subscriptions``, ``cnt_products`` and ``date_first_subscribed``, the start of the oldest
     subscription in force, are null while nothing is held.
     """
-    terms = with_uncovered_from(ownership, _HOLDING, "date_start", "date_expire", bounded=True)
-    counts = level_changes(
-        terms,
-        ["customer_id"],
-        {
-            "subscriptions": ("date_start", "date_expire"),
-            "products": (UNCOVERED_FROM, "date_expire"),
-        },
-        "date_from",
-    )
     starts = ownership.groupBy("customer_id", "date_start").agg(F.max("date_expire").alias("end"))
     successions = (
         with_uncovered_from(starts, ["customer_id"], "date_start", "end", bounded=True)
@@ -121,7 +121,8 @@ def holdings_history(ownership: DataFrame) -> DataFrame:
     }
     holds_any = F.col("cnt_subscriptions") > 0
     return (
-        counts.unionByName(successions, allowMissingColumns=True)
+        holding_changes(ownership)
+        .unionByName(successions, allowMissingColumns=True)
         .withColumns(state)
         .where("subscriptions is not null")
         .select("customer_id", "date_from", *(F.when(holds_any, F.col(n)).alias(n) for n in state))

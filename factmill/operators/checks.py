@@ -25,7 +25,7 @@ def missing_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.where(~all_present(columns)).select(F.explode(missing).alias("column_name"), "*")
 
 
-def judged_keys(batch: DataFrame, key: Sequence[str]) -> DataFrame:
+def inspected_keys(batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """Every key of a batch with its ``problem``, null if it has none, and its ``n_records``."""
     problem = F.when(~all_present(key), "null_key").when(F.col(N_RECORDS) > 1, "repeated_key")
     return _counted(batch, key).select(*map(quoted, key), problem.alias(PROBLEM), N_RECORDS)
@@ -33,7 +33,7 @@ def judged_keys(batch: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def key_violations(batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys that have a null part or occur more than once."""
-    return judged_keys(batch, key).where(F.isnotnull(PROBLEM))
+    return inspected_keys(batch, key).where(F.isnotnull(PROBLEM))
 
 
 def run_counts(fact: DataFrame, runs: int = 5) -> DataFrame:

@@ -14,7 +14,7 @@ from factmill.model import Run
 from factmill.operators.coarsen import Coarsening, coarsen
 from factmill.operators.columns import derive, generate_rows, in_run_range, keep, project
 from factmill.operators.dedup import Deduplication, deduplicate
-from factmill.operators.stamps import stamp
+from factmill.operators.stamps import add_stamp, stamp
 
 QUARANTINE_REASON = "quarantine_reason"
 
@@ -54,7 +54,7 @@ def collect_fact(raw: DataFrame, rule: Collection, run: Run = Run()) -> DataFram
         rows = rows.where(_quarantine_reason(rule).isNull())
     rows = derive(project(generate_rows(rows, rule.lateral), rule.columns), rule.derived)
     rows = in_run_range(keep(rows, rule.filters), rule.range_on, run)
-    return stamp(coarsen(deduplicate(rows, rule.deduplication), rule.coarsening), run.id)
+    return add_stamp(coarsen(deduplicate(rows, rule.deduplication), rule.coarsening), run.id)
 
 
 def quarantined_rows(raw: DataFrame, rule: Collection, run: Run = Run()) -> DataFrame:

@@ -50,11 +50,11 @@ def match_one_to_one(
             .repartition(*group, "_block")
             .sortWithinPartitions(*group, "_block", *order)
         )
-        verdicts = blocked.withColumn("_taken", F.lit(None).cast("boolean")).schema
-        judged = blocked.mapInArrow(_greedy_pass(list(group), partner), verdicts)
-        judged = stage(judged.where("_taken is not false").select(*pairs.columns, "_taken"))
-        taken.append(judged.where("_taken").drop("_taken"))
-        waiting = judged.where("_taken is null").drop("_taken")
+        schema = blocked.withColumn("_taken", F.lit(None).cast("boolean")).schema
+        marked = blocked.mapInArrow(_greedy_pass(list(group), partner), schema)
+        marked = stage(marked.where("_taken is not false").select(*pairs.columns, "_taken"))
+        taken.append(marked.where("_taken").drop("_taken"))
+        waiting = marked.where("_taken is null").drop("_taken")
         if waiting.isEmpty():
             return reduce(DataFrame.union, taken)
         undecided = without_keys(waiting, taken[-1], [*group, partner])
@@ -65,22 +65,22 @@ def _greedy_pass(
 ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Marks sorted pairs as taken (true), skipped (false) or still undecided (null)."""
 
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # An event or partner maps to True once taken, and to None while a better pair is undecided.
         current, events, partners = None, {}, {}
         for batch in batches:
             blocks = zip(*(batch[name].to_pylist() for name in (*group, "_block")))
             columns = (batch[name].to_pylist() for name in ("_event", partner, "_waits"))
-            verdicts = []
+            marks = []
             for block, event, other, waits in zip(blocks, *columns):
                 if block != current:
                     current, events, partners = block, {}, {}
                 if events.get(event) or partners.get(other):
-                    verdicts.append(False)
+                    marks.append(False)
                     continue
-                verdict = None if waits or event in events or other in partners else True
-                events[event] = partners[other] = verdict
-                verdicts.append(verdict)
-            yield batch.append_column("_taken", pa.array(verdicts, pa.bool_()))
+                state = None if waits or event in events or other in partners else True
+                events[event] = partners[other] = state
+                marks.append(state)
+            yield batch.append_column("_taken", pa.array(marks, pa.bool_()))
 
-    return judge
+    return mark

@@ -21,7 +21,7 @@ from factmill.functions.expressions import (
     require_distinct,
 )
 from factmill.operators.columns import derive, keep, project
-from factmill.operators.stamps import SCOPES, stamp, wholly_written_by, written_by
+from factmill.operators.stamps import SCOPES, add_stamp, wholly_written_by, written_by
 from factmill.sources.scratch import stage
 
 FREQUENCY = "frequency"
@@ -57,7 +57,7 @@ def chop_rollup(fact: DataFrame, rule: Rollup, run_id: int = 0) -> DataFrame:
     """The stamped, current rows of every group that holds a row written by this run."""
     everything = rule.scope == "full" or wholly_written_by(fact, run_id)
     groups = None if everything else stage(groups_of(written_by(fact, run_id), rule))
-    return recompute_groups(fact, rule, groups, run_id)
+    return _recompute(fact, rule, groups, run_id)
 
 
 def groups_of(rows: DataFrame, rule: Rollup) -> DataFrame:
@@ -66,7 +66,7 @@ def groups_of(rows: DataFrame, rule: Rollup) -> DataFrame:
     return groups.where(all_present(groups.columns)).distinct()
 
 
-def recompute_groups(
+def _recompute(
     fact: DataFrame, rule: Rollup, groups: DataFrame | None, run_id: int
 ) -> DataFrame:
     """Aggregate all rows, old and new, of ``groups`` (of every group, if None).
@@ -85,4 +85,4 @@ def recompute_groups(
     passes = all_of(rule.having).alias("_passes")
     totals = rows.groupBy(*grouping).agg(*named_columns(rule.aggregations), passes)
     totals = totals.where("_passes").drop("_passes")
-    return stamp(keep(derive(totals, rule.derived), rule.filters), run_id)
+    return add_stamp(keep(derive(totals, rule.derived), rule.filters), run_id)

@@ -12,7 +12,8 @@ from factmill.functions.clock import Clock, floor_to
 from factmill.functions.expressions import Expression, all_present, as_column, one_of, quoted
 from factmill.operators.split_window import Fold, Frame, SplitWindow, combine
 
-SLIDING_FUNCTIONS = ("count", "sum", "min", "max")
+# `first` and `last` go by time, and are meant for right rows that are unique in it.
+SLIDING_FUNCTIONS = ("count", "sum", "min", "max", "first", "last")
 
 
 def sliding_join(

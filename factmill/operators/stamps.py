@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from factmill.functions.expressions import quoted, require_distinct
 from factmill.model import ROW_ID, RUN_ID
 from factmill.session import shuffle_partitions
 
@@ -23,6 +24,12 @@ def stamp(rows: DataFrame, run_id: int) -> DataFrame:
     return rows.withColumn(RUN_ID, run_stamp(run_id))
 
 
+def add_stamp(rows: DataFrame, run_id: int) -> DataFrame:
+    """Stamp newly built rows, refusing to overwrite a column of the stamp's name."""
+    require_distinct([*rows.columns, RUN_ID])
+    return stamp(rows, run_id)
+
+
 def written_by(fact: DataFrame, run_id: int) -> DataFrame:
     """The rows that exactly this run wrote last. Rows of a skipped run are not caught up."""
     return fact.where(F.col(RUN_ID) == run_id)
@@ -42,10 +49,10 @@ def assign_row_ids(rows: DataFrame, key: Sequence[str], after: int = 0) -> DataF
     The unique key is hashed into even lanes, and each lane hands out every n-th id. The ids are
     therefore nearly dense, and a task that is run again gives the same ones.
     """
-    lanes = 4 * shuffle_partitions(rows.sparkSession)
-    turn = F.row_number().over(Window.partitionBy("_lane").orderBy(*key)).cast("long") - 1
+    lanes, names = 4 * shuffle_partitions(rows.sparkSession), list(map(quoted, key))
+    turn = F.row_number().over(Window.partitionBy("_lane").orderBy(*names)).cast("long") - 1
     return (
-        rows.withColumn("_lane", F.pmod(F.xxhash64(*key), F.lit(lanes)))
+        rows.withColumn("_lane", F.pmod(F.xxhash64(*names), F.lit(lanes)))
         .withColumn(ROW_ID, turn * lanes + F.col("_lane") + (after + 1))
         .drop("_lane")
     )

@@ -19,7 +19,7 @@ from factmill.functions.expressions import (
 )
 from factmill.operators.columns import generate_rows, keep, project
 from factmill.operators.dedup import Deduplication, deduplicate
-from factmill.operators.stamps import SCOPES, stamp, written_by
+from factmill.operators.stamps import SCOPES, add_stamp, written_by
 
 
 @dataclass(frozen=True)
@@ -64,4 +64,4 @@ def collect_union(facts: Mapping[str, DataFrame], rule: UnionRule, run_id: int =
         return project(generate_rows(rows, branch.lateral).alias("s"), columns)
 
     stacked = reduce(DataFrame.union, map(rows_of, rule.branches, rule.branch_columns()))
-    return stamp(deduplicate(keep(stacked, rule.filters), rule.deduplication), run_id)
+    return add_stamp(deduplicate(keep(stacked, rule.filters), rule.deduplication), run_id)

@@ -32,7 +32,7 @@ class SlidingFrames:
 
     def shifted(self, value: Column, rows: int) -> Column:
         """The value so many rows further on."""
-        return self._add("max", value, (True, rows, rows))
+        return self._add("first", value, (True, rows, rows))
 
     def compute(
         self, fact: DataFrame, partition: Sequence[Column], ordering: Ordering, key: Sequence[str]

@@ -8,9 +8,10 @@ from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from itertools import groupby
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
-from factmill.errors import UnknownFactError
+from factmill.errors import RecipeError, UnknownFactError
 from factmill.model import Fact, FactSpec, Run
 from factmill.operators.blend_join import JoinRule, blend_join, join_patch
 from factmill.operators.blend_window import WindowRule, blend_window, window_patch
@@ -41,9 +42,15 @@ class Recipe(ABC):
         """The facts that the recipe reads more than once."""
         return []
 
-    @abstractmethod
     def change(self, facts: Facts, raw: RawTables, run: Run) -> Change:
         """What the recipe does to its target in this run."""
+        try:
+            return self._change(facts, raw, run)
+        except AnalysisException as error:
+            raise RecipeError(f"{self.name}: {str(error).strip().splitlines()[0]}") from error
+
+    @abstractmethod
+    def _change(self, facts: Facts, raw: RawTables, run: Run) -> Change: ...
 
 
 @dataclass(frozen=True)
@@ -78,7 +85,7 @@ class CollectFact(_BuildingRecipe):
     source_raw: str
     rule: Collection
 
-    def change(self, facts: Facts, raw: RawTables, run: Run) -> Upsert:
+    def _change(self, facts: Facts, raw: RawTables, run: Run) -> Upsert:
         table = raw(self.source_raw)
         set_aside = quarantined_rows(table, self.rule, run) if self.rule.quarantine else None
         rows = collect_fact(table, self.rule, run)
@@ -94,7 +101,7 @@ class CollectUnion(_BuildingRecipe):
         uses = Counter(branch.fact_id for branch in self.rule.branches)
         return [fact_id for fact_id, count in uses.items() if count > 1]
 
-    def change(self, facts: Facts, raw: RawTables, run: Run) -> Upsert:
+    def _change(self, facts: Facts, raw: RawTables, run: Run) -> Upsert:
         fact_ids = {branch.fact_id for branch in self.rule.branches}
         inputs = {fact_id: facts(fact_id).rows for fact_id in fact_ids}
         return Upsert(self.target, collect_union(inputs, self.rule, run.id), run.id)
@@ -112,7 +119,7 @@ class ChopRollup(_BuildingRecipe):
     def rereads(self) -> list[str]:
         return [self.source_id] if self.rule.scope == "delta" else []
 
-    def change(self, facts: Facts, raw: RawTables, run: Run) -> Upsert:
+    def _change(self, facts: Facts, raw: RawTables, run: Run) -> Upsert:
         source = facts(self.source_id).rows
         retracted = self._recomputed_groups(facts, source, run) if self.retract else None
         return Upsert(self.target, chop_rollup(source, self.rule, run.id), run.id, retracted)
@@ -139,7 +146,7 @@ class BlendJoin(_BlendingRecipe):
     def rewrites_all(self) -> bool:
         return self.rule.scope == "full"
 
-    def change(self, facts: Facts, raw: RawTables, run: Run) -> Update | Rewrite:
+    def _change(self, facts: Facts, raw: RawTables, run: Run) -> Update | Rewrite:
         target, source = facts(self.target_id), facts(self.source_id)
         if self.rewrites_all:
             return Rewrite(target.spec, blend_join(target, source, self.rule, run.id), run.id)
@@ -162,7 +169,7 @@ class BlendWindow(_BlendingRecipe):
     def rewrites_all(self) -> bool:
         return self.scope == "full"
 
-    def change(self, facts: Facts, raw: RawTables, run: Run) -> Update | Rewrite:
+    def _change(self, facts: Facts, raw: RawTables, run: Run) -> Update | Rewrite:
         spec, rows = facts(self.target_id)
         if self.rewrites_all:
             return Rewrite(spec, blend_window(rows, self.rule, key=spec.key, run_id=run.id), run.id)
@@ -183,7 +190,7 @@ class FusedBlends(_BlendingRecipe):
     def rewrites_all(self) -> bool:
         return True
 
-    def change(self, facts: Facts, raw: RawTables, run: Run) -> Rewrite:
+    def _change(self, facts: Facts, raw: RawTables, run: Run) -> Rewrite:
         target = facts(self.target_id)
 
         def facts_so_far(fact_id: str) -> Fact:

@@ -30,7 +30,7 @@ from factmill.errors import ConcurrentWriteError, FactKeyError, RecipeError, Unk
 from factmill.functions.expressions import all_present, quoted
 from factmill.model import FACT_ID, ROW_ID, Fact, FactSpec, check_fact_id
 from factmill.operators.changes import Change, Rewrite, Upsert, conform
-from factmill.operators.checks import PROBLEM, judged_keys, key_violations
+from factmill.operators.checks import PROBLEM, inspected_keys, key_violations
 from factmill.operators.stamps import assign_row_ids
 from factmill.session import configure, shuffle_partitions
 from factmill.sources.files import Folder
@@ -247,7 +247,7 @@ def _cached(rows: DataFrame) -> Iterator[None]:
 
 def _checked_periods(rows: DataFrame, spec: FactSpec) -> set[str]:
     """The periods that the rows fall in, found in the same pass that checks their keys."""
-    keys = judged_keys(rows, spec.key)
+    keys = inspected_keys(rows, spec.key)
     problems = dict(keys.groupBy(_period_of(keys, spec)).agg(F.count(PROBLEM)).collect())
     if offending := sum(problems.values()):
         raise FactKeyError(

@@ -95,9 +95,11 @@ def test_every_raw_row_is_either_collected_or_quarantined(spark):
     assert tuples(quarantined_rows(raw, rule)) == [("", "empty", 0), ("x", "garbled", 0)]
 
 
-def test_a_derived_column_may_not_shadow_another(spark):
+def test_no_column_is_silently_overwritten(spark):
     with pytest.raises(RecipeError, match="named n"):
         derive(table(spark, "n int"), {"N": "n + 1"})
+    with pytest.raises(RecipeError, match="named run_id"):
+        collect_fact(table(spark, "n int"), Collection({"run_id": "n"}))
 
 
 def test_coarsening_without_aggregations_takes_every_maximum(spark):

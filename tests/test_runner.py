@@ -8,7 +8,14 @@ import json
 import pytest
 
 from factmill import FactStore, RecipeError, Run, Runner, read_recipe, read_recipe_folder
-from factmill.jobs.workspace import DAILY_FLOW, RAW_SCHEMAS, RECIPES, YEAR_2020, recipe_document
+from factmill.jobs.workspace import (
+    DAILY_FLOW,
+    RAW_SCHEMAS,
+    RECIPES,
+    YEAR_2020,
+    recipe,
+    recipe_document,
+)
 from factmill.plans.recipes import fuse_blends
 from tests.support import assert_same_rows, table, tuples
 
@@ -266,6 +273,12 @@ def test_malformed_recipes_are_refused(name, top, ingredients, complaint):
         read_recipe(document)
 
 
+@pytest.mark.parametrize("predicate", ["custmer_id = ''", "customer_id = = ''"])
+def test_a_bad_expression_is_reported_with_its_recipe(spark, raw, store, predicate):
+    with pytest.raises(RecipeError, match=r"collect_crm: \[(UNRESOLVED_COLUMN|PARSE_SYNTAX_ERROR)"):
+        Runner(spark, store, raw).run(recipe("collect_crm", filter_conjunctions=[predicate]))
+
+
 def test_every_shipped_recipe_is_valid_and_says_what_it_is_for(spark):
     for path in RECIPES.rglob("*.json"):
         document = json.loads(path.read_text())

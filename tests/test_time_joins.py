@@ -94,6 +94,14 @@ def test_sliding_join_aggregates_each_frame_exactly(either_spark, between, close
     assert tuples(joined, "id", *functions) == expected
 
 
+def test_sliding_join_takes_the_first_and_last_value_by_time(either_spark):
+    rows = table(either_spark, "id int, time int", [(n, n * n) for n in range(40)])
+    ends = {"oldest": ("first", "id"), "newest": ("last", "id")}
+    joined = sliding_join(rows, rows, on=[], between=(-700, 300), aggregates=ends, **TIMES)
+    frames = [[m for m in range(40) if -700 <= m * m - n * n <= 300] for n in range(40)]
+    assert tuples(joined, "id", *ends) == [(n, f[0], f[-1]) for n, f in enumerate(frames)]
+
+
 def test_an_empty_frame_is_refused(spark):
     rows = table(spark, SCHEMA)
     with pytest.raises(RecipeError, match="empty"):
