@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from factmill.functions.clock import Clock
 from factmill.functions.expressions import Expression, as_column, quoted
 from factmill.functions.ordering import Ordering, ascending_keys, order_terms
+from factmill.functions.types import is_orderable
 from factmill.operators.changes import with_keys, without_keys
 from factmill.operators.split_window import Fold, Frame, SplitWindow
 from factmill.session import shuffle_partitions
@@ -95,7 +96,8 @@ def thin_crowds(
     bounded = ranges.withColumns({RANGE_START: as_column(start), RANGE_END: as_column(end)})
     crowds = find_crowds(bounded, on=on, start=RANGE_START, end=RANGE_END)
     itself = F.lit(1).cast("long").alias(STANDS_FOR)
-    if crowds is None:
+    # The envelope carries whole rows through a maximum, which maps and variants do not have.
+    if crowds is None or not is_orderable(ranges.schema):
         return bounded.select("*", itself)
     grouped, group = _with_pivot(bounded, RANGE_START, RANGE_END), [*on, _PIVOT]
     clock = Clock.shared_by((bounded, RANGE_START), (bounded, RANGE_END))

@@ -24,6 +24,7 @@ def match_one_to_one(
     partner: str,
     preference: Ordering,
     block: int,
+    pairs_per_task: int = 500_000,
 ) -> DataFrame:
     """Take pairs in ``preference`` order, skipping each whose event or partner is already taken.
 
@@ -33,7 +34,8 @@ def match_one_to_one(
     The outcome is that of one sequential pass, but no task sees more than one ``block`` of a
     group's time (days between dates, else seconds). A block decides all that does not hinge on a
     partner's better pair in another block. The few pairs that do are tried again, with the block
-    edges moved. Each attempt settles at least the best remaining pair of every group.
+    edges moved. Each attempt settles at least the best remaining pair of every group, and once no
+    more than ``pairs_per_task`` remain in all, the groups are finished without being cut.
     """
     clock = Clock.shared_by((pairs, event_time))
     width = clock.span(block)
@@ -41,11 +43,12 @@ def match_one_to_one(
     so_far = Window.partitionBy(*group, partner).orderBy(*order)
     so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    taken, undecided = [], pairs
+    taken, undecided, are_few = [], pairs, False
     for offset in itertools.cycle((0, width // 2)):
+        block_start = F.lit(0) if are_few else floor_to(F.col("_event") + offset, width)
         blocked = (
             undecided.withColumn("_event", clock.ticks(event_time))
-            .withColumn("_block", floor_to(F.col("_event") + offset, width))
+            .withColumn("_block", block_start)
             .withColumn("_waits", F.min("_block").over(so_far) != F.max("_block").over(so_far))
             .repartition(*group, "_block")
             .sortWithinPartitions(*group, "_block", *order)
@@ -55,9 +58,11 @@ def match_one_to_one(
         marked = stage(marked.where("_taken is not false").select(*pairs.columns, "_taken"))
         taken.append(marked.where("_taken").drop("_taken"))
         waiting = marked.where("_taken is null").drop("_taken")
-        if waiting.isEmpty():
+        remaining = waiting.count()
+        if not remaining:
             return reduce(DataFrame.union, taken)
         undecided = without_keys(waiting, taken[-1], [*group, partner])
+        are_few = remaining <= pairs_per_task
 
 
 def _greedy_pass(

@@ -33,9 +33,10 @@ CHAIN = [(0, n // 2, (n + 1) // 2, n) for n in range(30)]
 
 
 @pytest.mark.parametrize(
-    "pairs, block", [(tangled_pairs(), 1000), (tangled_pairs(), 10), (CHAIN, 6)]
+    "pairs, block, pairs_per_task",
+    [(tangled_pairs(), 1000, 0), (tangled_pairs(), 10, 0), (CHAIN, 6, 0), (CHAIN, 1, 100)],
 )
-def test_blocks_do_not_change_the_outcome(spark, pairs, block):
+def test_blocks_do_not_change_the_outcome(spark, pairs, block, pairs_per_task):
     taken = match_one_to_one(
         table(spark, "g int, at int, partner int, cost int", pairs),
         group=["g"],
@@ -43,6 +44,7 @@ def test_blocks_do_not_change_the_outcome(spark, pairs, block):
         partner="partner",
         preference="cost, partner desc, at",
         block=block,
+        pairs_per_task=pairs_per_task,
     )
     ordered = sorted(pairs, key=lambda pair: (pair[3], -pair[2], pair[1]))
     expected = take_in_order(((g, at), (g, partner), cost) for g, at, partner, cost in ordered)
