@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import argparse
 import datetime as dt
-import importlib
 import inspect
 import sys
 from collections.abc import Sequence
@@ -12,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from factmill.errors import FactmillError
+from factmill.jobs.catalogue import all_jobs
 from factmill.model import Run
 from factmill.operators.checks import run_counts
 from factmill.operators.columns import select_from
@@ -65,13 +65,15 @@ def _preview(spark: SparkSession, options: argparse.Namespace) -> None:
     _show(select_from(rows, options.table, options.query) if options.query else rows, options)
 
 
+def _list_jobs() -> str:
+    return "\n".join(
+        f"{name}\n    {inspect.getdoc(job).splitlines()[0]}" for name, job in all_jobs().items()
+    )
+
+
 def _job(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run one of the ready-made jobs, such as flow.call_centre_flow."""
-    module, _, function = options.name.partition(".")
-    try:
-        job = getattr(importlib.import_module(f"factmill.jobs.{module}"), function)
-    except (ModuleNotFoundError, AttributeError) as error:
-        raise FactmillError(f"cannot load the job {options.name!r}: {error}") from error
+    """Run one of the ready-made jobs."""
+    job = all_jobs()[options.name]
     if options.between and "run" not in inspect.signature(job).parameters:
         raise FactmillError(f"the job {options.name!r} takes no date range")
     dates = {"run": Run(1, *options.between)} if options.between else {}
@@ -138,7 +140,8 @@ def _parser() -> argparse.ArgumentParser:
     fact.add_argument("--view", choices=("rows", "runs", "quarantine"), default="rows")
 
     job = add("job", _job)
-    job.add_argument("name")
+    job.formatter_class, job.epilog = argparse.RawDescriptionHelpFormatter, _list_jobs()
+    job.add_argument("name", choices=all_jobs(), metavar="name", help="one of the jobs below")
     job.add_argument("data_dir")
     job.add_argument("--between", nargs=2, type=dt.date.fromisoformat, metavar=("START", "END"))
     job.add_argument("--output", help="write the result as Parquet to this new folder")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from factmill.jobs.workspace import YEAR_2020, draft, recipes, report
 from factmill.model import Run
+from factmill.plans.recipes import fuse_blends
 from factmill.sources.scratch import stage
 
 # Calls up to this many days before an outcome share in it.
@@ -30,8 +31,7 @@ def join_first_outcome_per_call(
 def join_outcome_lag_maxima(spark: SparkSession, data_dir: str, run: Run = YEAR_2020) -> DataFrame:
     """Every call's largest outcome, and the days from the customer's first call to its last one."""
     facts = draft(spark, data_dir, run, "collect_calls", "collect_outcomes")
-    facts.staged("calls", "outcomes")
-    facts.apply(*recipes("blend_first_call_day", "blend_outcome_maxima"))
+    facts.apply(*fuse_blends(recipes("blend_first_call_day", "blend_outcome_maxima")))
     return facts.read("calls").select("call_id", "max_outcome_amount", "max_lag_days")
 
 

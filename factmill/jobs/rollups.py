@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factmill.jobs.context import with_snapshot
-from factmill.jobs.workspace import YEAR_2020, draft, recipe, report
-from factmill.model import Run
+from factmill.jobs.workspace import YEAR_2020, draft, recipe, recipes, report
+from factmill.model import RUN_ID, Run
+from factmill.plans.draft import Draft
 from factmill.sources.scratch import stage
 
 # 2**14 registers give a standard error of 0.8%, in sketches of at most 16 KB.
@@ -38,16 +39,15 @@ def rollup_subscription_intervals(spark: SparkSession, data_dir: str) -> DataFra
 
 def rollup_team_months(spark: SparkSession, data_dir: str, run: Run = YEAR_2020) -> DataFrame:
     """The daily agent summary added up by month and by the team that each agent was in that day."""
-    steps = [
-        "collect_calls",
-        "collect_dispositions",
-        "collect_roster",
-        "blend_dispositions",
-        "rollup_agent_calls",
-        "blend_agent_teams",
-        "rollup_team_months",
-    ]
-    return report(spark, data_dir, run, *steps)
+    facts = agent_days(spark, data_dir, run)
+    facts.apply(*recipes("collect_roster", "blend_agent_teams", "rollup_team_months"))
+    return facts.read("team_months").drop(RUN_ID)
+
+
+def agent_days(spark: SparkSession, data_dir: str, run: Run) -> Draft:
+    """A draft that ends in ``agent_calls``, aggregated straight from the blend."""
+    facts = draft(spark, data_dir, run, "collect_calls", "collect_dispositions")
+    return facts.apply(recipe("blend_dispositions"), recipe("rollup_agent_calls", scope="full"))
 
 
 def agent_category_performance(

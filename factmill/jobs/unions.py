@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from factmill.jobs.dialer import dialer_recipe, with_dialer_export
+from factmill.jobs.rollups import agent_days
 from factmill.jobs.workspace import YEAR_2020, new_runner, raw_tables, recipe, recipes, report
 from factmill.model import RUN_ID, Run
 from factmill.plans.draft import Draft
@@ -21,14 +22,8 @@ def union_unpivot_agent_metrics(
     spark: SparkSession, data_dir: str, run: Run = YEAR_2020
 ) -> DataFrame:
     """The daily agent summary in long form, with one row per metric that has a value."""
-    steps = [
-        "collect_calls",
-        "collect_dispositions",
-        "blend_dispositions",
-        "rollup_agent_calls",
-        "union_agent_metrics",
-    ]
-    return report(spark, data_dir, run, *steps)
+    facts = agent_days(spark, data_dir, run).apply(recipe("union_agent_metrics"))
+    return facts.read("agent_metrics").drop(RUN_ID)
 
 
 def union_customer_day_max(spark: SparkSession, data_dir: str, run: Run = YEAR_2020) -> DataFrame:

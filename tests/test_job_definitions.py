@@ -2,22 +2,15 @@
 
 from __future__ import annotations
 
-import importlib
-import pkgutil
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from factmill import jobs
+from factmill.jobs.catalogue import all_jobs
 from factmill.jobs.definitions import SQL_FOLDER, definition
 from tests.support import assert_matches_sql
 
-JOBS = {
-    name: job
-    for module in pkgutil.iter_modules(jobs.__path__, f"{jobs.__name__}.")
-    for name, job in vars(importlib.import_module(module.name)).items()
-    if getattr(job, "__module__", None) == module.name and (SQL_FOLDER / f"{name}.sql").exists()
-}
+JOBS = {name: job for name, job in all_jobs().items() if (SQL_FOLDER / f"{name}.sql").exists()}
 
 # Ordinary data runs with ordinary settings; the odd data also forces the paths meant for scale.
 SETUPS = {"ordinary": ("spark", "small_dir"), "odd": ("strained_spark", "odd_dir")}

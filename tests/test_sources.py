@@ -107,8 +107,8 @@ def test_the_command_line_previews_and_runs_jobs(spark, database, odd_dir, tmp_p
     assert " 330|" in capsys.readouterr().out
 
     output, january = str(tmp_path / "out"), ["--between", "2020-01-01", "2020-02-01"]
-    main(["job", "collecting.collect_crm", odd_dir, *january, "--output", output], spark)
+    main(["job", "collect_crm", odd_dir, *january, "--output", output], spark)
     expected = f"select * from ({definition('collect_crm')}) where month(date_data) = 1"
     assert_matches_sql(spark.read.parquet(output), odd_dir, expected)
-    with pytest.raises(SystemExit, match="cannot load the job"):
-        main(["job", "quality.nothing", odd_dir], spark)
+    with pytest.raises(SystemExit, match="takes no date range"):
+        main(["job", "check_unique", odd_dir, *january], spark)
