@@ -24,6 +24,7 @@ from factmill.sources.store import FactStore
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one command, in ``spark`` or else in a new session."""
     options = _parser().parse_args(argv)
     try:
         options.command(spark or build_session(), options)
@@ -56,7 +57,9 @@ def _fact(spark: SparkSession, options: argparse.Namespace) -> None:
     store = FactStore(spark, options.namespace)
     read = store.quarantined if options.view == "quarantine" else store.read
     rows = read(options.fact_id)
-    _show(run_counts(rows) if options.view == "runs" else rows, options)
+    if options.view == "runs":
+        rows = run_counts(rows)
+    _show(select_from(rows, options.fact_id, options.query) if options.query else rows, options)
 
 
 def _preview(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -138,6 +141,7 @@ def _parser() -> argparse.ArgumentParser:
     fact.add_argument("namespace")
     fact.add_argument("fact_id")
     fact.add_argument("--view", choices=("rows", "runs", "quarantine"), default="rows")
+    fact.add_argument("--query", help="Spark SQL that selects from that view by the fact's id")
 
     job = add("job", _job)
     job.formatter_class, job.epilog = argparse.RawDescriptionHelpFormatter, _list_jobs()

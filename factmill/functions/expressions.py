@@ -102,6 +102,7 @@ def _named(entry: Named | str | Mapping[str, str], alias: str | None = None) ->
 
 
 def as_column(expression: Expression) -> Column:
+    """Text is Spark SQL; a number, as a JSON recipe may give one, is a constant."""
     return F.expr(expression) if isinstance(expression, str) else F.lit(expression)
 
 
@@ -127,6 +128,7 @@ def quoted(name: str) -> str:
 
 
 def require_distinct(names: Iterable[str]) -> None:
+    """Refuse column names that occur twice."""
     repeated = sorted(name for name, count in Counter(names).items() if count > 1)
     if repeated:
         raise RecipeError(f"more than one column would be named {', '.join(repeated)}")
@@ -153,4 +155,5 @@ def split_list(items: str | Sequence) -> list:
 
 
 def name_list(names: str | Sequence[str]) -> list[str]:
+    """Column names from a list or from comma-separated text."""
     return [fold_name(name) for name in split_list(names)]

@@ -22,6 +22,8 @@ _HEX_DIGITS = "0123456789ABCDEF"
 
 @dataclass(frozen=True, eq=False)
 class Term:
+    """One term of an ordering."""
+
     expression: Expression
     descending: bool = False
     nulls_first: bool = False

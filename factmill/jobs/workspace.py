@@ -66,6 +66,7 @@ def recipe_document(name: str, **ingredients) -> dict:
 
 
 def recipe(name: str, **ingredients) -> Recipe:
+    """A shipped recipe, with the given ingredients replaced."""
     return read_recipe(recipe_document(name, **ingredients), name)
 
 

@@ -33,6 +33,7 @@ class Coarsening:
 
 
 def coarsen(rows: DataFrame, rule: Coarsening | None) -> DataFrame:
+    """One row per group of the rule's grain; without a rule, the rows as they are."""
     if rule is None:
         return rows
     grain = named_list(rule.grain)

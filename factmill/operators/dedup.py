@@ -27,6 +27,7 @@ class Deduplication:
 
 
 def deduplicate(rows: DataFrame, rule: Deduplication | None) -> DataFrame:
+    """One row per key of the rule; without a rule, the rows as they are."""
     if rule is None:
         return rows
     key = named_list(rule.key)

@@ -58,6 +58,7 @@ def read_recipe(recipe: RecipeLike, name: str | None = None) -> Recipe:
 
 
 def read_recipe_file(spark: SparkSession, path: str) -> Recipe:
+    """The recipe in one JSON file, on any file system that Spark can read."""
     folder, name = posixpath.split(path)
     files = Folder(spark, folder or ".")
     if not files.holds(name):

@@ -82,6 +82,8 @@ class _BlendingRecipe(Recipe, ABC):
 
 @dataclass(frozen=True)
 class CollectFact(_BuildingRecipe):
+    """Upserts what the run collects from the raw table ``source_raw``."""
+
     source_raw: str
     rule: Collection
 
@@ -94,6 +96,8 @@ class CollectFact(_BuildingRecipe):
 
 @dataclass(frozen=True)
 class CollectUnion(_BuildingRecipe):
+    """Upserts the stacked rows of other facts."""
+
     rule: UnionRule
 
     @property
@@ -135,6 +139,8 @@ class ChopRollup(_BuildingRecipe):
 
 @dataclass(frozen=True)
 class BlendJoin(_BlendingRecipe):
+    """Writes onto the target what its rows receive from the fact ``source_id``."""
+
     source_id: str
     rule: JoinRule
 

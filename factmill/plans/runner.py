@@ -76,7 +76,7 @@ class Runner:
         """Apply one recipe and return its target as stored.
 
         With ``dry_run`` the target is left alone, and the result is the rows that would be written,
-        each with its ``action``: ``insert``, ``replace`` or ``update``.
+        each with its ``action``: ``insert``, ``replace`` or ``update``. Their keys are not checked.
         """
         recipe = read_recipe(recipe)
         if dry_run:

@@ -90,11 +90,13 @@ def test_odd_or_missing_training_data_still_gives_probabilities(spark, odd_dir,
     assert len(scored) and scored.probability.between(0, 1).all()
 
 
-def test_segments_are_compact_and_each_customer_is_nearest_to_its_own(spark, medium_dir):
-    segmented = learning.learn_customer_segments(spark, medium_dir)
+@pytest.mark.parametrize("tables", ["medium_dir", "odd_dir"])
+def test_segments_are_compact_and_each_customer_is_nearest_to_its_own(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    segmented = learning.learn_customer_segments(spark, data_dir)
     customers = segmented.toPandas().set_index("customer_id")
-    calls = frame(medium_dir, "collect_calls").groupby("customer_id").num_duration_seconds
-    spend = frame(medium_dir, "collect_outcomes").groupby("customer_id").sum_outcome_amount.sum()
+    calls = frame(data_dir, "collect_calls").groupby("customer_id").num_duration_seconds
+    spend = frame(data_dir, "collect_outcomes").groupby("customer_id").sum_outcome_amount.sum()
     assert customers.cnt_calls.to_dict() == calls.size().to_dict()
     assert customers.sum_seconds.to_dict() == calls.sum().to_dict()
     assert (customers.sum_outcome_amount == spend.reindex(customers.index, fill_value=0)).all()

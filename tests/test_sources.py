@@ -96,8 +96,9 @@ def test_the_command_line_dry_runs_runs_and_resumes(spark, odd_dir, store, capsy
     assert "done; rows of roster by run 42" in capsys.readouterr().out
     main([*command, "--resume"], spark)
     assert "skipped" in capsys.readouterr().out
-    main(["fact", store.namespace, "roster", "--view", "runs"], spark)
-    assert f" {store.read('roster').count()}|" in capsys.readouterr().out
+    for counting in (["--view", "runs"], ["--query", "select count(*) from roster"]):
+        main(["fact", store.namespace, "roster", *counting], spark)
+        assert f" {store.read('roster').count()}|" in capsys.readouterr().out
 
 
 def test_the_command_line_previews_and_runs_jobs(spark, database, odd_dir, tmp_path, capsys):
