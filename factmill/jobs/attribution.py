@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from factmill.jobs.workspace import YEAR_2020, draft, recipes, report
 from factmill.model import Run
+from factmill.operators.lookup_join import lookup_join
 from factmill.plans.recipes import fuse_blends
 from factmill.sources.scratch import stage
 
@@ -68,5 +69,5 @@ def shared_outcome_credit(spark: SparkSession, data_dir: str, run: Run = YEAR_20
         .where("cnt_calls > 0 and cnt_outcomes > 0")
         .select("customer_id", "day", "cnt_outcomes", "shared_amount")
     )
-    credited = calls.join(stage(credits), ["customer_id", "day"], "left")
+    credited = lookup_join(calls, stage(credits), ["customer_id", "day"], "left")
     return credited.select("call_id", "cnt_outcomes", "shared_amount")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from factmill.errors import AmbiguousMatchError
 from factmill.jobs.workspace import YEAR_2020, draft, new_runner, recipe, recipes
 from factmill.model import Run
-from factmill.operators.changes import with_keys, without_keys
+from factmill.operators.changes import without_keys
 from factmill.operators.crowds import (
     RANGE_END,
     RANGE_START,
@@ -20,6 +20,7 @@ from factmill.operators.crowds import (
     find_crowds,
     thin_crowds,
 )
+from factmill.operators.lookup_join import Lookup, lookup_join
 from factmill.operators.one_to_one import match_one_to_one
 from factmill.operators.range_join import range_join
 from factmill.operators.split_window import Fold, Frame, SplitWindow
@@ -106,14 +107,17 @@ def rematch_dispositions_one_to_one(
     free_calls, free_dispositions, taken = calls, dispositions, []
     crowds = find_crowds(calls, on=PARTIES, start=EARLIEST, end=LATEST, size=_CROWD_SIZE)
     if crowds is not None:
-        crowded = stage(_without_surplus_copies(with_keys(calls, crowds, PARTIES)))
+        by_parties = Lookup(calls, PARTIES, spread_by=["call_id"])
+        crowded = stage(_without_surplus_copies(stage(by_parties.join(crowds, "left_semi"))))
+        waiting = stage(lookup_join(dispositions, crowds, PARTIES, "left_semi"))
         for seconds in _CROWD_DISTANCES:
             near_end = (f"time_call_end {sign} interval {seconds} seconds" for sign in "-+")
-            waiting = with_keys(free_dispositions, crowds, PARTIES)
             taken.append(_pair_off(crowded, waiting, *near_end))
             crowded = without_keys(crowded, taken[-1], ["call_id"])
-            free_dispositions = without_keys(free_dispositions, taken[-1], DISPOSITION_KEY)
-        free_calls = without_keys(calls, crowds, PARTIES).union(crowded)
+            waiting = without_keys(waiting, taken[-1], DISPOSITION_KEY)
+        free_calls = by_parties.join(crowds, "left_anti").union(crowded)
+        settled = reduce(DataFrame.union, taken)
+        free_dispositions = without_keys(dispositions, settled, DISPOSITION_KEY)
     taken.append(_pair_off(free_calls, free_dispositions, EARLIEST, LATEST))
     pairs = reduce(DataFrame.union, taken).drop("customer_id")
     return dispositions.select(*DISPOSITION_KEY).join(pairs, DISPOSITION_KEY, "left")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from factmill.jobs.context import with_snapshot
 from factmill.jobs.workspace import YEAR_2020, draft, recipe, recipes, report
 from factmill.model import RUN_ID, Run
+from factmill.operators.lookup_join import lookup_join
 from factmill.plans.draft import Draft
 from factmill.sources.scratch import stage
 
@@ -66,7 +67,7 @@ def agent_category_performance(
     )
     norms = agents.groupBy("category").agg(F.expr("sum(cnt_converted) / sum(cnt_calls) as norm"))
     rate = F.col("cnt_converted") / F.col("cnt_calls")
-    return agents.join(stage(norms), "category").select(
+    return lookup_join(agents, stage(norms), ["category"]).select(
         *agents.columns, rate.alias("conversion_rate"), F.try_divide(rate, "norm").alias("lift")
     )
 

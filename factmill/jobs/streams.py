@@ -20,6 +20,7 @@ from factmill.operators.blend_join import blend_join
 from factmill.operators.blend_window import blend_window
 from factmill.operators.changes import Upsert, with_keys
 from factmill.operators.dedup import dedup_max, dedup_preferred
+from factmill.operators.lookup_join import lookup_join
 from factmill.operators.rollup import chop_rollup, groups_of
 from factmill.operators.stamps import written_by
 from factmill.plans.runner import Runner
@@ -213,7 +214,8 @@ def _touched_days(entity: str, calls: Revision, news: DataFrame, day: str) -> Da
 
 
 def _on_agent_days(rows: DataFrame, day: str, days: DataFrame) -> DataFrame:
-    return with_keys(rows.withColumn("day", F.expr(day)), days, ["agent_id", "day"]).drop("day")
+    dated = rows.withColumn("day", F.expr(day))
+    return lookup_join(dated, days, ["agent_id", "day"], "left_semi").drop("day")
 
 
 def _distance(entity: str) -> str:

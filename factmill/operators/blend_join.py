@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from factmill.model import Fact, Keyed
 from factmill.operators.changes import require_writable, update_columns
 from factmill.operators.columns import keep_mentioned, project
 from factmill.operators.dedup import maximum_of
+from factmill.operators.lookup_join import lookup_join
 from factmill.operators.pairing import AsOf, ByKey, InRange, Pairing, Side
 from factmill.operators.stamps import SCOPES, wholly_written_by, written_by
 from factmill.sources.scratch import stage
@@ -125,7 +127,8 @@ def blend_join(
     if not rule.target_grain:
         return update_columns(target.rows, values, target.key, run_id, clear_unmatched=clear)
     profiled = _with_profile(target.rows, rule)
-    blended = update_columns(profiled, values, [_PROFILE], run_id, clear_unmatched=clear)
+    join = partial(lookup_join, spread_by=target.key)
+    blended = update_columns(profiled, values, [_PROFILE], run_id, clear_unmatched=clear, join=join)
     return blended.drop(_PROFILE)
 
 
@@ -137,7 +140,7 @@ def join_patch(
     if not rule.target_grain:
         return values
     matched = _with_profile(target.rows, rule).select(*map(quoted, target.key), _PROFILE)
-    return matched.join(values, _PROFILE).drop(_PROFILE)
+    return lookup_join(matched, values, [_PROFILE], spread_by=target.key).drop(_PROFILE)
 
 
 def affected_targets(

@@ -22,8 +22,9 @@ from factmill.functions.expressions import (
 )
 from factmill.functions.ordering import Ordering, ascending_keys, order_terms
 from factmill.model import RUN_ID
-from factmill.operators.changes import conform, require_writable, with_keys
+from factmill.operators.changes import conform, require_writable
 from factmill.operators.columns import keep_mentioned
+from factmill.operators.lookup_join import lookup_join
 from factmill.operators.split_window import Frame
 from factmill.operators.stamps import run_stamp, wholly_written_by, written_by
 from factmill.operators.window_frames import SlidingFrames
@@ -155,7 +156,8 @@ def window_patch(
     if rule.partition_by and not wholly_written_by(fact, run_id):
         rows = rows.withColumn("_within", F.struct(*_partition(rule)))
         touched = stage(written_by(rows, run_id).select("_within").distinct())
-        rows = stage(with_keys(rows, touched, ["_within"]).drop("_within"))
+        rows = lookup_join(rows, touched, ["_within"], "left_semi", spread_by=key)
+        rows = stage(rows.drop("_within"))
 
     rows = rows.withColumn("_old", F.struct(RUN_ID, *map(quoted, stored)))
     unchanged = all_of(

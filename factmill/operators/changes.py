@@ -6,7 +6,7 @@ a dry run merely looks at it.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -85,12 +85,13 @@ def update_columns(
     run_id: int,
     *,
     clear_unmatched: bool = False,
+    join: Callable[..., DataFrame] = DataFrame.join,
 ) -> DataFrame:
     """Copy the patch's other columns onto the rows that equal it in ``on``, and stamp those rows.
 
     The patch has at most one row for each value of ``on``. A null in it overwrites too. Columns
     that the fact lacks are added; those it has keep their type. With ``clear_unmatched``, all other
-    rows get nulls and the stamp.
+    rows get nulls and the stamp. If many rows share a value of ``on``, pass a salting ``join``.
     """
     names = [name for name in patch.columns if name not in on]
     incoming = conform(patch, fact.schema).select(
@@ -105,7 +106,7 @@ def update_columns(
             )
             for name, value in values.items()
         }
-    updated = fact.join(incoming, list(on), "left").withColumns(values)
+    updated = join(fact, incoming, list(on), "left").withColumns(values)
     return updated.select(*map(quoted, dict.fromkeys([*fact.columns, *values])))
 
 

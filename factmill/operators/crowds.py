@@ -20,7 +20,7 @@ from factmill.functions.clock import Clock
 from factmill.functions.expressions import Expression, as_column, quoted
 from factmill.functions.ordering import Ordering, ascending_keys, order_terms
 from factmill.functions.types import is_orderable
-from factmill.operators.changes import with_keys, without_keys
+from factmill.operators.lookup_join import Lookup
 from factmill.operators.split_window import Fold, Frame, SplitWindow
 from factmill.session import shuffle_partitions
 from factmill.sources.scratch import stage
@@ -99,16 +99,16 @@ def thin_crowds(
     # The envelope carries whole rows through a maximum, which maps and variants do not have.
     if crowds is None or not is_orderable(ranges.schema):
         return bounded.select("*", itself)
-    grouped, group = _with_pivot(bounded, RANGE_START, RANGE_END), [*on, _PIVOT]
+    grouped = Lookup(_with_pivot(bounded, RANGE_START, RANGE_END), [*on, _PIVOT], key)
     clock = Clock.shared_by((bounded, RANGE_START), (bounded, RANGE_END))
-    entries = _entries(with_keys(grouped, crowds, group), ranges.columns, key, contenders, clock)
+    entries = _entries(grouped.join(crowds, "left_semi"), ranges.columns, key, contenders, clock)
     pieces = _envelope(entries, [*on, "_contest"]).select(
         "_entry._row.*",
         clock.time(F.col("_first")).alias(RANGE_START),
         clock.time(F.col("_last")).alias(RANGE_END),
         STANDS_FOR,
     )
-    return without_keys(grouped, crowds, group).drop(_PIVOT).select("*", itself).union(pieces)
+    return grouped.join(crowds, "left_anti").drop(_PIVOT).select("*", itself).union(pieces)
 
 
 def _entries(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from factmill.errors import FactmillError
 from factmill.functions.expressions import Expression, as_column
+from factmill.operators.lookup_join import Lookup
 from factmill.sources.scratch import stage
 
 
@@ -23,7 +24,8 @@ def adjusted_effects(
     """Fit ``measure - mean = subject effect + control effect`` by ridge regression.
 
     Returns each ``subject`` with its ``cnt_rows`` and ``effect``, which is provably within
-    ``tolerance`` of the exact minimum. ``penalty`` weighs the squares of all effects.
+    ``tolerance`` of the exact minimum. ``penalty`` weighs the squares of all effects. None of the
+    three inputs may be null.
 
     Both kinds of entity can be too many for one machine, so all vectors stay DataFrames. The
     control effects are eliminated from the normal equations, and what remains is solved by the
@@ -35,9 +37,11 @@ def adjusted_effects(
             F.count("*").alias("n"), F.sum(as_column(measure)).alias("total")
         )
     )
-    state = _initial_state(links, penalty)
+    by_subject = Lookup(links, ["subject"], spread_by=["control"])
+    by_control = Lookup(links, ["control"], spread_by=["subject"])
+    state = _initial_state(links, by_control, penalty)
     for _ in range(max_iterations):
-        state = stage(_with_image(state, links, penalty))
+        state = stage(_with_image(state, by_subject, by_control, penalty))
         error, size, curvature, overlap, image_size = state.selectExpr(
             # The system is diagonally dominant by `margin`, which turns residuals into a bound.
             "max(abs(residual) / margin)",
@@ -61,7 +65,7 @@ def adjusted_effects(
     raise FactmillError(f"the effects did not converge in {max_iterations} iterations")
 
 
-def _initial_state(links: DataFrame, penalty: float) -> DataFrame:
+def _initial_state(links: DataFrame, by_control: Lookup, penalty: float) -> DataFrame:
     """Each subject's equation, and its residual while all effects are zero."""
     mean = links.selectExpr("zeroifnull(sum(total) / sum(n))").first()[0]
     n, shrunk = F.col("n"), F.col("shrunk")
@@ -70,7 +74,7 @@ def _initial_state(links: DataFrame, penalty: float) -> DataFrame:
         (F.sum(n) + penalty).alias("shrunk"), F.sum(centred).alias("control_total")
     )
     subjects = (
-        _join_controls(links, controls)
+        by_control.join(controls)
         .groupBy("subject")
         .agg(
             F.sum(n).alias("cnt_rows"),
@@ -82,21 +86,16 @@ def _initial_state(links: DataFrame, penalty: float) -> DataFrame:
     return stage(subjects.selectExpr("*", "0D as effect", "residual / diagonal as direction"))
 
 
-def _with_image(state: DataFrame, links: DataFrame, penalty: float) -> DataFrame:
+def _with_image(
+    state: DataFrame, by_subject: Lookup, by_control: Lookup, penalty: float
+) -> DataFrame:
     """Add ``image``: the reduced system's matrix times ``direction``."""
     absorbed = (
-        links.join(state.select("subject", "direction"), "subject")
+        by_subject.join(state.select("subject", "direction"))
         .groupBy("control")
         .agg((F.expr("sum(n * direction)") / (F.sum("n") + penalty)).alias("absorbed"))
     )
-    returned = _join_controls(links, absorbed).groupBy("subject")
+    returned = by_control.join(absorbed).groupBy("subject")
     returned = returned.agg(F.expr("sum(n * absorbed)").alias("returned"))
     image = (F.col("cnt_rows") + penalty) * F.col("direction") - F.col("returned")
     return state.join(returned, "subject").withColumn("image", image).drop("returned")
-
-
-def _join_controls(links: DataFrame, per_control: DataFrame) -> DataFrame:
-    # A plain equality would reuse the aggregate's partitioning, and adaptive execution can split a
-    # hot control's links only if both sides are freshly shuffled.
-    renamed = per_control.withColumnRenamed("control", "_control")
-    return links.join(renamed, F.expr("control <=> _control"))

@@ -14,6 +14,7 @@ from factmill.functions.expressions import all_of, one_of, quoted, split_list
 from factmill.functions.ordering import Term, order_terms
 from factmill.operators.as_of_join import DIRECTIONS, as_of_join
 from factmill.operators.crowds import RANGE_END, RANGE_START, Contender, thin_crowds
+from factmill.operators.lookup_join import lookup_join
 from factmill.operators.range_join import range_join
 from factmill.sources.scratch import stage
 
@@ -166,12 +167,11 @@ class AsOf:
             return self._nearest(target, source, direction, []).drop(source.name)
         # With unlimited reach, the farthest source row of a key reaches all that any of them does.
         farthest, reaches = ("max", ">=") if direction == "forward" else ("min", "<=")
-        source_on = list(map(quoted, self.source_on or self.on))
-        limits = source.aliased().groupBy(*source_on)
+        keys = zip(self.on, self.source_on or self.on)
+        limits = source.aliased().groupBy(*(F.col(quoted(name)).alias(ours) for ours, name in keys))
         limits = stage(limits.agg(F.expr(f"{farthest}({self.source_time})").alias("_limit")))
-        equal = (f"t.{quoted(ours)} = s.{theirs}" for ours, theirs in zip(self.on, source_on))
-        in_reach = all_of([*equal, f"s._limit {reaches} ({self.target_time})"])
-        return target.aliased().join(limits.alias("s"), in_reach, "left_semi")
+        limited = lookup_join(target.rows, limits, self.on, spread_by=target.key).alias(target.name)
+        return limited.where(f"_limit {reaches} ({self.target_time})").drop("_limit")
 
     def _nearest(self, chooser: Side, other: Side, direction: str, prefer: list[Term]) -> DataFrame:
         time = {"t": self.target_time, "s": self.source_time}

@@ -21,6 +21,7 @@ from factmill.functions.expressions import (
     require_distinct,
 )
 from factmill.operators.columns import derive, keep, project
+from factmill.operators.lookup_join import lookup_join
 from factmill.operators.stamps import SCOPES, add_stamp, wholly_written_by, written_by
 from factmill.sources.scratch import stage
 
@@ -77,7 +78,7 @@ def _recompute(
     slots = {f"_group{index}": entry.value() for index, entry in enumerate(grain)}
     rows = fact.alias("s").withColumns(slots).where(all_present(slots))
     if groups is not None:
-        rows = rows.join(groups.toDF(*slots), list(slots), "left_semi")
+        rows = lookup_join(rows, groups.toDF(*slots), list(slots), "left_semi").alias("s")
     grouping = named_columns(grain)
     if rule.histogram_of:
         rows = rows.groupBy(*grouping, *rule.histogram_of).agg(F.count("*").alias(FREQUENCY))

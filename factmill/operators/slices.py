@@ -1,4 +1,4 @@
-"""Cuts keys that are too large for one task into consecutive slices of their ordering."""
+"""Finds keys that are too large for one task, and cuts them into consecutive slices."""
 
 from __future__ import annotations
 
@@ -32,30 +32,40 @@ def slice_hot_keys(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     only how work is spread, never a result. There are about four per shuffle partition at most,
     however large the table. ``rows`` is read twice more, so it should be cheap to scan.
     """
-    spark = rows.sparkSession
-    total = rows.count()
-    smallest = int(spark.conf.get(MIN_HOT_ROWS, str(DEFAULT_MIN_HOT_ROWS))) if key else 1
-    share = max(total / shuffle_partitions(spark), smallest)
-    if total <= share:
-        return None
-
-    key_hash = f"xxhash64({', '.join(['0', *map(quoted, key)])})"
-    place = F.expr(f"struct({key_hash} as key_hash, {', '.join(map(quoted, order))})")
+    place = F.expr(f"struct({_hash_of(key)} as key_hash, {', '.join(map(quoted, order))})")
     places = rows.select(place.alias("place"))
-    cuts = _choose_cuts(places, share)
+    cuts = _choose_cuts(places, is_keyed=bool(key))
     if not cuts:
         return None
-
-    hot_hashes = ", ".join(sorted({f"{cut.key_hash}L" for cut in cuts}))
-    is_hot = F.expr(f"{key_hash} in ({hot_hashes})")
     # One JSON text is much quicker to send to Spark than a literal for each cut.
     listed = F.lit("[" + ",".join(sorted({cut.place for cut in cuts})) + "]")
     boundaries = F.sort_array(F.from_json(listed, T.ArrayType(places.schema[0].dataType)))
-    return rows.withColumn(SLICE, F.when(is_hot, _count_up_to(place, boundaries, len(cuts))))
+    number = _count_up_to(place, boundaries, len(cuts))
+    return rows.withColumn(SLICE, F.when(_is_cut(key, cuts), number))
+
+
+def hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:
+    """A predicate on the ``key`` columns that holds for the hot keys; None if there are none."""
+    cuts = _choose_cuts(rows.selectExpr(f"struct({_hash_of(key)} as key_hash) as place"))
+    return _is_cut(key, cuts) if cuts else None
 
 
-def _choose_cuts(places: DataFrame, share: float) -> list[Row]:
-    """Evenly spaced places, as JSON, within each key that has more than ``share`` rows."""
+def _hash_of(key: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(['0', *map(quoted, key)])})"
+
+
+def _is_cut(key: Sequence[str], cuts: Sequence[Row]) -> Column:
+    hashes = sorted({f"{cut.key_hash}L" for cut in cuts})
+    return F.expr(f"{_hash_of(key)} in ({', '.join(hashes)})")
+
+
+def _choose_cuts(places: DataFrame, *, is_keyed: bool = True) -> list[Row]:
+    """Evenly spaced places, as JSON, within each key that has more than its share of the rows."""
+    spark, total = places.sparkSession, places.count()
+    smallest = int(spark.conf.get(MIN_HOT_ROWS, str(DEFAULT_MIN_HOT_ROWS))) if is_keyed else 1
+    share = max(total / shuffle_partitions(spark), smallest)
+    if total <= share:
+        return []
     sampled_share = min(share, _SLICES_PER_SHARE * _SAMPLES_PER_SLICE)
     stride = max(1, int(sampled_share / _SLICES_PER_SHARE))
     in_key = Window.partitionBy("place.key_hash").orderBy("place")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from factmill.functions.expressions import Expression, as_column, quoted
 from factmill.operators.changes import Upsert, with_keys, without_keys
 from factmill.operators.dedup import dedup_max
+from factmill.operators.lookup_join import lookup_join
 from factmill.operators.stamps import stamp
 from factmill.sources.scratch import stage
 from factmill.sources.store import FactStore, empty_table
@@ -73,9 +74,10 @@ def days_around(
     ``entity`` and ``day``, and the result also has ``distance``. This bounds what a change can
     affect through "previous" and "next" relations, however long the gaps between them are.
     """
-    active = with_keys(rows, stage(touched.select(entity).distinct()), [entity])
+    days = rows.select(entity, as_column(day).alias("day"), F.lit(1).alias("active"))
+    entities = stage(touched.select(entity).distinct())
     calendar = (
-        active.select(entity, as_column(day).alias("day"), F.lit(1).alias("active"))
+        lookup_join(days, entities, [entity], "left_semi", spread_by=["day"])
         .unionByName(touched.withColumn("touched", F.lit(True)), allowMissingColumns=True)
         .groupBy(entity, "day")
         .agg(F.zeroifnull(F.max("active")).alias("active"), F.max("touched").alias("touched"))
