@@ -36,11 +36,14 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> bool:
+        return self.publish(name, text.encode("utf-8"))
+
+    def publish(self, name: str, content: bytes) -> bool:
         """Make a file appear whole or not at all. Returns False if the name is already taken."""
         draft = self._child(f"_draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
-            stream.write(bytearray(text.encode("utf-8")))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         return not self.holds(name) and self._files.rename(draft, self._child(name))
