@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Sequence
+from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -91,10 +92,7 @@ def constant_array(values: Sequence, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(values, separators=(",", ":"))), data_type)
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once per row.
-
-    A plain column that is used inside an array function's lambda can be inlined there by the
-    optimizer, and is then computed again for every element.
-    """
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+def unused_name(rows: DataFrame, stem: str) -> str:
+    """A name for a helper column that clashes with none of the caller's."""
+    taken = {name.lower() for name in rows.columns}
+    return next(name for number in count() if (name := f"_{stem}{number}") not in taken)

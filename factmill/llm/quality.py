@@ -14,27 +14,30 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from factmill.llm.frames import constant_array, let, text_of
+from factmill.functions.expressions import all_of, quoted
+from factmill.llm.frames import constant_array, text_of, unused_name
 
 SYMBOLS = "#*$%&|<>"
 
-_SPACES = r"\x20\x09-\x0D"
-# A token is a run of ASCII punctuation, or a run of anything else but white space.
-_TOKEN = r"[^\x00-/:-@\[-`{-\x7F]+|\p{Punct}+"
+# In Java's patterns these classes are ASCII only: white space is 0x20 and 0x09 to 0x0D.
+_WORD = r"\S+"
+_TOKEN = r"\p{Punct}+|[^\s\p{Punct}]+"
 
+_WINDOW_WORDS = 3
 # Log ratios are whole multiples of this, so that their sums do not depend on the order.
 _UNIT = 1e-4
-# Enough for the position of any word of a text that fits in a string.
-_POSITION_BITS = 30
 
 
 @dataclass(frozen=True)
 class QualityRules:
-    """``min_score`` is in nats per n-gram; a text that scores exactly that is kept."""
+    """A text that scores exactly ``min_score`` is kept.
+
+    By default its n-grams must be, on average, two thirds as likely in trusted as in raw text.
+    """
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    min_score: float = -0.25
+    min_score: float = math.log(2 / 3)
 
 
 @dataclass(frozen=True)
@@ -43,50 +46,35 @@ class QualityModel:
 
     log_ratios: tuple[int, ...]
 
-    def score(self, text: Column) -> Column:
-        """The mean log ratio of the text's n-grams, or 0 if it has none."""
-        ratios = constant_array(self.log_ratios, "array<int>")
-
-        def add(total: Column, ngram: Column) -> Column:
-            return total + ratios[_bucket(ngram, len(self.log_ratios))]
-
-        def mean(ngrams: Column) -> Column:
-            total = F.aggregate(ngrams, F.lit(0).cast("long"), add)
-            return total * _UNIT / F.greatest(F.size(ngrams), F.lit(1))
-
-        return let(_ngram_hashes(text), mean)
+    def score(self, hashes: Column) -> Column:
+        """The mean log ratio of the n-grams of a text, given as token hashes; 0 if it has none."""
+        ratios, mask = constant_array(self.log_ratios, "array<long>"), len(self.log_ratios) - 1
+        ngrams = F.concat(hashes, F.zip_with(hashes, _after(hashes, 1), _pair_hash))
+        each = F.transform(ngrams, lambda ngram: ratios[ngram.bitwiseAND(mask)])
+        total = F.aggregate(each, F.lit(0).cast("long"), lambda so_far, ratio: so_far + ratio)
+        return total * _UNIT / F.greatest(2 * F.size(hashes), F.lit(1))
 
 
 def fit_quality_model(
     corpus: DataFrame,
     trusted: DataFrame,
     *,
-    buckets: int = 1 << 14,
+    hash_bits: int = 14,
     smoothing: float = 1.0,
     text_col: str = "text",
 ) -> QualityModel:
-    """Count every n-gram of both tables. Each task sends at most ``buckets`` partial counts.
+    """Count every n-gram of both tables. Each task sends at most one partial count per bucket.
 
     The trusted counts get ``smoothing`` added per bucket, and the raw ones the same share of their
     total. So with no trusted text, or no corpus, all ratios are 1 and no text is rejected by them.
     """
-    texts = corpus.select(text_of(text_col).alias("text"), F.lit(False).alias("trusted")).union(
-        trusted.select(text_of(text_col), F.lit(True))
-    )
-    counts = (
-        texts.select("trusted", F.explode_outer(_ngram_hashes(F.col("text"))).alias("ngram"))
-        .groupBy(_bucket(F.col("ngram"), buckets).alias("bucket"))
-        .agg(F.count_if("trusted").alias("target"), F.count_if(~F.col("trusted")).alias("raw"))
-        .collect()
-    )
-    counts = [row for row in counts if row.bucket is not None]
-    target_total, raw_total = sum(row.target for row in counts), sum(row.raw for row in counts)
-    log_ratios = [0] * buckets
-    for row in counts if raw_total else ():
-        expected = row.raw * target_total / raw_total
-        ratio = (row.target + smoothing) / (expected + smoothing)
-        log_ratios[row.bucket] = round(math.log(ratio) / _UNIT)
-    return QualityModel(tuple(log_ratios))
+    buckets = 1 << hash_bits
+    raw, target = (_bucket_counts(docs, text_col, buckets) for docs in (corpus, trusted))
+    if not sum(raw):
+        return QualityModel((0,) * buckets)
+    scale = sum(target) / sum(raw)
+    ratios = ((good + smoothing) / (seen * scale + smoothing) for good, seen in zip(target, raw))
+    return QualityModel(tuple(round(math.log(ratio) / _UNIT) for ratio in ratios))
 
 
 def judge_quality(
@@ -106,24 +94,9 @@ def judge_quality(
 
     A null or empty text has counts and a score of 0, and fails for lack of words.
     """
-    text = text_of(text_col)
-    # The counts pass through a column that is about to be replaced, so no other name is taken.
-    measures = F.col("kept")
-    failed = _fails_base(measures["words"], rules)
-    return docs.withColumn(
-        "kept", F.struct(_word_counts(text).alias("words"), model.score(text).alias("score"))
-    ).withColumns(
-        {
-            "n_words": measures["words"]["n_words"],
-            "word_chars": measures["words"]["word_chars"],
-            "n_symbols": F.regexp_count(text, F.lit(f"[{SYMBOLS}]")).cast("long"),
-            "n_dup_lines": _duplicate_lines(text),
-            "n_repeat_words": measures["words"]["n_repeat_words"],
-            "base_failed": failed,
-            "quality_score": measures["score"],
-            "kept": ~failed & (measures["score"] >= rules.min_score),
-        }
-    )
+    prepared, verdict = _verdict(docs, model, rules, text_col)
+    helpers = set(prepared.columns) - set(docs.columns)
+    return prepared.withColumns(verdict).drop(*helpers)
 
 
 def drop_low_quality(
@@ -134,92 +107,99 @@ def drop_low_quality(
     text_col: str = "text",
 ) -> DataFrame:
     """The rows that ``judge_quality`` keeps, with their columns as they are."""
-    text = text_of(text_col)
-    failed = let(_word_counts(text), lambda counts: _fails_base(counts, rules))
-    return docs.where(~failed & (model.score(text) >= rules.min_score))
-
-
-def _fails_base(counts: Column, rules: QualityRules) -> Column:
-    repeats = 100 * counts["n_repeat_words"] > rules.max_repeat_percent * counts["n_words"]
-    return (counts["n_words"] < rules.min_words) | repeats
-
+    prepared, verdict = _verdict(docs, model, rules, text_col)
+    # Pushed down, the filter would split the text anew at each mention. A generator stops that.
+    kept = unused_name(docs, "kept")
+    judged = prepared.withColumn(kept, F.explode(F.array(verdict["kept"])))
+    return judged.where(kept).select(*map(quoted, docs.columns))
+
+
+def _verdict(
+    docs: DataFrame, model: QualityModel, rules: QualityRules, text_col: str
+) -> tuple[DataFrame, dict[str, Column]]:
+    """The documents with helper columns, and the result columns that are computed from these."""
+
+    def computed_once(value: Column) -> Column:
+        nonlocal docs
+        name = unused_name(docs, "part")
+        docs = docs.withColumn(name, value)
+        return F.col(name)
+
+    text = computed_once(text_of(text_col))
+    words = computed_once(F.regexp_extract_all(text, F.lit(_WORD), 0))
+    n_words = computed_once(F.size(words).cast("long"))
+    word_chars = computed_once(F.length(F.concat_ws("", words)).cast("long"))
+    n_repeat_words = computed_once(_repeated_words(computed_once(_sorted_windows(words))))
+    lines = computed_once(F.sort_array(F.filter(F.split(text, "\n"), lambda x: x.rlike(_WORD))))
+    score = computed_once(model.score(computed_once(F.transform(_tokens(text), _token_hash))))
+
+    is_copy = F.zip_with(lines, _after(lines, 1), lambda line, following: line == following)
+    too_repetitive = 100 * n_repeat_words > rules.max_repeat_percent * n_words
+    base_failed = (n_words < rules.min_words) | too_repetitive
+    return docs, {
+        "n_words": n_words,
+        "word_chars": word_chars,
+        "n_symbols": F.regexp_count(text, F.lit(f"[{SYMBOLS}]")).cast("long"),
+        "n_dup_lines": F.size(F.filter(is_copy, lambda same: same)).cast("long"),
+        "n_repeat_words": n_repeat_words,
+        "base_failed": base_failed,
+        "quality_score": score,
+        "kept": ~base_failed & (score >= rules.min_score),
+    }
+
+
+def _bucket_counts(docs: DataFrame, text_col: str, buckets: int) -> list[int]:
+    """The tokens become rows only on their way into the partial aggregation."""
+    tokens, token, following = F.col("tokens"), _token_hash("token"), _token_hash("following")
+    ngram = F.explode(F.array(token, _pair_hash(token, following)))
+    counts = dict(
+        docs.select(_tokens(text_of(text_col)).alias("tokens"))
+        .select(F.inline(F.arrays_zip(tokens, _after(tokens, 1))).alias("token", "following"))
+        .select(ngram.alias("ngram"))
+        .groupBy(F.col("ngram").bitwiseAND(buckets - 1))
+        .count()
+        .collect()
+    )
+    return [counts.get(bucket, 0) for bucket in range(buckets)]
 
-def _ngram_hashes(text: Column) -> Column:
-    """One hash per token, and one per token and its successor, which for the last is the end."""
 
-    def with_pairs(hashes: Column) -> Column:
-        following = F.slice(hashes, 2, F.size(hashes))
-        return F.concat(hashes, F.zip_with(hashes, following, lambda a, b: F.xxhash64(a, b)))
+def _tokens(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
 
-    tokens = F.regexp_extract_all(text, F.lit(_TOKEN), 0)
-    return let(F.transform(tokens, lambda token: F.xxhash64(token)), with_pairs)
 
+def _token_hash(token: Column | str) -> Column:
+    return F.xxhash64(token)
 
-def _bucket(ngram: Column, buckets: int) -> Column:
-    return F.pmod(ngram, F.lit(buckets))
 
+def _pair_hash(token: Column, following: Column) -> Column:
+    """The last token pairs with the end of the text, which has the hash of a missing token."""
+    return F.xxhash64(token, F.coalesce(following, _token_hash(F.lit(None))))
 
-def _word_counts(text: Column) -> Column:
-    def counts(words: Column) -> Column:
-        return F.struct(
-            F.size(words).cast("long").alias("n_words"),
-            F.length(F.concat_ws("", words)).cast("long").alias("word_chars"),
-            _words_covered(_repeated_windows(words)).alias("n_repeat_words"),
-        )
 
-    return let(F.regexp_extract_all(text, F.lit(f"[^{_SPACES}]+"), 0), counts)
+def _after(items: Column, skipped: int) -> Column:
+    return F.slice(items, skipped + 1, F.size(items))
 
 
-def _repeated_windows(words: Column) -> Column:
-    """The positions, ascending, of the three-word windows that occur more than once.
+def _sorted_windows(words: Column) -> Column:
+    """The words of each window and then its position, as fields "0", "1" and so on.
 
-    Equal windows are found as neighbours in a sorted array, which stays fast on long texts. Sorting
-    plain numbers that hold a hash and a position finds the suspects, and only those are then
-    sorted and compared as text.
+    Sorting puts equal windows side by side, and stays fast on long texts. The windows that run
+    over the end hold a null, and so equal no other.
     """
+    members = [_after(words, skipped) for skipped in range(_WINDOW_WORDS)]
+    return F.sort_array(F.arrays_zip(*members, F.sequence(F.lit(0), F.size(words))))
 
-    def window(position: Column) -> Column:
-        return F.slice(words, position + 1, 3)
-
-    def hashed(position: Column) -> Column:
-        return F.shiftleft(F.xxhash64(window(position)), _POSITION_BITS) + position
 
-    def spelled(packed: Column) -> Column:
-        position = packed.bitwiseAND((1 << _POSITION_BITS) - 1).cast("int")
-        return F.struct(F.concat_ws(" ", window(position)).alias("text"), position.alias("at"))
-
-    by_hash = F.transform(F.sequence(F.lit(0), F.greatest(F.size(words) - 3, F.lit(0))), hashed)
-    suspects = _with_equal_neighbour(by_hash, lambda packed: F.shiftright(packed, _POSITION_BITS))
-    repeated = _with_equal_neighbour(F.transform(suspects, spelled), lambda entry: entry["text"])
-    return F.sort_array(repeated["at"])
-
-
-def _with_equal_neighbour(entries: Column, key) -> Column:
-    """The entries that share their key, by which they must sort first, with another entry."""
-
-    def shared(ordered: Column) -> Column:
-        return F.filter(
-            ordered,
-            lambda entry, i: (key(entry) == key(F.get(ordered, i - 1)))
-            | (key(entry) == key(F.get(ordered, i + 1))),
-        )
-
-    return let(F.sort_array(entries), shared)
-
-
-def _words_covered(positions: Column) -> Column:
-    """Each window adds its three words, less those that the next window covers too."""
-
-    def covered(starts: Column) -> Column:
-        own = F.transform(starts, lambda start, i: F.least(F.get(starts, i + 1) - start, F.lit(3)))
-        return F.aggregate(own, F.lit(0).cast("long"), lambda total, words: total + words)
-
-    return let(positions, covered)
-
-
-def _duplicate_lines(text: Column) -> Column:
-    def later_copies(lines: Column) -> Column:
-        return F.size(F.filter(lines, lambda line, i: line == F.get(lines, i - 1))).cast("long")
-
-    worded = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{_SPACES}]"))
-    return let(F.sort_array(worded), later_copies)
+def _repeated_words(windows: Column) -> Column:
+    """How many words lie in one of the sorted windows that equals its neighbour."""
+    *words, position = map(str, range(_WINDOW_WORDS + 1))
+    twins = F.filter(
+        F.arrays_zip(_after(windows, 0), _after(windows, 1)),
+        lambda pair: all_of(pair["0"][word] == pair["1"][word] for word in reversed(words)),
+    )
+    starts = F.transform(twins, lambda pair: F.array(pair["0"][position], pair["1"][position]))
+    places = F.transform(
+        F.array_distinct(F.flatten(starts)),
+        lambda start: F.array(*(start + step for step in range(_WINDOW_WORDS))),
+    )
+    return F.size(F.array_distinct(F.flatten(places))).cast("long")
