@@ -35,7 +35,8 @@ def encode_pieces(docs: DataFrame, model_path: str, *, text_col: str = "text") -
     """
     kernel = PieceEncoder(_read_model(model_path)).id_lists
     encode = per_text(docs.sparkSession, kernel, "array<int>", TOKEN_CHUNK_BYTES)
-    return docs.withColumn("ids", encode(text_of(text_col)))
+    # Otherwise Spark encodes again for each further Python function that reads the ids.
+    return docs.withColumn("ids", encode.asNondeterministic()(text_of(text_col)))
 
 
 def decode_pieces(docs: DataFrame, model_path: str, *, ids_col: str = "ids") -> DataFrame:
