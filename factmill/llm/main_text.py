@@ -138,7 +138,7 @@ def _smoothed(
     nearness, around, level = {}, best.parent or best, 1.0
     while around:
         nearness[around] = level
-        level *= _UPWARD if around.tag in _DIVISIONS else 1.0
+        level *= _UPWARD if _encloses(around) else 1.0
         around = around.parent
     for path in paths:
         nearness.setdefault(path, nearness.get(path.parent))
@@ -147,7 +147,7 @@ def _smoothed(
     # An element is as strong as its own text, or the strongest text that it directly holds.
     held = dict(own)
     for path in reversed(paths[1:]):
-        passed = own[path] * _INWARD if path.tag in _DIVISIONS else held[path]
+        passed = own[path] * _INWARD if _encloses(path) else held[path]
         held[path.parent] = max(held[path.parent], passed)
     for path in paths[1:]:
         received = held[path.parent] * (_INWARD if path.tag in _DIVISIONS else 1.0)
@@ -155,6 +155,11 @@ def _smoothed(
     return held
 
 
+def _encloses(path: TagPath) -> bool:
+    """A division, or a table cell that holds blocks and so serves the layout."""
+    return path.tag in _DIVISIONS or (path.tag == "td" and bool(path.children))
+
+
 def _is_title(path: TagPath, weights: dict[TagPath, float]) -> bool:
     """A top heading outside the margins, or in the header of the article itself."""
     if path.tag != "h1":
