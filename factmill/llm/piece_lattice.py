@@ -66,7 +66,7 @@ class PieceLattice:
                 previous = last_piece[end - 1 - size, word]
                 joins = ~self._merges.stay_apart(previous, pieces[size, word])
                 totals[size[joins], word[joins]] = -np.inf
-            choice = totals.argmax(axis=0)
+            choice = len(totals) - 1 - totals[::-1].argmax(axis=0)
             best[end], last_piece[end] = totals[choice, words], pieces[choice, words]
             back[end] = end - 1 - choice
 

@@ -118,10 +118,11 @@ class PieceEncoder(WordEncoder):
 class PieceDecoder:
     def __init__(self, model: ModelProto):
         self._size, self._unknown = len(model.pieces), _ids_of(model, _Kind.UNKNOWN)[0]
-        self._is_control = np.array([piece.type == _Kind.CONTROL for piece in model.pieces])
         rules = model.normalizer_spec
+        blank = SPACE_MARK if rules.remove_extra_whitespaces else None
+        self._speaks = np.array([p.type != _Kind.CONTROL and p.piece != blank for p in model.pieces])
         added = SPACE_MARK * (rules.add_dummy_prefix or rules.remove_extra_whitespaces)
-        # Every piece as it is spelled within a text, and then as the first piece of a text.
+        # Every piece as it is spelled within a text, and then at the beginning of one.
         self._spellings = pa.array(
             [_spelling(model, piece, prefix) for prefix in ("", added) for piece in model.pieces],
             pa.large_binary(),
@@ -131,9 +132,10 @@ class PieceDecoder:
         ids = Ragged.of_lists(id_lists)
         is_known = (ids.values >= 0) & (ids.values < self._size)
         pieces = np.where(is_known, ids.values, self._unknown).astype(np.int32)
-        spoken = np.append(np.flatnonzero(~self._is_control[pieces]), len(pieces))
+        spoken = np.append(np.flatnonzero(self._speaks[pieces]), len(pieces))
         firsts = spoken[np.searchsorted(spoken, ids.offsets[:-1])]
-        pieces[firsts[firsts < ids.offsets[1:]]] += self._size
+        for start, end in zip(ids.offsets, np.minimum(firsts + 1, ids.offsets[1:])):
+            pieces[start:end] += self._size
         content, offsets = Ragged.of_bytes(self._spellings.take(pieces))
         texts = Ragged(content, offsets[ids.offsets]).rows()
         return pa.array([str(text, "utf-8", "replace") for text in texts], pa.string())
