@@ -68,30 +68,36 @@ class TagPath:
     children: dict[tuple, TagPath] = field(default_factory=dict)
 
 
-class Block(NamedTuple):
-    """``holder`` numbers the element around the block's own, and tells repeated wrappers apart."""
+@dataclass(eq=False, slots=True)
+class Element:
+    """One element that holds blocks."""
+
+    path: TagPath
+    parent: Element | None = None
+
 
+class Block(NamedTuple):
     text: str
     link_chars: int
-    path: TagPath
-    holder: int
+    element: Element
+
+    @property
+    def path(self) -> TagPath:
+        return self.element.path
+
 
+class _Open(NamedTuple):
+    """An open tag, with the innermost element that holds blocks."""
 
-class _Element(NamedTuple):
     tag: str
-    path: TagPath
-    number: int
-    holder: int
+    element: Element
     is_unseen: bool
     is_link: bool
 
 
-def read_blocks(html: str) -> tuple[list[Block], list[TagPath]]:
-    """The visible blocks in page order, and all paths with parents before their children.
-
-    Character references are decoded, and white space in a block becomes single spaces.
-    """
-    page, position = _Page(), 0
+def read_page(html: str) -> Page:
+    """Character references are decoded, and white space in a block becomes single spaces."""
+    page, position = Page(), 0
     while markup := _MARKUP.search(html, position):
         if markup.start() > position:
             page.add_text(html[position : markup.start()])
@@ -111,17 +117,20 @@ def read_blocks(html: str) -> tuple[list[Block], list[TagPath]]:
             page.open(tag, attributes)
     page.add_text(html[position:])
     page.end_block(at_end=True)
-    return page.blocks, page.paths
+    return page
+
 
+class Page:
+    """The visible blocks, the elements and the paths, each in page order, parents first."""
 
-class _Page:
     def __init__(self) -> None:
         self.blocks: list[Block] = []
         self.paths = [TagPath("body")]
-        self._stack = [_Element("body", self.paths[0], 0, 0, False, False)]
+        self.elements = [Element(self.paths[0])]
+        self._stack = [_Open("body", self.elements[0], False, False)]
         self._open: Counter[str] = Counter()
         self._parts: list[str] = []
-        self._link_chars = self._elements = 0
+        self._link_chars = 0
 
     def add_text(self, raw: str) -> None:
         if not self._stack[-1].is_unseen:
@@ -133,27 +142,25 @@ class _Page:
         if self._parts and (at_end or not inner.is_unseen):
             if text := " ".join("".join(self._parts).split()):
                 links = min(self._link_chars, len(text))
-                self.blocks.append(Block(text, links, inner.path, inner.holder))
+                self.blocks.append(Block(text, links, inner.element))
             self._parts, self._link_chars = [], 0
 
     def open(self, tag: str, attributes: str) -> None:
         style, is_margin, is_hidden, is_link = _read_attributes(attributes)
         if tag in _BLOCKS:
             self.end_block()
-            while (inner := self._stack[-1].path.tag) == "p" or inner in _ENDS.get(tag, ()):
+            while (inner := self._stack[-1].element.path.tag) in ("p", *_ENDS.get(tag, ())):
                 if self._stack[-1].tag in _UNSEEN:
                     break
                 self.close(inner)
         elif tag == "a":
             self.close(tag)
-        outer = self._stack[-1]
-        path, number, holder = outer.path, outer.number, outer.holder
+        _, element, is_unseen, in_link = self._stack[-1]
         if tag in _BLOCKS:
-            is_margin = is_margin or tag in _MARGIN_TAGS
-            self._elements += 1
-            path, number, holder = self._step(path, tag, style, is_margin), self._elements, number
-        is_unseen = outer.is_unseen or is_hidden or tag in _UNSEEN
-        self._stack.append(_Element(tag, path, number, holder, is_unseen, outer.is_link or is_link))
+            path = self._step(element.path, tag, style, is_margin or tag in _MARGIN_TAGS)
+            self.elements.append(element := Element(path, element))
+        is_unseen = is_unseen or is_hidden or tag in _UNSEEN
+        self._stack.append(_Open(tag, element, is_unseen, in_link or is_link))
         self._open[tag] += 1
 
     def close(self, tag: str) -> None:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from factmill.llm.frames import per_text, text_of
-from factmill.llm.html_blocks import Block, TagPath, read_blocks
+from factmill.llm.html_blocks import Block, Element, Page, TagPath, read_page
 
 THRESHOLD = 0.4
 
@@ -28,6 +28,7 @@ _DIVISIONS = frozenset("address article center details div fieldset main".split(
 _UPWARD, _INWARD = 0.5, 0.3
 _DECLARED_CONTENT_GAIN = 8.0
 _TITLE_REACH = 4
+_MAX_LINK_SHARE = 0.7
 
 
 @dataclass(slots=True)
@@ -38,7 +39,7 @@ class _Totals:
     chars: int = 0
     link_chars: int = 0
     punctuation: int = 0
-    holders: set[int] = field(default_factory=set)
+    holders: set[Element | None] = field(default_factory=set)
 
     @property
     def unlinked(self) -> float:
@@ -68,24 +69,29 @@ def extract_main_text(
 
 
 def main_text(html: str, threshold: float = THRESHOLD) -> str:
-    blocks, paths = read_blocks(html)
-    totals = _add_up(blocks)
-    weights = _weights(paths, totals)
+    page = read_page(html)
+    totals = _add_up(page.blocks)
+    weights = _weights(page.paths, totals)
     fused = {path: total.fused() * weights[path] for path, total in totals.items()}
     best = max(fused, key=fused.get, default=None)
     if best is None or not fused[best]:
         return ""
-    smoothed = _smoothed(paths, fused, best)
+    smoothed = _smoothed(page.paths, fused, best)
     selected = {
         path
         for path, total in totals.items()
         if weights[path]
         and (path is best or smoothed[path] * total.unlinked >= threshold * fused[best])
     }
-    first = next(place for place, block in enumerate(blocks) if block.path in selected)
-    content = [block for block in blocks if block.path in selected]
-    if all(block.path.tag != "h1" for block in content):
-        above = blocks[max(0, first - _TITLE_REACH) : first]
+    places = [
+        place
+        for place, block in enumerate(page.blocks)
+        if block.path in selected and not _is_link_item(block)
+    ]
+    places = _without_strays(page, places, best, threshold)
+    content = [page.blocks[place] for place in places]
+    if places and all(block.path.tag != "h1" for block in content):
+        above = page.blocks[max(0, places[0] - _TITLE_REACH) : places[0]]
         content[:0] = [block for block in above if _is_title(block.path, weights)][-1:]
     return "\n".join(block.text for block in content)
 
@@ -96,13 +102,13 @@ def _main_texts(pages: pa.Array, threshold: float) -> pa.Array:
 
 def _add_up(blocks: list[Block]) -> dict[TagPath, _Totals]:
     totals: dict[TagPath, _Totals] = defaultdict(_Totals)
-    for text, link_chars, path, holder in blocks:
-        total = totals[path]
+    for text, link_chars, element in blocks:
+        total = totals[element.path]
         total.blocks += 1
         total.chars += len(text) - link_chars
         total.link_chars += link_chars
         total.punctuation += sum(map(text.count, _PUNCTUATION))
-        total.holders.add(holder)
+        total.holders.add(element.parent)
     return dict(totals)
 
 
@@ -155,6 +161,34 @@ def _smoothed(
     return held
 
 
+def _without_strays(page: Page, places: list[int], best: TagPath, threshold: float) -> list[int]:
+    """Without classes, a notice or footer may sit in a container with the article's very path.
+
+    Such containers are cut from both ends if they hold little beside the fullest one. That does not
+    apply where each holds a single paragraph.
+    """
+    home: dict[Element | None, Element | None] = {None: None}
+    for element in page.elements:
+        home[element] = element if element.path is best.parent else home[element.parent]
+    lengths = defaultdict(list)
+    for block in page.blocks:
+        if block.path is best:
+            lengths[home[block.element]].append(len(block.text))
+    fullest = max(lengths.values(), key=sum)
+    if not best.parent or not _encloses(best.parent) or len(fullest) == 1:
+        return places
+    enough = threshold * sum(fullest)
+    full = {None, *(element for element, own in lengths.items() if sum(own) >= enough)}
+    anchors = [place for place in places if home[page.blocks[place].element] in full]
+    return [place for place in places if anchors and anchors[0] <= place <= anchors[-1]]
+
+
+def _is_link_item(block: Block) -> bool:
+    """A menu entry or teaser, whatever its path. A linked paragraph or heading is not one."""
+    is_item = block.path.tag in ("li", "div", "td", "body")
+    return is_item and block.link_chars > _MAX_LINK_SHARE * len(block.text)
+
+
 def _encloses(path: TagPath) -> bool:
     """A division, or a table cell that holds blocks and so serves the layout."""
     return path.tag in _DIVISIONS or (path.tag == "td" and bool(path.children))
