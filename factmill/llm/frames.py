@@ -88,7 +88,10 @@ def sample_per_class(labels: DataFrame, size: int) -> DataFrame:
 
 
 def constant_array(values: Sequence, data_type: str) -> Column:
-    """A long array literal, sent to the JVM in one call and folded into a constant there."""
+    """A long array, sent to the JVM in one call and folded into a constant there.
+
+    Keep it out of lambdas: on a table made from local rows Spark evaluates before it folds.
+    """
     return F.from_json(F.lit(json.dumps(values, separators=(",", ":"))), data_type)
 
 

@@ -11,11 +11,12 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factmill.functions.expressions import all_of, quoted
-from factmill.llm.frames import constant_array, text_of, unused_name
+from factmill.llm.frames import text_of, unused_name
 
 SYMBOLS = "#*$%&|<>"
 
@@ -48,7 +49,7 @@ class QualityModel:
 
     def score(self, hashes: Column) -> Column:
         """The mean log ratio of the n-grams of a text, given as token hashes; 0 if it has none."""
-        ratios, mask = constant_array(self.log_ratios, "array<long>"), len(self.log_ratios) - 1
+        ratios, mask = F.lit(np.array(self.log_ratios, np.int64)), len(self.log_ratios) - 1
         ngrams = F.concat(hashes, F.zip_with(hashes, _after(hashes, 1), _pair_hash))
         each = F.transform(ngrams, lambda ngram: ratios[ngram.bitwiseAND(mask)])
         total = F.aggregate(each, F.lit(0).cast("long"), lambda so_far, ratio: so_far + ratio)
