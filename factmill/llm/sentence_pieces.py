@@ -10,7 +10,6 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
@@ -120,7 +119,9 @@ class PieceDecoder:
         self._size, self._unknown = len(model.pieces), _ids_of(model, _Kind.UNKNOWN)[0]
         rules = model.normalizer_spec
         blank = SPACE_MARK if rules.remove_extra_whitespaces else None
-        self._speaks = np.array([p.type != _Kind.CONTROL and p.piece != blank for p in model.pieces])
+        self._speaks = np.array(
+            [piece.type != _Kind.CONTROL and piece.piece != blank for piece in model.pieces]
+        )
         added = SPACE_MARK * (rules.add_dummy_prefix or rules.remove_extra_whitespaces)
         # Every piece as it is spelled within a text, and then at the beginning of one.
         self._spellings = pa.array(
