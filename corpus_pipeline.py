@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factmill.llm import personal_data, quality, queries, simhash, toxicity
-from factmill.sources.scratch import stage
+from factmill.sources.scratch import fresh_path, stage, staging_scope
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,9 +54,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``; each is written to the shared folder and read again."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, writing each to the shared folder and reading it again.
+
+    The pieces go to the new folder ``output``, by default in the shared folder as well. Once they
+    are written, the tables in between are removed.
+    """
     docs = queries.read_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
-    return docs
+    output = output or fresh_path(spark, "packed")
+    *earlier, last = (apply for _, apply in STAGES)
+    with staging_scope():
+        for apply in earlier:
+            docs = stage(apply(spark, docs, sf_dir))
+        last(spark, docs, sf_dir).write.parquet(output)
+    return spark.read.parquet(output)
