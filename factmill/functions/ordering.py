@@ -18,6 +18,8 @@ _TERM = re.compile(
     re.IGNORECASE | re.DOTALL,
 )
 _HEX_DIGITS = "0123456789ABCDEF"
+# Spark rounds a decimal to this many digits when it negates it, so wider ones go in two parts.
+_NEGATED_DIGITS = 34
 
 
 @dataclass(frozen=True, eq=False)
@@ -41,17 +43,21 @@ class Term:
 Ordering = str | Sequence[str | Term]
 
 
-def order_terms(ordering: Ordering) -> list[Term]:
+def order_terms(ordering: Ordering, *, null_is_largest: bool = True) -> list[Term]:
     """Read the direction of each term; ``F.expr("x desc")`` would take ``desc`` for an alias."""
-    return [term if isinstance(term, Term) else _read_term(term) for term in split_list(ordering)]
+    return [
+        term if isinstance(term, Term) else _read_term(term, null_is_largest)
+        for term in split_list(ordering)
+    ]
 
 
-def _read_term(text: str) -> Term:
+def _read_term(text: str, null_is_largest: bool) -> Term:
     match = _TERM.fullmatch(text.strip())
     if not match:
         raise RecipeError("an ordering has an empty term")
     descending = (match["direction"] or "").lower() == "desc"
-    nulls_first = match["nulls"].lower() == "first" if match["nulls"] else descending
+    by_default = descending == null_is_largest
+    nulls_first = match["nulls"].lower() == "first" if match["nulls"] else by_default
     return Term(match["value"], descending, nulls_first)
 
 
@@ -78,6 +84,9 @@ def _mirrored(value: Column, data_type: T.DataType) -> list[Column]:
             return [F.bitwise_not(value)]
         case T.FloatType() | T.DoubleType():
             return [F.when(value.isNotNull(), ~F.isnan(value)), -value]
+        case T.DecimalType() if data_type.precision > _NEGATED_DIGITS:
+            unit = F.lit(f"1E{data_type.precision - data_type.scale - 18}").cast(data_type)
+            return [F.bitwise_not(F.call_function("div", value, unit)), -(value % unit)]
         case T.DecimalType() | T.DayTimeIntervalType() | T.YearMonthIntervalType():
             return [-value]
         case T.BooleanType():

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from factmill.functions.expressions import EXACT_NUMBER, quoted
@@ -50,6 +51,10 @@ def _converted(field: T.StructField, float_type: str, wall_clock: bool) -> str:
     return column
 
 
+def is_time(data_type: T.DataType) -> bool:
+    return isinstance(data_type, (T.DateType, T.TimestampType, T.TimestampNTZType))
+
+
 def is_orderable(data_type: T.DataType) -> bool:
     """Whether Spark can sort by, and take the maximum of, values of this type."""
     match data_type:
@@ -58,3 +63,22 @@ def is_orderable(data_type: T.DataType) -> bool:
         case T.StructType():
             return all(is_orderable(field.dataType) for field in data_type)
     return not isinstance(data_type, (T.MapType, T.VariantType, T.CalendarIntervalType))
+
+
+def add_exactly(left: Column, right: Column, data_type: T.DataType) -> Column:
+    """The sum of two values of ``data_type``, with all the range and scale of that type.
+
+    Spark makes room for the carry of 38-digit decimals by dropping a decimal place. So those are
+    added in a narrower type if they fit in it, and otherwise as whole numbers of their last place.
+    """
+    if not isinstance(data_type, T.DecimalType) or data_type.precision < 38:
+        return left + right
+    scale = data_type.scale
+    units = [F.translate(F.format_number(x, scale), ",.", "") for x in (left, right)]
+    total = units[0].cast("decimal(38,0)") + units[1].cast("decimal(38,0)")
+    in_units = F.concat(total.cast("string"), F.lit(f"E-{scale}")).cast(data_type)
+    if scale == 38:
+        return in_units
+    narrower = T.DecimalType(37, scale)
+    added = F.coalesce(left.try_cast(narrower) + right.try_cast(narrower), in_units)
+    return F.when(left.isNotNull() & right.isNotNull(), added)

@@ -58,6 +58,9 @@ def test_null_is_largest_unless_the_term_says_otherwise():
         ("bigint", [-(2**63), -1, 0, 2**63 - 1]),
         ("double", [float("-inf"), -1.5, 0.0, float("inf"), float("nan")]),
         ("decimal(38,10)", [Decimal("-1e-10"), Decimal(0), Decimal("9" * 28)]),
+        ("decimal(38,10)", [Decimal(f"{sign}1{'0' * 36}{n}e-10") for sign in "+-" for n in "213"]),
+        ("decimal(38,0)", [Decimal(f"{sign}{'9' * 37}{n}") for sign in "+-" for n in (8, 7, 9)]),
+        ("decimal(38,38)", [Decimal(f"{sign}0.{'9' * 37}{n}") for sign in "+-" for n in (8, 7, 9)]),
         ("string", ["", "a", "a ", "ab", "b", "ｚ", "\U0001d433"]),
         ("boolean", [False, True]),
         ("date", [dt.date(1969, 12, 31), dt.date(2020, 1, 1)]),
