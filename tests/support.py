@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from factmill.jobs.workspace import RAW_SCHEMAS
+
+_RECORDINGS = "recording_id bigint, call_id string, recorded_at timestamp"
+
 
 def table(spark: SparkSession, schema: str, rows: Iterable[Sequence] = ()) -> DataFrame:
     """A DataFrame of the given tuples. Times without a zone are taken as UTC."""
@@ -20,6 +26,23 @@ def table(spark: SparkSession, schema: str, rows: Iterable[Sequence] = ()) -> Da
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
+def write_raw_tables(folder: Path, **rows: Iterable[Sequence]) -> str:
+    """Write every raw table, empty unless given. Values left off the end of a row are null."""
+    for name, schema in (RAW_SCHEMAS | {"call_recordings": _RECORDINGS}).items():
+        fields = to_arrow_schema(T.StructType.fromDDL(schema))
+        records = [dict(zip(fields.names, row)) for row in rows.get(name, ())]
+        pq.write_table(pa.Table.from_pylist(records, fields), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def instant(text: str) -> dt.datetime:
+    return dt.datetime.fromisoformat(text).replace(tzinfo=dt.timezone.utc)
+
+
+def epoch(text: str) -> int:
+    return int(instant(text).timestamp())
+
+
 def tuples(rows: DataFrame | pa.Table | Iterable[Sequence], *columns: str) -> list[tuple]:
     """The rows as tuples, sorted with nulls first. Floats take no part in the order."""
     if isinstance(rows, DataFrame):
