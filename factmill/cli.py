@@ -46,7 +46,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
             print(f"rows of {fact_id} that would bear run id {run.id}:")
             _show(written_by(draft.read(fact_id), run.id), options)
         return
-    for step in runner.run_all(recipes, run, resume=options.resume, audit=True):
+    for step in runner.run_all(recipes, run, resume=options.resume, audit=True, fuse=options.fuse):
         counts = ", ".join(f"run {row.run_id}: {row.count_records}" for row in step.run_counts)
         outcome = "skipped" if step.skipped else "done"
         print(f"{step.recipe}: {outcome}; rows of {step.fact_id} by {counts or 'run: none'}")
@@ -133,6 +133,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--start", type=dt.date.fromisoformat, default=Run.start, help="first day")
     run.add_argument("--end", type=dt.date.fromisoformat, default=Run.end, help="day after last")
     run.add_argument("--dry-run", action="store_true", help="show the outcome without storing it")
+    run.add_argument("--fuse", action="store_true", help="write neighbouring blends back at once")
     run.add_argument("--resume", action="store_true", help="skip what a stopped attempt committed")
     preview.add_argument("table")
     preview.add_argument("--query", help="Spark SQL that selects from the table")

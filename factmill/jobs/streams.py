@@ -14,24 +14,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from factmill.jobs.workspace import RAW_SCHEMAS, YEAR_2020, recipe, recipe_document
-from factmill.model import RUN_ID, Fact, Keyed, Run
+from factmill.jobs.workspace import (
+    RAW_SCHEMAS,
+    YEAR_2020,
+    outcome_amounts_recipe,
+    recipe,
+    recipe_document,
+)
+from factmill.model import RUN_ID, Keyed, Run
+from factmill.operators.active_days import day_range, days_around
 from factmill.operators.blend_join import blend_join
 from factmill.operators.blend_window import blend_window
 from factmill.operators.changes import Upsert, with_keys
 from factmill.operators.dedup import dedup_max, dedup_preferred
 from factmill.operators.lookup_join import lookup_join
 from factmill.operators.rollup import chop_rollup, groups_of
-from factmill.operators.stamps import written_by
 from factmill.plans.runner import Runner
 from factmill.session import together
 from factmill.sources.scratch import stage, stage_all
-from factmill.streaming.merging import Revision, days_around, revise
+from factmill.streaming.merging import Revision, revise
 from factmill.streaming.runs import Feed, run_per_batch
 
 _CALL_KEY = ["call_id"]
-_CALL_DAY = "date(time_call_start)"
-_DISPOSITION_DAY = "date(time_disposition_made)"
+_CALL_TIME, _DISPOSITION_TIME = "time_call_start", "time_disposition_made"
+_CALL_DAY, _DISPOSITION_DAY = f"date({_CALL_TIME})", f"date({_DISPOSITION_TIME})"
 
 
 def landing_feed(
@@ -99,12 +105,12 @@ def _advance_agent_calls(runner: Runner, run: Run) -> None:
         runner.spark, lambda step: step(runner, run), [_revise_calls, _merge_dispositions]
     )
     days = stage(_touched_days("agent_id", calls, new_dispositions, _DISPOSITION_DAY).distinct())
-    dispositions = store.fact("dispositions")
+    span, dispositions = day_range(days, "day"), store.fact("dispositions")
     their_calls, their_dispositions = stage_all(
-        _on_agent_days(calls.revised_fact(), _CALL_DAY, days),
-        _on_agent_days(dispositions.rows, _DISPOSITION_DAY, days),
+        _on_agent_days(calls.revised_days(_CALL_TIME, span), _CALL_DAY, days),
+        _on_agent_days(dispositions.on_days(_DISPOSITION_TIME, span), _DISPOSITION_DAY, days),
     )
-    source = dispositions._replace(rows=their_dispositions)
+    source = Keyed(their_dispositions, dispositions.key)
     flagged = _blend_afresh(their_calls, source, "blend_dispositions", run)
     summary = chop_rollup(flagged, rollup.rule, run.id)
     vacated = groups_of(calls.before, rollup.rule)
@@ -136,25 +142,21 @@ def _advance_enriched_calls(runner: Runner, run: Run) -> None:
     )
     distances = [_distance("agent_id"), _distance("customer_id")]
     dispositions, outcomes = runner.store.fact("dispositions"), runner.store.fact("outcomes")
+    span = day_range(agent_days.select("day").union(customer_days.select("day")), "day")
+    nearby = calls.revised_days(_CALL_TIME, span).withColumn("day", F.expr(_CALL_DAY))
+    for entity, days in (("agent_id", agent_days), ("customer_id", customer_days)):
+        nearby = lookup_join(nearby, days, [entity, "day"], "left", spread_by=_CALL_KEY)
     nearby, their_dispositions, their_outcomes = stage_all(
-        all_calls.withColumn("day", F.expr(_CALL_DAY))
-        .join(agent_days, ["agent_id", "day"], "left")
-        .join(customer_days, ["customer_id", "day"], "left")
-        .dropna(how="all", subset=distances)
-        .select(*all_calls.columns, *distances),
-        _on_agent_days(dispositions.rows, _DISPOSITION_DAY, agent_days),
+        nearby.dropna(how="all", subset=distances).drop("day"),
+        _on_agent_days(dispositions.on_days(_DISPOSITION_TIME, span), _DISPOSITION_DAY, agent_days),
         with_keys(outcomes.rows, customer_days, ["customer_id"]),
     )
-    refreshed = _refresh_blends(
-        nearby,
-        dispositions._replace(rows=their_dispositions),
-        outcomes._replace(rows=their_outcomes),
-        run,
-    )
+    sources = Keyed(their_dispositions, dispositions.key), Keyed(their_outcomes, outcomes.key)
+    refreshed = _refresh_blends(nearby, *sources, run)
     runner.store.commit(replace(calls.change, rows=refreshed.drop(*distances)))
 
 
-def _refresh_blends(nearby: DataFrame, dispositions: Fact, outcomes: Fact, run: Run) -> DataFrame:
+def _refresh_blends(nearby: DataFrame, dispositions: Keyed, outcomes: Keyed, run: Run) -> DataFrame:
     """The nearby calls that are new, or whose blended columns come out differently now."""
     neighbours = recipe("blend_neighbour_calls").rule
     entity_of = {
@@ -178,7 +180,7 @@ def _refresh_blends(nearby: DataFrame, dispositions: Fact, outcomes: Fact, run:
     return calls.withColumns(trusted).where(" or ".join(changed)).drop("_old")
 
 
-def _blend_afresh(calls: DataFrame, source: Fact, blend: str, run: Run) -> DataFrame:
+def _blend_afresh(calls: DataFrame, source: Keyed, blend: str, run: Run) -> DataFrame:
     return blend_join(Keyed(calls, _CALL_KEY), source, recipe(blend, scope="full").rule, run.id)
 
 
@@ -200,11 +202,8 @@ def _merge_outcomes(runner: Runner, run: Run) -> DataFrame:
     A sum of distinct amounts cannot be continued from the sum alone, so the amounts are kept in a
     fact of their own and the touched days are added up again.
     """
-    distinct = {"grouping_key": "customer_id, amount, date_outcome"}
-    amounts = recipe_document("collect_outcomes", coarsening=None, deduplication=distinct)
-    amounts["target_fact"].update(id="outcome_amounts", entity="customer_id, amount")
-    runner.run_all([amounts, recipe("rollup_outcome_amounts")], run)
-    return written_by(runner.store.read("outcomes"), run.id)
+    runner.run_all([outcome_amounts_recipe(), recipe("rollup_outcome_amounts")], run)
+    return runner.store.fact("outcomes").written_by(run.id)
 
 
 def _touched_days(entity: str, calls: Revision, news: DataFrame, day: str) -> DataFrame:

@@ -23,6 +23,9 @@ MID_YEAR = dt.date(2020, 7, 1)
 
 RECIPES = Path(__file__).resolve().parent / "recipes"
 DAILY_FLOW = f"file://{RECIPES / 'daily_flow'}"
+AGENT_TRACK_RECORD = f"file://{RECIPES / 'agent_track_record'}"
+CUSTOMER_MONTHS = f"file://{RECIPES / 'customer_months'}"
+RECORDINGS_BY_TIME = f"file://{RECIPES / 'recordings_by_time'}"
 
 RAW_SCHEMAS = {
     "calltable": "call_id string, call_start_epoch bigint, call_duration int, customer_id string,"
@@ -74,6 +77,14 @@ def recipes(*names: str) -> list[Recipe]:
     return [recipe(name) for name in names]
 
 
+def outcome_amounts_recipe() -> dict:
+    """Collects the distinct amounts behind ``outcomes``, which its sums alone do not tell."""
+    distinct = {"grouping_key": "customer_id, amount, date_outcome"}
+    amounts = recipe_document("collect_outcomes", coarsening=None, deduplication=distinct)
+    amounts["target_fact"].update(id="outcome_amounts", entity="customer_id, amount")
+    return amounts
+
+
 def new_runner(spark: SparkSession, data_dir: str, namespace: str | None = None) -> Runner:
     """A runner on the raw tables. By default its namespace is a new one in the shared folder."""
     return Runner(spark, namespace or fresh_path(spark, "facts"), raw_tables(spark, data_dir))

@@ -8,9 +8,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from factmill.errors import RecipeError
+from factmill.functions.expressions import quoted
 
 RUN_ID = "run_id"
 ROW_ID = "row_id"
@@ -61,22 +63,96 @@ class FactSpec:
         return [*self.entity, self.date, *([self.expire] if self.expire else [])]
 
 
-class Fact(NamedTuple):
-    """The rows of a fact together with its description."""
+class Days(NamedTuple):
+    """An inclusive range of days, counted from 1970. It is empty if an end is None."""
+
+    first: int | None
+    last: int | None
+
+    def hold(self, time: Column) -> Column:
+        """Whether a date or timestamp falls on one of the days, in a form that reaches the scan."""
+        if None in self:
+            return F.lit(False)
+        start, end = (F.date_from_unix_date(F.lit(day)) for day in (self.first, self.last + 1))
+        return (time >= start) & (time < end)
+
+
+class Keyed:
+    """Any rows with the columns that identify them, for blending what is not a fact.
+
+    The methods select from the rows. A stored fact answers them from fewer of its files.
+    """
+
+    def __init__(self, rows: DataFrame | None, key: Sequence[str]):
+        self._rows, self.key = rows, list(key)
 
-    spec: FactSpec
-    rows: DataFrame
+    @staticmethod
+    def of(rows: Keyed | DataFrame) -> Keyed:
+        """For operators that take plain rows as well, because they need no key."""
+        return rows if isinstance(rows, Keyed) else Keyed(rows, ())
 
     @property
-    def key(self) -> list[str]:
-        return self.spec.key
+    def rows(self) -> DataFrame:
+        return self._rows
+
+    @property
+    def columns(self) -> list[str]:
+        return self.rows.columns
+
+    def without_rows(self) -> DataFrame:
+        """Just the columns, for working out the types of expressions."""
+        return self.rows.limit(0)
+
+    def written_by(self, run_id: int) -> DataFrame:
+        """The rows that exactly this run wrote last. Rows of a skipped run are not caught up."""
+        return self.rows.where(F.col(RUN_ID) == run_id)
+
+    def wholly_written_by(self, run_id: int) -> bool:
+        """Whether the run wrote every row, so that working out what it touched is wasted effort."""
+        return self.rows.where(F.col(RUN_ID) != run_id).isEmpty()
+
+    def displaced_by(self, run_id: int) -> DataFrame | None:
+        """The former versions of the rows that the run changed or removed, if any are known."""
+        return None
+
+    def on_days(self, column: str, days: Days) -> DataFrame:
+        """The rows whose date or timestamp ``column`` falls on one of the days."""
+        return self.rows.where(days.hold(F.col(quoted(column))))
+
+
+class Fact(Keyed):
+    """The rows of a fact together with its description."""
+
+    def __init__(self, spec: FactSpec, rows: DataFrame | None):
+        super().__init__(rows, spec.key)
+        self.spec = spec
+
+    def changed_to(self, rows: DataFrame) -> Fact:
+        """The fact as it would be with these rows, still knowing what it was before."""
+        return _ChangedFact(self, rows)
+
+
+class _ChangedFact(Fact):
+    def __init__(self, before: Fact, rows: DataFrame):
+        super().__init__(before.spec, rows)
+        self._before = before
+
+    def changed_to(self, rows: DataFrame) -> Fact:
+        return _ChangedFact(self._before, rows)
 
+    def displaced_by(self, run_id: int) -> DataFrame:
+        displaced = former_versions(self._before.rows, self.rows, self.key, run_id)
+        if (earlier := self._before.displaced_by(run_id)) is None:
+            return displaced
+        return displaced.unionByName(earlier)
 
-class Keyed(NamedTuple):
-    """Any rows with the columns that identify them, for blending what is not a fact."""
 
-    rows: DataFrame
-    key: Sequence[str]
+def former_versions(
+    before: DataFrame, after: DataFrame, key: Sequence[str], run_id: int
+) -> DataFrame:
+    """The rows ``before`` that are gone ``after``, or that bear the run's stamp there."""
+    untouched = after.where(F.col(RUN_ID) != run_id).select(*map(quoted, key))
+    return before.join(untouched, list(key), "left_anti").select(*map(quoted, before.columns))
 
 
 def check_fact_id(fact_id: str) -> str:

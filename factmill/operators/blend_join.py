@@ -21,14 +21,16 @@ from factmill.functions.expressions import (
     one_of,
     quoted,
 )
+from factmill.functions.sql_text import tables_mentioned
 from factmill.functions.types import normalize_types
-from factmill.model import Fact, Keyed
-from factmill.operators.changes import require_writable, update_columns
+from factmill.model import Keyed
+from factmill.operators.changes import differing_rows, require_writable, update_columns
 from factmill.operators.columns import keep_mentioned, project
 from factmill.operators.dedup import maximum_of
 from factmill.operators.lookup_join import lookup_join
 from factmill.operators.pairing import AsOf, ByKey, InRange, Pairing, Side
-from factmill.operators.stamps import SCOPES, wholly_written_by, written_by
+from factmill.operators.plain_conditions import PlainConditions
+from factmill.operators.stamps import SCOPES
 from factmill.sources.scratch import stage
 
 MAPPINGS = ("all", "best")
@@ -56,7 +58,8 @@ class JoinRule:
 
     With ``scope="delta"`` only targets that are candidates of a current-run source row take part.
     All source rows are assigned among those alone, and the rest keep their values, so an old source
-    row can end up credited twice. With ``scope="full"`` every target is cleared and recomputed.
+    row can end up credited twice. ``only_changes`` also leaves alone, stamp included, the targets
+    whose values come out the same. With ``scope="full"`` every target is cleared and recomputed.
 
     ``target_grain`` names the few expressions through which the rule looks at a target. Targets
     that agree in them are matched once, and ``t`` then has just those columns.
@@ -72,6 +75,7 @@ class JoinRule:
     pairing: Pairing = ByKey()
     target_grain: NamedList = ()
     scope: str = "delta"
+    only_changes: bool = False
     float_type: str = EXACT_NUMBER
 
     def __post_init__(self):
@@ -83,8 +87,15 @@ class JoinRule:
             raise RecipeError("a blend needs at least one matched expression")
         if self.choice == "collapse" and not named_list(self.aggregations):
             raise RecipeError("collapsing sources needs at least one aggregation")
-        if (self.ranks_targets or self.choice == "best") and not self.preferences:
+        if self.only_changes and (self.scope == "full" or self.target_grain):
+            raise RecipeError("only_changes needs the delta scope and no target grain")
+        if (self.ranks_targets or self.ranks_sources) and not self.preferences:
             raise RecipeError("choosing the best match needs at least one preference")
+        if isinstance(self.pairing, AsOf) and self.preferences and not self.ranks_sources:
+            raise RecipeError(
+                "an as-of blend picks the nearest row and then goes by `prefer`, "
+                "so these preferences would decide nothing"
+            )
         if self.target_grain and self.mapping == "best":
             raise RecipeError("a target grain merges targets, so no source can pick the best one")
         if isinstance(self.pairing, AsOf) and self.conditions:
@@ -111,13 +122,16 @@ class JoinRule:
         """Whether a source row still has to pick among its pairs."""
         return self.mapping == "best" and not self.has_one_pair_per("source")
 
+    @property
+    def ranks_sources(self) -> bool:
+        """Whether a target still has to pick among the source rows that it receives."""
+        return self.choice == "best" and not self.has_one_pair_per("target")
+
     def has_one_pair_per(self, side: str) -> bool:
         return isinstance(self.pairing, AsOf) and self.pairing.chooser == side
 
 
-def blend_join(
-    target: Fact | Keyed, source: Fact | Keyed, rule: JoinRule, run_id: int = 0
-) -> DataFrame:
+def blend_join(target: Keyed, source: Keyed, rule: JoinRule, run_id: int = 0) -> DataFrame:
     """The target with the blended columns. No target row is ever added or removed.
 
     Both inputs are read more than once, so they should be stored or staged.
@@ -132,9 +146,7 @@ def blend_join(
     return blended.drop(_PROFILE)
 
 
-def join_patch(
-    target: Fact | Keyed, source: Fact | Keyed, rule: JoinRule, run_id: int = 0
-) -> DataFrame:
+def join_patch(target: Keyed, source: Keyed, rule: JoinRule, run_id: int = 0) -> DataFrame:
     """The key and the blended columns of just the targets that receive a source row."""
     values = _blended_values(target, source, rule, run_id)
     if not rule.target_grain:
@@ -143,27 +155,53 @@ def join_patch(
     return lookup_join(matched, values, [_PROFILE], spread_by=target.key).drop(_PROFILE)
 
 
-def affected_targets(
-    target: Fact | Keyed, source: Fact | Keyed, rule: JoinRule, run_id: int = 0
-) -> DataFrame:
+def affected_targets(target: Keyed, source: Keyed, rule: JoinRule, run_id: int = 0) -> DataFrame:
     """The target rows that are a candidate for a source row written by this run."""
-    news = Side("s", written_by(source.rows, run_id), source.key)
+    news = Side("s", source.written_by(run_id), source.key)
+    rule = _with_best_pairing(rule, target, source)
     return rule.pairing.reached(Side("t", target.rows, target.key), news, all_of(rule.conditions))
 
 
-def _blended_values(
-    target: Fact | Keyed, source: Fact | Keyed, rule: JoinRule, run_id: int
-) -> DataFrame:
+def _with_best_pairing(rule: JoinRule, target: Keyed, source: Keyed) -> JoinRule:
+    """The same rule, with plain conditions read as a pairing that forms fewer pairs if possible."""
+    carried = [entry.expression for entry in named_list(rule.payload)]
+    carried += rule.preferences if rule.choice == "best" else []
+    columns = {"t": target.columns, "s": source.columns}
+    needs_every_candidate = (rule.mapping, rule.carry) == ("best", "maxima") and any(
+        "t" in tables_mentioned(expression, columns) for expression in carried
+    )
+    if isinstance(rule.pairing, AsOf) and needs_every_candidate:
+        raise RecipeError(
+            "an as-of blend sees only the nearest target, so it cannot carry the maxima of values "
+            'that depend on t; give carry="winner", or state the match as plain conditions'
+        )
+    if rule.pairing != ByKey():
+        return rule
+    plain = PlainConditions(rule.conditions, t=target.without_rows(), s=source.without_rows())
+    if "best" in (rule.mapping, rule.choice) and not needs_every_candidate:
+        chooser = "source" if rule.mapping == "best" else "target"
+        if as_of := plain.as_of(chooser, rule.preferences):
+            remaining = rule.preferences if rule.mapping == rule.choice else ()
+            return replace(rule, pairing=as_of, conditions=(), preferences=remaining)
+    return replace(rule, pairing=plain.in_range() or plain.by_key())
+
+
+def _blended_values(target: Keyed, source: Keyed, rule: JoinRule, run_id: int) -> DataFrame:
     """The blended columns by target key or, if the rule has a target grain, by ``_profile``."""
     require_writable(rule.outputs, target.key)
     if rule.target_grain:
         profiles = stage(project(target.rows, rule.target_grain).distinct())
         target = Keyed(profiles, profiles.columns)
-    target = _narrowed(target, rule)
-    if rule.scope == "delta" and not wholly_written_by(source.rows, run_id):
-        target = Keyed(stage(affected_targets(target, source, rule, run_id)), target.key)
-
-    pairs = _Pairs.scored(Side("t", *target), Side("s", *_narrowed(source, rule)), rule)
+    rule = _with_best_pairing(rule, target, source)
+    target = Keyed(_narrowed(target.rows, target.key, rule), target.key)
+    if rule.scope == "delta" and not source.wholly_written_by(run_id):
+        targets = Side("t", stage(affected_targets(target, source, rule, run_id)), target.key)
+        sources = stage(_narrowed(rule.pairing.sources_for(targets, source), source.key, rule))
+    else:
+        targets = Side("t", target.rows, target.key)
+        sources = _narrowed(source.rows, source.key, rule)
+
+    pairs = _Pairs.scored(targets, Side("s", sources, source.key), rule)
     if rule.ranks_targets:
         pairs = pairs.best_per_source(rule.carry)
     values = pairs.per_target(rule).toDF(*target.key, *rule.outputs)
@@ -171,6 +209,8 @@ def _blended_values(
         values = _require_single_source(stage(values), target.key)
 
     values = normalize_types(values, rule.outputs, float_type=rule.float_type, wall_clock=False)
+    if rule.only_changes and set(rule.outputs) <= set(target.columns):
+        return differing_rows(values, targets.rows, target.key)
     if not rule.target_grain:
         return values
     profile = F.struct(*map(quoted, target.key)).alias(_PROFILE)
@@ -182,10 +222,10 @@ def _with_profile(targets: DataFrame, rule: JoinRule) -> DataFrame:
     return targets.withColumn(_PROFILE, F.struct(*named_columns(rule.target_grain)))
 
 
-def _narrowed(side: Fact | Keyed, rule: JoinRule) -> Keyed:
+def _narrowed(rows: DataFrame, key: Sequence[str], rule: JoinRule) -> DataFrame:
     payload = [entry.expression for entry in named_list(rule.payload)]
-    used = [*side.key, *rule.conditions, *rule.preferences, *payload, *rule.pairing.expressions()]
-    return Keyed(keep_mentioned(side.rows, used), side.key)
+    used = [*key, *rule.conditions, *rule.preferences, *payload, *rule.pairing.expressions()]
+    return keep_mentioned(rows, used + (rule.outputs if rule.only_changes else []))
 
 
 @dataclass(frozen=True, eq=False)
@@ -197,6 +237,7 @@ class _Pairs:
     source_key: list[str]
     scores: list[str]
     payload: list[str]
+    nominations: list[str]
 
     @classmethod
     def scored(cls, target: Side, source: Side, rule: JoinRule) -> _Pairs:
@@ -204,12 +245,17 @@ class _Pairs:
         source_key = {f"_source{i}": f"s.{quoted(name)}" for i, name in enumerate(source.key)}
         scores = {f"_score{i}": score for i, score in enumerate(rule.preferences)}
         payload = named_list(rule.payload)
-        rows = rule.pairing.pairs(target, source, all_of(rule.conditions)).select(
-            *(as_column(e).alias(name) for name, e in (target_key | source_key | scores).items()),
-            *named_columns(payload),
+        pairs = rule.pairing.pairs(target, source, all_of(rule.conditions))
+        ranks = rule.pairing.nominations(pairs) if isinstance(rule.pairing, InRange) else []
+        nominations = {f"_nomination{i}": rank for i, rank in enumerate(ranks)}
+        private = target_key | source_key | scores | nominations
+        rows = pairs.select(
+            *(as_column(e).alias(name) for name, e in private.items()), *named_columns(payload)
         )
+        if nominations:
+            rows = rows.dropna(how="all", subset=list(nominations))
         names = [entry.name for entry in payload]
-        return cls(rows, list(target_key), list(source_key), list(scores), names)
+        return cls(rows, [*target_key], [*source_key], [*scores], names, [*nominations])
 
     def best_per_source(self, carry: str) -> _Pairs:
         """Keep one pair for each source row, that with its best target."""
@@ -227,7 +273,7 @@ class _Pairs:
             return received.agg(*named_columns(rule.aggregations))
         if rule.choice == "collapse_any":
             return received.agg(*(maximum_of(self.rows.schema[name]) for name in self.payload))
-        if rule.choice == "best":
+        if rule.ranks_sources:
             best = received.agg(self._best(self.payload, self.source_key))
             return best.select(*self.target_key, "_best.*")
         return self.rows.select(*self.target_key, *map(quoted, self.payload))
@@ -236,7 +282,19 @@ class _Pairs:
         """Aggregate: ``columns`` of the pair with the highest scores, null being highest."""
         scores = [f"{score} is null, {score}" for score in self.scores]
         rank = F.expr(f"struct({', '.join([*scores, *tie_break])})")
-        return F.max_by(F.struct(*map(quoted, columns)), rank).alias("_best")
+        values = F.struct(*map(quoted, columns))
+        if not self.nominations:
+            return F.max_by(values, rank).alias("_best")
+        entry = F.struct(rank.alias("rank"), values.alias("values"))
+        first, *others = (
+            F.max_by(entry, F.when(F.isnotnull(name), F.struct(name, *tie_break)))
+            for name in self.nominations
+        )
+
+        def better(leader: Column, nominee: Column) -> Column:
+            return F.when(leader.isNull() | (nominee.rank > leader.rank), nominee).otherwise(leader)
+
+        return F.aggregate(F.array(first, *others), first, better)["values"].alias("_best")
 
 
 def _require_single_source(matches: DataFrame, target_key: Sequence[str]) -> DataFrame:

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import logging
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from factmill.errors import RecipeError
 from factmill.functions.expressions import (
@@ -21,18 +25,27 @@ from factmill.functions.expressions import (
     split_list,
 )
 from factmill.functions.ordering import Ordering, ascending_keys, order_terms
-from factmill.model import RUN_ID
+from factmill.functions.sql_text import bare_column
+from factmill.functions.types import is_time
+from factmill.model import RUN_ID, Keyed
+from factmill.operators.active_days import days_around
 from factmill.operators.changes import conform, require_writable
 from factmill.operators.columns import keep_mentioned
 from factmill.operators.lookup_join import lookup_join
+from factmill.operators.slices import hot_key_test
 from factmill.operators.split_window import Frame
-from factmill.operators.stamps import run_stamp, wholly_written_by, written_by
+from factmill.operators.stamps import run_stamp
+from factmill.operators.window_calls import RANKINGS, window_calls
 from factmill.operators.window_frames import SlidingFrames
 from factmill.operators.window_functions import OrderedFunctions
 from factmill.sources.scratch import stage
 
+log = logging.getLogger(__name__)
+
+# Builds a result from the helper columns of one window, or gives None if it cannot.
+_Builder = Callable[[OrderedFunctions, SlidingFrames], Column | None]
+
 _AGGREGATES = ("count", "sum", "avg", "min", "max")
-_TAKE_NOTHING = ("row_number", "rank", "dense_rank", "percent_rank", "cume_dist")
 _TAKE_EXPRESSION = (
     *("lag", "lead", "difference", "fill_forward", "fill_backward", "first_value", "last_value"),
     *(f"{extent}_{aggregate}" for extent in ("running", "total") for aggregate in _AGGREGATES),
@@ -44,7 +57,7 @@ _TAKE_BOTH = (
 
 # The functions that fit a column, by whether it has an expression and whether it has an argument.
 _FUNCTIONS = {
-    (False, False): _TAKE_NOTHING,
+    (False, False): RANKINGS,
     (False, True): ("ntile",),
     (True, False): _TAKE_EXPRESSION,
     (True, True): _TAKE_BOTH,
@@ -55,8 +68,9 @@ _FUNCTIONS = {
 class WindowColumn:
     """One column of a window blend. ``ifnull`` replaces a null result.
 
-    Without ``function``, ``expression`` is any Spark SQL with its own ``over (...)`` clause. Spark
-    gives each partition to one task, so that suits partitions known to be small.
+    Without ``function``, ``expression`` is any Spark SQL with its own ``over (...)`` clauses. Hot
+    partitions are split for rankings, ``lag``, ``lead`` and the usual aggregates over a frame of
+    rows. Any other call leaves them in one task each, and a warning says so.
 
     With ``function``, that function is applied to ``expression`` over the rule's partitions, which
     may be of any size. ``argument`` is the n of ``ntile``, ``nth_value``, ``lag`` and ``lead``, the
@@ -124,55 +138,152 @@ def blend_window(
     """The whole fact, restamped, with the rule's columns added or overwritten.
 
     Every expression sees the values from before the blend. A column that exists keeps its type.
-    With named functions the fact is read more than once, so it should be stored or staged.
+    The fact is read more than once, so it should be stored or staged.
     """
     require_writable(rule.outputs, key)
-    order = ascending_keys(fact, rule.order_by)
-    ordered, sliding = OrderedFunctions(peers=F.struct(F.lit(0), *order)), SlidingFrames()
+    rows, values = _with_free_expressions(fact, rule, key)
+    named = {
+        f"_named{index}": column for index, column in enumerate(rule.columns) if column.function
+    }
+    if named:
+        builders = {slot: partial(_value_of, column) for slot, column in named.items()}
+        rows = rows if rows is fact else stage(rows)
+        rows = _with_window(rows, _partition(rule), rule.order_by, key, builders)
+        values |= {column.name: F.col(slot) for slot, column in named.items()}
 
     results = {name: F.col(quoted(name)) for name in fact.columns} | {RUN_ID: run_stamp(run_id)}
     for column in rule.columns:
-        value = _value_of(column, ordered, sliding)
+        value = values[column.name]
         if column.ifnull is not None:
             value = F.coalesce(value, as_column(column.ifnull))
         results[column.name] = Named(column.name, value, column.data_type).value()
-
-    rows = sliding.compute(fact, _partition(rule), rule.order_by, key)
-    rows = ordered.compute(rows, _partition(rule), [*order, *key])
     blended = rows.select(*(value.alias(name) for name, value in results.items()))
     return conform(blended, fact.schema)
 
 
-def window_patch(
-    fact: DataFrame, rule: WindowRule, *, key: Sequence[str], run_id: int = 0
-) -> DataFrame:
+def window_patch(fact: Keyed, rule: WindowRule, run_id: int = 0) -> DataFrame:
     """The key and the rule's columns of just those rows whose values this run changes.
 
-    Only the partitions that hold a row written by the run are recomputed, so no column, free text
-    included, may look beyond the rule's ``partition_by``.
+    Only the partitions that the run wrote a row to, or took one from, are recomputed, so no column,
+    free text included, may look beyond the rule's ``partition_by``. If the columns look only at the
+    previous and next row in time, only the days next to those rows are.
     """
     stored = [name for name in rule.outputs if name in fact.columns]
-    rows = keep_mentioned(fact, [*key, RUN_ID, *stored, *rule.expressions()])
-    if rule.partition_by and not wholly_written_by(fact, run_id):
-        rows = rows.withColumn("_within", F.struct(*_partition(rule)))
-        touched = stage(written_by(rows, run_id).select("_within").distinct())
-        rows = lookup_join(rows, touched, ["_within"], "left_semi", spread_by=key)
-        rows = stage(rows.drop("_within"))
+    rows = keep_mentioned(fact.rows, [*fact.key, RUN_ID, *stored, *rule.expressions()])
+    rows = rows.withColumn("_is_reached", F.lit(True))
+    if rule.partition_by and not fact.wholly_written_by(run_id):
+        changed, displaced = fact.written_by(run_id), fact.displaced_by(run_id)
+        changed = changed if displaced is None else changed.unionByName(displaced, True)
+        is_local = stored == rule.outputs and _looks_at_neighbours_in_time(rows, rule)
+        narrowed = _near_changes if is_local else _in_changed_partitions
+        rows = stage(narrowed(rows, changed, rule, fact.key).select(*map(quoted, rows.columns)))
 
     rows = rows.withColumn("_old", F.struct(RUN_ID, *map(quoted, stored)))
     unchanged = all_of(
         f"{quoted(name)} <=> {'_old.' + quoted(name) if name in stored else 'null'}"
         for name in rule.outputs
     )
-    changed = blend_window(rows, rule, key=key).where(~unchanged)
-    return changed.select(*map(quoted, [*key, *rule.outputs]))
+    patch = blend_window(rows, rule, key=fact.key).where(F.col("_is_reached") & ~unchanged)
+    return patch.select(*map(quoted, [*fact.key, *rule.outputs]))
+
+
+def _in_changed_partitions(
+    rows: DataFrame, changed: DataFrame, rule: WindowRule, key: Sequence[str]
+) -> DataFrame:
+    within = F.struct(*_partition(rule)).alias("_within")
+    touched = stage(changed.select(within).distinct())
+    return lookup_join(rows.select("*", within), touched, ["_within"], "left_semi", spread_by=key)
+
+
+def _near_changes(
+    rows: DataFrame, changed: DataFrame, rule: WindowRule, key: Sequence[str]
+) -> DataFrame:
+    """A change reaches the next active day on either side, whose rows need the one beyond it."""
+    within = F.struct(*_partition(rule)).alias("_within")
+    time = order_terms(rule.order_by)[0]
+    far_end = F.lit(-(1 << 31) if time.nulls_first != time.descending else (1 << 31) - 1)
+    day = F.coalesce(F.unix_date(as_column(time.expression).cast("date")), far_end)
+    dated = rows.select("*", within, day.alias("_day"))
+    days = days_around(dated, changed.select(within, day.alias("day")), "_within", "_day", reach=2)
+    days = stage(days.selectExpr("_within", "day as _day", "distance <= 1 as _is_reached"))
+    return lookup_join(dated.drop("_is_reached"), days, ["_within", "_day"], spread_by=key)
+
+
+def _looks_at_neighbours_in_time(rows: DataFrame, rule: WindowRule) -> bool:
+    adjacent = all(
+        column.function in ("lag", "lead", "difference") and column.argument in (None, 1)
+        for column in rule.columns
+    )
+    leading = [as_column(term.expression) for term in order_terms(rule.order_by)[:1]]
+    return adjacent and any(is_time(field.dataType) for field in rows.select(*leading).schema)
+
+
+def _with_window(
+    rows: DataFrame,
+    partition: Sequence[Column],
+    ordering: Ordering,
+    key: Sequence[str],
+    builders: dict[str, _Builder],
+) -> DataFrame:
+    """Add the column of each builder that gives one, computed with the hot keys split."""
+    order = ascending_keys(rows, ordering)
+    ordered, sliding = OrderedFunctions(ranked_by=len(order)), SlidingFrames()
+    built = {name: build(ordered, sliding) for name, build in builders.items()}
+    results = [value.alias(name) for name, value in built.items() if value is not None]
+    helped = sliding.compute(rows, partition, ordering, key)
+    if sliding.is_used and ordered.is_used:
+        helped = stage(helped)
+    helped = ordered.compute(helped, partition, [*order, *key])
+    return helped.select(*map(quoted, rows.columns), *results)
+
+
+def _with_free_expressions(
+    fact: DataFrame, rule: WindowRule, key: Sequence[str]
+) -> tuple[DataFrame, dict[str, Column]]:
+    """The value of each free expression. Its calls over hot partitions become helper columns."""
+    texts = {column.name: column.expression for column in rule.columns if not column.function}
+    calls = {name: window_calls(text) for name, text in texts.items()}
+    slots = {call.text: f"_call{n}" for n, call in enumerate(sum(calls.values(), []))}
+    by_window = defaultdict(dict)
+    for call in sum(calls.values(), []):
+        by_window[call.partition_by, call.order_by][slots[call.text]] = call
+    hot = {by for by in {by for by, _ in by_window} if _has_hot_partition(fact, by, key)}
+
+    rows = fact
+    for (partition_by, order_by), members in by_window.items():
+        if partition_by not in hot:
+            continue
+        builders = {slot: partial(call.split, fact) for slot, call in members.items()}
+        ordering = order_terms(order_by, null_is_largest=False)
+        rows = rows if rows.columns == fact.columns else stage(rows)
+        rows = _with_window(rows, [*map(F.expr, partition_by)], ordering, key, builders)
+        for slot in members.keys() - set(rows.columns):
+            log.warning(
+                "`%s` leaves a hot partition in one task; give it a frame of rows, or state it "
+                "with `function`, `partition_by` and `order_by`",
+                members[slot].text,
+            )
+
+    for name, own_calls in calls.items():
+        for call in reversed(own_calls):
+            if slots[call.text] in rows.columns:
+                start, end = call.span
+                texts[name] = texts[name][:start] + slots[call.text] + texts[name][end:]
+    return rows, {name: as_column(text) for name, text in texts.items()}
+
+
+def _has_hot_partition(fact: DataFrame, partition_by: Sequence[str], key: Sequence[str]) -> bool:
+    """A partition whose rows differ only in a date is bounded by the calendar, and never hot."""
+    others = [name for name in key if name.lower() not in map(bare_column, partition_by)]
+    if [fact.schema[name].dataType for name in others] in ([], [T.DateType()]):
+        return False
+    keys = fact.select(F.struct(F.lit(0), *map(F.expr, partition_by)).alias("key"))
+    return hot_key_test(keys, ["key"]) is not None
 
 
 def _value_of(column: WindowColumn, ordered: OrderedFunctions, sliding: SlidingFrames) -> Column:
     function, value, n = column.function, as_column(column.expression), column.argument
-    if function is None:
-        return value
-    if function in _TAKE_NOTHING:
+    if function in RANKINGS:
         return getattr(ordered, function)
     match function.split("_"):
         case ["ntile"]:
@@ -186,7 +297,7 @@ def _value_of(column: WindowColumn, ordered: OrderedFunctions, sliding: SlidingF
         case ["total", aggregate]:
             return ordered.aggregate(aggregate, value, Frame.WHOLE)
         case ["moving" | "trailing" as extent, aggregate]:
-            return sliding.aggregate(aggregate, value, n, in_rows=extent == "moving")
+            return sliding.aggregate(aggregate, value, (-n, 0), in_rows=extent == "moving")
     return getattr(ordered, function)(value)
 
 

@@ -1,7 +1,7 @@
 """The three ways in which a fact changes.
 
 A change only describes the new state through ``applied_to``. The fact store writes that state;
-a dry run merely looks at it.
+a dry run merely looks at it. The rows that a change writes bear its ``run_id``.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from factmill.errors import RecipeError
-from factmill.functions.expressions import quoted
+from factmill.functions.expressions import all_of, quoted
 from factmill.model import ROW_ID, RUN_ID, FactSpec
 from factmill.operators.stamps import run_stamp
 
@@ -110,6 +110,14 @@ def update_columns(
     return updated.select(*map(quoted, dict.fromkeys([*fact.columns, *values])))
 
 
+def differing_rows(patch: DataFrame, fact: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of a patch that would change a value of the fact."""
+    names = [quoted(name) for name in patch.columns if name not in key]
+    stored = fact.select(*map(quoted, key), F.struct(*names).alias("_old"))
+    is_same = all_of(f"{name} <=> _old.{name}" for name in names)
+    return conform(patch, fact.schema).join(stored, list(key)).where(~is_same).drop("_old")
+
+
 def without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``others``."""
     return _by_membership(rows, others, key, "left_anti")

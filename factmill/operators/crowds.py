@@ -54,6 +54,16 @@ class Contender:
     start: str | None = None
     end: str | None = None
 
+    def rank(self, ranges: DataFrame) -> Column:
+        """A value that is largest for the range that comes first."""
+        best_last = [term.reversed() for term in order_terms(self.prefer)]
+        return F.struct(F.lit(0), *ascending_keys(ranges, best_last))
+
+    def covers(self, time: Column) -> Column:
+        """Whether a time within a range lies in the part of it that takes part."""
+        start, end = (F.expr(bound) if bound else time for bound in (self.start, self.end))
+        return (F.greatest(time, start) == time) & (F.least(time, end) == time)
+
 
 def find_crowds(
     ranges: DataFrame,
@@ -124,9 +134,7 @@ def _entries(
         first = F.greatest(clock.ticks(RANGE_START), clock.ticks(contender.start or RANGE_START))
         last = F.least(clock.ticks(RANGE_END), clock.ticks(contender.end or RANGE_END))
         parts.append(F.struct(F.lit(number), first, last))
-        best_last = [term.reversed() for term in order_terms(contender.prefer)]
-        rank = F.struct(F.lit(0), *ascending_keys(ranges, best_last))
-        ranks.append(F.when(F.col("_contest") == number, rank))
+        ranks.append(F.when(F.col("_contest") == number, contender.rank(ranges)))
     entry = F.struct(*ranks, *map(quoted, key), F.struct(*map(quoted, columns)).alias("_row"))
     entered = ranges.select("*", F.inline(F.array(*parts)).alias("_contest", "_first", "_last"))
     return entered.withColumn("_entry", entry)

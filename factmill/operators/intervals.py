@@ -58,6 +58,7 @@ def merge_intervals(
     added = clock.ticks(end) - clock.ticks(F.greatest(start, "_reach"))
     return (
         _with_reach(intervals, key, start, end, tie_break, bounded)
+        .continued()
         .fold(_opened=Fold("max", opening, Frame.UP_TO_HERE))
         .rows()
         .groupBy(*key, F.col("_opened").alias(start))

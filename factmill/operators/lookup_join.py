@@ -13,8 +13,9 @@ from factmill.functions.types import is_orderable
 from factmill.operators.slices import hot_key_test
 from factmill.session import shuffle_partitions
 
+MAX_SALTS = 1024
+
 _SALT = "_salt"
-_MAX_SALTS = 1024
 
 
 class Lookup:
@@ -33,7 +34,7 @@ class Lookup:
         """An inner or left join; the rows keep their columns in order, ahead of any added ones."""
         rows, on = self._rows, self._on
         if not _is_broadcastable(table) and self._hashes_alike(table) and self._is_hot is not None:
-            salts = min(shuffle_partitions(rows.sparkSession) * 4, _MAX_SALTS)
+            salts = min(shuffle_partitions(rows.sparkSession) * 4, MAX_SALTS)
             dealt = F.pmod(F.hash(*map(quoted, self._spread_by)), F.lit(salts))
             copies = F.sequence(F.lit(0), F.when(self._is_hot, salts - 1).otherwise(0))
             rows = rows.withColumn(_SALT, F.when(self._is_hot, dealt).otherwise(0))

@@ -12,10 +12,15 @@ from pyspark.sql import functions as F
 from factmill.errors import RecipeError
 from factmill.functions.expressions import all_of, one_of, quoted, split_list
 from factmill.functions.ordering import Term, order_terms
+from factmill.functions.sql_text import bare_column
+from factmill.functions.types import is_time
+from factmill.model import Keyed
+from factmill.operators.active_days import day_range
 from factmill.operators.as_of_join import DIRECTIONS, as_of_join
 from factmill.operators.crowds import RANGE_END, RANGE_START, Contender, thin_crowds
 from factmill.operators.lookup_join import lookup_join
 from factmill.operators.range_join import range_join
+from factmill.operators.salted_join import salted_join
 from factmill.sources.scratch import stage
 
 _OPPOSITE = {"backward": "forward", "forward": "backward", "nearest": "nearest"}
@@ -34,12 +39,16 @@ class Side(NamedTuple):
 
 @dataclass(frozen=True)
 class ByKey:
-    """The candidates are all pairs that meet the conditions, one of which must be an equality.
+    """The candidates are all pairs that meet the conditions.
 
-    Spark tests the other conditions on every pair that shares the equality's key, so this suits
-    keys with few rows on one side. For conditions on time, use ``InRange`` or ``AsOf``.
+    A blend first tries to read its conditions as ``AsOf`` or ``InRange``. If they are neither, one
+    must be an equality, and the others are tested on every pair that shares its key. ``equal``
+    lists the (target, source) expressions of that key, so that keys with very many pairs can be
+    dealt out over all tasks.
     """
 
+    equal: Sequence[tuple[str, str]] = ()
+
     def expressions(self) -> list[str]:
         return []
 
@@ -50,14 +59,24 @@ class ByKey:
         """The target rows that are a candidate for at least one source row."""
         return self._join(target, source, condition, "left_semi")
 
+    def sources_for(self, target: Side, source: Keyed) -> DataFrame:
+        """The source rows, less some that cannot be a candidate for any of these targets."""
+        if not self.equal:
+            return source.rows
+        return _with_keys_of(target, source.rows, *zip(*self.equal))
+
     def _join(self, target: Side, source: Side, condition: Column, how: str) -> DataFrame:
-        joined = target.aliased().join(source.aliased(), condition, how)
+        targets, sources = target.aliased(), source.aliased()
+        joined = targets.join(sources, condition, how)
         if _nested_loops(joined) > _nested_loops(target.rows) + _nested_loops(source.rows):
             raise RecipeError(
-                "this blend has no equality between s and t and would compare every pair of rows; "
-                "describe it with `in_range` or `as_of`, which need no key"
+                "this blend has neither an equality between s and t nor a time between two bounds, "
+                "and would compare every pair of rows; describe it with `in_range` or `as_of`"
             )
-        return joined
+        if not self.equal:
+            return joined
+        advice = "conditions on time need none if they are described with `in_range` or `as_of`"
+        return salted_join(targets, sources, self.equal, condition, how, advice)
 
 
 @dataclass(frozen=True)
@@ -67,18 +86,21 @@ class InRange:
     ``time`` is computed from the side named by ``time_of``, the bounds from the other side. The
     rule's conditions narrow the candidates further.
 
-    ``contenders`` is for rules in which each time picks its best range. It promises that the
-    preferences always favour the winner of one of them, so that where many ranges overlap, the
-    others need not be paired at all.
+    ``contenders`` is for rules in which each time picks its best range. Each contender nominates
+    one range, and the preferences choose among the nominees alone, at any size of input. Where many
+    ranges overlap, the others then need not be paired at all.
+
+    ``salted_on`` is the key in the rule's conditions. With it, crowded cells are dealt out.
     """
 
     time_of: str
     time: str
     start: str
     end: str
-    cell: int
+    cell: int | None = None
     on: Sequence[str] = ()
     contenders: Sequence[Contender] = ()
+    salted_on: ByKey | None = None
 
     def __post_init__(self):
         one_of("side", self.time_of, ("source", "target"))
@@ -112,10 +134,22 @@ class InRange:
             matched = self._join(target, source, condition, keep="points")
         return matched.dropDuplicates(list(target.key))
 
+    def sources_for(self, target: Side, source: Keyed) -> DataFrame:
+        """The source rows, less some that cannot be a candidate for any of these targets."""
+        times = {field.name for field in source.without_rows().schema if is_time(field.dataType)}
+        if self.time_of == "target" or (column := bare_column(self.time)) not in times:
+            return source.rows
+        return source.on_days(column, day_range(target.aliased(), self.start, self.end))
+
+    def nominations(self, pairs: DataFrame) -> list[Column]:
+        """For each contender, a rank that is null on the pairs that take no part."""
+        return [F.when(c.covers(F.expr(self.time)), c.rank(pairs)) for c in self.contenders]
+
     def _join(
         self, points: Side, ranges: Side, condition: Column, keep: str = "pairs"
     ) -> DataFrame:
         equal = (f"s.{name} = t.{name}" for name in map(quoted, self.on))
+        order = 1 if points.name == "t" else -1
         return range_join(
             points.aliased(),
             ranges.aliased(),
@@ -125,6 +159,7 @@ class InRange:
             cell=self.cell,
             condition=all_of([*equal, condition]),
             keep=keep,
+            salted_on=self.salted_on and [pair[::order] for pair in self.salted_on.equal],
         )
 
 
@@ -173,6 +208,11 @@ class AsOf:
         limited = lookup_join(target.rows, limits, self.on, spread_by=target.key).alias(target.name)
         return limited.where(f"_limit {reaches} ({self.target_time})").drop("_limit")
 
+    def sources_for(self, target: Side, source: Keyed) -> DataFrame:
+        """The source rows, less some that cannot be a candidate for any of these targets."""
+        keys = ([*map(quoted, names)] for names in (self.on, self.source_on or self.on))
+        return _with_keys_of(target, source.rows, *keys) if self.on else source.rows
+
     def _nearest(self, chooser: Side, other: Side, direction: str, prefer: list[Term]) -> DataFrame:
         time = {"t": self.target_time, "s": self.source_time}
         on = {"t": self.on, "s": self.source_on or self.on}
@@ -195,6 +235,15 @@ class AsOf:
 Pairing = ByKey | InRange | AsOf
 
 
+def _with_keys_of(
+    target: Side, sources: DataFrame, ours: Sequence[str], theirs: Sequence[str]
+) -> DataFrame:
+    slots = [f"_key{index}" for index in range(len(ours))]
+    keys = stage(target.aliased().selectExpr(*ours).toDF(*slots).distinct())
+    keyed = sources.alias("s").withColumns(dict(zip(slots, map(F.expr, theirs))))
+    return lookup_join(keyed, keys, slots, "left_semi").drop(*slots)
+
+
 def _nested_loops(rows: DataFrame) -> int:
     """How many joins in the plan compare every row of one side with every row of the other."""
     plan = rows._jdf.queryExecution().sparkPlan().toString()

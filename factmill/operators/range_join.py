@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -10,17 +11,19 @@ from pyspark.sql import functions as F
 from factmill.errors import RecipeError
 from factmill.functions.clock import Clock, floor_to
 from factmill.functions.expressions import Expression, as_column, one_of
+from factmill.operators.salted_join import salted_join
 
 # A range that would cover more cells than this moves to a grid that is this much coarser.
 MAX_CELLS = 512
 
 
 class _Overlap(NamedTuple):
-    """The ticks covered by both points and ranges, and the longest range within them."""
+    """The ticks covered by both points and ranges, and the longest and the median range."""
 
     first: int
     last: int
     longest: int
+    median: int
 
 
 def range_join(
@@ -30,9 +33,10 @@ def range_join(
     time: Expression,
     start: Expression,
     end: Expression,
-    cell: int,
+    cell: int | None = None,
     condition: Expression | None = None,
     keep: str = "pairs",
+    salted_on: Sequence[tuple[Expression, Expression]] | None = None,
 ) -> DataFrame:
     """The pairs with ``start <= time <= end`` that also meet ``condition``.
 
@@ -42,26 +46,29 @@ def range_join(
     Given only the inequalities, Spark would compare all rows that share the condition's equality
     keys, or all rows if there are none. Here each range is listed under the cells it covers, so a
     point meets only ranges near it. ``cell`` (days between dates, else seconds) affects only speed;
-    about twice a typical range is a good width.
+    by default it is twice the median range.
 
     Both sides are first cut to the stretch of time they have in common. That keeps open-ended
     ranges short, and keeps history out of the shuffle when one side holds only recent rows. It
     costs one narrow pass over each side, which should therefore be cheap to scan.
+
+    Given ``salted_on``, the (point, range) equalities of the condition, a second pass finds the
+    cells with very many pairs, and those are dealt out over all tasks.
     """
     one_of("result to keep", keep, ("pairs", "points", "ranges"))
-    if cell < 1:
+    if cell is not None and cell < 1:
         raise RecipeError("the cell width of a range join must be at least 1")
     clock = Clock.shared_by((points, time), (ranges, start), (ranges, end))
     at, lower, upper = clock.ticks(time), clock.ticks(start), clock.ticks(end)
-    overlap = _overlap(points, at, ranges, lower, upper)
+    overlap = _overlap(points, at, ranges, lower, upper, with_median=cell is None)
 
-    widths = [clock.span(cell)]
+    widths = [2 * overlap.median + clock.span(1) if cell is None else clock.span(cell)]
     while widths[-1] * MAX_CELLS < overlap.longest:
         widths.append(widths[-1] * MAX_CELLS)
 
     placed = (
         points.where(as_column(time).between(clock.time(overlap.first), clock.time(overlap.last)))
-        .withColumn("_point_grid", F.explode(F.lit(widths)))
+        .withColumn("_point_grid", F.explode(F.lit(widths).cast("array<long>")))
         .withColumn("_point_cell", floor_to(at, F.col("_point_grid")))
     )
 
@@ -80,19 +87,34 @@ def range_join(
     if condition is not None:
         matches &= as_column(condition)
     kept, other = (listed, placed) if keep == "ranges" else (placed, listed)
-    joined = kept.join(other, matches, "inner" if keep == "pairs" else "left_semi")
+    how = "inner" if keep == "pairs" else "left_semi"
+    if salted_on is None:
+        joined = kept.join(other, matches, how)
+    else:
+        equal = [("_point_cell", "_range_cell"), *salted_on]
+        equal += [("_point_grid", "_range_grid")] if len(widths) > 1 else []
+        equal = [pair[::-1] for pair in equal] if keep == "ranges" else equal
+        advice = "if each time picks one range, `in_range` with `contenders` needs none"
+        joined = salted_join(kept, other, equal, matches, how, advice)
     return joined.drop("_point_grid", "_point_cell", "_range_grid", "_range_cell")
 
 
 def _overlap(
-    points: DataFrame, at: Column, ranges: DataFrame, lower: Column, upper: Column
+    points: DataFrame,
+    at: Column,
+    ranges: DataFrame,
+    lower: Column,
+    upper: Column,
+    with_median: bool,
 ) -> _Overlap:
     sides = points.select(at.alias("at")).unionByName(
         ranges.select(lower.alias("lower"), upper.alias("upper")), allowMissingColumns=True
     )
-    first, last, longest = sides.selectExpr(
+    length = "cast(upper as double) - lower"
+    first, last, *lengths = sides.selectExpr(
         "zeroifnull(greatest(min(at), min(lower)))",
         "zeroifnull(least(max(at), max(upper)))",
-        "zeroifnull(max(cast(upper as double) - lower))",
+        f"max({length})",
+        f"percentile_approx({length}, 0.5, 100)" if with_median else "0",
     ).first()
-    return _Overlap(first, last, min(int(longest), last - first))
+    return _Overlap(first, last, *(max(0, min(int(size or 0), last - first)) for size in lengths))

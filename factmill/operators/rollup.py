@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from factmill.errors import RecipeError
 from factmill.functions.expressions import (
     Expression,
+    Named,
     NamedList,
     all_of,
     all_present,
@@ -19,14 +20,28 @@ from factmill.functions.expressions import (
     one_of,
     quoted,
     require_distinct,
+    split_list,
 )
+from factmill.functions.sql_text import bare_column, match_outline
+from factmill.functions.types import is_time
+from factmill.model import Keyed
+from factmill.operators.active_days import day_range
 from factmill.operators.columns import derive, keep, project
 from factmill.operators.lookup_join import lookup_join
-from factmill.operators.stamps import SCOPES, add_stamp, wholly_written_by, written_by
+from factmill.operators.stamps import SCOPES, add_stamp
 from factmill.sources.scratch import stage
 
 FREQUENCY = "frequency"
 
+# The last day of the stretch of time that a truncated value stands for, by the unit.
+_LAST_DAY = {
+    **dict.fromkeys(("'second'", "'minute'", "'hour'", "'day'"), "{}"),
+    "'week'": "date_add({}, 6)",
+    "'month'": "last_day({})",
+    "'quarter'": "add_months({}, 3) - 1",
+    "'year'": "add_months({}, 12) - 1",
+}
+
 
 @dataclass(frozen=True)
 class Rollup:
@@ -54,11 +69,22 @@ class Rollup:
         require_distinct(entry.name for entries in outputs for entry in named_list(entries))
 
 
-def chop_rollup(fact: DataFrame, rule: Rollup, run_id: int = 0) -> DataFrame:
+def chop_rollup(fact: Keyed | DataFrame, rule: Rollup, run_id: int = 0) -> DataFrame:
     """The stamped, current rows of every group that holds a row written by this run."""
-    everything = rule.scope == "full" or wholly_written_by(fact, run_id)
-    groups = None if everything else stage(groups_of(written_by(fact, run_id), rule))
-    return _recompute(fact, rule, groups, run_id)
+    fact = Keyed.of(fact)
+    return recompute_groups(fact, rule, changed_groups(fact, rule, run_id), run_id)
+
+
+def changed_groups(
+    fact: Keyed, rule: Rollup, run_id: int, *, with_vacated: bool = False
+) -> DataFrame | None:
+    """The groups that the run wrote a row to, or also took one from. None stands for all."""
+    if rule.scope == "full" or fact.wholly_written_by(run_id):
+        return None
+    rows = fact.written_by(run_id)
+    if with_vacated and (displaced := fact.displaced_by(run_id)) is not None:
+        rows = rows.unionByName(displaced, allowMissingColumns=True)
+    return stage(groups_of(rows, rule))
 
 
 def groups_of(rows: DataFrame, rule: Rollup) -> DataFrame:
@@ -67,16 +93,15 @@ def groups_of(rows: DataFrame, rule: Rollup) -> DataFrame:
     return groups.where(all_present(groups.columns)).distinct()
 
 
-def _recompute(
-    fact: DataFrame, rule: Rollup, groups: DataFrame | None, run_id: int
-) -> DataFrame:
+def recompute_groups(fact: Keyed, rule: Rollup, groups: DataFrame | None, run_id: int) -> DataFrame:
     """Aggregate all rows, old and new, of ``groups`` (of every group, if None).
 
     Reading whole groups again is what keeps medians and distinct counts exact.
     """
     grain = named_list(rule.grain)
     slots = {f"_group{index}": entry.value() for index, entry in enumerate(grain)}
-    rows = fact.alias("s").withColumns(slots).where(all_present(slots))
+    rows = fact.rows if groups is None else _during(fact, grain, groups)
+    rows = rows.alias("s").withColumns(slots).where(all_present(slots))
     if groups is not None:
         rows = lookup_join(rows, groups.toDF(*slots), list(slots), "left_semi").alias("s")
     grouping = named_columns(grain)
@@ -87,3 +112,25 @@ def _recompute(
     totals = rows.groupBy(*grouping).agg(*named_columns(rule.aggregations), passes)
     totals = totals.where("_passes").drop("_passes")
     return add_stamp(keep(derive(totals, rule.derived), rule.filters), run_id)
+
+
+def _during(fact: Keyed, grain: Sequence[Named], groups: DataFrame) -> DataFrame:
+    """The fact, cut to the days of ``groups`` if part of the grain is a truncated time column."""
+    times = {field.name for field in fact.without_rows().schema if is_time(field.dataType)}
+    for entry in grain:
+        column, unit = _truncation(entry.expression)
+        if column in times and unit in _LAST_DAY and is_time(groups.schema[entry.name].dataType):
+            first = quoted(entry.name)
+            return fact.on_days(column, day_range(groups, first, _LAST_DAY[unit].format(first)))
+    return fact.rows
+
+
+def _truncation(expression: Expression) -> tuple[str | None, str]:
+    """The column and the unit in ``x``, ``date(x)``, ``trunc(x, unit)`` or ``date_trunc``."""
+    call = isinstance(expression, str) and match_outline(r"(?P<f>\w+)\((?P<x>_*)\)", expression)
+    match call and (call["f"].lower(), *split_list(call["x"])):
+        case "date" | "to_date", inner:
+            return _truncation(inner)
+        case ("trunc", value, unit) | ("date_trunc", unit, value):
+            return bare_column(value), unit.lower()
+    return bare_column(expression), "'day'"

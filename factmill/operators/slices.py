@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,6 +50,10 @@ def hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:
     return _is_cut(key, cuts) if cuts else None
 
 
+def min_hot_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(MIN_HOT_ROWS, str(DEFAULT_MIN_HOT_ROWS)))
+
+
 def _hash_of(key: Sequence[str]) -> str:
     return f"xxhash64({', '.join(['0', *map(quoted, key)])})"
 
@@ -62,7 +66,7 @@ def _is_cut(key: Sequence[str], cuts: Sequence[Row]) -> Column:
 def _choose_cuts(places: DataFrame, *, is_keyed: bool = True) -> list[Row]:
     """Evenly spaced places, as JSON, within each key that has more than its share of the rows."""
     spark, total = places.sparkSession, places.count()
-    smallest = int(spark.conf.get(MIN_HOT_ROWS, str(DEFAULT_MIN_HOT_ROWS))) if is_keyed else 1
+    smallest = min_hot_rows(spark) if is_keyed else 1
     share = max(total / shuffle_partitions(spark), smallest)
     if total <= share:
         return []

@@ -12,11 +12,12 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from enum import Enum, auto
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from factmill.functions.expressions import quoted
+from factmill.functions.types import add_exactly
 from factmill.operators.slices import SLICE, slice_hot_keys
 
 
@@ -55,6 +56,16 @@ _OUTSIDE = {
 # Spark's own `first` and `last` aggregates depend on the order in which rows happen to arrive.
 _BY_PLACE = {"first": "min_by", "last": "max_by"}
 
+# Only the first and the last peers of a slice can have peers in other slices.
+_CARRIED_RANKS = """
+    coalesce(if(_rank = 1, _carry._head_rank, null), _rank + zeroifnull(_carry._before)) as rank,
+    _dense + zeroifnull(_carry._groups_before) as dense_rank,
+    coalesce(
+        if(_through = _carry._size, _carry._tail_through, null),
+        _through + zeroifnull(_carry._before)
+    ) as through
+"""
+
 
 @dataclass(frozen=True, eq=False)
 class Fold:
@@ -67,9 +78,14 @@ class Fold:
 
 @dataclass(frozen=True, eq=False)
 class SplitWindow:
-    """Rows prepared for folding. Successive folds share one shuffle and may use earlier results."""
+    """Rows prepared for window functions, all of which share one shuffle.
+
+    Each function sees the columns that the rows came with. Its summaries are taken from ``_input``,
+    so that they do not repeat the shuffle of the functions before it.
+    """
 
     _rows: DataFrame
+    _input: DataFrame
     _key: list[str]
     _order: list[str]
     _helpers: list[str]
@@ -94,20 +110,64 @@ class SplitWindow:
         rows, order, order_helpers = _as_names(rows, order_by, "_order")
         sliced = None if bounded else slice_hot_keys(rows, key, order)
         helpers = [*key_helpers, *order_helpers, SLICE]
-        return cls(rows if sliced is None else sliced, key, order, helpers, sliced is not None)
+        rows = rows if sliced is None else sliced
+        return cls(rows, rows, key, order, helpers, sliced is not None)
 
     def fold(self, **folds: Fold) -> SplitWindow:
         """Add one column for each fold."""
         if not folds:
             return self
         inputs = {_input(name): fold.value for name, fold in folds.items()}
-        rows = self._rows.withColumns(inputs)
-        partition = [*self._key, SLICE] if self._is_sliced else self._key
-        folded = rows.withColumns(_windowed(folds, partition, self._order))
+        folded = self._rows.withColumns(inputs).withColumns(
+            _windowed(folds, self._partition, self._order)
+        )
         if self._is_sliced:
-            folded = self._add_carries(folded, self._carries(rows, folds), folds)
+            carries = self._carries(self._input.withColumns(inputs), folds)
+            folded = self._add_carries(folded, carries, folds)
         return replace(self, _rows=folded.drop(*inputs))
 
+    def ranks(self, name: str, ranked_by: int) -> SplitWindow:
+        """Add the struct (rank, dense_rank, through); ``through`` counts up to the last peer.
+
+        Peers are the rows that agree in the first ``ranked_by`` columns of the order.
+        """
+        peers = [F.col(quoted(column)) for column in self._order[:ranked_by]] or [F.lit(0)]
+        within = Window.partitionBy(*map(quoted, self._partition)).orderBy(*peers)
+        own = {"_rank": F.rank(), "_dense": F.dense_rank(), "_through": F.count("*")}
+        rows = self._rows.withColumns({n: f.over(within).cast("long") for n, f in own.items()})
+        ranks = "_rank as rank, _dense as dense_rank, _through as through"
+        if self._is_sliced:
+            rows, ranks = self._with_carries(rows, self._rank_carries(peers)), _CARRIED_RANKS
+        ranked = rows.withColumn(name, F.expr(f"struct({ranks})"))
+        return replace(self, _rows=ranked.drop(*own, "_carry"))
+
+    def nth(self, name: str, value: Column, n: int) -> SplitWindow:
+        """Add the ``value`` of the ``n``-th row of each partition."""
+        within = Window.partitionBy(*map(quoted, self._partition))
+        within = within.orderBy(*map(quoted, self._order))
+        whole = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        rows = self._rows.withColumn(name, F.nth_value(value, n).over(whole))
+        if not self._is_sliced:
+            return replace(self, _rows=rows)
+        sizes = self._by_slice(self._input, F.count("*").alias("_size"))
+        place = n - F.sum("_size").over(self._across) + F.col("_size")
+        places = sizes.select("_slice_id", "_size", place.alias("_carry"))
+        # Of a hot key, only the slice that holds the row is shuffled again.
+        holders = places.where(F.col("_carry").between(1, F.col("_size"))).drop("_size")
+        picked = (
+            self._with_carries(self._input, holders, "inner")
+            .withColumn("_place", F.row_number().over(within))
+            .where("_place = _carry")
+            .select(self._key_id().alias("_key_id"), value.alias("_carry"))
+        )
+        rows = rows.join(F.broadcast(picked), self._key_id() == F.col("_key_id"), "left")
+        result = F.when(F.isnull(SLICE), F.col(name)).otherwise(F.col("_carry"))
+        return replace(self, _rows=rows.withColumn(name, result).drop(*picked.columns))
+
+    def continued(self) -> SplitWindow:
+        """Let further functions see the results so far. Their summaries then repeat the shuffle."""
+        return replace(self, _input=self._rows)
+
     def rows(self) -> DataFrame:
         return self._rows.drop(*self._helpers)
 
@@ -120,16 +180,72 @@ class SplitWindow:
                 return F.expr(f"{_BY_PLACE[function]}({value}, if({value} is null, null, {place}))")
             return F.expr(f"{function}({value})")
 
-        summaries = (
-            rows.where(F.isnotnull(SLICE))
-            .groupBy(self._slice_id().alias("_slice_id"))
-            .agg(*(summary(f.function, _input(n)).alias(_input(n)) for n, f in folds.items()))
-            .select("*", "_slice_id.*")
+        summaries = self._by_slice(
+            rows, *(summary(f.function, _input(n)).alias(_input(n)) for n, f in folds.items())
         )
         across = {name: replace(fold, frame=_OUTSIDE[fold.frame]) for name, fold in folds.items()}
         carries = summaries.withColumns(_windowed(across, self._key, [SLICE]))
         return carries.select("_slice_id", F.struct(*folds).alias("_carry"))
 
+    def _rank_carries(self, peers: Sequence[Column]) -> DataFrame:
+        """For each slice, what comes before it, and how far its first and last peers reach."""
+        groups = (
+            self._input.where(F.isnotnull(SLICE))
+            .groupBy(*map(quoted, self._partition), F.struct(*peers).alias("_peers"))
+            .agg(F.count("*").alias("_size"))
+        )
+        group = F.struct("_peers", "_size")
+        summaries = self._by_slice(
+            groups,
+            F.sum("_size").alias("_size"),
+            F.count("*").alias("_groups"),
+            F.min(group).alias("_head"),
+            F.max(group).alias("_tail"),
+        )
+        across, is_mixed = self._across, F.col("_groups") > 1
+        linked = summaries.withColumns(
+            {
+                "_before": F.sum("_size").over(across) - F.col("_size"),
+                "_continues": F.lag("_tail._peers").over(across).eqNullSafe(F.col("_head._peers")),
+                "_goes_on": F.lead("_head._peers").over(across).eqNullSafe(F.col("_tail._peers")),
+            }
+        )
+        tail_rank = F.when(is_mixed | ~F.col("_continues"), F.expr("_before + _size - _tail._size"))
+        head_through = F.when(is_mixed | ~F.col("_goes_on"), F.expr("_before + _head._size"))
+        opened = F.max(tail_rank).over(across.rowsBetween(Window.unboundedPreceding, -1))
+        backwards = Window.partitionBy(*map(quoted, self._key)).orderBy(F.desc(SLICE))
+        closed = F.min(head_through).over(backwards.rowsBetween(Window.unboundedPreceding, -1))
+        new_groups = F.sum(F.expr("_groups - int(_continues)")).over(across)
+        carry = F.struct(
+            "_before",
+            "_size",
+            (new_groups - F.col("_groups")).alias("_groups_before"),
+            (F.when(F.col("_continues"), opened) + 1).alias("_head_rank"),
+            F.when(F.col("_goes_on"), closed).alias("_tail_through"),
+        )
+        return linked.select("_slice_id", carry.alias("_carry"))
+
+    @property
+    def _partition(self) -> list[str]:
+        return [*self._key, SLICE] if self._is_sliced else self._key
+
+    @property
+    def _across(self):
+        """A window over the summaries of a key's slices."""
+        return Window.partitionBy(*map(quoted, self._key)).orderBy(SLICE)
+
+    def _by_slice(self, rows: DataFrame, *aggregates: Column) -> DataFrame:
+        slices = rows.where(F.isnotnull(SLICE)).groupBy(self._slice_id().alias("_slice_id"))
+        return slices.agg(*aggregates).select("*", "_slice_id.*")
+
+    def _with_carries(self, rows: DataFrame, carries: DataFrame, how: str = "left") -> DataFrame:
+        """There is one carry per slice, and the number of slices does not grow with the data."""
+        is_own = self._slice_id() == F.col("_slice_id")
+        return rows.join(F.broadcast(carries), is_own, how).drop("_slice_id")
+
+    def _key_id(self) -> Column:
+        return F.struct(F.lit(0), *map(quoted, self._key))
+
     def _slice_id(self) -> Column:
         """Identifies a row's slice, even if its key is null. Null outside the hot keys."""
         return F.when(F.isnotnull(SLICE), F.struct(SLICE, *map(quoted, self._key)))
@@ -147,19 +263,13 @@ class SplitWindow:
                 parts = (carry, own) if fold.frame.looks_back else (own, carry)
                 result = combine(fold.function, *parts, data_type)
             results[name] = result.cast(data_type)
-        # There is one carry per slice, and the number of slices does not grow with the data.
-        joined = folded.join(F.broadcast(carries), self._slice_id() == F.col("_slice_id"), "left")
-        return joined.withColumns(results).drop(*carries.columns)
+        return self._with_carries(folded, carries).withColumns(results).drop("_carry")
 
 
 def combine(function: str, earlier: Column, later: Column, data_type: T.DataType) -> Column:
     """The fold of two adjacent stretches of rows, from the fold of each."""
     if function == "sum":
-        if isinstance(data_type, T.DecimalType) and data_type.precision == 38:
-            # Spark makes room for the carry digit of such an addition by dropping a decimal place.
-            narrower = T.DecimalType(37, data_type.scale)
-            return F.coalesce(earlier.cast(narrower) + later.cast(narrower), earlier, later)
-        return F.coalesce(earlier + later, earlier, later)
+        return F.coalesce(add_exactly(earlier, later, data_type), earlier, later)
     if function == "last":
         return F.coalesce(later, earlier)
     return {"first": F.coalesce, "min": F.least, "max": F.greatest}[function](earlier, later)

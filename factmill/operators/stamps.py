@@ -35,14 +35,6 @@ def written_by(fact: DataFrame, run_id: int) -> DataFrame:
     return fact.where(F.col(RUN_ID) == run_id)
 
 
-def wholly_written_by(fact: DataFrame, run_id: int) -> bool:
-    """Whether the run wrote every row, in which case working out what it touched is wasted effort.
-
-    On a stored fact this is answered from the Parquet statistics.
-    """
-    return fact.where(F.col(RUN_ID) != run_id).isEmpty()
-
-
 def assign_row_ids(rows: DataFrame, key: Sequence[str], after: int = 0) -> DataFrame:
     """Add a unique ``row_id`` above ``after``.
 

@@ -17,9 +17,10 @@ from factmill.functions.expressions import (
     one_of,
     positional_list,
 )
+from factmill.model import Keyed
 from factmill.operators.columns import generate_rows, keep, project
 from factmill.operators.dedup import Deduplication, deduplicate
-from factmill.operators.stamps import SCOPES, add_stamp, written_by
+from factmill.operators.stamps import SCOPES, add_stamp
 
 
 @dataclass(frozen=True)
@@ -55,12 +56,14 @@ class UnionRule:
         ]
 
 
-def collect_union(facts: Mapping[str, DataFrame], rule: UnionRule, run_id: int = 0) -> DataFrame:
+def collect_union(
+    facts: Mapping[str, Keyed | DataFrame], rule: UnionRule, run_id: int = 0
+) -> DataFrame:
     """Stack the rows that this run wrote to the facts, then filter, deduplicate and stamp them."""
 
     def rows_of(branch: Branch, columns: list[Named]) -> DataFrame:
-        fact = facts[branch.fact_id]
-        rows = written_by(fact, run_id) if rule.scope == "delta" else fact
+        fact = Keyed.of(facts[branch.fact_id])
+        rows = fact.written_by(run_id) if rule.scope == "delta" else fact.rows
         return project(generate_rows(rows, branch.lateral).alias("s"), columns)
 
     stacked = reduce(DataFrame.union, map(rows_of, rule.branches, rule.branch_columns()))

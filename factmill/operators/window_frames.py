@@ -23,12 +23,18 @@ class SlidingFrames:
         self._frames: dict[tuple[bool, int, int], dict[str, tuple[str, Column]]] = defaultdict(dict)
         self._count = 0
 
-    def aggregate(self, function: str, value: Column, reach: int, *, in_rows: bool) -> Column:
-        """An aggregate over this row and ``reach`` rows, or that much time, before it."""
+    @property
+    def is_used(self) -> bool:
+        return bool(self._frames)
+
+    def aggregate(
+        self, function: str, value: Column, between: tuple[int, int], *, in_rows: bool
+    ) -> Column:
+        """An aggregate over what lies ``between`` two offsets from this row, in rows or in time."""
         if function == "avg":
-            total, count = (self._add(f, value, (in_rows, -reach, 0)) for f in ("sum", "count"))
+            total, count = (self._add(f, value, (in_rows, *between)) for f in ("sum", "count"))
             return total.cast("double") / F.nullifzero(count)
-        return self._add(function, value, (in_rows, -reach, 0))
+        return self._add(function, value, (in_rows, *between))
 
     def shifted(self, value: Column, rows: int) -> Column:
         """The value so many rows further on."""

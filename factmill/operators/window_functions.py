@@ -12,45 +12,53 @@ from factmill.operators.split_window import Fold, Frame, SplitWindow
 
 
 class OrderedFunctions:
-    """Builds result columns, collecting the folds they need in two successive steps.
+    """Builds result columns, collecting the helper columns that they need.
 
-    ``peers`` is equal on the rows that rank together.
+    Rows rank together if they agree in the first ``ranked_by`` columns of the order.
     """
 
-    def __init__(self, peers: Column):
-        self._peers = peers
-        self._steps: tuple[dict[str, Fold], dict[str, Fold]] = ({}, {})
+    def __init__(self, ranked_by: int):
+        self._ranked_by = ranked_by
+        self._folds: dict[str, Fold] = {}
+        self._picks: dict[str, tuple[Column, int]] = {}
+        self._needs_ranks = False
+
+    @property
+    def is_used(self) -> bool:
+        return bool(self._folds or self._picks or self._needs_ranks)
 
     def compute(
         self, rows: DataFrame, partition: Sequence[Column], order: Sequence[str | Column]
     ) -> DataFrame:
         """Add the helper columns on which the results built so far depend."""
-        first, second = self._steps
-        if not first:
+        if not self.is_used:
             return rows
-        return SplitWindow.over(rows, partition, order).fold(**first).fold(**second).rows()
+        window = SplitWindow.over(rows, partition, order).fold(**self._folds)
+        if self._needs_ranks:
+            window = window.ranks("_ranks", self._ranked_by)
+        for name, (value, n) in self._picks.items():
+            window = window.nth(name, value, n)
+        return window.rows()
 
     @cached_property
     def row_number(self) -> Column:
         return self._fold("sum", F.lit(1), Frame.UP_TO_HERE)
 
-    @cached_property
+    @property
     def rank(self) -> Column:
-        return self._refold("max", F.when(self._opens_peers, self.row_number), Frame.UP_TO_HERE)
+        return self._ranks["rank"]
 
-    @cached_property
+    @property
     def dense_rank(self) -> Column:
-        return self._refold("sum", self._opens_peers.cast("int"), Frame.UP_TO_HERE)
+        return self._ranks["dense_rank"]
 
-    @cached_property
+    @property
     def percent_rank(self) -> Column:
         return (self.rank - 1) / F.greatest(self._size - 1, F.lit(1))
 
-    @cached_property
+    @property
     def cume_dist(self) -> Column:
-        closes_peers = ~self._fold("first", self._peers, Frame.AFTER).eqNullSafe(self._peers)
-        last_peer = self._refold("first", F.when(closes_peers, self.row_number), Frame.FROM_HERE)
-        return last_peer / self._size
+        return self._ranks["through"] / self._size
 
     def ntile(self, tiles: int) -> Column:
         """Consecutive groups whose sizes differ by at most one, the larger ones first."""
@@ -77,8 +85,9 @@ class OrderedFunctions:
         return self._fold("last", _boxed(value), Frame.WHOLE)["value"]
 
     def nth_value(self, value: Column, n: int) -> Column:
-        nth = F.when(self.row_number == n, _boxed(value))
-        return self._refold("first", nth, Frame.WHOLE)["value"]
+        name = f"_nth{len(self._picks)}"
+        self._picks[name] = (value, n)
+        return F.col(name)
 
     def fill_forward(self, value: Column) -> Column:
         return self._fold("last", value, Frame.UP_TO_HERE)
@@ -91,26 +100,23 @@ class OrderedFunctions:
             total, count = (self.aggregate(part, value, frame) for part in ("sum", "count"))
             return total.cast("double") / F.nullifzero(count)
         if function == "count":
-            return self._fold("sum", value.isNotNull().cast("int"), frame)
+            return F.zeroifnull(self._fold("sum", value.isNotNull().cast("int"), frame))
         return self._fold(function, value, frame)
 
     @cached_property
     def _size(self) -> Column:
         return self._fold("sum", F.lit(1), Frame.WHOLE)
 
-    @cached_property
-    def _opens_peers(self) -> Column:
-        return ~self._fold("last", self._peers, Frame.BEFORE).eqNullSafe(self._peers)
+    @property
+    def _ranks(self) -> Column:
+        self._needs_ranks = True
+        return F.col("_ranks")
 
-    def _fold(self, function: str, value: Column, frame: Frame, step: int = 0) -> Column:
-        name = f"_fold{step}_{len(self._steps[step])}"
-        self._steps[step][name] = Fold(function, value, frame)
+    def _fold(self, function: str, value: Column, frame: Frame) -> Column:
+        name = f"_fold{len(self._folds)}"
+        self._folds[name] = Fold(function, value, frame)
         return F.col(name)
 
-    def _refold(self, function: str, value: Column, frame: Frame) -> Column:
-        """A fold over the results of other folds."""
-        return self._fold(function, value, frame, step=1)
-
 
 def _boxed(value: Column) -> Column:
     """Folds skip nulls; in a struct, a null value is still seen."""

@@ -34,8 +34,11 @@ class Draft:
         """Apply the recipes in order; each sees the results of those before it."""
         for recipe in [read_recipe(recipe) for recipe in recipes]:
             change = self.change(recipe)
-            before = self.read(recipe.target_id) if self._knows(recipe.target_id) else None
-            self._changed[recipe.target_id] = Fact(change.spec, change.applied_to(before))
+            if self._knows(recipe.target_id):
+                before = self.fact(recipe.target_id)
+                self._changed[recipe.target_id] = before.changed_to(change.applied_to(before.rows))
+            else:
+                self._changed[recipe.target_id] = Fact(change.spec, change.applied_to(None))
             self._lazy.add(recipe.target_id)
         return self
 
@@ -57,7 +60,7 @@ class Draft:
         """The rows of these facts, computed once so that they are cheap to read repeatedly."""
         lazy = sorted(self._lazy.intersection(fact_ids))
         for fact_id, rows in zip(lazy, stage_all(*map(self.read, lazy))):
-            self._changed[fact_id] = self._changed[fact_id]._replace(rows=rows)
+            self._changed[fact_id] = self._changed[fact_id].changed_to(rows)
             self._lazy.remove(fact_id)
         return [self.read(fact_id) for fact_id in fact_ids]
 

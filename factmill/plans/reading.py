@@ -10,6 +10,7 @@ import hashlib
 import inspect
 import json
 import posixpath
+import re
 from collections.abc import Callable, Mapping
 from typing import Any, TypeVar
 
@@ -44,6 +45,8 @@ Built = TypeVar("Built")
 # As a preference or aggregation, this word asks for each column's own maximum.
 ARBITRARY = "arbitrary"
 
+_SAME_AS = re.compile(r'\s*\{\s*"same_as"\s*:\s*"([^"]+)"\s*\}\s*')
+
 
 def read_recipe(recipe: RecipeLike, name: str | None = None) -> Recipe:
     """Turn JSON text or the equivalent dict into a recipe. ``name`` appears in logs and errors."""
@@ -58,12 +61,21 @@ def read_recipe(recipe: RecipeLike, name: str | None = None) -> Recipe:
 
 
 def read_recipe_file(spark: SparkSession, path: str) -> Recipe:
-    """The recipe in one JSON file, on any file system that Spark can read."""
+    """The recipe in one JSON file, on any file system that Spark can read.
+
+    A file that holds only ``{"same_as": path}`` stands for the recipe file at that relative path,
+    so that several folders can share a recipe.
+    """
     folder, name = posixpath.split(path)
     files = Folder(spark, folder or ".")
     if not files.holds(name):
         raise RecipeError(f"there is no recipe file {path}")
-    return read_recipe(files.read_text(name), name)
+    text = files.read_text(name)
+    if shared := _SAME_AS.fullmatch(text):
+        if not files.holds(shared[1]):
+            raise RecipeError(f"{name}: there is no recipe file {shared[1]}")
+        text = files.read_text(shared[1])
+    return read_recipe(text, name)
 
 
 def read_recipe_folder(spark: SparkSession, folder: str) -> list[Recipe]:
@@ -72,7 +84,7 @@ def read_recipe_folder(spark: SparkSession, folder: str) -> list[Recipe]:
     if not files.exists():
         raise RecipeError(f"there is no recipe folder {folder}")
     names = [name for name in files.names() if name.endswith(".json")]
-    return [read_recipe(files.read_text(name), name) for name in names]
+    return [read_recipe_file(spark, f"{files.path}/{name}") for name in names]
 
 
 def _read(what: str, reader: Callable[..., Built], fields: Any, *context: Any) -> Built:
@@ -156,6 +168,7 @@ def _blend_join(
     target_grain=(),
     carry="maxima",
     scope="delta",
+    only_changes=False,
     float_type=EXACT_NUMBER,
 ) -> dict:
     mapping = from_source_to_target_mapping.lower()
@@ -170,6 +183,7 @@ def _blend_join(
         pairing=_pairing(in_range, as_of, chooser="source" if mapping == "best" else "target"),
         target_grain=named_list(target_grain),
         scope=scope,
+        only_changes=only_changes,
         float_type=float_type,
     )
     return {"target": check_fact_id(target), "rule": rule}
@@ -325,7 +339,7 @@ def _pairing(in_range, as_of, chooser: str) -> Pairing:
     return _read("as_of", _as_of, as_of, chooser) if as_of else ByKey()
 
 
-def _in_range(time_of, time, start, end, cell, on=(), contenders=()) -> InRange:
+def _in_range(time_of, time, start, end, cell=None, on=(), contenders=()) -> InRange:
     ways_to_win = [_read("contender", Contender, entry) for entry in _listed(contenders)]
     return InRange(time_of, time, start, end, cell, name_list(on), ways_to_win)
 

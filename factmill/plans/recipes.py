@@ -17,8 +17,7 @@ from factmill.operators.blend_join import JoinRule, blend_join, join_patch
 from factmill.operators.blend_window import WindowRule, blend_window, window_patch
 from factmill.operators.changes import Change, Rewrite, Update, Upsert
 from factmill.operators.collect import Collection, collect_fact, quarantined_rows
-from factmill.operators.rollup import Rollup, chop_rollup, groups_of
-from factmill.operators.stamps import written_by
+from factmill.operators.rollup import Rollup, changed_groups, recompute_groups
 from factmill.operators.union import UnionRule, collect_union
 from factmill.sources.raw import RawTables
 
@@ -107,13 +106,16 @@ class CollectUnion(_BuildingRecipe):
 
     def _change(self, facts: Facts, raw: RawTables, run: Run) -> Upsert:
         fact_ids = {branch.fact_id for branch in self.rule.branches}
-        inputs = {fact_id: facts(fact_id).rows for fact_id in fact_ids}
+        inputs = {fact_id: facts(fact_id) for fact_id in fact_ids}
         return Upsert(self.target, collect_union(inputs, self.rule, run.id), run.id)
 
 
 @dataclass(frozen=True)
 class ChopRollup(_BuildingRecipe):
-    """With ``retract``, a recomputed group that now fails a filter loses its stored row."""
+    """With ``retract``, the groups that rows have left are recomputed too.
+
+    A recomputed group that is now empty, or fails a filter, then loses its stored row.
+    """
 
     source_id: str
     rule: Rollup
@@ -124,13 +126,14 @@ class ChopRollup(_BuildingRecipe):
         return [self.source_id] if self.rule.scope == "delta" else []
 
     def _change(self, facts: Facts, raw: RawTables, run: Run) -> Upsert:
-        source = facts(self.source_id).rows
-        retracted = self._recomputed_groups(facts, source, run) if self.retract else None
-        return Upsert(self.target, chop_rollup(source, self.rule, run.id), run.id, retracted)
-
-    def _recomputed_groups(self, facts: Facts, source: DataFrame, run: Run) -> DataFrame | None:
-        if self.rule.scope == "delta":
-            return groups_of(written_by(source, run.id), self.rule)
+        source = facts(self.source_id)
+        groups = changed_groups(source, self.rule, run.id, with_vacated=self.retract)
+        rows = recompute_groups(source, self.rule, groups, run.id)
+        if not self.retract:
+            return Upsert(self.target, rows, run.id)
+        return Upsert(self.target, rows, run.id, self._stored(facts) if groups is None else groups)
+
+    def _stored(self, facts: Facts) -> DataFrame | None:
         try:
             return facts(self.target_id).rows
         except UnknownFactError:
@@ -176,10 +179,11 @@ class BlendWindow(_BlendingRecipe):
         return self.scope == "full"
 
     def _change(self, facts: Facts, raw: RawTables, run: Run) -> Update | Rewrite:
-        spec, rows = facts(self.target_id)
-        if self.rewrites_all:
-            return Rewrite(spec, blend_window(rows, self.rule, key=spec.key, run_id=run.id), run.id)
-        return Update(spec, window_patch(rows, self.rule, key=spec.key, run_id=run.id), run.id)
+        target = facts(self.target_id)
+        if not self.rewrites_all:
+            return Update(target.spec, window_patch(target, self.rule, run.id), run.id)
+        rows = blend_window(target.rows, self.rule, key=target.key, run_id=run.id)
+        return Rewrite(target.spec, rows, run.id)
 
 
 @dataclass(frozen=True)
@@ -203,7 +207,7 @@ class FusedBlends(_BlendingRecipe):
             return target if fact_id == self.target_id else facts(fact_id)
 
         for blend in self.blends:
-            target = Fact(target.spec, blend.change(facts_so_far, raw, run).applied_to(target.rows))
+            target = target.changed_to(blend.change(facts_so_far, raw, run).applied_to(target.rows))
         return Rewrite(target.spec, target.rows, run.id)
 
 

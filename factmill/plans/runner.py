@@ -17,7 +17,7 @@ from factmill.operators.changes import Change, Upsert
 from factmill.operators.checks import run_counts
 from factmill.plans.draft import Draft
 from factmill.plans.reading import RecipeLike, read_recipe, read_recipe_folder
-from factmill.plans.recipes import CollectFact, Recipe
+from factmill.plans.recipes import CollectFact, Recipe, fuse_blends
 from factmill.session import together
 from factmill.sources.raw import RawTables
 from factmill.sources.scratch import staging_scope
@@ -91,16 +91,19 @@ class Runner:
         *,
         resume: bool = False,
         audit: bool = False,
+        fuse: bool = False,
     ) -> list[StepReport]:
         """Apply recipes in order as one run; each sees what those before it stored.
 
         All recipes are validated first, and each is then committed atomically. With ``resume``, the
         steps that a stopped attempt at the same run committed are skipped. With ``audit``, the
-        target's rows are counted by run stamp after each step.
+        target's rows are counted by run stamp after each step. With ``fuse``, neighbouring blends
+        of a fact are one step with one write, if one of them rewrites the whole fact anyway.
         """
+        recipes = [read_recipe(recipe) for recipe in recipes]
         steps = [
             _Step(f"{run.id}/{run.start}/{run.end}/{position}/{recipe.digest}", recipe)
-            for position, recipe in enumerate(map(read_recipe, recipes))
+            for position, recipe in enumerate(fuse_blends(recipes) if fuse else recipes)
         ]
         groups = list(_independent_groups(steps))
         done = self._finished_steps(groups) if resume else set()
@@ -111,10 +114,11 @@ class Runner:
         return [report for group in groups for report in together(self.spark, take, group)]
 
     def run_folder(
-        self, folder: str, run: Run = Run(), *, resume: bool = False
+        self, folder: str, run: Run = Run(), *, resume: bool = False, fuse: bool = False
     ) -> list[StepReport]:
         """Apply a folder's ``.json`` recipes in file-name order as one audited run."""
-        return self.run_all(read_recipe_folder(self.spark, folder), run, resume=resume, audit=True)
+        recipes = read_recipe_folder(self.spark, folder)
+        return self.run_all(recipes, run, resume=resume, audit=True, fuse=fuse)
 
     def _finished_steps(self, groups: Sequence[Sequence[_Step]]) -> set[str]:
         """The labels of the steps that were committed after all the steps that they follow."""

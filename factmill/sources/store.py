@@ -14,13 +14,15 @@ Nothing is ever deleted. Each fact is meant to have one writer at a time.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import re
 import time
 import uuid
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,15 +30,18 @@ from pyspark.sql import types as T
 
 from factmill.errors import ConcurrentWriteError, FactKeyError, RecipeError, UnknownFactError
 from factmill.functions.expressions import all_present, quoted
-from factmill.model import FACT_ID, ROW_ID, Fact, FactSpec, check_fact_id
-from factmill.operators.changes import Change, Rewrite, Upsert, conform
+from factmill.functions.types import is_time
+from factmill.model import FACT_ID, ROW_ID, Days, Fact, FactSpec, check_fact_id, former_versions
+from factmill.operators.changes import Change, Rewrite, Upsert, conform, with_keys
 from factmill.operators.checks import PROBLEM, inspected_keys, key_violations
-from factmill.operators.stamps import assign_row_ids
+from factmill.operators.stamps import assign_row_ids, written_by
 from factmill.session import configure, shuffle_partitions
 from factmill.sources.files import Folder
 
 _PERIOD = "_period"
 _MANIFEST_NAME = re.compile(r"\d{8}\.json")
+_PERIOD_DAYS = {"day": 1, "week": 7}
+_PERIOD_MONTHS = {"month": 1, "quarter": 3, "year": 12}
 
 # Enough for periods to rarely share one. Spark then merges small ones and splits large ones.
 _MIN_WRITE_PARTITIONS = 512
@@ -44,7 +49,11 @@ _MIN_WRITE_PARTITIONS = 512
 
 @dataclass(frozen=True)
 class _Manifest:
-    """One version of a fact. Folders are relative to the fact, so a namespace can be moved."""
+    """One version of a fact. Folders are relative to the fact, so a namespace can be moved.
+
+    ``run_bounds`` holds the lowest and highest run id that each period's rows may bear.
+    ``before_run`` names the folders that the latest run superseded, as it found them.
+    """
 
     spec: FactSpec
     schema: T.StructType
@@ -54,6 +63,19 @@ class _Manifest:
     last_row_id: int = 0
     last_run_id: int | None = None
     step_times: dict[str, float] = field(default_factory=dict)
+    run_bounds: dict[str, list[int]] = field(default_factory=dict)
+    before_run: dict[str, str] = field(default_factory=dict)
+    run_retracted: bool = False
+
+    def runs_in(self, period: str) -> range:
+        lowest, highest = self.run_bounds.get(period, (-(1 << 63), (1 << 63) - 1))
+        return range(lowest, highest + 1)
+
+    def entering(self, run_id: int) -> _Manifest:
+        """This version without what it records about a run other than ``run_id``."""
+        if self.last_run_id == run_id:
+            return self
+        return replace(self, last_run_id=run_id, step_times={}, before_run={}, run_retracted=False)
 
     @property
     def file_name(self) -> str:
@@ -69,6 +91,64 @@ class _Manifest:
         return cls(**fields | {"spec": spec, "schema": T.StructType.fromJson(fields["schema"])})
 
 
+class StoredFact(Fact):
+    """One version of a stored fact, which opens only the periods that a question needs."""
+
+    def __init__(self, store: FactStore, manifest: _Manifest):
+        super().__init__(manifest.spec, None)
+        self._store, self._manifest = store, manifest
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        return self._in(self._manifest.periods)
+
+    @property
+    def columns(self) -> list[str]:
+        return self._manifest.schema.names
+
+    def without_rows(self) -> DataFrame:
+        return self._in(())
+
+    def written_by(self, run_id: int) -> DataFrame:
+        manifest = self._manifest
+        periods = [period for period in manifest.periods if run_id in manifest.runs_in(period)]
+        return written_by(self._in(periods), run_id)
+
+    def wholly_written_by(self, run_id: int) -> bool:
+        runs = [self._manifest.runs_in(period) for period in self._manifest.periods]
+        if all(possible == range(run_id, run_id + 1) for possible in runs):
+            return True
+        return all(run_id in possible for possible in runs) and super().wholly_written_by(run_id)
+
+    def displaced_by(self, run_id: int) -> DataFrame | None:
+        manifest = self._manifest.entering(run_id)
+        if not manifest.before_run:
+            return None
+        before = StoredFact(self._store, replace(manifest, periods=manifest.before_run)).rows
+        if manifest.run_retracted:
+            return former_versions(before, self._in(manifest.before_run), self.key, run_id)
+        return with_keys(before, self.written_by(run_id), self.key)
+
+    def on_days(self, column: str, days: Days) -> DataFrame:
+        periods = [
+            period
+            for period in self._manifest.periods
+            if None not in days and (column != self.spec.date or _meets(period, self.spec, days))
+        ]
+        return self._in(periods).where(days.hold(F.col(quoted(column))))
+
+    def matching(self, others: DataFrame, identity: Sequence[str]) -> DataFrame:
+        """The rows whose ``identity`` occurs in ``others``, read only from the periods with one.
+
+        Unless the date is part of the identity, finding those takes a pass over these few columns.
+        """
+        dated = others if self.spec.date in identity else with_keys(self.rows, others, identity)
+        return with_keys(self._in(_periods_in(dated, self.spec)), others, identity)
+
+    def _in(self, periods: Collection[str]) -> DataFrame:
+        return self._store._scan(self._manifest, periods)
+
+
 class FactStore:
     """The facts of one namespace."""
 
@@ -83,10 +163,9 @@ class FactStore:
     def exists(self, fact_id: str) -> bool:
         return self._find(fact_id) is not None
 
-    def fact(self, fact_id: str) -> Fact:
+    def fact(self, fact_id: str) -> StoredFact:
         """The current state of a fact. Later changes do not affect the returned rows."""
-        manifest = self._require(fact_id)
-        return Fact(manifest.spec, self._scan(manifest, manifest.periods))
+        return StoredFact(self, self._require(fact_id))
 
     def read(self, fact_id: str) -> DataFrame:
         return self.fact(fact_id).rows
@@ -105,10 +184,13 @@ class FactStore:
         return manifest.step_times.get(step, 0) if manifest else 0
 
     def unused_paths(self, fact_id: str) -> list[str]:
-        """What superseded and unfinished writes left, for a retention job to remove when idle."""
+        """What superseded and unfinished writes left, for a retention job to remove when idle.
+
+        What the latest run superseded stays in use until the next, since it shows what changed.
+        """
         manifest = self._require(fact_id)
         in_use = {*manifest.periods.values(), *manifest.quarantine_by_step.values()}
-        in_use.add(f"versions/{manifest.file_name}")
+        in_use |= {*manifest.before_run.values(), f"versions/{manifest.file_name}"}
         paths = self._children(fact_id, "versions") + self._children(fact_id, "quarantine")
         for write in self._children(fact_id, "data"):
             periods = self._written_periods(fact_id, write).values()
@@ -120,7 +202,7 @@ class FactStore:
 
         Rows with a null or repeated key raise ``FactKeyError`` before anything is written.
         """
-        current = self._manifest_for(change)
+        current = self._manifest_for(change).entering(change.run_id)
         change = replace(change, spec=current.spec, rows=conform(change.rows, current.schema))
         if isinstance(change, Rewrite):
             changed = self._rewrite(current, change, current.periods)
@@ -131,15 +213,14 @@ class FactStore:
                 changed = write(current, change, periods)
         if isinstance(change, Upsert) and change.quarantined is not None:
             changed = self._set_aside(changed, change.quarantined, step or str(change.run_id))
-        step_times = current.step_times if current.last_run_id == change.run_id else {}
-        self._publish(
-            replace(
-                changed,
-                version=current.version + 1,
-                last_run_id=change.run_id,
-                step_times=step_times | ({step: time.time()} if step else {}),
-            )
-        )
+        step_times = current.step_times | ({step: time.time()} if step else {})
+        self._publish(replace(changed, version=current.version + 1, step_times=step_times))
+
+    def read_files(self, spec: FactSpec, schema: T.StructType, paths: Collection[str]) -> DataFrame:
+        """Read period folders. Columns that were added after one was written are null there."""
+        if not paths:
+            return empty_table(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def write_files(self, rows: DataFrame, spec: FactSpec, path: str) -> None:
         """Write rows to a new folder: by period, in evenly sized files that are sorted by date."""
@@ -168,6 +249,7 @@ class FactStore:
         spec = current.spec
         if change.retracted is not None and current.periods:
             periods = periods | _periods_in(change.retracted, spec)
+            current = replace(current, run_retracted=True)
         if spec.row_ids:
             numbered = assign_row_ids(change.rows, spec.key, after=current.last_row_id)
             change = replace(change, rows=numbered)
@@ -186,7 +268,8 @@ class FactStore:
             write = f"data/{uuid.uuid4().hex}"
             self.write_files(rows, current.spec, self._path(fact_id, write))
             folders |= self._written_periods(fact_id, write)
-        return replace(current, schema=rows.schema.toNullable(), periods=folders)
+        changed = replace(current, schema=rows.schema.toNullable(), periods=folders)
+        return _with_run_recorded(current, changed, change, periods)
 
     def _set_aside(self, current: _Manifest, raw_rows: DataFrame, step: str) -> _Manifest:
         folder = f"quarantine/{uuid.uuid4().hex}"
@@ -201,9 +284,7 @@ class FactStore:
     def _scan(self, manifest: _Manifest, periods: Collection[str]) -> DataFrame:
         stored = sorted(manifest.periods.keys() & periods)
         paths = [self._path(manifest.spec.id, manifest.periods[period]) for period in stored]
-        if not paths:
-            return empty_table(self.spark, manifest.schema)
-        return self.spark.read.schema(manifest.schema).parquet(*paths)
+        return self.read_files(manifest.spec, manifest.schema, paths)
 
     def _find(self, fact_id: str) -> _Manifest | None:
         versions = Folder(self.spark, self._path(fact_id, "versions"))
@@ -245,6 +326,35 @@ def _cached(rows: DataFrame) -> Iterator[None]:
         rows.unpersist()
 
 
+def _with_run_recorded(
+    before: _Manifest, after: _Manifest, change: Change, periods: Collection[str]
+) -> _Manifest:
+    bounds = dict(before.run_bounds)
+    superseded = {period: before.periods[period] for period in periods if period in before.periods}
+    for period in periods:
+        runs = before.runs_in(period)
+        keeps_stamps = period in superseded and not isinstance(change, Rewrite)
+        stamps = [change.run_id, *([runs.start, runs.stop - 1] if keeps_stamps else [])]
+        bounds[period] = [min(stamps), max(stamps)]
+    return replace(
+        after,
+        run_bounds={period: runs for period, runs in bounds.items() if period in after.periods},
+        before_run=superseded | before.before_run,
+    )
+
+
+def _meets(period: str, spec: FactSpec, days: Days) -> bool:
+    """Whether a period may hold one of the days. One outside Python's calendar always may."""
+    try:
+        start = dt.date.fromisoformat(period)
+        months = start.month - 1 + _PERIOD_MONTHS.get(spec.period, 0)
+        end = start.replace(year=start.year + months // 12, month=months % 12 + 1)
+    except ValueError:
+        return True
+    first, after = ((day - dt.date(1970, 1, 1)).days for day in (start, end))
+    return first <= days.last and days.first < after + _PERIOD_DAYS.get(spec.period, 0)
+
+
 def _checked_periods(rows: DataFrame, spec: FactSpec) -> set[str]:
     """The periods that the rows fall in, found in the same pass that checks their keys."""
     keys = inspected_keys(rows, spec.key)
@@ -265,8 +375,7 @@ def _periods_in(keys: DataFrame, spec: FactSpec) -> set[str]:
 
 def _period_of(rows: DataFrame, spec: FactSpec) -> Column:
     """The first day of each row's period. A fact whose date is not a time has a single period."""
-    times = (T.DateType, T.TimestampType, T.TimestampNTZType)
-    if not isinstance(rows.schema[spec.date].dataType, times):
+    if not is_time(rows.schema[spec.date].dataType):
         return F.lit("all")
     day = F.col(quoted(spec.date)).cast("date")
     return (day if spec.period == "day" else F.trunc(day, spec.period)).cast("string")

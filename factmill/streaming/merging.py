@@ -5,13 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from factmill.functions.expressions import Expression, as_column, quoted
+from factmill.functions.expressions import quoted
+from factmill.model import Days, Fact
 from factmill.operators.changes import Upsert, with_keys, without_keys
 from factmill.operators.dedup import dedup_max
-from factmill.operators.lookup_join import lookup_join
 from factmill.operators.stamps import stamp
 from factmill.sources.scratch import stage
 from factmill.sources.store import FactStore, empty_table
@@ -23,7 +22,7 @@ Combine = Callable[[DataFrame, Sequence[str]], DataFrame]
 class Revision:
     """What a batch does to a fact: its rows ``before`` give way to the rows of ``change``."""
 
-    stored: DataFrame
+    stored: Fact
     before: DataFrame
     change: Upsert
 
@@ -34,7 +33,15 @@ class Revision:
 
     def revised_fact(self) -> DataFrame:
         """The whole fact as it will be once the change is committed."""
-        unchanged = without_keys(self.stored, self.before, self.change.spec.key)
+        return self._revised(self.stored.rows)
+
+    def revised_days(self, column: str, days: Days) -> DataFrame:
+        """The rows of ``revised_fact`` whose ``column`` falls on one of the days."""
+        revised = self._revised(self.stored.on_days(column, days))
+        return Fact(self.stored.spec, revised).on_days(column, days)
+
+    def _revised(self, stored: DataFrame) -> DataFrame:
+        unchanged = without_keys(stored, self.before, self.change.spec.key)
         return unchanged.unionByName(self.change.rows, allowMissingColumns=True)
 
 
@@ -50,10 +57,10 @@ def revise(
     arrived = stage(batch.rows)
     if not store.exists(batch.spec.id):
         nothing = empty_table(store.spark, arrived.schema)
-        return Revision(nothing, nothing, replace(batch, rows=arrived))
+        return Revision(Fact(batch.spec, nothing), nothing, replace(batch, rows=arrived))
 
-    stored = store.read(batch.spec.id)
-    before = stage(with_keys(stored, arrived, identity))
+    stored = store.fact(batch.spec.id)
+    before = stage(stored.matching(arrived, identity))
     # Most of a batch is new, and only the rest needs to be shuffled and combined.
     versions = with_keys(arrived, before, identity).unionByName(
         before.select(*map(quoted, arrived.columns))
@@ -63,34 +70,3 @@ def revise(
     keys_can_move = set(identity) != set(batch.spec.key)
     change = replace(batch, rows=after, retracted=before if keys_can_move else None)
     return Revision(stored, before, change)
-
-
-def days_around(
-    rows: DataFrame, touched: DataFrame, entity: str, day: Expression, reach: int
-) -> DataFrame:
-    """Each entity's active days that lie at most ``reach`` active days from a touched one.
-
-    A day is active if ``rows`` has a row for it. ``touched`` and the result have the columns
-    ``entity`` and ``day``, and the result also has ``distance``. This bounds what a change can
-    affect through "previous" and "next" relations, however long the gaps between them are.
-    """
-    days = rows.select(entity, as_column(day).alias("day"), F.lit(1).alias("active"))
-    entities = stage(touched.select(entity).distinct())
-    calendar = (
-        lookup_join(days, entities, [entity], "left_semi", spread_by=["day"])
-        .unionByName(touched.withColumn("touched", F.lit(True)), allowMissingColumns=True)
-        .groupBy(entity, "day")
-        .agg(F.zeroifnull(F.max("active")).alias("active"), F.max("touched").alias("touched"))
-    )
-    # One row per entity and day, so the calendar bounds these windows.
-    forwards = Window.partitionBy(entity).orderBy("day")
-    backwards = Window.partitionBy(entity).orderBy(F.desc("day"))
-    since = F.col("position") - F.expr("max(if(touched, position, null))").over(forwards)
-    next_touched = F.expr("min(if(touched, position + 1 - active, null))").over(backwards)
-    until = next_touched - F.col("position")
-    return (
-        calendar.withColumn("position", F.sum("active").over(forwards))
-        .withColumn("distance", F.least(since, until))
-        .where((F.col("active") == 1) & (F.col("distance") <= reach))
-        .select(entity, "day", "distance")
-    )

@@ -8,6 +8,7 @@ from dataclasses import replace
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from factmill import AmbiguousMatchError, Keyed, RecipeError
 from factmill.operators.blend_join import JoinRule, blend_join, join_patch
@@ -26,6 +27,7 @@ NEAREST_EARLIER = JoinRule(
     choice="collapse",
     aggregations={"value": "sum(value)"},
 )
+LOOKS_BACK = AsOf("source", "t.time", "s.time", ["k"])
 
 
 def targets_at(spark, *times):
@@ -94,6 +96,20 @@ def test_a_source_carries_its_maxima_unless_told_otherwise(spark, carry, lag):
     assert values(blended) == [None, lag]
 
 
+def test_an_as_of_blend_refuses_maxima_that_depend_on_the_target(spark):
+    sides = targets_at(spark, 0, 10), sources_of(spark, (11, 0))
+    lag = {"payload": {"value": "s.time - t.time"}, "conditions": [], "preferences": []}
+    with pytest.raises(RecipeError, match='carry="winner"'):
+        blend(*sides, pairing=LOOKS_BACK, **lag)
+    assert values(blend(*sides, pairing=LOOKS_BACK, carry="winner", **lag)) == [None, 1]
+
+
+def test_only_changes_spares_the_targets_whose_values_stay(spark):
+    credited = blend(targets_at(spark, 1, 5), sources_of(spark, (2, 10)))
+    again = blend(credited, sources_of(spark, (2, 10), (6, 7, 2)), 2, only_changes=True)
+    assert tuples(again, "id", "value", "run_id") == [("T1", 10, 1), ("T2", 7, 2)]
+
+
 @pytest.mark.parametrize(
     "scope, expected",
     [("delta", [("T1", 110, 2), ("T2", 100, 1)]), ("full", [("T1", 10, 2), ("T2", 100, 2)])],
@@ -134,7 +150,9 @@ def test_a_fact_can_be_blended_with_itself_and_new_columns_are_normalised(spark)
         ({"aggregations": {}}, "needs at least one aggregation"),
         ({"aggregations": {"id": "max(value)"}}, "may not overwrite id"),
         ({"target_grain": ["k", "time"]}, "merges targets"),
-        ({"conditions": ["s.time >= t.time"]}, "every pair"),
+        ({"conditions": ["s.time >= t.time"], "mapping": "all"}, "every pair"),
+        ({"conditions": ["s.k = t.k or s.time = t.time"]}, "every pair"),
+        ({"conditions": [], "pairing": LOOKS_BACK}, "would decide nothing"),
         ({"conditions": []}, "every pair"),
         ({"pairing": InRange("source", "s.time", "0", "9", 8, (), [Contender()])}, "contenders"),
     ],
@@ -145,12 +163,16 @@ def test_unsound_rules_are_refused(spark, changes, complaint):
 
 
 def by_conditions(*conditions: str, **changes) -> JoinRule:
-    return replace(NEAREST_EARLIER, conditions=["s.k = t.k", *conditions], **changes)
+    """As Columns the conditions are not looked into, so Spark tests them on every pair."""
+    opaque = [F.expr(condition) for condition in ("s.k = t.k", *conditions)]
+    return replace(NEAREST_EARLIER, conditions=opaque, **changes)
 
 
 def by_pairing(pairing, **changes) -> JoinRule:
-    conditions = [] if isinstance(pairing, AsOf) else ["s.k = t.k"]
-    return replace(NEAREST_EARLIER, conditions=conditions, pairing=pairing, **changes)
+    changes["conditions"] = ["s.k = t.k"]
+    if isinstance(pairing, AsOf):
+        changes |= {"conditions": [], "preferences": []}
+    return replace(NEAREST_EARLIER, pairing=pairing, **changes)
 
 
 BAND = InRange("source", "s.time", "t.time", "t.time + 6", cell=4)
@@ -166,7 +188,7 @@ EQUIVALENT_RULES = {
         by_conditions(IN_BAND, mapping="all"),
         by_pairing(BAND, mapping="all", target_grain=["k", "time"]),
     ),
-    "source looks back": (NEAREST_EARLIER, by_pairing(AsOf("source", "t.time", "s.time", ["k"]))),
+    "source looks back": (by_conditions("s.time >= t.time"), by_pairing(LOOKS_BACK)),
     "source looks back a little": (
         by_conditions(IN_BAND),
         by_pairing(AsOf("source", "t.time", "s.time", ["k"], within=6)),

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from factmill import RecipeError
+from factmill import Keyed, RecipeError
 from factmill.operators.blend_window import WindowColumn, WindowRule, blend_window, window_patch
 from factmill.operators.slices import SLICE, slice_hot_keys
-from tests.support import assert_same_rows, table, tuples
+from tests.support import assert_same_rows, physical_plan, table, tuples
 
 SCHEMA = "id int, k string, o int, v decimal(38,10), run_id bigint"
 SO_FAR = "rows between unbounded preceding and current row"
@@ -28,7 +30,7 @@ def skewed_fact(spark, orders=(None, *range(25), *[7] * 15)):
 
 
 def assert_equivalent(fact, named: WindowRule, native: dict[str, str]) -> None:
-    plain = WindowRule([WindowColumn(alias, text) for alias, text in native.items()])
+    plain = WindowRule([WindowColumn(alias, F.expr(text)) for alias, text in native.items()])
     assert_same_rows(blend_window(fact, named, key=["id"]), blend_window(fact, plain, key=["id"]))
 
 
@@ -91,6 +93,44 @@ def test_moving_aggregates_and_offsets_match_native_row_frames(either_spark):
     assert_equivalent(skewed_fact(either_spark), WindowRule(columns, "k", "o desc"), native)
 
 
+def test_free_expressions_split_hot_keys_and_keep_their_values_and_types(strained_spark):
+    over = "OVER (PARTITION BY upper(k) ORDER BY o desc, id"
+    texts = [
+        f"count(*) {over} rows between unbounded preceding and 1 preceding)",
+        f"o - max(coalesce(o, 0)) {over} rows between 1 following and unbounded following)",
+        f"avg(o) {over} rows between 3 preceding and 1 preceding)",
+        f"last(v) ignore nulls {over} rows unbounded preceding)",
+        f"first_value(v) {over} rows between 3 preceding and 1 preceding)",
+        f"concat(') over (', lag(k) {over}), row_number() {over}))",
+        "sum(v) over ()",
+        "rank() over (order by o)",
+    ]
+    fact = skewed_fact(strained_spark)
+    rules = (
+        WindowRule([WindowColumn(f"c{n}", read(text)) for n, text in enumerate(texts)])
+        for read in (str, F.expr)
+    )
+    split, native = (blend_window(fact, rule, key=["id"]) for rule in rules)
+    assert split.dtypes == native.dtypes
+    assert_same_rows(split, native)
+    assert all("_slice" in step for step in re.findall(r"Window \[.*", physical_plan(split)))
+
+
+def test_a_free_expression_that_cannot_be_split_is_warned_of(strained_spark, caplog):
+    text = "stddev(o) over (partition by k)"
+    rule = WindowRule([WindowColumn("c", text)])
+    assert_equivalent(skewed_fact(strained_spark), rule, {"c": text})
+    assert "leaves a hot partition in one task" in caplog.text
+
+
+@pytest.mark.parametrize("count", [100, 20_000])
+def test_a_running_sum_keeps_all_38_digits_at_any_size(spark, count):
+    value = "cast(if(id = 0, '2e27', '1.0000000001') as decimal(38,10)) as v"
+    fact = spark.range(count).selectExpr("id", "0 as k", value)
+    rule = WindowRule([WindowColumn("total", "v", "running_sum")], "k", "id")
+    assert_equivalent(fact, rule, {"total": f"sum(v) over (order by id {SO_FAR})"})
+
+
 def test_hot_keys_are_cut_evenly_and_in_order_even_within_a_burst(strained_spark):
     rows = strained_spark.range(30_000).selectExpr(
         "id", "if(id % 3 = 0, 'hot', string(id % 100)) as k", "if(id % 2 = 0, 5000, id) as o"
@@ -122,7 +162,7 @@ def test_a_patch_holds_only_the_rows_that_the_run_changes(spark):
     rows = [(1, None, 2, 1), (2, None, None, 1), (3, None, None, 2), (4, "untouched", -1, 1)]
     fact = table(spark, "id int, k string, next int, run_id bigint", rows)
     rule = WindowRule([WindowColumn("next", "id", "lead")], partition_by="k", order_by="id")
-    assert tuples(window_patch(fact, rule, key=["id"], run_id=2)) == [(2, 3)]
+    assert tuples(window_patch(Keyed(fact, ["id"]), rule, run_id=2)) == [(2, 3)]
 
 
 @pytest.mark.parametrize(

@@ -72,6 +72,17 @@ def test_targets_pick_the_same_source_with_and_without_contenders(spark):
     assert picks(contenders=[Contender("s.score desc")]) == picks() != []
 
 
+@pytest.mark.parametrize("count", [50, 5000])
+def test_contenders_decide_alike_below_and_above_the_size_of_a_crowd(spark, count):
+    ranges = spark.range(count).selectExpr("id", "id as since", "20000L as until")
+    latest = [Contender("t.since desc")]
+    pairing = InRange("source", "s.id", "t.since", "t.until", cell=4096, contenders=latest)
+    options = {"mapping": "best", "carry": "winner", "pairing": pairing, "scope": "full"}
+    rule = JoinRule({"at": "s.id"}, preferences=["-t.id"], **options)
+    patch = join_patch(Keyed(ranges, ["id"]), Keyed(spark.range(9000, 9001), ["id"]), rule)
+    assert tuples(patch) == [(count - 1, 9000)]
+
+
 def test_ranges_that_barely_overlap_form_no_crowd(spark):
     ranges = spark.range(20_000).selectExpr("'a' as k", "id * 10 as since", "id * 10 + 35 as until")
     assert find_crowds(ranges, **BOUNDS) is None

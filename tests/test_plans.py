@@ -58,6 +58,24 @@ def test_time_joins_need_neither_nested_loops_nor_python(strained_spark, odd_dir
     assert not re.search("CartesianProduct|NestedLoop|Python|InArrow", plan)
 
 
+@pytest.mark.parametrize(
+    "column",
+    [
+        WindowColumn("a", function="rank"),
+        WindowColumn("a", function="cume_dist"),
+        WindowColumn("a", "o", "nth_value", 2),
+    ],
+)
+def test_ranks_shuffle_the_rows_once(strained_spark, column):
+    fact = strained_spark.range(5000).selectExpr("id", "id % 7 as o", "string(id) as payload")
+    rule = WindowRule([column, WindowColumn("b", "o", "lag")], order_by="o")
+    lines = physical_plan(blend_window(fact, rule, key=["id"])).splitlines()
+    inputs = [below for line, below in zip(lines, lines[1:]) if "- Exchange " in line]
+    # All other shuffles carry totals, or the one slice that holds the n-th row.
+    of_rows = [line for line in inputs if "Project [id#" in line and "_carry" not in line]
+    assert len(of_rows) == 1 and "payload" in of_rows[0]
+
+
 def test_calls_are_reduced_to_one_per_day_before_outcomes_look_for_them(strained_spark, odd_dir):
     plan = physical_plan(attribution.join_first_outcome_per_call(strained_spark, odd_dir))
     assert "partial_max_by" in plan.partition("Window")[2]

@@ -19,7 +19,8 @@ from factmill.jobs.workspace import (
 from factmill.plans.recipes import fuse_blends
 from tests.support import assert_same_rows, table, tuples
 
-# The people and calls are made up. Times are seconds after this instant on 13 September 2020.
+# The people and calls are made up; they are the worked demo of FIXTURES.md, section 2.
+# Times are seconds after this instant on 13 September 2020.
 ORIGIN = 1_600_000_000
 
 # id, agent, start, end, code, when it was entered; then minutes, previous call, next call, spend.

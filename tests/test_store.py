@@ -64,7 +64,25 @@ def test_an_upsert_rewrites_only_the_periods_it_touches(loaded):
     superseded = {file.parent for file in local_files(before) - local_files(after)}
     first_version = Path(loaded.namespace, "sales", "versions", "00000001.json")
     assert [folder.name for folder in kept] == ["_period=2020-01-01"]
-    assert set(map(Path, loaded.unused_paths("sales"))) == superseded | {first_version}
+    assert set(map(Path, loaded.unused_paths("sales"))) == {first_version}
+    loaded.commit(batch(loaded, [], run_id=3))
+    versions = {first_version, first_version.with_name("00000002.json")}
+    assert set(map(Path, loaded.unused_paths("sales"))) == superseded | versions
+
+
+def test_a_fact_knows_what_its_latest_run_wrote_and_displaced(loaded):
+    assert loaded.fact("sales").wholly_written_by(1)
+    loaded.commit(batch(loaded, [("a", FEB, 20), ("c", MAR, 30)]))
+    fact = loaded.fact("sales")
+    assert not fact.wholly_written_by(1) and not fact.wholly_written_by(2)
+    assert tuples(fact.written_by(1)) == [FIRST_LOAD[0], FIRST_LOAD[2]]
+    assert tuples(fact.written_by(2)) == [("a", FEB, 20, 2), ("c", MAR, 30, 2)]
+    assert not any("2020-01-01" in file for file in fact.written_by(2).inputFiles())
+    assert tuples(fact.displaced_by(2)) == [FIRST_LOAD[1]] and fact.displaced_by(1) is None
+
+    retracted = table(loaded.spark, "shop string, day date", [("a", JAN)])
+    loaded.commit(batch(loaded, [], retracted=retracted))
+    assert tuples(loaded.fact("sales").displaced_by(2)) == FIRST_LOAD[:2]
 
 
 def test_batches_align_by_name_keep_stored_types_and_add_columns(loaded):

@@ -14,7 +14,7 @@ from factmill import FactStore, Runner
 from factmill.jobs import streams
 from factmill.jobs.definitions import definition
 from factmill.jobs.workspace import RAW_SCHEMAS, recipes
-from factmill.streaming.merging import days_around
+from factmill.operators.active_days import days_around
 from factmill.streaming.runs import Feed, stream_recipes
 from tests.support import assert_matches_sql, run_sql, table, tuples
 
