@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from factmill.errors import AmbiguousMatchError
 from factmill.jobs.workspace import YEAR_2020, draft, new_runner, recipe, recipes
 from factmill.model import Run
-from factmill.operators.changes import without_keys
+from factmill.operators.backward_matching import match_backwards
+from factmill.operators.changes import with_keys, without_keys
 from factmill.operators.crowds import (
     RANGE_END,
     RANGE_START,
@@ -20,18 +21,27 @@ from factmill.operators.crowds import (
     find_crowds,
     thin_crowds,
 )
-from factmill.operators.lookup_join import Lookup, lookup_join
 from factmill.operators.one_to_one import match_one_to_one
 from factmill.operators.range_join import range_join
+from factmill.operators.range_totals import range_totals
 from factmill.operators.split_window import Fold, Frame, SplitWindow
-from factmill.sources.scratch import stage
+from factmill.sources.scratch import stage, stage_all
 
 DISPOSITION_KEY = ["agent_id", "time_disposition_made"]
 
 # A disposition can belong to a call with the same parties, from two minutes before to two after.
 PARTIES = ["agent_id", "customer_id"]
-EARLIEST = "time_call_start - interval 2 minutes"
-LATEST = "time_call_end + interval 2 minutes"
+_REACH_SECONDS = 120
+EARLIEST = f"time_call_start - interval {_REACH_SECONDS} seconds"
+LATEST = f"time_call_end + interval {_REACH_SECONDS} seconds"
+
+_FLAGS = ["flg_k_disp_made", "flg_m_disp_made", "flg_a_disp_made"]
+_PAIR = [
+    *DISPOSITION_KEY,
+    "customer_id",
+    "call_id",
+    "abs(bigint(time_disposition_made - time_call_end)) as distance_seconds",
+]
 
 # Which call is nearest to a disposition that comes before, during and after it.
 _NEAREST = (
@@ -40,7 +50,7 @@ _NEAREST = (
     Contender("time_call_end desc", start="time_call_end + interval 1 microsecond"),
 )
 
-# Where this many calls overlap, pairs so many seconds apart are settled before others are formed.
+# If this many calls end together, pairs so many seconds apart are settled before others are formed.
 _CROWD_SIZE = 64
 _CROWD_DISTANCES = (0, 4, 32)
 
@@ -102,36 +112,66 @@ def join_dispositions_nearest_call(
 def rematch_dispositions_one_to_one(
     spark: SparkSession, data_dir: str, run: Run = YEAR_2020
 ) -> DataFrame:
-    """Every disposition with a call of its own, taking the pairs nearest to a call's end first."""
+    """Every disposition with a call of its own, taking the pairs nearest to a call's end first.
+
+    An agent has one disposition a second at most, so a call has a bounded number within two minutes
+    of its end, and only those pairs are formed. Any farther one lies before the end, and those are
+    matched by a sweep. The work therefore grows in proportion to the rows, however calls overlap.
+    """
     calls, dispositions = _calls_and_dispositions(spark, data_dir, run)
-    free_calls, free_dispositions, taken = calls, dispositions, []
-    crowds = find_crowds(calls, on=PARTIES, start=EARLIEST, end=LATEST, size=_CROWD_SIZE)
+    calls = calls.select(*PARTIES, "call_id", "time_call_start", "time_call_end")
+    free, distances, taken = dispositions, [_REACH_SECONDS], []
+    crowds = find_crowds(calls, on=PARTIES, **_near_end(_REACH_SECONDS), size=_CROWD_SIZE)
     if crowds is not None:
-        by_parties = Lookup(calls, PARTIES, spread_by=["call_id"])
-        crowded = stage(_without_surplus_copies(stage(by_parties.join(crowds, "left_semi"))))
-        waiting = stage(lookup_join(dispositions, crowds, PARTIES, "left_semi"))
-        for seconds in _CROWD_DISTANCES:
-            near_end = (f"time_call_end {sign} interval {seconds} seconds" for sign in "-+")
-            taken.append(_pair_off(crowded, waiting, *near_end))
-            crowded = without_keys(crowded, taken[-1], ["call_id"])
-            waiting = without_keys(waiting, taken[-1], DISPOSITION_KEY)
-        free_calls = by_parties.join(crowds, "left_anti").union(crowded)
-        settled = reduce(DataFrame.union, taken)
-        free_dispositions = without_keys(dispositions, settled, DISPOSITION_KEY)
-    taken.append(_pair_off(free_calls, free_dispositions, EARLIEST, LATEST))
-    pairs = reduce(DataFrame.union, taken).drop("customer_id")
+        calls, distances = stage(_without_surplus_copies(calls)), [*_CROWD_DISTANCES, *distances]
+    for seconds in distances:
+        taken.append(_pair_off(calls, free, seconds))
+        calls, free = stage_all(
+            without_keys(calls, taken[-1], ["call_id"]),
+            without_keys(free, taken[-1], DISPOSITION_KEY),
+        )
+    earlier = match_backwards(
+        with_keys(calls, free.select(*PARTIES).distinct(), PARTIES),
+        free,
+        group=PARTIES,
+        seeker="call_id",
+        earliest=EARLIEST,
+        latest="time_call_end",
+        event_time="time_disposition_made",
+        block=_BLOCK_SECONDS,
+    )
+    pairs = reduce(DataFrame.union, taken, earlier.selectExpr(*_PAIR)).drop("customer_id")
     return dispositions.select(*DISPOSITION_KEY).join(pairs, DISPOSITION_KEY, "left")
 
 
-def _pair_off(calls: DataFrame, dispositions: DataFrame, start: str, end: str) -> DataFrame:
-    possible = _candidates(calls, dispositions, start, end).selectExpr(
-        *DISPOSITION_KEY,
-        "customer_id",
+def join_dispositions_all_calls(
+    spark: SparkSession, data_dir: str, run: Run = YEAR_2020
+) -> DataFrame:
+    """Each call with all the dispositions of its day that are near it, shared with other calls."""
+    calls, dispositions = _calls_and_dispositions(spark, data_dir, run)
+    band = recipe("blend_dispositions").rule.pairing
+    totals = range_totals(
+        calls.alias("t"),
+        dispositions.alias("s"),
+        on=band.on,
+        key=["call_id"],
+        start=band.start,
+        end=band.end,
+        time=band.time,
+        sums={flag: flag for flag in _FLAGS},
+    )
+    return totals.selectExpr(
         "call_id",
-        "abs(bigint(time_disposition_made - time_call_end)) as distance_seconds",
+        "n_events as cnt_dispositions",
+        *(f"bigint({flag} > 0) as {flag}" for flag in _FLAGS),
+        "first_time as time_first_disposition_made",
+        "last_time as time_last_disposition_made",
     )
+
+
+def _pair_off(calls: DataFrame, dispositions: DataFrame, seconds: int) -> DataFrame:
     return match_one_to_one(
-        possible,
+        _candidates(calls, dispositions, **_near_end(seconds)).selectExpr(*_PAIR),
         group=PARTIES,
         event_time="time_disposition_made",
         partner="call_id",
@@ -140,6 +180,11 @@ def _pair_off(calls: DataFrame, dispositions: DataFrame, start: str, end: str) -
     )
 
 
+def _near_end(seconds: int) -> dict[str, str]:
+    reach = f"interval {seconds} seconds"
+    return {"start": f"time_call_end - {reach}", "end": f"time_call_end + {reach}"}
+
+
 def _without_surplus_copies(calls: DataFrame) -> DataFrame:
     """Leave out the calls that are certain to stay single.
 

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from factmill.functions.clock import Clock, floor_to
-from factmill.functions.ordering import Ordering, order_terms
-from factmill.operators.changes import without_keys
+from factmill.functions.ordering import Ordering, ascending_keys, order_terms
+from factmill.operators.changes import with_keys, without_keys
 from factmill.sources.scratch import stage
 
 
@@ -31,11 +31,12 @@ def match_one_to_one(
     Within a ``group``, ``event_time`` identifies an event and ``partner`` what it is paired with.
     ``preference`` must order a group's pairs completely.
 
-    The outcome is that of one sequential pass, but no task sees more than one ``block`` of a
-    group's time (days between dates, else seconds). A block decides all that does not hinge on a
-    partner's better pair in another block. The few pairs that do are tried again, with the block
-    edges moved. Each attempt settles at least the best remaining pair of every group, and once no
-    more than ``pairs_per_task`` remain in all, the groups are finished without being cut.
+    The outcome is that of one sequential pass. Pairs that are best for both their sides are settled
+    by aggregation. Of the contested rest, no task sees more than one ``block`` of a group's time
+    (days between dates, else seconds). A block decides all that does not hinge on a partner's
+    better pair in another block. The few pairs that do are tried again, with the block edges moved.
+    Each attempt settles at least the best remaining pair of every group, and once no more than
+    ``pairs_per_task`` remain in all, the groups are finished without being cut.
     """
     clock = Clock.shared_by((pairs, event_time))
     width = clock.span(block)
@@ -43,8 +44,13 @@ def match_one_to_one(
     so_far = Window.partitionBy(*group, partner).orderBy(*order)
     so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    taken, undecided, are_few = [], pairs, False
-    for offset in itertools.cycle((0, width // 2)):
+    pairs = stage(pairs)
+    sides = ([*group, event_time], [*group, partner])
+    taken = [stage(_mutually_best(pairs, sides, preference))]
+    undecided = stage(reduce(lambda rows, key: without_keys(rows, taken[0], key), sides, pairs))
+    remaining, offsets = undecided.count(), itertools.cycle((0, width // 2))
+    while remaining:
+        are_few, offset = remaining <= pairs_per_task, next(offsets)
         block_start = F.lit(0) if are_few else floor_to(F.col("_event") + offset, width)
         blocked = (
             undecided.withColumn("_event", clock.ticks(event_time))
@@ -59,10 +65,18 @@ def match_one_to_one(
         taken.append(marked.where("_taken").drop("_taken"))
         waiting = marked.where("_taken is null").drop("_taken")
         remaining = waiting.count()
-        if not remaining:
-            return reduce(DataFrame.union, taken)
         undecided = without_keys(waiting, taken[-1], [*group, partner])
-        are_few = remaining <= pairs_per_task
+    return reduce(DataFrame.union, taken)
+
+
+def _mutually_best(
+    pairs: DataFrame, sides: Sequence[Sequence[str]], preference: Ordering
+) -> DataFrame:
+    best = F.min_by(F.struct(*pairs.columns), F.struct(*ascending_keys(pairs, preference)))
+    for_events, for_partners = (
+        pairs.groupBy(*key).agg(best.alias("_best")).select("_best.*") for key in sides
+    )
+    return with_keys(for_events, for_partners, [*dict.fromkeys(itertools.chain(*sides))])
 
 
 def _greedy_pass(

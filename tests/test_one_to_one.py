@@ -8,8 +8,9 @@ import pytest
 
 from factmill.jobs.definitions import definition
 from factmill.jobs.dispositions import rematch_dispositions_one_to_one
+from factmill.operators.backward_matching import match_backwards
 from factmill.operators.one_to_one import match_one_to_one
-from tests.support import run_sql, table, tuples
+from tests.support import epoch, run_sql, table, tuples, write_raw_tables
 
 
 def take_in_order(pairs):
@@ -51,9 +52,64 @@ def test_blocks_do_not_change_the_outcome(spark, pairs, block, pairs_per_task):
     assert tuples(taken) == sorted((*event, partner[1], cost) for event, partner, cost in expected)
 
 
+@pytest.mark.parametrize("block", [1000, 7])
+def test_the_backward_sweep_takes_the_nearest_pairs_first(spark, block):
+    draw = random.Random(2)
+    events = sorted({(draw.randrange(2), draw.randrange(-100, 300)) for _ in range(300)})
+    ends = [(draw.randrange(2), n, draw.randrange(-100, 400, 3)) for n in range(300)]
+    seekers = [(g, n, end - draw.choice([-1, 0, 3, 20, 500]), end) for g, n, end in ends]
+    possible = sorted(
+        (last - at, -n, (g, at))
+        for g, n, first, last in seekers
+        for group, at in events
+        if group == g and first <= at <= last
+    )
+    taken = match_backwards(
+        table(spark, "g int, id int, first int, last int", seekers),
+        table(spark, "g int, at int", events),
+        group=["g"],
+        seeker="id",
+        earliest="first",
+        latest="last",
+        event_time="at",
+        block=block,
+    )
+    expected = take_in_order((event, -negated) for _, negated, event in possible)
+    assert tuples(taken, "g", "at", "id") == sorted((*event, n) for event, n in expected)
+
+
+def test_long_overlapping_calls_form_no_pairs_beyond_their_ends(spark, tmp_path, monkeypatch):
+    formed, count = [], 500
+    monkeypatch.setattr(
+        "factmill.jobs.dispositions.match_one_to_one",
+        lambda pairs, **options: formed.append(pairs.count()) or match_one_to_one(pairs, **options),
+    )
+    start = epoch("2020-03-02 23:00:00")
+    data_dir = write_raw_tables(
+        tmp_path,
+        calltable=[(f"c{n * 7 % count}", start + n, 7200, "hot", "bot") for n in range(count)],
+        calldispositions=[(start + 6600 + n, "hot", "bot", "k") for n in range(count)],
+    )
+    assert_rematched_as_by_brute_force(spark, data_dir)
+    assert sum(formed) < count
+
+
+def test_a_long_chain_of_equally_near_pairs(spark, tmp_path):
+    start = epoch("2020-03-02 12:00:00")
+    data_dir = write_raw_tables(
+        tmp_path,
+        calltable=[(f"c{n:04}", start + 200 * n - 60, 60, "hot", "bot") for n in range(900)],
+        calldispositions=[(start + 200 * n + 100, "hot", "bot", "k") for n in range(899)],
+    )
+    assert_rematched_as_by_brute_force(spark, data_dir)
+
+
 @pytest.mark.parametrize("tables", ["small_dir", "odd_dir", "crowded_dir"])
 def test_dispositions_are_rematched_as_by_brute_force(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
+    assert_rematched_as_by_brute_force(spark, request.getfixturevalue(tables))
+
+
+def assert_rematched_as_by_brute_force(spark, data_dir: str) -> None:
     calls = tuples(run_sql(data_dir, definition("collect_calls")))
     dispositions = tuples(run_sql(data_dir, definition("collect_dispositions")))
     possible = [
