@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -19,6 +20,8 @@ from factmill.operators.blend_window import WindowColumn, WindowRule, blend_wind
 from factmill.operators.columns import derive, project
 from factmill.sources.scratch import fresh_path, stage
 
+log = logging.getLogger(__name__)
+
 TRAINING_END = dt.date(2020, 10, 1)
 SEGMENTS = 5
 
@@ -54,7 +57,8 @@ def learn_call_conversion(
     is_training = F.col("time_call_start") < F.lit(training_end)
     training, later = examples.where(is_training), examples.where(~is_training)
     if training.isEmpty():
-        return later.select("call_id", "converted", F.lit(0.5).alias("probability"))
+        log.warning("no call starts before %s; the model gives all calls even odds", training_end)
+        training = _even_odds(spark)
 
     model_path = model_path or fresh_path(spark, "conversion-model")
     train_conversion_model(training).save(model_path)
@@ -80,6 +84,12 @@ def conversion_examples(spark: SparkSession, data_dir: str, run: Run) -> DataFra
     return project(known, labels | _CALL_FEATURES)
 
 
+def _even_odds(spark: SparkSession) -> DataFrame:
+    """One featureless example of each class, from which training makes a constant model."""
+    blank = dict.fromkeys(_CALL_FEATURES, "0") | {"category": "''", "converted": "int(id)"}
+    return project(spark.range(2), blank)
+
+
 def train_conversion_model(examples: DataFrame) -> PipelineModel:
     """A logistic regression. Hashing the categories fixes its size and admits unseen ones."""
     # Declaring both classes keeps the model binary even if only one of them occurs.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import starmap
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from factmill.jobs.dialer import dialer_recipe, with_dialer_export
 from factmill.jobs.workspace import YEAR_2020, draft, new_runner, raw_tables, recipe
 from factmill.model import Run
 from factmill.operators.checks import key_violations, missing_values, repeated_values
-from factmill.operators.columns import in_run_range, is_in_run_range
+from factmill.operators.columns import is_in_run_range
 
 REQUIRED_CALL_COLUMNS = ("call_id", "call_start_epoch", "call_duration", "customer_id", "agent_id")
 
@@ -23,7 +24,10 @@ _EVENT_TIMES = {
     "calldispositions": "disposition_epoch",
     "outcomes": "outcome_date",
     "crm": "data_date",
+    "product_ownership": "subscription_date",
 }
+# Sources write the start of 1970, or the year 2100, for a time that they do not know.
+_BELIEVABLE = Run.between(0, "1971-01-01", "2100-01-01")
 
 
 def check_unique(
@@ -74,21 +78,24 @@ def quarantine_report(spark: SparkSession, data_dir: str, run: Run = YEAR_2020)
     return amounts.union(summary("dialer_calls", "line_problem", "line_text"))
 
 
-def load_lateness(spark: SparkSession, data_dir: str, run: Run = YEAR_2020) -> DataFrame:
-    """For each raw table, the share of the run's rows that had landed after so many days.
+def load_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each raw table with a load time, the share of all its rows landed after so many days.
 
-    It shows how far back a run has to reach in order to pick up late rows.
+    It shows how far back a run has to reach in order to pick up late rows. Rows whose own time is
+    missing or absurd come last, with null days.
     """
     raw = raw_tables(spark, data_dir)
-    delays = (
-        in_run_range(raw(table), happened, run).select(
-            F.lit(table).alias("source_table"),
-            F.expr(f"greatest(datediff(loaded_at, timestamp({happened})), 0) as days_late"),
-        )
-        for table, happened in _EVENT_TIMES.items()
-    )
+
+    def delays_in(table: str, happened: str) -> DataFrame:
+        is_dated = is_in_run_range(raw(table), happened, _BELIEVABLE)
+        days = F.expr(f"greatest(datediff(loaded_at, timestamp({happened})), 0)")
+        delays = raw(table).select(F.lit(table), F.when(is_dated, days))
+        return delays.toDF("source_table", "days_late")
+
+    delays = starmap(delays_in, _EVENT_TIMES.items())
     by_table = Window.partitionBy("source_table")
-    landed = F.sum("n_rows").over(by_table.orderBy("days_late")) / F.sum("n_rows").over(by_table)
+    so_far = by_table.orderBy(F.asc_nulls_last("days_late"))
+    landed = F.sum("n_rows").over(so_far) / F.sum("n_rows").over(by_table)
     return (
         reduce(DataFrame.union, delays)
         .groupBy("source_table", "days_late")

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 from dataclasses import replace
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from factmill.jobs.workspace import (
     MID_YEAR,
@@ -52,11 +54,21 @@ def backfill_late_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return runner.run(collect, months(6, 12, run_id=2))
 
 
-def superseded_call_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The old rows that a backfill leaves behind where a correction moves a call's end, its key."""
+def superseded_call_versions(
+    spark: SparkSession, data_dir: str, drift: dt.timedelta = dt.timedelta(minutes=10)
+) -> DataFrame:
+    """The old rows that a backfill leaves behind where a correction moves a call's end, its key.
+
+    The switch reuses ids for unrelated calls, so two rows are versions of one call only if they
+    have the same id and start within ``drift`` of each other.
+    """
     calls = backfill_late_calls(spark, data_dir)
-    corrected = written_by(calls, 2).selectExpr("call_id", "time_call_end as time_corrected_end")
-    return written_by(calls, 1).join(corrected, "call_id")
+    corrected = written_by(calls, 2).selectExpr(
+        "call_id", "time_call_start as time_corrected_start", "time_call_end as time_corrected_end"
+    )
+    is_same_call = F.abs(F.col("time_corrected_start") - F.col("time_call_start")) <= F.lit(drift)
+    versions = written_by(calls, 1).join(corrected, "call_id")
+    return versions.where(is_same_call).drop("time_corrected_start")
 
 
 def run_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,6 @@ first_run as (
 second_run as (
     select
         *,
-        bool_or(is_new) over (partition by agent_id) as is_revisited,
         lead(started) over by_agent as next,
         lag(started) over by_agent as prev
     from (select * from calls qualify is_new = max(is_new) over (partition by call_id, ended))
@@ -28,8 +27,8 @@ select
     call_id,
     ended as time_call_end,
     agent_id,
-    if(is_revisited, b.next, a.next) as time_agent_next_call,
-    if(is_revisited, b.prev, a.prev) as time_agent_prev_call,
-    if(is_new or (is_revisited and (a.next, a.prev) is distinct from (b.next, b.prev)), 2, 1)::bigint as run_id
+    b.next as time_agent_next_call,
+    b.prev as time_agent_prev_call,
+    if(is_new or (a.next, a.prev) is distinct from (b.next, b.prev), 2, 1)::bigint as run_id
 from second_run b
 left join first_run a using (call_id, is_new)

@@ -62,7 +62,16 @@ _BAD_LINES = [
 
 
 def write_odd_tables(folder: Path, seed: int = 1) -> None:
-    for name, rows in _OddTables(seed).all().items():
+    tables = _OddTables(seed).all()
+    # Chance alone would hardly give a call whose correction lands months later.
+    call = {"call_id": "late", "call_start_epoch": 1_592_000_000, "customer_id": "", "agent_id": ""}
+    versions = [
+        call | {"call_duration": 10 * month, "loaded_at": dt.datetime(2020, month, 20, tzinfo=_UTC)}
+        for month in (6, 9)
+    ]
+    calls = tables["calltable"]
+    tables["calltable"] = pa.concat_tables([calls, pa.Table.from_pylist(versions, calls.schema)])
+    for name, rows in tables.items():
         pq.write_table(rows, folder / f"{name}.parquet")
 
 

@@ -14,6 +14,8 @@ JOBS = {name: job for name, job in all_jobs().items() if (SQL_FOLDER / f"{name}.
 
 # Ordinary data runs with ordinary settings; the odd data also forces the paths meant for scale.
 SETUPS = {"ordinary": ("spark", "small_dir"), "odd": ("strained_spark", "odd_dir")}
+# The smallest tables hold no case of what these jobs look for.
+RARE = {("superseded_call_versions", "ordinary"): ("spark", "medium_dir")}
 
 
 @pytest.fixture(scope="module")
@@ -21,7 +23,7 @@ def results(request):
     """Starts the selected cases side by side, because on tiny tables a job mostly waits."""
 
     def start(name: str, setup: str):
-        session, data_dir = map(request.getfixturevalue, SETUPS[setup])
+        session, data_dir = map(request.getfixturevalue, RARE.get((name, setup), SETUPS[setup]))
         return data_dir, pool.submit(lambda: JOBS[name](session, data_dir).toArrow())
 
     selected = [item for item in request.session.items if item.module is request.module]

@@ -90,6 +90,13 @@ def test_odd_or_missing_training_data_still_gives_probabilities(spark, odd_dir,
     assert len(scored) and scored.probability.between(0, 1).all()
 
 
+def test_without_training_calls_a_constant_model_is_stored(spark, odd_dir, tmp_path, caplog):
+    options = {"model_path": str(tmp_path / "model"), "training_end": dt.date(2019, 1, 1)}
+    scored = learning.learn_call_conversion(spark, odd_dir, **options).toPandas()
+    assert set(scored.probability) == {0.5} and "even odds" in caplog.text
+    assert PipelineModel.load(options["model_path"]).stages
+
+
 @pytest.mark.parametrize("tables", ["medium_dir", "odd_dir"])
 def test_segments_are_compact_and_each_customer_is_nearest_to_its_own(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
