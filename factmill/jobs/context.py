@@ -6,11 +6,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from factmill.jobs.subscriptions import holding_changes, holdings_history
-from factmill.jobs.workspace import YEAR_2020, draft, new_runner, recipe, recipes
+from factmill.jobs.workspace import (
+    RECORDINGS_BY_TIME,
+    YEAR_2020,
+    draft,
+    new_runner,
+    recipe,
+    recipes,
+)
 from factmill.model import FactSpec, Run
 from factmill.operators.as_of_join import as_of_join
 from factmill.operators.changes import Upsert
 from factmill.operators.sliding_join import sliding_join
+from factmill.plans.reading import read_recipe_folder
 from factmill.sources.scratch import stage, stage_all
 
 CALL_CONTEXT = FactSpec("call_context", entity=("call_id",), date="time_call_start")
@@ -47,6 +55,14 @@ def join_recording_lookup(spark: SparkSession, data_dir: str, run: Run = YEAR_20
     return facts.read("calls").select("call_id", *blend.rule.outputs)
 
 
+def join_recordings_by_time(spark: SparkSession, data_dir: str, run: Run = YEAR_2020) -> DataFrame:
+    """Each recording with the call that starts within five seconds of it, whatever id it names."""
+    facts = draft(spark, data_dir, run).apply(*read_recipe_folder(spark, RECORDINGS_BY_TIME))
+    matched = recipe("match_nearest_start").rule.outputs
+    linked = facts.read("recording_times").select("recording_id", *matched, "n_candidates")
+    return linked.fillna(0, "n_candidates")
+
+
 def join_campaign_in_force(spark: SparkSession, data_dir: str, run: Run = YEAR_2020) -> DataFrame:
     """Every call with the most important campaign running on its day."""
     facts = draft(spark, data_dir, run, "collect_calls", "collect_campaigns")

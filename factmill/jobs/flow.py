@@ -7,10 +7,19 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factmill.jobs.workspace import DAILY_FLOW, YEAR_2020, new_runner, raw_tables, recipe, recipes
+from factmill.jobs.workspace import (
+    AGENT_TRACK_RECORD,
+    CUSTOMER_MONTHS,
+    DAILY_FLOW,
+    YEAR_2020,
+    new_runner,
+    raw_tables,
+    recipe,
+    recipes,
+)
 from factmill.model import ROW_ID, RUN_ID, Run
 from factmill.operators.checks import filled_counts
-from factmill.plans.recipes import fuse_blends
+from factmill.plans.reading import read_recipe_folder
 from factmill.plans.runner import Runner
 from factmill.sources.raw import RawTables
 from factmill.sources.scratch import fresh_path
@@ -22,7 +31,7 @@ def run_call_centre(spark: SparkSession, raw: RawTables, namespace: str, run: Ru
     runner = Runner(spark, namespace, raw)
     collects = recipes("collect_calls", "collect_outcomes", "collect_crm", "collect_dispositions")
     blends = recipes("blend_neighbour_calls", "blend_dispositions", "blend_outcomes")
-    runner.run_all(collects + fuse_blends(blends), run)
+    runner.run_all(collects + blends, run, fuse=True)
     return runner.store.read("calls")
 
 
@@ -81,6 +90,21 @@ def run_recipe_folder(
     return fill_report(runner.store)
 
 
+def flow_agent_track_record(spark: SparkSession, data_dir: str, run: Run = YEAR_2020) -> DataFrame:
+    """Store on each call its agent's record so far: calls, spend, recent codes and idle time."""
+    runner = new_runner(spark, data_dir)
+    runner.run_all(read_recipe_folder(spark, AGENT_TRACK_RECORD), run)
+    known = ["call_id", "agent_id", "flg_k_disp_made", "sum_outcome_amount"]
+    return runner.store.read("calls").select(*known, *recipe("blend_agent_history").rule.outputs)
+
+
+def flow_customer_months(spark: SparkSession, data_dir: str, run: Run = YEAR_2020) -> DataFrame:
+    """Store each customer's active months: calls, spend, snapshot, products and history so far."""
+    runner = new_runner(spark, data_dir)
+    runner.run_all(read_recipe_folder(spark, CUSTOMER_MONTHS), run, fuse=True)
+    return runner.store.read("customer_months").drop(RUN_ID)
+
+
 def fill_report(store: FactStore) -> DataFrame:
     """For each column of each stored fact, the fact's rows and how many have a value there."""
     reports = (

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,12 +23,16 @@ from factmill.jobs.workspace import (
 from factmill.model import RUN_ID, Run
 from factmill.operators.blend_join import affected_targets
 from factmill.operators.changes import Upsert, with_keys, without_keys
+from factmill.operators.lookup_join import lookup_join
 from factmill.operators.stamps import stamp
 from factmill.plans.reading import read_recipe_folder
 from factmill.plans.recipes import fuse_blends
 from factmill.plans.runner import Runner
 from factmill.session import together
-from factmill.sources.raw import as_loaded_before
+from factmill.sources.metering import MeteredStore, Traffic
+from factmill.sources.raw import RawTables, as_loaded_before
+
+log = logging.getLogger(__name__)
 
 # How long a scheduled run waits after the end of its range for stragglers to land.
 GRACE = dt.timedelta(days=2)
@@ -40,8 +45,49 @@ def flow_quarterly_runs(spark: SparkSession, data_dir: str) -> DataFrame:
         run = months(3 * quarter - 2, 3 * quarter, run_id=quarter)
         runner.reading(as_loaded_before(runner.raw, run.end + GRACE)).run_all(flow, run)
     calls = runner.store.read("calls")
+    return calls.select(*_with_joined_last(calls.columns))
+
+
+def flow_daily_increment(spark: SparkSession, data_dir: str, run: Run = YEAR_2020) -> DataFrame:
+    """Each call with its agent's count for the day, after one day is added to a stored year."""
+    runner = new_runner(spark, data_dir)
+    runner.run_all(read_recipe_folder(spark, DAILY_FLOW), run, fuse=True)
+    run_one_day(spark, runner.raw, runner.store.namespace, run.id + 1, run.end)
+    calls = runner.store.read("calls").drop(RUN_ID)
+    days = runner.store.read("agent_calls").selectExpr(
+        "agent_id", "date_call", "cnt_calls as cnt_agent_day_calls"
+    )
+    dated = calls.withColumn("date_call", F.to_date("time_call_start"))
+    counted = lookup_join(dated, days, ["agent_id", "date_call"], "left", spread_by=["call_id"])
+    return counted.select(*_with_joined_last(calls.columns), "cnt_agent_day_calls")
+
+
+def run_one_day(
+    spark: SparkSession, raw: RawTables, namespace: str, run_id: int, day: dt.date
+) -> list[Traffic]:
+    """Bring the stored facts of the daily flow up to date with one day, and report what that took.
+
+    The recipes are those of the full flow, told to follow changes: blends write only the calls
+    whose values change, so the summary recomputes only their days and those that a call has left.
+    """
+    steps = [
+        *recipes("collect_calls", "collect_crm", "collect_dispositions", "collect_outcomes"),
+        recipe("blend_dispositions", only_changes=True),
+        recipe("blend_outcomes", only_changes=True),
+        recipe("blend_neighbour_calls", scope="delta"),
+        recipe("rollup_agent_calls", retract=True),
+    ]
+    store = MeteredStore(spark, namespace)
+    Runner(spark, store, raw).run_all(steps, Run(run_id, day, day + dt.timedelta(days=1)))
+    report = store.traffic(run_id)
+    for traffic in report:
+        log.info("run %d: %s", run_id, traffic)
+    return report
+
+
+def _with_joined_last(columns: list[str]) -> list[str]:
     joined = recipe("blend_dispositions").rule.outputs + recipe("blend_outcomes").rule.outputs
-    return calls.select(*calls.drop(*joined).columns, *joined)
+    return [name for name in columns if name not in joined] + joined
 
 
 def union_current_run_only(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +103,8 @@ def union_current_run_only(spark: SparkSession, data_dir: str) -> DataFrame:
 def window_changed_rows_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """The agents' neighbouring calls after December is added, without rewriting the whole year.
 
-    Besides the new calls, only each agent's last earlier one changes and bears the second run's id.
+    The values equal those of a full recompute, also where a replaced call moves to another agent.
+    Only the new calls, and the earlier ones whose neighbours change, bear the second run's id.
     """
     runner, blend = new_runner(spark, data_dir), recipe("blend_neighbour_calls", scope="delta")
     runner.run_all(recipes("collect_calls", "blend_neighbour_calls"), months(1, 11, run_id=1))
