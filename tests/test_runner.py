@@ -16,6 +16,7 @@ from factmill.jobs.workspace import (
     recipe,
     recipe_document,
 )
+from factmill.plans.reading import read_recipe_file
 from factmill.plans.recipes import fuse_blends
 from tests.support import assert_same_rows, table, tuples
 
@@ -282,5 +283,6 @@ def test_a_bad_expression_is_reported_with_its_recipe(spark, raw, store, predica
 
 def test_every_shipped_recipe_is_valid_and_says_what_it_is_for(spark):
     for path in RECIPES.rglob("*.json"):
-        document = json.loads(path.read_text())
-        assert document["description"] and read_recipe(document, path.name).target_id
+        document = json.loads(path.read_text(encoding="utf-8"))
+        assert document.get("description") or list(document) == ["same_as"]
+        assert read_recipe_file(spark, str(path)).target_id
