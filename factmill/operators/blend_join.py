@@ -178,12 +178,16 @@ def _with_best_pairing(rule: JoinRule, target: Keyed, source: Keyed) -> JoinRule
     if rule.pairing != ByKey():
         return rule
     plain = PlainConditions(rule.conditions, t=target.without_rows(), s=source.without_rows())
+    band = plain.in_range()
     if "best" in (rule.mapping, rule.choice) and not needs_every_candidate:
         chooser = "source" if rule.mapping == "best" else "target"
         if as_of := plain.as_of(chooser, rule.preferences):
             remaining = rule.preferences if rule.mapping == rule.choice else ()
             return replace(rule, pairing=as_of, conditions=(), preferences=remaining)
-    return replace(rule, pairing=plain.in_range() or plain.by_key())
+        picks_a_range = band is not None and band.time_of == chooser
+        if picks_a_range and (thinned := plain.with_contenders(band, rule.preferences)):
+            return replace(rule, pairing=thinned, conditions=(), carry="winner")
+    return replace(rule, pairing=band or plain.by_key())
 
 
 def _blended_values(target: Keyed, source: Keyed, rule: JoinRule, run_id: int) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -90,7 +91,7 @@ class InRange:
     one range, and the preferences choose among the nominees alone, at any size of input. Where many
     ranges overlap, the others then need not be paired at all.
 
-    ``salted_on`` is the key in the rule's conditions. With it, crowded cells are dealt out.
+    ``key`` holds further equalities. With it and without contenders, crowded cells are dealt out.
     """
 
     time_of: str
@@ -100,13 +101,13 @@ class InRange:
     cell: int | None = None
     on: Sequence[str] = ()
     contenders: Sequence[Contender] = ()
-    salted_on: ByKey | None = None
+    key: ByKey | None = None
 
     def __post_init__(self):
         one_of("side", self.time_of, ("source", "target"))
 
     def expressions(self) -> list[str]:
-        used = [*self.on, self.time, self.start, self.end]
+        used = [*self.on, self.time, self.start, self.end, *chain(*self._equal)]
         for contender in self.contenders:
             used += [*split_list(contender.prefer), contender.start or "", contender.end or ""]
         return used
@@ -115,9 +116,10 @@ class InRange:
         points, ranges = (source, target) if self.time_of == "source" else (target, source)
         if not self.contenders:
             return self._join(points, ranges, condition)
+        keys = {f"_on{index}": F.expr(own) for index, (_, own) in enumerate(self._equal)}
         thinned = thin_crowds(
-            ranges.aliased(),
-            on=self.on,
+            ranges.aliased().withColumns(keys).alias(ranges.name),
+            on=[*self.on, *keys],
             key=ranges.key,
             start=self.start,
             end=self.end,
@@ -148,8 +150,8 @@ class InRange:
     def _join(
         self, points: Side, ranges: Side, condition: Column, keep: str = "pairs"
     ) -> DataFrame:
-        equal = (f"s.{name} = t.{name}" for name in map(quoted, self.on))
-        order = 1 if points.name == "t" else -1
+        equal = [f"s.{name} = t.{name}" for name in map(quoted, self.on)]
+        equal += [f"({ours}) = ({theirs})" for ours, theirs in self._equal]
         return range_join(
             points.aliased(),
             ranges.aliased(),
@@ -159,9 +161,15 @@ class InRange:
             cell=self.cell,
             condition=all_of([*equal, condition]),
             keep=keep,
-            salted_on=self.salted_on and [pair[::order] for pair in self.salted_on.equal],
+            salted_on=self._equal if self.key and not self.contenders else None,
         )
 
+    @property
+    def _equal(self) -> list[tuple[str, str]]:
+        """The equalities of ``key``, each with the time's side first."""
+        order = 1 if self.time_of == "target" else -1
+        return [pair[::order] for pair in self.key.equal] if self.key else []
+
 
 @dataclass(frozen=True)
 class AsOf:

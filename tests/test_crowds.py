@@ -89,10 +89,17 @@ def test_ranges_that_barely_overlap_form_no_crowd(spark):
 
 
 @pytest.mark.parametrize(
-    "job", [flow.blend_dispositions_to_calls, dispositions.join_dispositions_nearest_call]
+    "job",
+    [
+        flow.blend_dispositions_to_calls,
+        flow.flow_agent_track_record,
+        dispositions.join_dispositions_nearest_call,
+        dispositions.join_dispositions_all_calls,
+    ],
 )
-def test_dispositions_find_their_call_in_a_crowd(spark, crowded_dir, job):
+def test_dispositions_find_their_call_in_a_crowd(spark, crowded_dir, job, caplog):
     calls = draft(spark, crowded_dir, YEAR_2020, "collect_calls").read("calls")
     crowds = find_crowds(calls, on=["agent_id"], start="time_call_start", end="time_call_end")
     assert crowds is not None
     assert_matches_sql(job(spark, crowded_dir), crowded_dir, definition(job.__name__))
+    assert "pairs on its busiest key" not in caplog.text

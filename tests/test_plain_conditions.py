@@ -16,6 +16,7 @@ from tests.support import table, tuples
 
 SCHEMA = "id int, k int, time int, day date, run_id bigint"
 KEY, EARLIER, NEAREST = "s.k = t.k", "t.time <= s.time", ["t.time - s.time"]
+GREATEST_GAP = "greatest(s.time - t.id, t.time - s.time)"
 EACH_TARGET = {"mapping": "all", "choice": "best"}
 
 CASES = [
@@ -64,6 +65,23 @@ def test_the_chosen_pairing_gives_what_testing_every_pair_gives(
     assert tuples(join_patch(*sides, rule, 2)) == tuples(join_patch(*sides, opaque, 2)) != []
 
 
+@pytest.mark.parametrize(
+    "preferences, contenders",
+    [
+        (["nullif(t.id % 3, 0)", "t.time - s.time"], 1),
+        (["case when s.time between t.time and t.id then 1 else 0 end", GREATEST_GAP], 4),
+        (["t.id % 2", GREATEST_GAP, "s.time between t.time and t.id"], 4),
+        (["-abs(s.time - t.time)"], 0),
+    ],
+)
+def test_contenders_follow_from_the_usual_preferences(sides, preferences, contenders):
+    conditions = ["s.k % 2 = t.k", "s.time >= t.time - 4", "s.time <= t.id + 4"]
+    rule = rule_of(conditions, preferences, {"scope": "full"})
+    assert len(_with_best_pairing(rule, *sides).pairing.contenders) == contenders
+    opaque = replace(rule, conditions=[*map(F.expr, conditions)])
+    assert tuples(join_patch(*sides, rule)) == tuples(join_patch(*sides, opaque)) != []
+
+
 def test_bounds_on_time_need_no_key(sides):
     band = "s.time between t.time and t.time + 1"
     keyless = rule_of([band], NEAREST, {})
