@@ -142,9 +142,9 @@ def fit_toxicity_model(
         texts = docs.select(doc_id, text_of(text_col).alias("text"))
         examples = stage(
             join_by_id(texts, chosen, "doc_id", "inner")
-            .repartition(shuffle_partitions(spark), "text")
             .groupBy("text")
             .agg(F.max("label").alias("label"))
+            .repartition(shuffle_partitions(spark))
         )
 
         def features_in(vocabulary: Vocabulary) -> Column:
