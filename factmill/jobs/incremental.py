@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,10 +49,18 @@ def flow_quarterly_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return calls.select(*_with_joined_last(calls.columns))
 
 
-def flow_daily_increment(spark: SparkSession, data_dir: str, run: Run = YEAR_2020) -> DataFrame:
-    """Each call with its agent's count for the day, after one day is added to a stored year."""
+def flow_daily_increment(
+    spark: SparkSession, data_dir: str, run: Run = YEAR_2020, period: str = "day"
+) -> DataFrame:
+    """Each call with its agent's count for the day, after one day is added to a stored year.
+
+    New spend reaches a few calls of any age, and a change rewrites its whole ``period``. So the
+    calls and their summary are stored by day.
+    """
     runner = new_runner(spark, data_dir)
-    runner.run_all(read_recipe_folder(spark, DAILY_FLOW), run, fuse=True)
+    calls, *others, summary = read_recipe_folder(spark, DAILY_FLOW)
+    calls, summary = (replace(r, target=replace(r.target, period=period)) for r in (calls, summary))
+    runner.run_all([calls, *others, summary], run, fuse=True)
     run_one_day(spark, runner.raw, runner.store.namespace, run.id + 1, run.end)
     calls = runner.store.read("calls").drop(RUN_ID)
     days = runner.store.read("agent_calls").selectExpr(
