@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from factmill.errors import AmbiguousMatchError, RecipeError
@@ -241,7 +242,6 @@ class _Pairs:
     source_key: list[str]
     scores: list[str]
     payload: list[str]
-    nominations: list[str]
 
     @classmethod
     def scored(cls, target: Side, source: Side, rule: JoinRule) -> _Pairs:
@@ -257,9 +257,10 @@ class _Pairs:
             *(as_column(e).alias(name) for name, e in private.items()), *named_columns(payload)
         )
         if nominations:
-            rows = rows.dropna(how="all", subset=list(nominations))
+            order = 1 if rule.pairing.time_of == "source" else -1
+            rows = _nominees(rows, [*nominations], *([*source_key], [*target_key])[::order])
         names = [entry.name for entry in payload]
-        return cls(rows, [*target_key], [*source_key], [*scores], names, [*nominations])
+        return cls(rows, [*target_key], [*source_key], [*scores], names)
 
     def best_per_source(self, carry: str) -> _Pairs:
         """Keep one pair for each source row, that with its best target."""
@@ -286,19 +287,16 @@ class _Pairs:
         """Aggregate: ``columns`` of the pair with the highest scores, null being highest."""
         scores = [f"{score} is null, {score}" for score in self.scores]
         rank = F.expr(f"struct({', '.join([*scores, *tie_break])})")
-        values = F.struct(*map(quoted, columns))
-        if not self.nominations:
-            return F.max_by(values, rank).alias("_best")
-        entry = F.struct(rank.alias("rank"), values.alias("values"))
-        first, *others = (
-            F.max_by(entry, F.when(F.isnotnull(name), F.struct(name, *tie_break)))
-            for name in self.nominations
-        )
+        return F.max_by(F.struct(*map(quoted, columns)), rank).alias("_best")
 
-        def better(leader: Column, nominee: Column) -> Column:
-            return F.when(leader.isNull() | (nominee.rank > leader.rank), nominee).otherwise(leader)
 
-        return F.aggregate(F.array(first, *others), first, better)["values"].alias("_best")
+def _nominees(
+    pairs: DataFrame, ranks: Sequence[str], time_key: Sequence[str], range_key: Sequence[str]
+) -> DataFrame:
+    """The pairs that lead in one of the ranks. With crowds thinned, a time has only a few pairs."""
+    entries = [F.when(F.isnotnull(rank), F.struct(rank, *range_key)) for rank in ranks]
+    leads = [entry == F.max(entry).over(Window.partitionBy(*time_key)) for entry in entries]
+    return pairs.withColumn("_leads", reduce(or_, leads)).where("_leads").drop("_leads", *ranks)
 
 
 def _require_single_source(matches: DataFrame, target_key: Sequence[str]) -> DataFrame:

@@ -163,8 +163,8 @@ def test_unsound_rules_are_refused(spark, changes, complaint):
 
 
 def by_conditions(*conditions: str, **changes) -> JoinRule:
-    """As Columns the conditions are not looked into, so Spark tests them on every pair."""
-    opaque = [F.expr(condition) for condition in ("s.k = t.k", *conditions)]
+    """A condition with a comment is not looked into, so Spark tests it on every pair."""
+    opaque = [f"{condition} /* as it is */" for condition in ("s.k = t.k", *conditions)]
     return replace(NEAREST_EARLIER, conditions=opaque, **changes)
 
 
