@@ -19,6 +19,7 @@ from factmill.sources.shipping import ship_package
 # A hash table of this many ids takes about 64 MB.
 MAX_BROADCAST_IDS = 1_000_000
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _DRAWS = 1 << 62
 
 
@@ -32,6 +33,16 @@ def text_of(name: str) -> Column:
     return F.make_valid_utf8(F.coalesce(column(name).cast("string"), F.lit("")))
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the package, and unless the session says otherwise, feed Python in small batches.
+
+    A worker holds a batch and its results at once, and token ids take more room than their text.
+    """
+    ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "8m")
+
+
 def per_text(
     spark: SparkSession,
     kernel: Callable[[pa.Array], pa.Array],
@@ -44,7 +55,7 @@ def per_text(
     The kernel is broadcast with any model that it is bound to, so the model must be bounded. Only
     the text goes to Python; the other columns of a row stay in the JVM.
     """
-    ship_package(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(kernel)
 
     def apply(texts: pa.Array) -> pa.Array:

@@ -16,9 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factmill.llm.arrays import Ragged, chunks, code_points, folded_words, is_letter
-from factmill.llm.frames import column, join_by_id, per_text, sample_per_class, text_of
+from factmill.llm.frames import (
+    column,
+    join_by_id,
+    per_text,
+    prepare_workers,
+    sample_per_class,
+    text_of,
+)
 from factmill.sources.scratch import staging_scope
-from factmill.sources.shipping import ship_package
 
 UNDETERMINED = "und"
 
@@ -192,7 +198,7 @@ def spherical_k_means(vectors: np.ndarray, count: int) -> np.ndarray:
 
 def _fit_vectorizer(texts: DataFrame, dimensions: int) -> Vectorizer:
     """Each task sends one row of counts per dimension; dimension 0 carries its number of texts."""
-    ship_package(texts.sparkSession)
+    prepare_workers(texts.sparkSession)
     plain = Vectorizer(np.ones(dimensions, np.float32))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

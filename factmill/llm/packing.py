@@ -20,9 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factmill.llm.arrays import Ragged
-from factmill.llm.frames import column, text_of
+from factmill.llm.frames import column, prepare_workers, text_of
 from factmill.llm.tokenizing import JsonTokenizer
-from factmill.sources.shipping import ship_package
 
 _CUT = ("doc_id", "start", "doc_tokens")
 _PLACED = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "padding")
@@ -67,7 +66,7 @@ def pack_documents(
     if capacity < 1 or pool_size < 1 or max_slack < 0:
         raise ValueError("capacity and pool_size must be positive, and max_slack not negative")
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     tokenizer = JsonTokenizer(tokenizer_path)
     shared, end = spark.sparkContext.broadcast(tokenizer), np.array([end_id], tokenizer.id_type)
 

@@ -31,11 +31,10 @@ from pyspark.sql import functions as F
 from factmill.errors import FactmillError
 from factmill.llm import elias_fano
 from factmill.llm.arrays import Ragged
-from factmill.llm.frames import column, text_of
+from factmill.llm.frames import column, prepare_workers, text_of
 from factmill.llm.tokenizing import JsonTokenizer
 from factmill.sources.files import Folder
 from factmill.sources.scratch import stage
-from factmill.sources.shipping import ship_package
 
 MANIFEST = "manifest"
 
@@ -72,7 +71,7 @@ def write_token_files(
     spark = docs.sparkSession
     if Folder(spark, folder).holds(MANIFEST):
         raise FactmillError(f"{folder} already holds token files")
-    ship_package(spark)
+    prepare_workers(spark)
     tokenizer = JsonTokenizer(tokenizer_path)
     shared, end = spark.sparkContext.broadcast(tokenizer), np.array([end_id], tokenizer.id_type)
 
@@ -100,7 +99,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     ``start`` counts the ids of all documents before it, and ``ids`` holds little-endian unsigned
     32-bit integers.
     """
-    ship_package(spark)
+    prepare_workers(spark)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):

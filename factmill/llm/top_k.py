@@ -19,9 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from factmill.llm.arrays import Ragged
-from factmill.llm.frames import column
+from factmill.llm.frames import column, prepare_workers
 from factmill.sources.scratch import stage, stage_all
-from factmill.sources.shipping import ship_package
 
 _MAX_BIN_BITS = 10
 # Queries that are scored against a block of candidates at once.
@@ -59,7 +58,7 @@ def top_k_inner_products(
     """
     if min(k, query_block, candidate_block) < 1:
         raise ValueError("k and the block sizes must be positive")
-    ship_package(queries.sparkSession)
+    prepare_workers(queries.sparkSession)
     asked = _usable(queries, id_col, vector_col).groupBy("id").agg(F.max("vector").alias("vector"))
     # Once it is staged, a row's lot is fixed, and spreads even rows that are alike in every column.
     lot = F.xxhash64(F.monotonically_increasing_id()).alias("lot")
