@@ -184,8 +184,7 @@ def document_pieces(
 ) -> DataFrame:
     """Each document's SentencePiece ids, and whether they decode to the very same text."""
     path = vocabulary_path("piece_bpe_32k.model", tokenizer_dir)
-    encoded = sentence_pieces.encode_pieces(read_table(spark, data_dir, "documents"), path)
-    return sentence_pieces.decode_pieces(encoded, path).select(
+    return sentence_pieces.round_trip_pieces(read_table(spark, data_dir, "documents"), path).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         "ids",

@@ -6,7 +6,7 @@ only reads the model file, and applies its normalisation rules if it has any.
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
-from factmill.llm.arrays import Ragged, code_points
+from factmill.llm.arrays import Ragged, chunks, code_points
 from factmill.llm.frames import column, per_text, text_of
 from factmill.llm.piece_lattice import NO_PIECE, PieceLattice
 from factmill.llm.tokenizing import TOKEN_CHUNK_BYTES, WordEncoder
@@ -48,6 +48,15 @@ def decode_pieces(docs: DataFrame, model_path: str, *, ids_col: str = "ids") ->
     return docs.withColumn("decoded", decode(column(ids_col)))
 
 
+def round_trip_pieces(docs: DataFrame, model_path: str, *, text_col: str = "text") -> DataFrame:
+    """``encode_pieces`` and then ``decode_pieces``, with one Python worker per task and not two."""
+    model = _read_model(model_path)
+    kernel = partial(_round_trip, PieceEncoder(model), PieceDecoder(model))
+    both = per_text(docs.sparkSession, kernel, "ids array<int>, decoded string", TOKEN_CHUNK_BYTES)
+    result = both(text_of(text_col))
+    return docs.withColumns({name: result[name] for name in ("ids", "decoded")})
+
+
 class PieceEncoder(WordEncoder):
     def __init__(self, model: ModelProto):
         super().__init__(len(model.pieces))
@@ -142,6 +151,12 @@ class PieceDecoder:
         return pa.array([str(text, "utf-8", "replace") for text in texts], pa.string())
 
 
+def _round_trip(encoder: PieceEncoder, decoder: PieceDecoder, texts: pa.Array) -> pa.Array:
+    ids = encoder.id_lists(texts)
+    decoded = pa.concat_arrays([decoder.texts(ids[rows]) for rows in chunks(ids)])
+    return pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+
+
 def _read_model(path: str) -> ModelProto:
     with open(path, "rb") as file:
         model = ModelProto.FromString(file.read())

@@ -17,7 +17,8 @@ from tokenizers import Tokenizer
 from factmill.errors import FactmillError
 from factmill.llm.arrays import Ragged, chunks
 
-TOKEN_CHUNK_BYTES = 8 << 20
+# A little more than a batch, so that a batch is one chunk.
+TOKEN_CHUNK_BYTES = 9 << 20
 
 _MEMO_BYTES = 48 << 20
 _WORDS_PER_CALL = 2048
@@ -76,6 +77,8 @@ class WordEncoder(ABC):
         word_offsets = np.flatnonzero(is_start)
         words = Ragged(content, word_offsets).to_bytes().dictionary_encode()
         ids = Ragged.of_bytes(self._recall(words.dictionary).take(words.indices), self.id_type)
+        # Arrow would hold on to the hash tables and the superseded memory of every chunk.
+        pa.default_memory_pool().release_unused()
         return Ragged(ids.values, ids.offsets[np.searchsorted(word_offsets, text_offsets)])
 
     def documents(
