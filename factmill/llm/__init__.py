@@ -3,7 +3,7 @@
 All operators share these rules, and each states its own further cases.
 
 * A null text is an empty text, and bytes that are not UTF-8 read as U+FFFD.
-* Texts are processed whole. A task works on a few megabytes at a time, or on one longer text.
+* Texts are processed whole, a few megabytes at a time. A single text must fit in memory.
 * An empty table gives an empty result with the usual columns.
 * An operator that adds columns keeps every row, repeated ones too, and every other column. An
   input column with the name of an added one is replaced.

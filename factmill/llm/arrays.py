@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import sys
 import unicodedata
 from collections.abc import Iterator
@@ -15,6 +16,8 @@ import pyarrow.compute as pc
 CHUNK_BYTES = 1 << 20
 CHUNK_ROWS = 1 << 14
 
+_WHITE_SPACE = re.compile(rb"\s")
+
 
 class Ragged(NamedTuple):
     """Rows of different lengths: row ``i`` is ``values[offsets[i]:offsets[i + 1]]``."""
@@ -78,6 +81,24 @@ def chunks(
         start = end
 
 
+def stretches(text: bytes) -> Iterator[bytes]:
+    """A text in parts of about ``CHUNK_BYTES``, cut only at ASCII white space."""
+    start = 0
+    while gap := _WHITE_SPACE.search(text, start + CHUNK_BYTES):
+        yield text[start : gap.start()]
+        start = gap.start()
+    yield text[start:]
+
+
+def in_stretches(texts: pa.Array) -> Iterator[pa.Array]:
+    """A chunk as it is or, if it is a single text, each of that text's stretches in its place."""
+    if len(texts) != 1:
+        yield texts
+        return
+    for stretch in stretches(texts.cast(pa.large_binary())[0].as_py()):
+        yield pa.array([stretch], pa.string())
+
+
 def code_points(texts: pa.Array) -> Ragged:
     wide = str(Ragged.of_bytes(texts).values, "utf-8").encode("utf-32-le")
     return Ragged.of_lengths(np.frombuffer(wide, "<u4"), np.asarray(pc.utf8_length(texts)))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factmill.llm.arrays import Ragged, chunks, code_points, folded_words, is_letter
+from factmill.llm.arrays import Ragged, chunks, code_points, folded_words, in_stretches, is_letter
 from factmill.llm.frames import (
     column,
     join_by_id,
@@ -48,6 +48,19 @@ class Vectorizer:
 
     def counts(self, texts: pa.Array) -> np.ndarray:
         """N-grams stay within a word and the gaps on either side of it."""
+        return sum(map(self._counts, in_stretches(texts)))
+
+    def vectors(self, texts: pa.Array) -> np.ndarray:
+        """A text without a letter gets the zero vector."""
+        weighted = np.sqrt(self.counts(texts)) * self.idf
+        weighted[~np.any([*map(_has_letter, in_stretches(texts))], axis=0)] = 0
+        return _unit(weighted)
+
+    def packed_vectors(self, texts: pa.Array) -> pa.Array:
+        vectors = self.vectors(texts)
+        return pa.array([row.tobytes() if row.any() else None for row in vectors], pa.binary())
+
+    def _counts(self, texts: pa.Array) -> np.ndarray:
         letters, dimensions = folded_words(texts), len(self.idf)
         first_cell = np.repeat(np.arange(len(texts), dtype=np.uint32) * dimensions, letters.lengths)
         counts = np.zeros(len(texts) * dimensions, np.float32)
@@ -63,16 +76,6 @@ class Vectorizer:
         counts[:, 0] = 0
         return counts
 
-    def vectors(self, texts: pa.Array) -> np.ndarray:
-        """A text without a letter gets the zero vector."""
-        weighted = np.sqrt(self.counts(texts)) * self.idf
-        weighted[~_has_letter(texts)] = 0
-        return _unit(weighted)
-
-    def packed_vectors(self, texts: pa.Array) -> pa.Array:
-        vectors = self.vectors(texts)
-        return pa.array([row.tobytes() if row.any() else None for row in vectors], pa.binary())
-
 
 @dataclass(frozen=True)
 class LanguageModel:

@@ -8,6 +8,7 @@ which close fingerprints share at least one, and unrelated ones about once in a
 
 from __future__ import annotations
 
+from array import array
 from functools import partial
 
 import numpy as np
@@ -18,7 +19,7 @@ from xxhash import xxh64_intdigest
 
 from factmill.functions.expressions import quoted
 from factmill.llm import golay
-from factmill.llm.arrays import Ragged
+from factmill.llm.arrays import Ragged, stretches
 from factmill.llm.components import connected_components
 from factmill.llm.frames import column, constant_array, join_by_id, per_text, text_of
 from factmill.operators.lookup_join import lookup_join
@@ -202,6 +203,11 @@ def _simhashes(texts: pa.Array, shingle_words: int) -> pa.Array:
 
 
 def _shingle_hashes(text: bytes, shingle_words: int) -> np.ndarray:
-    words = text.lower().split()
-    shingles = zip(*(words[skip:] for skip in range(min(shingle_words, len(words)))))
-    return np.array([xxh64_intdigest(b" ".join(shingle), HASH_SEED) for shingle in shingles], "<u8")
+    hashes, words = array("Q"), []
+    for stretch in stretches(text):
+        words = words[max(len(words) - shingle_words + 1, 0) :] + stretch.lower().split()
+        shingles = zip(*(words[skip:] for skip in range(shingle_words)))
+        hashes.fromlist([xxh64_intdigest(b" ".join(shingle), HASH_SEED) for shingle in shingles])
+    if words and not hashes:
+        hashes.append(xxh64_intdigest(b" ".join(words), HASH_SEED))
+    return np.asarray(hashes, "<u8")

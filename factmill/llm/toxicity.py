@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from factmill.llm.arrays import Ragged, folded_words
+from factmill.llm.arrays import Ragged, folded_words, in_stretches
 from factmill.llm.frames import column, join_by_id, per_text, sample_per_class, text_of
 from factmill.session import shuffle_partitions
 from factmill.sources.scratch import stage, staging_scope
@@ -239,27 +239,31 @@ def _distinct_features(texts: pa.Array) -> pa.Array:
 
 
 def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each kind of feature, the row and the hash of every occurrence."""
+    """Rows and hashes that together list every feature of every text, some more than once."""
+    rows, words, reach = np.zeros(0, int), np.zeros(0, np.uint64), max(_PAIR_DISTANCES)
+    for stretch in in_stretches(texts):
+        new_rows, new_words, stems = _words(stretch)
+        yield new_rows, new_words.view(np.int64)
+        yield new_rows[stems != new_words], stems[stems != new_words].view(np.int64)
+        rows, words = np.append(rows[-reach:], new_rows), np.append(words[-reach:], new_words)
+        for distance in _PAIR_DISTANCES:
+            pairs = _mixed(words[:-distance] * np.uint64(_BASE + 2 * distance) + words[distance:])
+            in_one_text = rows[:-distance] == rows[distance:]
+            yield rows[distance:][in_one_text], pairs[in_one_text].view(np.int64)
+
+
+def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each word its row, its hash and the hash of its stem."""
     letters, offsets = folded_words(texts)
     in_word = letters != 0
     edges = np.flatnonzero(in_word[1:] != in_word[:-1])
     before, last = edges[::2], edges[1::2]
     rows = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(before, offsets)))
-
     # A polynomial hash of all prefixes gives that of any word, once shifted back to position 0.
     prefixes = np.cumsum(letters * _powers(_BASE, len(letters)))
     skipped, shift = prefixes[before], _powers(pow(_BASE, -1, 1 << 64), len(letters))[before]
-    words = _mixed((prefixes[last] - skipped) * shift)
-    yield rows, words.view(np.int64)
-
-    longer = np.flatnonzero(last - before > _STEM_LETTERS)
-    stems = (prefixes[before[longer] + _STEM_LETTERS] - skipped[longer]) * shift[longer]
-    yield rows[longer], _mixed(stems).view(np.int64)
-
-    for distance in _PAIR_DISTANCES:
-        pairs = _mixed(words[:-distance] * np.uint64(_BASE + 2 * distance) + words[distance:])
-        in_one_text = rows[:-distance] == rows[distance:]
-        yield rows[distance:][in_one_text], pairs[in_one_text].view(np.int64)
+    ends = (last, np.minimum(last, before + _STEM_LETTERS))
+    return rows, *(_mixed((prefixes[end] - skipped) * shift) for end in ends)
 
 
 def _powers(base: int, count: int) -> np.ndarray:
