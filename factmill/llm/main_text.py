@@ -26,7 +26,8 @@ _PUNCTUATION = ".,;:!?。，、！？"
 _DIVISIONS = frozenset("address article center details div fieldset main".split())
 # What a score keeps when it spreads up to the enclosing element, and down into a division.
 _UPWARD, _INWARD = 0.5, 0.3
-_DECLARED_CONTENT_GAIN = 8.0
+# Gains within an article or main element, and within any other that holds a top heading.
+_DECLARED_CONTENT_GAIN, _TITLED_GAIN = 8.0, 3.0
 _TITLE_REACH = 4
 _MAX_LINK_SHARE = 0.7
 
@@ -36,6 +37,7 @@ class _Totals:
     """What the blocks on one path add up to. Link text is not counted in ``chars``."""
 
     blocks: int = 0
+    elements: int = 0
     chars: int = 0
     link_chars: int = 0
     punctuation: int = 0
@@ -76,7 +78,7 @@ def main_text(html: str, threshold: float = THRESHOLD) -> str:
     best = max(fused, key=fused.get, default=None)
     if best is None or not fused[best]:
         return ""
-    smoothed = _smoothed(page.paths, fused, best)
+    smoothed = _smoothed(page.paths, fused, best, is_repeated=totals[best].elements > 1)
     selected = {
         path
         for path, total in totals.items()
@@ -88,7 +90,10 @@ def main_text(html: str, threshold: float = THRESHOLD) -> str:
         for place, block in enumerate(page.blocks)
         if block.path in selected and not _is_link_item(block)
     ]
-    places = _without_strays(page, places, best, threshold)
+    holds_lines = best.tag in ("div", "td") and totals[best].blocks > totals[best].elements
+    if holds_lines or (best.parent and _encloses(best.parent)):
+        container = best if holds_lines else best.parent
+        places = _without_strays(page, places, best, container, threshold)
     content = [page.blocks[place] for place in places]
     if places and all(block.path.tag != "h1" for block in content):
         above = page.blocks[max(0, places[0] - _TITLE_REACH) : places[0]]
@@ -109,6 +114,8 @@ def _add_up(blocks: list[Block]) -> dict[TagPath, _Totals]:
         total.link_chars += link_chars
         total.punctuation += sum(map(text.count, _PUNCTUATION))
         total.holders.add(element.parent)
+    for element in {block.element for block in blocks}:
+        totals[element.path].elements += 1
     return dict(totals)
 
 
@@ -131,15 +138,18 @@ def _weights(paths: list[TagPath], totals: dict[TagPath, _Totals]) -> dict[TagPa
             weights[path] = 0.0
         elif weights[path] and path.tag in ("article", "main"):
             weights[path] = _DECLARED_CONTENT_GAIN
+        elif weights[path] and any(child.tag == "h1" for child in path.children.values()):
+            weights[path] = max(weights[path], _TITLED_GAIN)
     return weights
 
 
 def _smoothed(
-    paths: list[TagPath], fused: dict[TagPath, float], best: TagPath
+    paths: list[TagPath], fused: dict[TagPath, float], best: TagPath, is_repeated: bool
 ) -> dict[TagPath, float]:
     """Let each path share in the scores of the paths beside and above it in the tree.
 
     Scores also fade with every level that one has to climb from the best path to reach them.
+    If that path ``is_repeated``, its elements serve as paragraphs, whatever their tag.
     """
     nearness, around, level = {}, best.parent or best, 1.0
     while around:
@@ -153,15 +163,26 @@ def _smoothed(
     # An element is as strong as its own text, or the strongest text that it directly holds.
     held = dict(own)
     for path in reversed(paths[1:]):
-        passed = own[path] * _INWARD if _encloses(path) else held[path]
-        held[path.parent] = max(held[path.parent], passed)
+        is_apart = _encloses(path) and not (path is best and is_repeated)
+        held[path.parent] = max(held[path.parent], own[path] * _INWARD if is_apart else held[path])
+
+    # Within the article element around the best path, a wrapper does not set its blocks apart.
+    article = best
+    while article and article.tag != "article":
+        article = article.parent
+    in_article = {article}
     for path in paths[1:]:
-        received = held[path.parent] * (_INWARD if path.tag in _DIVISIONS else 1.0)
-        held[path] = max(held[path], received)
+        if path.parent in in_article and path.tag != "article":
+            in_article.add(path)
+        is_apart = path.tag in _DIVISIONS and not (path in in_article and path.children)
+        received = own[best] if path is article else held[path.parent]
+        held[path] = max(held[path], received * (_INWARD if is_apart else 1.0))
     return held
 
 
-def _without_strays(page: Page, places: list[int], best: TagPath, threshold: float) -> list[int]:
+def _without_strays(
+    page: Page, places: list[int], best: TagPath, container: TagPath, threshold: float
+) -> list[int]:
     """Without classes, a notice or footer may sit in a container with the article's very path.
 
     Such containers are cut from both ends if they hold little beside the fullest one. That does not
@@ -169,13 +190,13 @@ def _without_strays(page: Page, places: list[int], best: TagPath, threshold: flo
     """
     home: dict[Element | None, Element | None] = {None: None}
     for element in page.elements:
-        home[element] = element if element.path is best.parent else home[element.parent]
+        home[element] = element if element.path is container else home[element.parent]
     lengths = defaultdict(list)
     for block in page.blocks:
         if block.path is best:
             lengths[home[block.element]].append(len(block.text))
     fullest = max(lengths.values(), key=sum)
-    if not best.parent or not _encloses(best.parent) or len(fullest) == 1:
+    if len(fullest) == 1:
         return places
     enough = threshold * sum(fullest)
     full = {None, *(element for element, own in lengths.items() if sum(own) >= enough)}

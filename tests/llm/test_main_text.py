@@ -34,6 +34,14 @@ PAGES = {
         <div>{f'<div><p>{REMARK}</p></div>' * 3}</div><div><p>All rights reserved.</p></div>""",
     "a wrapper per paragraph": f"""<div><a href="/">Home</a></div><div><h1>Title</h1>
         {BODY.replace('<p>', '<div><p>').replace('</p>', '</div>')}</div>""",
+    "divisions as paragraphs": f"""<div class="a1"><h2>Title</h2><div class="b2">{A}</div>
+        <div class="b2">Short.</div><div class="b2">{B}</div></div><div>{REMARK}</div>""",
+    "lines in a cell": f"""<table><tr><td><a href="/">Home</a>
+        <td>Title<br>{A}<br><br>Short.<br><br>{B}<td>Buy it, today.</table>""",
+    "wrappers in an article": f"""<article><h1>Title</h1><div class="lead"><p>{A}</div>
+        <div class="code"><pre>Short.</pre></div><div class="c3">Buy it, today.</div>
+        <div class="rest"><p>{B}</div></article>""",
+    "comments in a list": f"<div><h1>Title</h1>{BODY}</div><ol>{f'<li>{REMARK}' * 4}</ol>",
     "longer comments": f"""<article><h1>Title</h1>{BODY}<section id="comments">
         {f'<article><p>{C}</p></article>' * 30}</section></article>""",
     "title in a header": f"""<article><header><h1>Title</h1><p>By a writer</p></header>
