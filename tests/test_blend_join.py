@@ -8,7 +8,6 @@ from dataclasses import replace
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from factmill import AmbiguousMatchError, Keyed, RecipeError
 from factmill.operators.blend_join import JoinRule, blend_join, join_patch
