@@ -17,8 +17,8 @@ from tokenizers import Tokenizer
 from factmill.errors import FactmillError
 from factmill.llm.arrays import Ragged, chunks
 
-# A little more than a batch, so that a batch is one chunk.
-TOKEN_CHUNK_BYTES = 9 << 20
+# Larger chunks repeat more of their words, but take some twenty times their size to encode.
+TOKEN_CHUNK_BYTES = 4_500_000
 
 _MEMO_BYTES = 48 << 20
 _WORDS_PER_CALL = 2048
