@@ -43,6 +43,9 @@ class Ftrl:
     its weight is exactly 0 while its adjusted gradient sum stays within ``l1``. An example with
     more than ``focus`` features shares out that much gradient among them, so that a text is not
     learned by heart through all its rare phrases.
+
+    ``dropout`` hides that share of an example's features at each visit. A rare insult then earns a
+    weight even if every example has a common one beside it, which would explain the label alone.
     """
 
     alpha: float = 2.0
@@ -51,13 +54,14 @@ class Ftrl:
     l2: float = 0.001
     epochs: int = 12
     focus: int = 16
+    dropout: float = 0.0
 
     def fit(self, examples: Ragged, labels: np.ndarray, values: np.ndarray) -> np.ndarray:
         """A weight per feature, then the intercept. Feature ``i``, if present, is ``values[i]``."""
         values = np.append(values, 1.0)
         pull, squares = np.zeros(len(values)), np.zeros(len(values))
         l1 = np.append(np.full(len(values) - 1, self.l1), 0.0)
-        rows = [np.append(row, len(values) - 1) for row in examples.rows()]
+        rows, intercept = list(examples.rows()), len(values) - 1
 
         def weights(at) -> np.ndarray:
             excess = np.maximum(np.abs(pull[at]) - l1[at], 0.0)
@@ -67,7 +71,8 @@ class Ftrl:
         shuffler = np.random.default_rng(0)
         for _ in range(self.epochs):
             for example in shuffler.permutation(len(rows)).tolist():
-                at = rows[example]
+                row = rows[example]
+                at = np.append(row[shuffler.random(len(row)) >= self.dropout], intercept)
                 current, present, before = weights(at), values[at], squares[at]
                 error = _sigmoid(current @ present) - labels[example]
                 gradient = error * min(1.0, self.focus / len(at)) * present
@@ -123,7 +128,7 @@ def fit_toxicity_model(
     *,
     max_examples_per_class: int = 10_000,
     max_features: int = 1 << 19,
-    optimizer: Ftrl = Ftrl(),
+    optimizer: Ftrl = Ftrl(dropout=0.25),
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "toxic",

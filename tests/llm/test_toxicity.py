@@ -52,6 +52,18 @@ def test_one_update_follows_the_published_rule():
     assert weights.tolist() == pytest.approx([1.5 / (3 / 2 + 0.1), 0, 0, 0.5 / (1.5 / 2 + 0.1)])
 
 
+def test_dropout_teaches_a_feature_that_only_occurs_beside_a_more_common_one():
+    rows = [[0]] * 60 + [[0, 1]] * 6 + [[]] * 400
+    examples = Ragged.of_lists(pa.array(rows))
+    labels = np.array([bool(row) for row in rows], float)
+
+    def score_alone(optimizer: Ftrl) -> float:
+        _, rare, intercept = optimizer.fit(examples, labels, np.array([6.0, 2.0]))
+        return 1 / (1 + math.exp(-2.0 * rare - intercept))
+
+    assert score_alone(Ftrl()) < 0.1 and score_alone(Ftrl(dropout=0.5)) > toxicity.THRESHOLD
+
+
 def test_features_are_the_distinct_words_stems_pairs_and_skip_pairs_of_each_text():
     texts = ["a b c d e", "A, b!", "", "abcdefg abcdeXY", "a a a a a a"]
     found = toxicity._distinct_features(pa.array(texts)).to_pylist()
