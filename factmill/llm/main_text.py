@@ -9,6 +9,7 @@ A short paragraph stays because its path does, and a heading or list because its
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 from functools import partial
@@ -31,6 +32,14 @@ _DECLARED_CONTENT_GAIN, _TITLED_GAIN = 8.0, 3.0
 _TITLE_REACH = 4
 _MAX_LINK_SHARE = 0.7
 
+_HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
+# The usual headings above what readers wrote, in English, French, German and Spanish.
+_DISCUSSION = re.compile(
+    r"(\d+ |(readers?'?|user) |(add|leave|post) a )?"
+    r"(comments?|repl(y|ies)|commentaires?|kommentare?|comentarios?)( ?\(\d+\))?:?",
+    re.IGNORECASE,
+)
+
 
 @dataclass(slots=True)
 class _Totals:
@@ -72,6 +81,7 @@ def extract_main_text(
 
 def main_text(html: str, threshold: float = THRESHOLD) -> str:
     page = read_page(html)
+    page.blocks = _without_discussion(page)
     totals = _add_up(page.blocks)
     weights = _weights(page.paths, totals)
     fused = {path: total.fused() * weights[path] for path, total in totals.items()}
@@ -105,6 +115,30 @@ def _main_texts(pages: pa.Array, threshold: float) -> pa.Array:
     return pa.array([main_text(html, threshold) for html in pages.to_pylist()], pa.string())
 
 
+def _without_discussion(page: Page) -> list[Block]:
+    """The blocks, less a heading such as "3 comments" and all that follows it in its element.
+
+    It is only a chapter of the article if one with the same path, or the title, comes after it.
+    """
+    first = {element: number for number, element in enumerate(page.elements)}
+    last = dict(first)
+    for element in reversed(page.elements[1:]):
+        last[element.parent] = max(last[element.parent], last[element])
+    kept: list[Block] = []
+    doubted: list[Block] = []
+    for block in page.blocks:
+        announces = block.path.tag in _HEADINGS[1:] and _DISCUSSION.fullmatch(block.text)
+        if doubted:
+            around = doubted[0].element.parent
+            if not first[around] <= first[block.element] <= last[around]:
+                doubted = []
+            elif block.path.tag == "h1" or (block.path is doubted[0].path and not announces):
+                kept += doubted
+                doubted = []
+        (doubted if doubted or announces else kept).append(block)
+    return kept
+
+
 def _add_up(blocks: list[Block]) -> dict[TagPath, _Totals]:
     totals: dict[TagPath, _Totals] = defaultdict(_Totals)
     for text, link_chars, element in blocks:

@@ -44,6 +44,10 @@ PAGES = {
     "comments in a list": f"<div><h1>Title</h1>{BODY}</div><ol>{f'<li>{REMARK}' * 4}</ol>",
     "longer comments": f"""<article><h1>Title</h1>{BODY}<section id="comments">
         {f'<article><p>{C}</p></article>' * 30}</section></article>""",
+    "comments in a like section": f"""<section><h1>Title</h1>{BODY}</section>
+        <section><h2>9 Comments</h2>{f'<p>{REMARK}</p>' * 9}</section>""",
+    "comments in the article": f"""<article><h1>Title</h1>{BODY}<h3>Kommentare (2)</h3>
+        {f'<div><h3>Reader</h3><p>{REMARK}</div>' * 2}<h3>Leave a reply</h3><p>{C}</article>""",
     "title in a header": f"""<article><header><h1>Title</h1><p>By a writer</p></header>
         <div class="entry">{BODY}</div></article>""",
     "layout table": f"""<table><tr><td class="left"><ul>{MENU}</ul>
@@ -69,6 +73,11 @@ def test_headings_lists_quotes_and_tables_within_the_article_stay():
     assert main_text(html).split("\n") == [A, "Part", "one", "two", "Said", "x", "y", B]
 
 
+def test_a_chapter_about_comments_stays():
+    html = f"<div><h1>Comments</h1><p>{A}<h2>Comments</h2><p>{B}<h2>Strings</h2><p>{C}</div>"
+    assert main_text(html).split("\n") == ["Comments", A, "Comments", B, "Strings", C]
+
+
 def test_references_are_decoded_once_and_white_space_is_folded():
     html = "<p title='a>b'> 1 &lt; 2 &amp;amp;\n\t<i>caf</i>&eacute; <a href=x>&#x1F642;</a> 3 < 4 "
     assert main_text(html) == "1 < 2 &amp; café 🙂 3 < 4"
