@@ -25,6 +25,7 @@ _WORD = r"\S+"
 _TOKEN = r"\p{Punct}+|[^\s\p{Punct}]+"
 
 _WINDOW_WORDS = 3
+_POSITION_BITS = 32
 # Log ratios are whole multiples of this, so that their sums do not depend on the order.
 _UNIT = 1e-4
 
@@ -130,7 +131,8 @@ def _verdict(
     words = computed_once(F.regexp_extract_all(text, F.lit(_WORD), 0))
     n_words = computed_once(F.size(words).cast("long"))
     word_chars = computed_once(F.length(F.concat_ws("", words)).cast("long"))
-    n_repeat_words = computed_once(_repeated_words(computed_once(_sorted_windows(words))))
+    windows = computed_once(_suspect_windows(words, computed_once(_window_keys(words))))
+    n_repeat_words = computed_once(_repeated_words(windows))
     lines = computed_once(F.sort_array(F.filter(F.split(text, "\n"), lambda x: x.rlike(_WORD))))
     score = computed_once(model.score(computed_once(F.transform(_tokens(text), _token_hash))))
 
@@ -181,14 +183,40 @@ def _after(items: Column, skipped: int) -> Column:
     return F.slice(items, skipped + 1, F.size(items))
 
 
-def _sorted_windows(words: Column) -> Column:
-    """The words of each window and then its position, as fields "0", "1" and so on.
+def _window(words: Column, start: Column) -> list[Column]:
+    """A window that runs over the end holds a null, and so equals no other."""
+    return [F.get(words, start + step) for step in range(_WINDOW_WORDS)]
 
-    Sorting puts equal windows side by side, and stays fast on long texts. The windows that run
-    over the end hold a null, and so equal no other.
+
+def _window_keys(words: Column) -> Column:
+    """Each window's hash and then its position in one number, which is quick to sort."""
+
+    def key(_: Column, start: Column) -> Column:
+        hashed = F.shiftleft(F.xxhash64(*_window(words, start)), _POSITION_BITS)
+        return hashed.bitwiseOR(start)
+
+    return F.sort_array(F.transform(words, key))
+
+
+def _suspect_windows(words: Column, keys: Column) -> Column:
+    """The windows that share their hash with another, sorted so that equal ones are neighbours.
+
+    Each has its words and then its position, as fields "0", "1" and so on.
     """
-    members = [_after(words, skipped) for skipped in range(_WINDOW_WORDS)]
-    return F.sort_array(F.arrays_zip(*members, F.sequence(F.lit(0), F.size(words))))
+
+    def is_shared(key: Column, index: Column) -> Column:
+        before, after = (
+            F.shiftright(F.get(keys, index + step).bitwiseXOR(key), _POSITION_BITS) == 0
+            for step in (-1, 1)
+        )
+        return before | after
+
+    def spelled_out(key: Column) -> Column:
+        start = key.bitwiseAND((1 << _POSITION_BITS) - 1).cast("int")
+        fields = [*_window(words, start), start]
+        return F.struct(*(field.alias(str(number)) for number, field in enumerate(fields)))
+
+    return F.sort_array(F.transform(F.filter(keys, is_shared), spelled_out))
 
 
 def _repeated_words(windows: Column) -> Column:

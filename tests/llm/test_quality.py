@@ -51,6 +51,12 @@ def test_counts_equal_plain_python(spark):
     assert tuples(judged, "doc_id", *COUNTS) == expected
 
 
+def test_windows_that_only_share_a_hash_are_not_repeats(spark):
+    # Among so many different windows, some twenty pairs agree in 32 bits of their hashes.
+    docs = stage(documents(spark, [" ".join(f"w{n}" for n in range(400_000))]))
+    assert tuples(judge_quality(docs, NEUTRAL), "n_words", "n_repeat_words") == [(400_000, 0)]
+
+
 def test_the_score_is_the_mean_smoothed_log_ratio(spark):
     def ngrams(text: str) -> list:
         tokens = re.findall(r"\w+|[^\w\s]+", text)
