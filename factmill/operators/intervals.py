@@ -56,18 +56,14 @@ def merge_intervals(
     joins_earlier = clock.ticks(start) - clock.ticks("_reach") <= clock.span(gap)
     opening = F.when(joins_earlier, None).otherwise(F.col(start))
     added = clock.ticks(end) - clock.ticks(F.greatest(start, "_reach"))
-    return (
-        _with_reach(intervals, key, start, end, tie_break, bounded)
-        .continued()
-        .fold(_opened=Fold("max", opening, Frame.UP_TO_HERE))
-        .rows()
-        .groupBy(*key, F.col("_opened").alias(start))
-        .agg(
-            F.max(end).alias(end),
-            F.count("*").alias("cnt_intervals"),
-            (F.sum(F.greatest(added, F.lit(0))) / clock.span(1)).alias("covered"),
-        )
-    )
+    totals = {
+        end: ("max", F.col(end)),
+        "cnt_intervals": ("sum", F.lit(1)),
+        "covered": ("sum", F.greatest(added, F.lit(0))),
+    }
+    reaching = _with_reach(intervals, key, start, end, tie_break, bounded)
+    merged = reaching.stretches(start, opening, totals)
+    return merged.withColumn("covered", F.col("covered") / clock.span(1))
 
 
 def _with_reach(

@@ -143,9 +143,7 @@ class SplitWindow:
 
     def nth(self, name: str, value: Column, n: int) -> SplitWindow:
         """Add the ``value`` of the ``n``-th row of each partition."""
-        within = Window.partitionBy(*map(quoted, self._partition))
-        within = within.orderBy(*map(quoted, self._order))
-        whole = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        whole = self._within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         rows = self._rows.withColumn(name, F.nth_value(value, n).over(whole))
         if not self._is_sliced:
             return replace(self, _rows=rows)
@@ -156,7 +154,7 @@ class SplitWindow:
         holders = places.where(F.col("_carry").between(1, F.col("_size"))).drop("_size")
         picked = (
             self._with_carries(self._input, holders, "inner")
-            .withColumn("_place", F.row_number().over(within))
+            .withColumn("_place", F.row_number().over(self._within))
             .where("_place = _carry")
             .select(self._key_id().alias("_key_id"), value.alias("_carry"))
         )
@@ -164,9 +162,35 @@ class SplitWindow:
         result = F.when(F.isnull(SLICE), F.col(name)).otherwise(F.col("_carry"))
         return replace(self, _rows=rows.withColumn(name, result).drop(*picked.columns))
 
-    def continued(self) -> SplitWindow:
-        """Let further functions see the results so far. Their summaries then repeat the shuffle."""
-        return replace(self, _input=self._rows)
+    def stretches(
+        self, name: str, opening: Column, totals: Mapping[str, tuple[str, Column]]
+    ) -> DataFrame:
+        """One row for each stretch of rows from a non-null ``opening`` up to the next.
+
+        It has the key, its opening as ``name``, and the ``sum``, ``min`` or ``max`` of each value
+        in ``totals``. Openings must rise with the order, from the first row of a key on. Both they
+        and the values may use the columns that other functions have added.
+        """
+        key, partition = [*map(quoted, self._key)], [*map(quoted, self._partition)]
+        so_far = self._within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        marks = {
+            "_opened": F.max(opening).over(so_far),
+            "_is_last": F.lead(F.lit(False), 1, True).over(self._within),
+        }
+        own = (F.call_function(function, value).alias(n) for n, (function, value) in totals.items())
+        pieces = self._rows.withColumns(marks).groupBy(*partition, "_opened")
+        pieces = pieces.agg(F.max("_is_last").alias("_is_last"), *own)
+        if self._is_sliced:
+            # Only the first and the last piece of a slice can go on in another, so only they meet.
+            apart = F.when(F.isnull(SLICE) | ~F.col("_is_last"), F.col("_opened"))
+            across = Window.partitionBy(*key, "_apart").orderBy(SLICE, "_opened")
+            pieces = (
+                pieces.withColumn("_apart", apart)
+                .withColumn("_opened", F.max("_opened").over(across))
+                .groupBy(*key, "_apart", "_opened")
+                .agg(*(F.expr(f"{f}({quoted(n)})").alias(n) for n, (f, _) in totals.items()))
+            )
+        return pieces.select(*key, F.col("_opened").alias(name), *map(quoted, totals))
 
     def rows(self) -> DataFrame:
         return self._rows.drop(*self._helpers)
@@ -229,6 +253,11 @@ class SplitWindow:
     def _partition(self) -> list[str]:
         return [*self._key, SLICE] if self._is_sliced else self._key
 
+    @property
+    def _within(self):
+        """A window over the rows of a slice, or of a whole key that is not hot."""
+        return Window.partitionBy(*map(quoted, self._partition)).orderBy(*map(quoted, self._order))
+
     @property
     def _across(self):
         """A window over the summaries of a key's slices."""

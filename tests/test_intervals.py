@@ -46,6 +46,12 @@ def test_merging_bridges_gaps_up_to_the_limit(either_spark, gap):
     assert tuples(merged, "k", "since", "until", "covered") == expected
 
 
+def test_a_merged_interval_may_run_through_many_slices(either_spark):
+    rows = either_spark.range(3000).where("id not in (1000, 1002)")
+    merged = merge_intervals(rows.selectExpr("id as since", "id + 1 as until"), [], "since", "until")
+    assert tuples(merged) == [(0, 1000, 1000, 1000), (1001, 1002, 1, 1), (1003, 3000, 1997, 1997)]
+
+
 def test_uncovered_pieces_cover_every_instant_once(either_spark):
     rows = table(either_spark, SCHEMA, INTERVALS)
     pieces = with_uncovered_from(rows, ["k"], "since", "until", tie_break=["id"])

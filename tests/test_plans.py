@@ -11,6 +11,7 @@ from factmill.jobs import attribution, context, dispositions, windows
 from factmill.jobs.workspace import YEAR_2020, draft
 from factmill.operators.blend_window import WindowColumn, WindowRule, blend_window
 from factmill.operators.dedup import dedup_preferred
+from factmill.operators.intervals import merge_intervals
 from tests.support import physical_plan
 
 
@@ -76,6 +77,13 @@ def test_ranks_shuffle_the_rows_once(strained_spark, column):
     assert len(of_rows) == 1 and "payload" in of_rows[0]
 
 
+def test_merging_intervals_shuffles_the_rows_once(strained_spark):
+    rows = strained_spark.range(5000).selectExpr("id % 2 as k", "id as since", "id + 3 as until")
+    lines = physical_plan(merge_intervals(rows, ["k"], "since", "until")).splitlines()
+    inputs = [below for line, below in zip(lines, lines[1:]) if "- Exchange " in line]
+    assert len([line for line in inputs if "Project [" in line and "since#" in line]) == 1
+
+
 def test_calls_are_reduced_to_one_per_day_before_outcomes_look_for_them(strained_spark, odd_dir):
     plan = physical_plan(attribution.join_first_outcome_per_call(strained_spark, odd_dir))
     assert "partial_max_by" in plan.partition("Window")[2]
