@@ -116,9 +116,9 @@ def call_context_fact(spark: SparkSession, data_dir: str, run: Run = YEAR_2020)
     history = stage(customer_history(facts.read("crm"), facts.read("ownership"), outcomes))
 
     state = ["snapshot", "cnt_products", "amount_prior_90d"]
-    known = _as_of_call_day(with_prior_calls(calls), history, "date_from", state)
-    credit = facts.change(recipe("blend_outcomes"))
-    wide = credit.applied_to(known).selectExpr(
+    # The credit is joined on while the rows are still narrow.
+    credited = facts.change(recipe("blend_outcomes")).applied_to(calls)
+    wide = _as_of_call_day(with_prior_calls(credited), history, "date_from", state).selectExpr(
         "call_id",
         "customer_id",
         "agent_id",
@@ -154,9 +154,11 @@ def customer_history(crm: DataFrame, ownership: DataFrame, outcomes: DataFrame)
         "stack(2, date_outcome + 1, sum_outcome_amount, date_outcome + 91, -sum_outcome_amount)"
         " as (date_from, spend)",
     )
+    # Each part has two rows per customer and day at most, so the calendar bounds a customer's rows.
     changes = (
         snapshots.unionByName(spend, allowMissingColumns=True)
         .unionByName(holding_changes(ownership), allowMissingColumns=True)
+        .repartition("customer_id")
         .groupBy("customer_id", "date_from")
         .agg(
             F.max("snapshot").alias("snapshot"),
@@ -164,7 +166,6 @@ def customer_history(crm: DataFrame, ownership: DataFrame, outcomes: DataFrame)
             F.sum("spend").alias("spend"),
         )
     )
-    # With one row per customer and day, the calendar bounds this window.
     so_far = Window.partitionBy("customer_id").orderBy("date_from")
     return changes.select(
         "customer_id",

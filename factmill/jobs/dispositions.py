@@ -211,4 +211,5 @@ def _candidates(calls: DataFrame, dispositions: DataFrame, start: str, end: str)
         end=end,
         cell=_CELL_SECONDS,
         condition=" and ".join(f"d.{name} = c.{name}" for name in PARTIES),
+        keyed_by=[(f"d.{name}", f"c.{name}") for name in PARTIES],
     ).select("c.*", "time_disposition_made")

@@ -72,9 +72,10 @@ def conversion_examples(spark: SparkSession, data_dir: str, run: Run) -> DataFra
     facts = draft(spark, data_dir, run, "collect_calls", "collect_crm")
     facts.apply(*recipes("collect_dispositions", "collect_outcomes"))
     calls, crm, *_ = facts.staged("calls", "crm", "dispositions", "outcomes")
-    known = blend_window(with_snapshot(calls, crm), _PREVIOUS_CALL, key=["call_id"])
+    # The blends are joined on while the rows are still narrow.
     for blend in recipes("blend_dispositions", "blend_outcomes"):
-        known = facts.change(blend).applied_to(known)
+        calls = facts.change(blend).applied_to(calls)
+    known = with_snapshot(blend_window(calls, _PREVIOUS_CALL, key=["call_id"]), crm)
     labels = {
         "call_id": "call_id",
         "time_call_start": "time_call_start",

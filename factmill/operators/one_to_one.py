@@ -7,12 +7,13 @@ from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from factmill.functions.clock import Clock, floor_to
-from factmill.functions.ordering import Ordering, ascending_keys, order_terms
-from factmill.operators.changes import with_keys, without_keys
+from factmill.functions.expressions import all_present
+from factmill.functions.ordering import Ordering, order_terms
+from factmill.operators.changes import without_keys
 from factmill.sources.scratch import stage
 
 
@@ -32,7 +33,7 @@ def match_one_to_one(
     ``preference`` must order a group's pairs completely.
 
     The outcome is that of one sequential pass. Pairs that are best for both their sides are settled
-    by aggregation. Of the contested rest, no task sees more than one ``block`` of a group's time
+    at once. Of the contested rest, no task sees more than one ``block`` of a group's time
     (days between dates, else seconds). A block decides all that does not hinge on a partner's
     better pair in another block. The few pairs that do are tried again, with the block edges moved.
     Each attempt settles at least the best remaining pair of every group, and once no more than
@@ -44,10 +45,8 @@ def match_one_to_one(
     so_far = Window.partitionBy(*group, partner).orderBy(*order)
     so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    pairs = stage(pairs)
-    sides = ([*group, event_time], [*group, partner])
-    taken = [stage(_mutually_best(pairs, sides, preference))]
-    undecided = stage(reduce(lambda rows, key: without_keys(rows, taken[0], key), sides, pairs))
+    best, undecided = _mutually_best(pairs, ([*group, event_time], [*group, partner]), order)
+    taken = [best]
     remaining, offsets = undecided.count(), itertools.cycle((0, width // 2))
     while remaining:
         are_few, offset = remaining <= pairs_per_task, next(offsets)
@@ -70,13 +69,22 @@ def match_one_to_one(
 
 
 def _mutually_best(
-    pairs: DataFrame, sides: Sequence[Sequence[str]], preference: Ordering
-) -> DataFrame:
-    best = F.min_by(F.struct(*pairs.columns), F.struct(*ascending_keys(pairs, preference)))
-    for_events, for_partners = (
-        pairs.groupBy(*key).agg(best.alias("_best")).select("_best.*") for key in sides
-    )
-    return with_keys(for_events, for_partners, [*dict.fromkeys(itertools.chain(*sides))])
+    pairs: DataFrame, sides: Sequence[Sequence[str]], order: Sequence[Column]
+) -> tuple[DataFrame, DataFrame]:
+    """The pairs that come first for both their sides, and those that share no side with them."""
+    marked = pairs.withColumn("_is_best", all_present([*itertools.chain(*sides)]))
+    for index, key in enumerate(sides):
+        rivals = Window.partitionBy(*key).orderBy(*order)
+        marks = {
+            "_is_best": F.col("_is_best") & (F.row_number().over(rivals) == 1),
+            f"_has_rival{index}": F.lead(F.lit(True), 1, False).over(rivals),
+        }
+        marked = marked.withColumns(marks)
+    marked = stage(marked)
+    best, others = marked.where("_is_best"), marked.where("not _is_best").select(*pairs.columns)
+    for index, key in enumerate(sides):
+        others = without_keys(others, best.where(f"_has_rival{index}"), key)
+    return best.select(*pairs.columns), stage(others)
 
 
 def _greedy_pass(
