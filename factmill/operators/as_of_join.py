@@ -58,12 +58,14 @@ def as_of_join(
     sign = -1 if direction == "forward" else 1
     best_last, computed = _from_row(right, [term.reversed() for term in order_terms(prefer)])
 
+    # Only with the key renamed on both sides does Spark see that they may be partitioned alike.
+    key = [f"_equal{index}" for index in range(len(on))]
     offers = right.select(
-        *(F.col(quoted(name)).alias(ours) for ours, name in zip(on, right_on or on, strict=True)),
+        *(F.col(quoted(name)).alias(slot) for slot, name in zip(key, right_on or on, strict=True)),
         (clock.ticks(right_time) * sign).alias("_ticks"),
         F.struct(*map(quoted, right.columns)).alias("_row"),
         *(value.alias(name) for name, value in computed.items()),
-    ).where(all_present([*on, "_ticks"]))
+    ).where(all_present([*key, "_ticks"]))
     parts = (part.alias(f"part{i}") for i, part in enumerate(ascending_keys(offers, best_last)))
     is_offer = F.isnotnull("_row")
     rank = F.when(is_offer, F.struct(F.lit(0), *parts))
@@ -77,26 +79,27 @@ def as_of_join(
     # Dropping them takes a shuffle of its own, which for that purpose only the hot keys are worth.
     def best_of_each_instant(rows: DataFrame) -> DataFrame:
         best = F.max_by(F.struct("_row", *computed), rank).alias("_best")
-        instant = [*map(quoted, on), "_ticks"]
+        instant = [*key, "_ticks"]
         return rows.groupBy(*instant).agg(best).select(*instant, "_best.*")
 
     is_daily = bool(on) and clock is Clock.DAYS and _one_row_per_time(left_key, on, left_time)
     if direction == "nearest":
         offers = best_of_each_instant(offers)
-    elif is_daily and (is_hot := hot_key_test(offers, on)) is not None:
+    elif is_daily and (is_hot := hot_key_test(offers, key)) is not None:
         offers = offers.where(~is_hot).unionByName(best_of_each_instant(offers.where(is_hot)))
 
     # `_probe` is null on right rows, which puts them ahead of the left rows of the same instant.
     probes = left.withColumns(
         {"_ticks": clock.ticks(left_time) * sign, "_probe": burst_splitter(left_key)}
-    )
+    ).withColumnsRenamed(dict(zip(on, key)))
     sequence = probes.unionByName(offers, allowMissingColumns=True)
     order = ["_ticks", "_probe", rank]
     matched = (
-        SplitWindow.over(sequence, on, order, bounded=is_daily, shuffle_first=bool(best_last))
+        SplitWindow.over(sequence, key, order, bounded=is_daily, shuffle_first=bool(best_last))
         .fold(**folds)
         .rows()
         .where("_probe is not null")
+        .withColumnsRenamed(dict(zip(key, on)))
         .withColumn("_match", F.expr(_NEARER if direction == "nearest" else "_earlier"))
     )
     distance = F.expr("abs(_ticks - _match._ticks)")

@@ -32,7 +32,7 @@ from factmill.operators.lookup_join import lookup_join
 from factmill.operators.pairing import AsOf, ByKey, InRange, Pairing, Side
 from factmill.operators.plain_conditions import PlainConditions
 from factmill.operators.stamps import SCOPES
-from factmill.sources.scratch import stage
+from factmill.sources.scratch import hold, stage
 
 MAPPINGS = ("all", "best")
 CHOICES = ("single", "collapse", "collapse_any", "best")
@@ -137,7 +137,7 @@ def blend_join(target: Keyed, source: Keyed, rule: JoinRule, run_id: int = 0) ->
 
     Both inputs are read more than once, so they should be stored or staged.
     """
-    values = _blended_values(target, source, rule, run_id)
+    values = blended_values(target, source, rule, run_id)
     clear = rule.scope == "full"
     if not rule.target_grain:
         return update_columns(target.rows, values, target.key, run_id, clear_unmatched=clear)
@@ -149,7 +149,7 @@ def blend_join(target: Keyed, source: Keyed, rule: JoinRule, run_id: int = 0) ->
 
 def join_patch(target: Keyed, source: Keyed, rule: JoinRule, run_id: int = 0) -> DataFrame:
     """The key and the blended columns of just the targets that receive a source row."""
-    values = _blended_values(target, source, rule, run_id)
+    values = blended_values(target, source, rule, run_id)
     if not rule.target_grain:
         return values
     matched = _with_profile(target.rows, rule).select(*map(quoted, target.key), _PROFILE)
@@ -163,6 +163,11 @@ def affected_targets(target: Keyed, source: Keyed, rule: JoinRule, run_id: int =
     return rule.pairing.reached(Side("t", target.rows, target.key), news, all_of(rule.conditions))
 
 
+def best_pairing(rule: JoinRule, target: Keyed, source: Keyed) -> Pairing:
+    """The pairing by which a blend of these rows finds its candidates."""
+    return _with_best_pairing(rule, target, source).pairing
+
+
 def _with_best_pairing(rule: JoinRule, target: Keyed, source: Keyed) -> JoinRule:
     """The same rule, with plain conditions read as a pairing that forms fewer pairs if possible."""
     carried = [entry.expression for entry in named_list(rule.payload)]
@@ -191,31 +196,47 @@ def _with_best_pairing(rule: JoinRule, target: Keyed, source: Keyed) -> JoinRule
     return replace(rule, pairing=band or plain.by_key())
 
 
-def _blended_values(target: Keyed, source: Keyed, rule: JoinRule, run_id: int) -> DataFrame:
-    """The blended columns by target key or, if the rule has a target grain, by ``_profile``."""
+def placed_key(key: Sequence[str], held_by: Sequence[str]) -> list[str]:
+    """A key that ends in the columns by which its rows are partitioned."""
+    return [*(name for name in key if name not in held_by), *held_by]
+
+
+def blended_values(
+    target: Keyed, source: Keyed, rule: JoinRule, run_id: int, held_by: Sequence[str] = ()
+) -> DataFrame:
+    """The blended columns by target key or, if the rule has a target grain, by ``_profile``.
+
+    If both sides are ``held_by`` some of the pairing's shared columns, the values stay in those
+    partitions and come by ``placed_key``.
+    """
     require_writable(rule.outputs, target.key)
     if rule.target_grain:
         profiles = stage(project(target.rows, rule.target_grain).distinct())
         target = Keyed(profiles, profiles.columns)
     rule = _with_best_pairing(rule, target, source)
-    target = Keyed(_narrowed(target.rows, target.key, rule), target.key)
-    if rule.scope == "delta" and not source.wholly_written_by(run_id):
-        targets = Side("t", stage(affected_targets(target, source, rule, run_id)), target.key)
-        sources = stage(_narrowed(rule.pairing.sources_for(targets, source), source.key, rule))
-    else:
+    target = Keyed(narrowed(target.rows, target.key, rule), target.key)
+    key = placed_key(target.key, held_by)
+    if rule.scope == "full" or source.wholly_written_by(run_id):
         targets = Side("t", target.rows, target.key)
-        sources = _narrowed(source.rows, source.key, rule)
+        sources = narrowed(source.rows, source.key, rule)
+    elif held_by:
+        affected = affected_targets(Keyed(target.rows, key), source, rule, run_id)
+        targets = Side("t", hold(affected), target.key)
+        sources = narrowed(source.rows, source.key, rule)
+    else:
+        targets = Side("t", stage(affected_targets(target, source, rule, run_id)), target.key)
+        sources = stage(narrowed(rule.pairing.sources_for(targets, source), source.key, rule))
 
-    pairs = _Pairs.scored(targets, Side("s", sources, source.key), rule)
+    pairs = _Pairs.scored(targets, Side("s", sources, source.key), rule, held_by)
     if rule.ranks_targets:
         pairs = pairs.best_per_source(rule.carry)
-    values = pairs.per_target(rule).toDF(*target.key, *rule.outputs)
+    values = pairs.per_target(rule).toDF(*key, *rule.outputs)
     if rule.choice == "single" and not rule.has_one_pair_per("target"):
         values = _require_single_source(stage(values), target.key)
 
     values = normalize_types(values, rule.outputs, float_type=rule.float_type, wall_clock=False)
     if rule.only_changes and set(rule.outputs) <= set(target.columns):
-        return differing_rows(values, targets.rows, target.key)
+        return differing_rows(values, targets.rows, key)
     if not rule.target_grain:
         return values
     profile = F.struct(*map(quoted, target.key)).alias(_PROFILE)
@@ -227,7 +248,8 @@ def _with_profile(targets: DataFrame, rule: JoinRule) -> DataFrame:
     return targets.withColumn(_PROFILE, F.struct(*named_columns(rule.target_grain)))
 
 
-def _narrowed(rows: DataFrame, key: Sequence[str], rule: JoinRule) -> DataFrame:
+def narrowed(rows: DataFrame, key: Sequence[str], rule: JoinRule) -> DataFrame:
+    """The rows with just their key and the columns that the rule may read."""
     payload = [entry.expression for entry in named_list(rule.payload)]
     used = [*key, *rule.conditions, *rule.preferences, *payload, *rule.pairing.expressions()]
     return keep_mentioned(rows, used + (rule.outputs if rule.only_changes else []))
@@ -249,18 +271,22 @@ class _Pairs:
     payload: list[str]
 
     @classmethod
-    def scored(cls, target: Side, source: Side, rule: JoinRule) -> _Pairs:
-        target_key = {f"_target{i}": f"t.{quoted(name)}" for i, name in enumerate(target.key)}
+    def scored(cls, target: Side, source: Side, rule: JoinRule, held_by: Sequence[str]) -> _Pairs:
+        # These are equal on both sides, but after an as-of join Spark knows only the chooser's.
+        side = "t" if rule.has_one_pair_per("target") else "s"
+        shared = {f"_shared{i}": f"{side}.{quoted(name)}" for i, name in enumerate(held_by)}
+        own = [name for name in target.key if name not in held_by]
+        target_key = {f"_target{i}": f"t.{quoted(name)}" for i, name in enumerate(own)} | shared
         source_key = {f"_source{i}": f"s.{quoted(name)}" for i, name in enumerate(source.key)}
         scores = {f"_score{i}": score for i, score in enumerate(rule.preferences)}
         payload = named_list(rule.payload)
         pairs = rule.pairing.pairs(target, source, all_of(rule.conditions))
         ranks = rule.pairing.nominations(pairs) if isinstance(rule.pairing, InRange) else []
         nominations = {f"_nomination{i}": rank for i, rank in enumerate(ranks)}
-        source_group = source_key
+        source_group = shared | source_key
         if isinstance(rule.pairing, InRange) and rule.pairing.time_of == "source":
             place = {f"_place{i}": part for i, part in enumerate(rule.pairing.meeting_place())}
-            source_group = place | source_key
+            source_group = place | source_group
         private = target_key | source_group | scores | nominations
         rows = pairs.select(
             *(as_column(e).alias(name) for name, e in private.items()), *named_columns(payload)
@@ -274,7 +300,8 @@ class _Pairs:
     def best_per_source(self, carry: str) -> _Pairs:
         """Keep one pair for each source row, that with its best target."""
         carried = [*self.scores, *self.payload]
-        from_winner = [*self.target_key, *(carried if carry == "winner" else ())]
+        own = [name for name in self.target_key if name not in self.source_group]
+        from_winner = [*own, *(carried if carry == "winner" else ())]
         maxima = [maximum_of(self.rows.schema[name]) for name in carried if name not in from_winner]
         winner = self._best(from_winner, self.target_key)
         rows = self.rows.groupBy(*self.source_group).agg(winner, *maxima)

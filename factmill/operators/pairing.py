@@ -55,6 +55,10 @@ class ByKey:
     def expressions(self) -> list[str]:
         return []
 
+    def shared_columns(self) -> list[str]:
+        """None, since keys with many pairs have to be free to spread over tasks."""
+        return []
+
     def pairs(self, target: Side, source: Side, condition: Column) -> DataFrame:
         return self._join(target, source, condition, "inner")
 
@@ -114,6 +118,11 @@ class InRange:
             used += [*split_list(contender.prefer), contender.start or "", contender.end or ""]
         return used
 
+    def shared_columns(self) -> list[str]:
+        """The columns that have the same name and value on both sides of every pair."""
+        bare = [(bare_column(ours), bare_column(theirs)) for ours, theirs in self._equal]
+        return [*self.on, *(ours for ours, theirs in bare if ours and ours == theirs)]
+
     def pairs(self, target: Side, source: Side, condition: Column) -> DataFrame:
         points, ranges = (source, target) if self.time_of == "source" else (target, source)
         if not self.contenders:
@@ -142,11 +151,19 @@ class InRange:
 
     def sources_for(self, target: Side, source: Keyed) -> DataFrame:
         """The source rows, less some that cannot be a candidate for any of these targets."""
-        times = {field.name for field in source.without_rows().schema if is_time(field.dataType)}
-        if self.time_of == "target" or (column := bare_column(self.time)) not in times:
+        if (column := self._time_column(source)) is None:
             return source.rows
         return source.on_days(column, day_range(target.aliased(), self.start, self.end))
 
+    def sources_around(self, target: Side, source: Keyed, news: DataFrame) -> DataFrame:
+        """The source rows, less some that cannot share a target with any of the rows ``news``."""
+        if (column := self._time_column(source)) is None:
+            return source.rows
+        first, last = map(F.lit, day_range(news, quoted(column)))
+        start, end = (F.unix_date(F.expr(bound).cast("date")) for bound in (self.start, self.end))
+        near = target.aliased().where((start <= last) & (end >= first))
+        return self.sources_for(target._replace(rows=near), source)
+
     def nominations(self, pairs: DataFrame) -> list[Column]:
         """For each contender, a rank that is null on the pairs that take no part."""
         return [F.when(c.covers(F.expr(self.time)), c.rank(pairs)) for c in self.contenders]
@@ -173,6 +190,12 @@ class InRange:
             cell_as=_CELL if keep == "pairs" else None,
         )
 
+    def _time_column(self, source: Keyed) -> str | None:
+        """The source's date or timestamp column, if ``time`` is just that."""
+        times = {field.name for field in source.without_rows().schema if is_time(field.dataType)}
+        column = bare_column(self.time)
+        return column if self.time_of == "source" and column in times else None
+
     @property
     def _keys(self) -> list[tuple[str, str]]:
         """All equalities, each with the time's side first."""
@@ -212,6 +235,10 @@ class AsOf:
         keys = [*self.on, *(self.source_on or ())]
         return [*keys, self.target_time, self.source_time, *split_list(self.prefer)]
 
+    def shared_columns(self) -> list[str]:
+        """The columns that have the same name and value on both sides of every pair."""
+        return [ours for ours, theirs in zip(self.on, self.source_on or self.on) if ours == theirs]
+
     def pairs(self, target: Side, source: Side, condition: Column) -> DataFrame:
         chooser, other = (source, target) if self.chooser == "source" else (target, source)
         greatest_key = [Term(quoted(name), descending=True, nulls_first=True) for name in other.key]

@@ -19,6 +19,7 @@ from factmill.operators.changes import Change, Rewrite, Update, Upsert
 from factmill.operators.collect import Collection, collect_fact, quarantined_rows
 from factmill.operators.rollup import Rollup, changed_groups, recompute_groups
 from factmill.operators.union import UnionRule, collect_union
+from factmill.sizing import fit_tasks
 from factmill.sources.raw import RawTables
 
 Facts = Callable[[str], Fact]
@@ -87,7 +88,7 @@ class CollectFact(_BuildingRecipe):
     rule: Collection
 
     def _change(self, facts: Facts, raw: RawTables, run: Run) -> Upsert:
-        table = raw(self.source_raw)
+        table = fit_tasks(raw(self.source_raw))
         set_aside = quarantined_rows(table, self.rule, run) if self.rule.quarantine else None
         rows = collect_fact(table, self.rule, run)
         return Upsert(self.target, rows, run.id, quarantined=set_aside)

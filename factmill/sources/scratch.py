@@ -5,20 +5,25 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from factmill.errors import FactmillError
-from factmill.session import together
+from factmill.functions.expressions import quoted
+from factmill.session import shuffle_partitions, together
 from factmill.sources.files import TemporaryFolder
 
 # The codec of staged tables and of stored facts.
 COMPRESSION = "zstd"
 
 _staged_in_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("staged", default=None)
+_held_in_scope: ContextVar[ExitStack | None] = ContextVar("held", default=None)
+
+_NEEDS_ALL_KEYS = "spark.sql.requireAllClusterKeysForCoPartition"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -62,17 +67,49 @@ def stage_all(*tables: DataFrame) -> list[DataFrame]:
     return together(tables[0].sparkSession, stage, tables) if tables else []
 
 
+def can_hold() -> bool:
+    """Whether there is a ``staging_scope`` that would release held rows."""
+    return _held_in_scope.get() is not None
+
+
+def hold(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` and keep them, partitioned as they are, until the ``staging_scope`` ends.
+
+    Nothing is written. What does not fit in memory is computed again from the last shuffle.
+    """
+    _held_in_scope.get().callback(rows.unpersist)
+    rows.persist(StorageLevel.MEMORY_ONLY).count()
+    return rows
+
+
+def hold_together(tables: Sequence[DataFrame], on: Sequence[str]) -> list[DataFrame]:
+    """Hold tables partitioned alike, so that no join or grouping that includes ``on`` moves them.
+
+    Spark has to be allowed to join on more keys than the tables are partitioned by. Elsewhere that
+    could undo the salting of a hot key, so the permission ends with the ``staging_scope``.
+    """
+    spark = tables[0].sparkSession
+    if spark.conf.get(_NEEDS_ALL_KEYS) == "true":
+        _held_in_scope.get().callback(spark.conf.set, _NEEDS_ALL_KEYS, "true")
+        spark.conf.set(_NEEDS_ALL_KEYS, "false")
+    partitions = shuffle_partitions(spark)
+    return together(spark, hold, [t.repartition(partitions, *map(quoted, on)) for t in tables])
+
+
 @contextmanager
 def staging_scope() -> Iterator[None]:
-    """Remove the tables staged inside the block once it succeeds.
+    """Remove the tables staged inside the block once it succeeds, and release held rows.
 
-    After a failure they stay, because the error may carry a DataFrame that reads them.
+    After a failure the tables stay, because the error may carry a DataFrame that reads them.
     """
     staged: list[TemporaryFolder] = []
-    token = _staged_in_scope.set(staged)
+    held = ExitStack()
+    token, held_token = _staged_in_scope.set(staged), _held_in_scope.set(held)
     try:
-        yield
+        with held:
+            yield
     finally:
+        _held_in_scope.reset(held_token)
         _staged_in_scope.reset(token)
     for folder in staged:
         folder.remove()

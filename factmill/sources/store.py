@@ -37,6 +37,7 @@ from factmill.operators.checks import PROBLEM, inspected_keys, key_violations
 from factmill.operators.lookup_join import is_broadcastable
 from factmill.operators.stamps import assign_row_ids, written_by
 from factmill.session import configure, shuffle_partitions
+from factmill.sizing import fit_tasks
 from factmill.sources.files import Folder
 from factmill.sources.scratch import COMPRESSION, stage
 
@@ -232,7 +233,7 @@ class FactStore:
         """Read period folders. Columns that were added after one was written are null there."""
         if not paths:
             return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        return fit_tasks(self.spark.read.schema(schema).parquet(*paths))
 
     def write_files(self, rows: DataFrame, spec: FactSpec, path: str) -> None:
         """Write rows to a new folder: by period, in files that are sorted by date."""

@@ -40,6 +40,14 @@ def strained_spark(spark) -> SparkSession:
     return session
 
 
+@pytest.fixture(scope="session")
+def shuffling_spark(spark) -> SparkSession:
+    """A session that shuffles joins as it would for large tables without hot keys."""
+    session = configure(spark.newSession())
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
 @pytest.fixture(params=["spark", "strained_spark"])
 def either_spark(request) -> SparkSession:
     return request.getfixturevalue(request.param)

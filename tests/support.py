@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from factmill import FactStore
 from factmill.jobs.workspace import RAW_SCHEMAS
 
 _RECORDINGS = "recording_id bigint, call_id string, recorded_at timestamp"
@@ -86,3 +88,21 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
 
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffle_keys(rows: DataFrame) -> set[str]:
+    """The column lists by which the plan, with those of its cached inputs, shuffles rows."""
+    keys = re.findall(r"Exchange hashpartitioning\((.*), \d+\)", physical_plan(rows))
+    return {re.sub(r"#\d+L?", "", key) for key in keys}
+
+
+class WatchedStore(FactStore):
+    """Remembers the ``shuffle_keys`` behind the latest write of each fact."""
+
+    def __init__(self, spark: SparkSession, namespace: str):
+        super().__init__(spark, namespace)
+        self.shuffles: dict[str, set[str]] = {}
+
+    def write_files(self, rows, spec, path):
+        self.shuffles[spec.id] = shuffle_keys(rows)
+        super().write_files(rows, spec, path)
