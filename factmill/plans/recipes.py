@@ -6,7 +6,7 @@ from abc import ABC, abstractmethod
 from collections import Counter
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
-from itertools import groupby
+from itertools import groupby, takewhile
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
@@ -17,6 +17,7 @@ from factmill.operators.blend_join import JoinRule, blend_join, join_patch
 from factmill.operators.blend_window import WindowRule, blend_window, window_patch
 from factmill.operators.changes import Change, Rewrite, Update, Upsert
 from factmill.operators.collect import Collection, collect_fact, quarantined_rows
+from factmill.operators.joint_blend import Blend, blend_jointly
 from factmill.operators.rollup import Rollup, changed_groups, recompute_groups
 from factmill.operators.union import UnionRule, collect_union
 from factmill.sizing import fit_tasks
@@ -213,7 +214,13 @@ class FusedBlends(_BlendingRecipe):
         def facts_so_far(fact_id: str) -> Fact:
             return target if fact_id == self.target_id else facts(fact_id)
 
-        for position, blend in enumerate(self.blends, start=1):
+        def joins_another_fact(blend: _BlendingRecipe) -> bool:
+            return isinstance(blend, BlendJoin) and blend.source_id != self.target_id
+
+        leading = takewhile(joins_another_fact, self.blends)
+        if joins := [Blend(facts(blend.source_id), blend.rule) for blend in leading]:
+            target = target.changed_to(blend_jointly(target, joins, run.id))
+        for position, blend in enumerate(self.blends[len(joins) :], start=len(joins) + 1):
             if isinstance(blend, BlendWindow):
                 blend = replace(blend, is_followed=position < len(self.blends))
             target = target.changed_to(blend.change(facts_so_far, raw, run).applied_to(target.rows))
