@@ -41,13 +41,30 @@ class Upsert:
         return upsert(fact, self.rows, self.spec.key, replacing)
 
 
+@dataclass(frozen=True, eq=False)
+class JoinedPatch:
+    """A patch that was worked out beside the rows ``before``, and turns them into ``after``.
+
+    ``keys`` lists the patch's keys part by part, with the columns that the part is partitioned by.
+    """
+
+    rows: DataFrame
+    keys: Sequence[DataFrame]
+    before: DataFrame
+    after: DataFrame
+
+
 @dataclass(frozen=True, eq=False)
 class Update:
-    """Overwrite some columns of the rows whose key is in ``rows``."""
+    """Overwrite some columns of the rows whose key is in ``rows``.
+
+    ``joined`` spares the store a shuffle of the fact, unless the fact has changed in the meantime.
+    """
 
     spec: FactSpec
     rows: DataFrame
     run_id: int
+    joined: JoinedPatch | None = None
 
     def applied_to(self, fact: DataFrame) -> DataFrame:
         return update_columns(fact, self.rows, self.spec.key, self.run_id)

@@ -26,7 +26,7 @@ from factmill.operators.blend_join import (
     narrowed,
     placed_key,
 )
-from factmill.operators.changes import update_columns
+from factmill.operators.changes import JoinedPatch, update_columns
 from factmill.operators.lookup_join import is_broadcastable
 from factmill.operators.pairing import InRange, Side
 from factmill.operators.slices import hot_key_test
@@ -83,6 +83,20 @@ def blend_jointly(target: Keyed, blends: Sequence[Blend], run_id: int = 0) -> Da
     return rows
 
 
+def joined_patch(target: Keyed, blend: Blend, run_id: int = 0) -> JoinedPatch | None:
+    """A ``join_patch`` that is already joined to the target, if a large source is all new."""
+    on = _shared_columns(target, [blend], run_id)
+    if not on or not blend.source.wholly_written_by(run_id):
+        return None
+    patches, keys, results = [], [], []
+    for part in _parts(target, [blend], on, run_id):
+        (patch,) = map(hold, part.patches(run_id))
+        patches.append(patch.select(*map(quoted, [*target.key, *blend.rule.outputs])))
+        keys.append(patch.select(*map(quoted, part.key)))
+        results.append(part.patched([patch], run_id))
+    return JoinedPatch(_stacked(patches), keys, target.rows, _stacked(results))
+
+
 def _shared_columns(target: Keyed, blends: Sequence[Blend], run_id: int) -> list[str]:
     """The columns to partition everything by; none if that is impossible or would not pay."""
     if not can_hold() or not all(_stays_in_place(rule) for _, rule in blends):

@@ -17,7 +17,7 @@ from factmill.operators.blend_join import JoinRule, blend_join, join_patch
 from factmill.operators.blend_window import WindowRule, blend_window, window_patch
 from factmill.operators.changes import Change, Rewrite, Update, Upsert
 from factmill.operators.collect import Collection, collect_fact, quarantined_rows
-from factmill.operators.joint_blend import Blend, blend_jointly
+from factmill.operators.joint_blend import Blend, blend_jointly, joined_patch
 from factmill.operators.rollup import Rollup, changed_groups, recompute_groups
 from factmill.operators.union import UnionRule, collect_union
 from factmill.sizing import fit_tasks
@@ -144,10 +144,15 @@ class ChopRollup(_BuildingRecipe):
 
 @dataclass(frozen=True)
 class BlendJoin(_BlendingRecipe):
-    """Writes onto the target what its rows receive from the fact ``source_id``."""
+    """Writes onto the target what its rows receive from the fact ``source_id``.
+
+    ``follows`` says that the target is another blend's unwritten result, which is costly to read
+    whole more than once.
+    """
 
     source_id: str
     rule: JoinRule
+    follows: bool = False
 
     @property
     def rereads(self) -> list[str]:
@@ -159,6 +164,10 @@ class BlendJoin(_BlendingRecipe):
 
     def _change(self, facts: Facts, raw: RawTables, run: Run) -> Update | Rewrite:
         target, source = facts(self.target_id), facts(self.source_id)
+        if not self.follows:
+            blend = Blend(source, self.rule)
+            if joined := joined_patch(target, blend, run.id):
+                return Update(target.spec, joined.rows, run.id, joined)
         if self.rewrites_all:
             return Rewrite(target.spec, blend_join(target, source, self.rule, run.id), run.id)
         return Update(target.spec, join_patch(target, source, self.rule, run.id), run.id)
@@ -223,6 +232,8 @@ class FusedBlends(_BlendingRecipe):
         for position, blend in enumerate(self.blends[len(joins) :], start=len(joins) + 1):
             if isinstance(blend, BlendWindow):
                 blend = replace(blend, is_followed=position < len(self.blends))
+            elif isinstance(blend, BlendJoin):
+                blend = replace(blend, follows=True)
             target = target.changed_to(blend.change(facts_so_far, raw, run).applied_to(target.rows))
         return Rewrite(target.spec, target.rows, run.id)
 

@@ -214,11 +214,15 @@ class FactStore:
         Rows with a null or repeated key raise ``FactKeyError`` before anything is written.
         """
         current = self._manifest_for(change).entering(change.run_id)
+        is_joined = isinstance(change, Update) and self._is_joined_to(current, change)
         change = replace(change, spec=current.spec, rows=conform(change.rows, current.schema))
-        if isinstance(change, Update):
-            change = replace(change, rows=_by_key(change.rows, current.spec))
+        if isinstance(change, Update) and not is_joined:
+            change = replace(change, rows=_by_key(change.rows, current.spec), joined=None)
         if isinstance(change, Rewrite):
             changed = self._rewrite(current, change, current.periods)
+        elif is_joined:
+            parts = (_checked_periods(k, current.spec, k.columns) for k in change.joined.keys)
+            changed = self._rewrite(current, change, set().union(*parts))
         else:
             with _cached(change.rows):
                 periods = _checked_periods(change.rows, current.spec)
@@ -256,6 +260,12 @@ class FactStore:
             raise RecipeError(f"the rows for fact {spec.id!r} lack the key columns {missing}")
         return current
 
+    def _is_joined_to(self, current: _Manifest, change: Update) -> bool:
+        """Whether the update comes with its own patch joined to this very version of the fact."""
+        if change.joined is None or change.joined.rows is not change.rows:
+            return False
+        return change.joined.before.sameSemantics(self._scan(current, current.periods))
+
     def _upsert(self, current: _Manifest, change: Upsert, periods: set[str]) -> _Manifest:
         spec = current.spec
         if change.retracted is not None and current.periods:
@@ -292,6 +302,10 @@ class FactStore:
         Only rows that fall in a stored period can replace one. In a load of new periods those are
         a few stragglers, whose keys Spark broadcasts once it knows their size.
         """
+        if isinstance(change, Update) and change.joined is not None:
+            after = change.joined.after
+            yield after.where(_period_of(after, current.spec).isin(*periods))
+            return
         stored, revisited = self._scan(current, periods), current.periods.keys() & periods
         if not isinstance(change, Upsert) or not revisited:
             yield change.applied_to(stored)
@@ -403,9 +417,12 @@ def _meets(period: str, spec: FactSpec, days: Days) -> bool:
     return first <= days.last and days.first < after + _PERIOD_DAYS.get(spec.period, 0)
 
 
-def _checked_periods(rows: DataFrame, spec: FactSpec) -> set[str]:
-    """The periods that the rows fall in, found in the same pass that checks their keys."""
-    keys = inspected_keys(rows, spec.key)
+def _checked_periods(rows: DataFrame, spec: FactSpec, by: Sequence[str] = ()) -> set[str]:
+    """The periods that the rows fall in, found in the same pass that checks their keys.
+
+    To count keys where they lie, ``by`` may list them together with columns that they determine.
+    """
+    keys = inspected_keys(rows, by or spec.key)
     problems = dict(keys.groupBy(_period_of(keys, spec)).agg(F.count(PROBLEM)).collect())
     if offending := sum(problems.values()):
         raise FactKeyError(
