@@ -111,8 +111,9 @@ def _advance_agent_calls(runner: Runner, run: Run) -> None:
     )
     days = stage(_touched_days("agent_id", calls, new_dispositions, _DISPOSITION_DAY).distinct())
     span, dispositions = day_range(days, "day"), store.fact("dispositions")
+    needed = [*_CALL_KEY, "agent_id", "customer_id", _CALL_TIME, "time_call_end"]
     their_calls, their_dispositions = stage_all(
-        _on_agent_days(calls.revised_days(_CALL_TIME, span), _CALL_DAY, days),
+        _on_agent_days(calls.revised_days(_CALL_TIME, span).select(*needed), _CALL_DAY, days),
         _on_agent_days(dispositions.on_days(_DISPOSITION_TIME, span), _DISPOSITION_DAY, days),
     )
     source = Keyed(their_dispositions, dispositions.key)

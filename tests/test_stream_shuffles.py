@@ -42,3 +42,10 @@ def test_a_large_batch_is_blended_without_a_search_around_it(
         ("k4", 2, 1, None),
     ]
     assert tuples(store.read("calls").where("sum_outcome_amount = 5"), "call_id") == [("k1",)]
+
+
+def test_the_summary_does_not_shuffle_calls_by_their_id(shuffling_spark, tmp_path):
+    store = WatchedStore(shuffling_spark, str(tmp_path / "facts"))
+    deliver(streams.stream_agent_calls, store, tmp_path, 1, 2)
+    assert not any("call_id" in key or "_target" in key for key in store.shuffles["agent_calls"])
+    assert tuples(store.read("agent_calls"), "cnt_calls", "flg_k_disp_made") == [(2, 2)]
