@@ -166,6 +166,8 @@ class BlendJoin(_BlendingRecipe):
         target, source = facts(self.target_id), facts(self.source_id)
         if not self.follows:
             blend = Blend(source, self.rule)
+            if self.rewrites_all:
+                return Rewrite(target.spec, blend_jointly(target, [blend], run.id), run.id)
             if joined := joined_patch(target, blend, run.id):
                 return Update(target.spec, joined.rows, run.id, joined)
         if self.rewrites_all:
