@@ -39,7 +39,7 @@ from factmill.operators.stamps import assign_row_ids, written_by
 from factmill.session import configure, shuffle_partitions
 from factmill.sizing import fit_tasks
 from factmill.sources.files import Folder
-from factmill.sources.scratch import COMPRESSION, stage
+from factmill.sources.scratch import COMPRESSION, can_hold, stage
 
 _PERIOD = "_period"
 _MANIFEST_NAME = re.compile(r"\d{8}\.json")
@@ -152,6 +152,9 @@ class StoredFact(Fact):
             dated = others.where(_period_of(others, self.spec).isin(*self._manifest.periods))
         else:
             dated = with_keys(self.rows, others, identity)
+        # Outside a staging scope, each lookup would leave its staged table behind.
+        if not can_hold():
+            return with_keys(self._in(_periods_in(dated, self.spec)), others, identity)
         # Most of a batch is new. Once staged, the few other keys can be broadcast.
         dated = stage(dated.select(*map(quoted, dict.fromkeys([*identity, *self.key]))))
         return with_keys(self._in(_periods_in(dated, self.spec)), dated, identity)
