@@ -55,12 +55,13 @@ def flow_daily_increment(
     """Each call with its agent's count for the day, after one day is added to a stored year.
 
     New spend reaches a few calls of any age, and a change rewrites its whole ``period``. So the
-    calls and their summary are stored by day.
+    calls and their summary are stored by day. Sorting calls into days takes a shuffle, which is
+    left to the blends, since they write every call again.
     """
     runner = new_runner(spark, data_dir)
-    calls, *others, summary = read_recipe_folder(spark, DAILY_FLOW)
-    calls, summary = (replace(r, target=replace(r.target, period=period)) for r in (calls, summary))
-    runner.run_all([calls, *others, summary], run, fuse=True)
+    *collects, blends, summary = fuse_blends(read_recipe_folder(spark, DAILY_FLOW))
+    summary = replace(summary, target=replace(summary.target, period=period))
+    runner.run_all([*collects, replace(blends, period=period), summary], run)
     run_one_day(spark, runner.raw, runner.store.namespace, run.id + 1, run.end)
     calls = runner.store.read("calls").drop(RUN_ID)
     days = runner.store.read("agent_calls").selectExpr(

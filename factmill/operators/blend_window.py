@@ -32,6 +32,7 @@ from factmill.operators.active_days import days_around
 from factmill.operators.changes import conform, require_writable
 from factmill.operators.columns import keep_mentioned
 from factmill.operators.lookup_join import lookup_join
+from factmill.operators.sieve import candidates
 from factmill.operators.slices import hot_key_test
 from factmill.operators.split_window import Frame
 from factmill.operators.stamps import run_stamp
@@ -214,7 +215,8 @@ def _near_changes(
     dated = rows.select("*", within, day.alias("_day"))
     days = days_around(dated, changed.select(within, day.alias("day")), "_within", "_day", reach=2)
     days = stage(days.selectExpr("_within", "day as _day", "distance <= 1 as _is_reached"))
-    return lookup_join(dated.drop("_is_reached"), days, ["_within", "_day"], spread_by=key)
+    near = candidates(dated.drop("_is_reached"), days, ["_within", "_day"])
+    return lookup_join(near, days, ["_within", "_day"], spread_by=key)
 
 
 def _looks_at_neighbours_in_time(rows: DataFrame, rule: WindowRule) -> bool:

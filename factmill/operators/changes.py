@@ -72,11 +72,15 @@ class Update:
 
 @dataclass(frozen=True, eq=False)
 class Rewrite:
-    """Give every row new values. The keys are those the fact already has."""
+    """Give every row new values. The keys are those the fact already has.
+
+    With ``period``, the fact is stored by that period from this write on.
+    """
 
     spec: FactSpec
     rows: DataFrame
     run_id: int
+    period: str | None = None
 
     def applied_to(self, fact: DataFrame) -> DataFrame:
         return conform(self.rows, fact.schema)

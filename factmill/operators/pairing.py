@@ -22,6 +22,7 @@ from factmill.operators.crowds import RANGE_END, RANGE_START, Contender, cut_cro
 from factmill.operators.lookup_join import lookup_join
 from factmill.operators.range_join import range_join
 from factmill.operators.salted_join import salted_join
+from factmill.operators.sieve import candidates
 from factmill.sources.scratch import stage
 
 _OPPOSITE = {"backward": "forward", "forward": "backward", "nearest": "nearest"}
@@ -255,7 +256,8 @@ class AsOf:
         keys = zip(self.on, self.source_on or self.on)
         limits = source.aliased().groupBy(*(F.col(quoted(name)).alias(ours) for ours, name in keys))
         limits = stage(limits.agg(F.expr(f"{farthest}({self.source_time})").alias("_limit")))
-        limited = lookup_join(target.rows, limits, self.on, spread_by=target.key).alias(target.name)
+        near = candidates(target.rows, limits, self.on)
+        limited = lookup_join(near, limits, self.on, spread_by=target.key).alias(target.name)
         return limited.where(f"_limit {reaches} ({self.target_time})").drop("_limit")
 
     def sources_for(self, target: Side, source: Keyed) -> DataFrame:
@@ -291,7 +293,7 @@ def _with_keys_of(
     slots = [f"_key{index}" for index in range(len(ours))]
     keys = stage(target.aliased().selectExpr(*ours).toDF(*slots).distinct())
     keyed = sources.alias("s").withColumns(dict(zip(slots, map(F.expr, theirs))))
-    return lookup_join(keyed, keys, slots, "left_semi").drop(*slots)
+    return lookup_join(candidates(keyed, keys, slots), keys, slots, "left_semi").drop(*slots)
 
 
 def _nested_loops(rows: DataFrame) -> int:

@@ -28,6 +28,7 @@ from factmill.model import Keyed
 from factmill.operators.active_days import day_range
 from factmill.operators.columns import derive, keep, project
 from factmill.operators.lookup_join import lookup_join
+from factmill.operators.sieve import candidates
 from factmill.operators.stamps import SCOPES, add_stamp
 from factmill.sources.scratch import stage
 
@@ -103,7 +104,8 @@ def recompute_groups(fact: Keyed, rule: Rollup, groups: DataFrame | None, run_id
     rows = fact.rows if groups is None else _during(fact, grain, groups)
     rows = rows.alias("s").withColumns(slots).where(all_present(slots))
     if groups is not None:
-        rows = lookup_join(rows, groups.toDF(*slots), list(slots), "left_semi").alias("s")
+        keys, on = groups.toDF(*slots), list(slots)
+        rows = lookup_join(candidates(rows, keys, on), keys, on, "left_semi").alias("s")
     grouping = named_columns(grain)
     if rule.histogram_of:
         rows = rows.groupBy(*grouping, *rule.histogram_of).agg(F.count("*").alias(FREQUENCY))

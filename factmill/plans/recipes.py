@@ -207,9 +207,13 @@ class BlendWindow(_BlendingRecipe):
 
 @dataclass(frozen=True)
 class FusedBlends(_BlendingRecipe):
-    """Successive blends of one fact as a single step, each seeing the result of the one before."""
+    """Successive blends of one fact as a single step, each seeing the result of the one before.
+
+    With ``period``, the fact is stored by that period from this step on.
+    """
 
     blends: tuple[_BlendingRecipe, ...]
+    period: str | None = None
 
     @property
     def rereads(self) -> list[str]:
@@ -237,7 +241,7 @@ class FusedBlends(_BlendingRecipe):
             elif isinstance(blend, BlendJoin):
                 blend = replace(blend, follows=True)
             target = target.changed_to(blend.change(facts_so_far, raw, run).applied_to(target.rows))
-        return Rewrite(target.spec, target.rows, run.id)
+        return Rewrite(target.spec, target.rows, run.id, self.period)
 
 
 def fuse_blends(recipes: Iterable[Recipe]) -> list[Recipe]:

@@ -35,6 +35,7 @@ from factmill.model import FACT_ID, ROW_ID, Days, Fact, FactSpec, check_fact_id,
 from factmill.operators.changes import Change, Rewrite, Update, Upsert, conform, with_keys
 from factmill.operators.checks import PROBLEM, inspected_keys, key_violations
 from factmill.operators.lookup_join import is_broadcastable
+from factmill.operators.sieve import candidates, sift
 from factmill.operators.stamps import assign_row_ids, written_by
 from factmill.session import configure, shuffle_partitions
 from factmill.sizing import fit_tasks
@@ -52,6 +53,9 @@ _MAX_PERIODS_PER_TASK = 16
 # Enough for periods to rarely share one. Spark then merges small ones and splits large ones.
 _MIN_WRITE_PARTITIONS = 512
 
+# A sparse update adds a file to each period. Beyond this many, a whole shuffle merges them again.
+_MAX_FILES_PER_PERIOD = 16
+
 
 @dataclass(frozen=True)
 class _Manifest:
@@ -133,7 +137,8 @@ class StoredFact(Fact):
         before = StoredFact(self._store, replace(manifest, periods=manifest.before_run)).rows
         if manifest.run_retracted:
             return former_versions(before, self._in(manifest.before_run), self.key, run_id)
-        return with_keys(before, self.written_by(run_id), self.key)
+        written = self.written_by(run_id)
+        return with_keys(candidates(before, written, self.key), written, self.key)
 
     def on_days(self, column: str, days: Days) -> DataFrame:
         periods = [
@@ -222,7 +227,7 @@ class FactStore:
         if isinstance(change, Update) and not is_joined:
             change = replace(change, rows=_by_key(change.rows, current.spec), joined=None)
         if isinstance(change, Rewrite):
-            changed = self._rewrite(current, change, current.periods)
+            changed = self._rewrite_all(current, change)
         elif is_joined:
             parts = (_checked_periods(k, current.spec, k.columns) for k in change.joined.keys)
             changed = self._rewrite(current, change, set().union(*parts))
@@ -283,6 +288,13 @@ class FactStore:
             changed = replace(changed, last_row_id=max(highest or 0, current.last_row_id))
         return changed
 
+    def _rewrite_all(self, current: _Manifest, change: Rewrite) -> _Manifest:
+        spec, periods = current.spec, set(current.periods)
+        if change.period not in (None, spec.period):
+            spec = replace(spec, period=change.period)
+            periods |= _periods_in(self._scan(current, periods), spec)
+        return self._rewrite(replace(current, spec=spec), replace(change, spec=spec), periods)
+
     def _rewrite(self, current: _Manifest, change: Change, periods: Collection[str]) -> _Manifest:
         """Write the new state of ``periods`` and return the manifest that would make it current."""
         fact_id = current.spec.id
@@ -290,12 +302,28 @@ class FactStore:
         with self._applied(current, change, periods) as rows:
             if periods:
                 write = f"data/{uuid.uuid4().hex}"
-                laid_out = _laid_out(rows, change, len(periods))
+                laid_out = self._sparsely_updated(current, change, periods)
+                if laid_out is None:
+                    laid_out = _laid_out(rows, change, len(periods))
                 self.write_files(laid_out, current.spec, self._path(fact_id, write))
                 folders |= self._written_periods(fact_id, write)
         changed = replace(current, schema=rows.schema.toNullable(), periods=folders)
         return _with_run_recorded(current, changed, change, periods)
 
+    def _sparsely_updated(
+        self, current: _Manifest, change: Change, periods: Collection[str]
+    ) -> DataFrame | None:
+        """The new state of ``periods``, if an update lets most rows be copied without a shuffle."""
+        if not isinstance(change, Update) or change.joined is not None:
+            return None
+        stored, writers = self._scan(current, periods), shuffle_partitions(self.spark)
+        if len(stored.inputFiles()) > _MAX_FILES_PER_PERIOD * max(len(periods), writers):
+            return None
+        if (sifted := sift(stored, change.rows.select("*"), current.spec.key)) is None:
+            return None
+        updated = _laid_out(change.applied_to(sifted.candidates), change, len(periods))
+        return updated.unionByName(sifted.others, allowMissingColumns=True)
+
     @contextmanager
     def _applied(
         self, current: _Manifest, change: Change, periods: Collection[str]

@@ -96,6 +96,21 @@ def shuffle_keys(rows: DataFrame) -> set[str]:
     return {re.sub(r"#\d+L?", "", key) for key in keys}
 
 
+def shuffled_rows(rows: DataFrame) -> int:
+    """How many rows the plan shuffles when it is run, not counting its cached inputs."""
+
+    def below(node) -> int:
+        if (name := node.nodeName()) == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if name.endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if name == "Exchange" else 0
+        return own + sum(below(node.children().apply(n)) for n in range(node.children().size()))
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
 class WatchedStore(FactStore):
     """Remembers the ``shuffle_keys`` behind the latest write of each fact."""
 
