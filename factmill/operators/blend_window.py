@@ -160,13 +160,15 @@ def blend_window(
         rows = _with_window(rows, _partition(rule), rule.order_by, key, builders, read_once)
         values |= {column.name: F.col(slot) for slot, column in named.items()}
 
-    results = {name: F.col(quoted(name)) for name in fact.columns} | {RUN_ID: run_stamp(run_id)}
+    # An alias on an unchanged column would make Spark shuffle it twice if a window also reads it.
+    results = {name: F.col(quoted(name)) for name in fact.columns}
+    results[RUN_ID] = run_stamp(run_id).alias(RUN_ID)
     for column in rule.columns:
-        value = values[column.name]
+        name, value = column.name, values[column.name]
         if column.ifnull is not None:
             value = F.coalesce(value, as_column(column.ifnull))
-        results[column.name] = Named(column.name, value, column.data_type).value()
-    blended = rows.select(*(value.alias(name) for name, value in results.items()))
+        results[name] = Named(name, value, column.data_type).value().alias(name)
+    blended = rows.select(*results.values())
     return conform(blended, fact.schema)
 
 

@@ -8,7 +8,7 @@ not fit in one partition, so their rows take the plain way, which spreads them.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial, reduce
 from operator import or_
 from typing import NamedTuple
@@ -57,8 +57,11 @@ class _Part(NamedTuple):
     def key(self) -> list[str]:
         return placed_key(self.target.key, self.held_by)
 
+    def patch(self, blend: Blend, run_id: int) -> DataFrame:
+        return blended_values(self.target, *blend, run_id, self.held_by)
+
     def patches(self, run_id: int) -> list[DataFrame]:
-        return [blended_values(self.target, *blend, run_id, self.held_by) for blend in self.blends]
+        return [self.patch(blend, run_id) for blend in self.blends]
 
     def patched(self, patches: Sequence[DataFrame], run_id: int) -> DataFrame:
         rows = self.target.rows
@@ -83,18 +86,33 @@ def blend_jointly(target: Keyed, blends: Sequence[Blend], run_id: int = 0) -> Da
     return rows
 
 
-def joined_patch(target: Keyed, blend: Blend, run_id: int = 0) -> JoinedPatch | None:
-    """A ``join_patch`` that is already joined to the target, if a large source is all new."""
-    on = _shared_columns(target, [blend], run_id)
-    if not on or not blend.source.wholly_written_by(run_id):
+def joined_patches(
+    target: Keyed, blends: Sequence[Blend], run_id: int = 0
+) -> Iterator[JoinedPatch] | None:
+    """Each blend's ``join_patch``, already joined to the target, if large sources are all new.
+
+    A patch is worked out when it is asked for, and its result includes the patches before it.
+    """
+    on = _shared_columns(target, blends, run_id)
+    if not on or not all(source.wholly_written_by(run_id) for source, _ in blends):
         return None
-    patches, keys, results = [], [], []
-    for part in _parts(target, [blend], on, run_id):
-        (patch,) = map(hold, part.patches(run_id))
-        patches.append(patch.select(*map(quoted, [*target.key, *blend.rule.outputs])))
-        keys.append(patch.select(*map(quoted, part.key)))
-        results.append(part.patched([patch], run_id))
-    return JoinedPatch(_stacked(patches), keys, target.rows, _stacked(results))
+    return _in_turn(target, blends, on, run_id)
+
+
+def _in_turn(
+    target: Keyed, blends: Sequence[Blend], on: Sequence[str], run_id: int
+) -> Iterator[JoinedPatch]:
+    parts = [(part, []) for part in _parts(target, blends, on, run_id)]
+    before = target.rows
+    for position, (_, rule) in enumerate(blends):
+        patches, keys, results = [], [], []
+        for part, so_far in parts:
+            so_far.append(patch := hold(part.patch(part.blends[position], run_id)))
+            patches.append(patch.select(*map(quoted, [*target.key, *rule.outputs])))
+            keys.append(patch.select(*map(quoted, part.key)))
+            results.append(part.patched(so_far, run_id))
+        yield JoinedPatch(_stacked(patches), keys, before, after := _stacked(results))
+        before = after
 
 
 def _shared_columns(target: Keyed, blends: Sequence[Blend], run_id: int) -> list[str]:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections import Counter
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from itertools import groupby, takewhile
 
@@ -15,9 +15,9 @@ from factmill.errors import RecipeError, UnknownFactError
 from factmill.model import Fact, FactSpec, Run
 from factmill.operators.blend_join import JoinRule, blend_join, join_patch
 from factmill.operators.blend_window import WindowRule, blend_window, window_patch
-from factmill.operators.changes import Change, Rewrite, Update, Upsert
+from factmill.operators.changes import Change, JoinedPatch, Rewrite, Update, Upsert
 from factmill.operators.collect import Collection, collect_fact, quarantined_rows
-from factmill.operators.joint_blend import Blend, blend_jointly, joined_patch
+from factmill.operators.joint_blend import Blend, blend_jointly, joined_patches
 from factmill.operators.rollup import Rollup, changed_groups, recompute_groups
 from factmill.operators.union import UnionRule, collect_union
 from factmill.sizing import fit_tasks
@@ -147,12 +147,13 @@ class BlendJoin(_BlendingRecipe):
     """Writes onto the target what its rows receive from the fact ``source_id``.
 
     ``follows`` says that the target is another blend's unwritten result, which is costly to read
-    whole more than once.
+    whole more than once. With ``shared``, the change is the next of those ``shared_patches``.
     """
 
     source_id: str
     rule: JoinRule
     follows: bool = False
+    shared: Iterator[JoinedPatch] | None = None
 
     @property
     def rereads(self) -> list[str]:
@@ -168,7 +169,8 @@ class BlendJoin(_BlendingRecipe):
             blend = Blend(source, self.rule)
             if self.rewrites_all:
                 return Rewrite(target.spec, blend_jointly(target, [blend], run.id), run.id)
-            if joined := joined_patch(target, blend, run.id):
+            if patches := self.shared or joined_patches(target, [blend], run.id):
+                joined = replace(next(patches), before=target.rows)
                 return Update(target.spec, joined.rows, run.id, joined)
         if self.rewrites_all:
             return Rewrite(target.spec, blend_join(target, source, self.rule, run.id), run.id)
@@ -244,6 +246,23 @@ class FusedBlends(_BlendingRecipe):
         return Rewrite(target.spec, target.rows, run.id, self.period)
 
 
+def shared_patches(
+    joins: Sequence[BlendJoin], facts: Facts, run: Run
+) -> Iterator[JoinedPatch] | None:
+    """The patches of successive joins into one fact, if they can share a shuffle of it.
+
+    Each is valid only while the fact has changed by exactly the patches before it.
+    """
+    if any(join.rewrites_all or join.source_id == join.target_id for join in joins):
+        return None
+    try:
+        blends = [Blend(facts(join.source_id), join.rule) for join in joins]
+        return joined_patches(facts(joins[0].target_id), blends, run.id)
+    except (AnalysisException, RecipeError, UnknownFactError):
+        # A faulty join reports this in its own turn, once those before it are stored.
+        return None
+
+
 def fuse_blends(recipes: Iterable[Recipe]) -> list[Recipe]:
     """Let neighbouring blends of a fact share one write, if any of them rewrites it whole anyway.
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -17,7 +18,7 @@ from factmill.operators.changes import Change, Upsert
 from factmill.operators.checks import run_counts
 from factmill.plans.draft import Draft
 from factmill.plans.reading import RecipeLike, read_recipe, read_recipe_folder
-from factmill.plans.recipes import CollectFact, Recipe, fuse_blends
+from factmill.plans.recipes import BlendJoin, CollectFact, Recipe, fuse_blends, shared_patches
 from factmill.session import together
 from factmill.sources.raw import RawTables
 from factmill.sources.scratch import staging_scope
@@ -99,6 +100,7 @@ class Runner:
         steps that a stopped attempt at the same run committed are skipped. With ``audit``, the
         target's rows are counted by run stamp after each step. With ``fuse``, neighbouring blends
         of a fact are one step with one write, if one of them rewrites the whole fact anyway.
+        Neighbouring joins that remain separate steps still share a shuffle where they can.
         """
         recipes = [read_recipe(recipe) for recipe in recipes]
         steps = [
@@ -111,7 +113,18 @@ class Runner:
         def take(step: _Step) -> StepReport:
             return self._take(step, run, skip=step.label in done, audit=audit)
 
-        return [report for group in groups for report in together(self.spark, take, group)]
+        def joined_fact(group: Sequence[_Step]) -> str | None:
+            label, recipe = group[0]
+            return recipe.target_id if isinstance(recipe, BlendJoin) and label not in done else None
+
+        reports = []
+        for fact_id, neighbours in groupby(groups, joined_fact):
+            pending = list(neighbours)
+            if fact_id and len(pending) > 1:
+                reports += (taken := self._take_joins([step for (step,) in pending], run, audit))
+                pending = pending[len(taken) :]
+            reports += [report for group in pending for report in together(self.spark, take, group)]
+        return reports
 
     def run_folder(
         self, folder: str, run: Run = Run(), *, resume: bool = False, fuse: bool = False
@@ -134,10 +147,26 @@ class Runner:
         return finished
 
     def _take(self, step: _Step, run: Run, skip: bool, audit: bool) -> StepReport:
-        recipe = step.recipe
         if not skip:
             with staging_scope():
-                self.store.commit(self.change(recipe, run), step.label)
+                self.store.commit(self.change(step.recipe, run), step.label)
+        return self._report(step.recipe, run, skip, audit)
+
+    def _take_joins(self, steps: Sequence[_Step], run: Run, audit: bool) -> list[StepReport]:
+        """Commit joins into one fact one by one, for as long as they can share a shuffle of it."""
+        fact_id, reports = steps[0].recipe.target_id, []
+        first_version = self.store.fact(fact_id).version
+        with staging_scope():
+            patches = shared_patches([step.recipe for step in steps], self.store.fact, run)
+            for version, (label, recipe) in enumerate(steps if patches else (), first_version):
+                change = self.change(replace(recipe, shared=patches), run)
+                if self.store.fact(fact_id).version != version:
+                    break
+                self.store.commit(change, label)
+                reports.append(self._report(recipe, run, False, audit))
+        return reports
+
+    def _report(self, recipe: Recipe, run: Run, skip: bool, audit: bool) -> StepReport:
         counts = run_counts(self.store.read(recipe.target_id)).collect() if audit else ()
         report = StepReport(recipe.name, recipe.target_id, skip, counts)
         log.info("run %d: %s", run.id, report)

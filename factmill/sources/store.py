@@ -112,6 +112,10 @@ class StoredFact(Fact):
     def rows(self) -> DataFrame:
         return self._in(self._manifest.periods)
 
+    @property
+    def version(self) -> int:
+        return self._manifest.version
+
     @property
     def columns(self) -> list[str]:
         return self._manifest.schema.names
