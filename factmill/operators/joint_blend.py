@@ -29,7 +29,7 @@ from factmill.operators.blend_join import (
 from factmill.operators.changes import JoinedPatch, update_columns
 from factmill.operators.lookup_join import is_broadcastable
 from factmill.operators.pairing import InRange, Side
-from factmill.operators.slices import hot_key_test
+from factmill.operators.slices import hot_key_test, whole_keys
 from factmill.session import together
 from factmill.sizing import input_bytes
 from factmill.sources.scratch import can_hold, hold, hold_together
@@ -58,7 +58,8 @@ class _Part(NamedTuple):
         return placed_key(self.target.key, self.held_by)
 
     def patch(self, blend: Blend, run_id: int) -> DataFrame:
-        return blended_values(self.target, *blend, run_id, self.held_by)
+        with whole_keys(bool(self.held_by)):
+            return blended_values(self.target, *blend, run_id, self.held_by)
 
     def patches(self, run_id: int) -> list[DataFrame]:
         return [self.patch(blend, run_id) for blend in self.blends]

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from factmill.functions.expressions import quoted
 from factmill.operators.lookup_join import is_broadcastable
+from factmill.operators.slices import keys_are_whole
 
 _MAX_WORDS = 1 << 18
 _BITS_PER_KEY = 3
@@ -36,7 +37,7 @@ def sift(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> Sifted | None:
 
     Both tables are counted first, so they should be cheap to scan.
     """
-    if is_broadcastable(keys) or not _hash_alike(rows, keys, on):
+    if keys_are_whole() or is_broadcastable(keys) or not _hash_alike(rows, keys, on):
         return None
     count = keys.count()
     if count > _MAX_KEYS or 2 * count > rows.count():

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,6 +23,27 @@ _SLICES_PER_SHARE = 4
 _SAMPLES_PER_SLICE = 50
 _SEED = 1
 
+_are_whole: ContextVar[bool] = ContextVar("keys_are_whole", default=False)
+
+
+@contextmanager
+def whole_keys(are_whole: bool = True) -> Iterator[None]:
+    """Treat no key as hot in the plans built here, because each already lies in one partition.
+
+    Once the hot keys are set apart, the next largest stand out among the rest. Cutting those would
+    shuffle all the rows again, and spare no task from reading a whole key.
+    """
+    token = _are_whole.set(are_whole)
+    try:
+        yield
+    finally:
+        _are_whole.reset(token)
+
+
+def keys_are_whole() -> bool:
+    """Whether this is inside ``whole_keys``."""
+    return _are_whole.get()
+
 
 def slice_hot_keys(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame | None:
     """Add ``_slice``, which rises with ``order`` within a hot key and is null for other keys.
@@ -70,6 +93,8 @@ def _is_cut(key: Sequence[str], cuts: Sequence[Row]) -> Column:
 
 def _choose_cuts(places: DataFrame, *, is_keyed: bool = True) -> list[Row]:
     """Evenly spaced places, as JSON, within each key that has more than its share of the rows."""
+    if is_keyed and keys_are_whole():
+        return []
     spark, total = places.sparkSession, places.count()
     smallest = min_hot_rows(spark) if is_keyed else 1
     share = max(total / shuffle_partitions(spark), smallest)

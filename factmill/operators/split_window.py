@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from factmill.functions.expressions import quoted
 from factmill.functions.types import add_exactly
-from factmill.operators.slices import SLICE, slice_hot_keys
+from factmill.operators.slices import SLICE, keys_are_whole, slice_hot_keys
 
 
 class Frame(Enum):
@@ -117,7 +117,7 @@ class SplitWindow:
         helpers = [*key_helpers, *order_helpers, SLICE]
         rows = rows if sliced is None else sliced
         window = cls(rows, rows, key, order, helpers, sliced is not None)
-        if not shuffle_first or not window._partition:
+        if not shuffle_first or not window._partition or keys_are_whole():
             return window
         shuffled = rows.drop(*order_helpers).repartition(*map(quoted, window._partition))
         return replace(window, _rows=_as_names(shuffled, order_by, "_order")[0])

@@ -8,9 +8,10 @@ from dataclasses import replace
 
 import pytest
 
+from factmill import configure
 from factmill.model import Keyed
 from factmill.operators.blend_join import JoinRule, blend_join
-from factmill.operators.joint_blend import Blend, blend_jointly
+from factmill.operators.joint_blend import Blend, blend_jointly, joined_patches
 from factmill.operators.pairing import AsOf, InRange
 from factmill.sources.scratch import hold_together, staging_scope
 from tests.support import instant, shuffle_keys, table, tuples
@@ -81,3 +82,23 @@ def test_a_failed_step_releases_its_rows_and_restores_the_session(shuffling_spar
         raise InterruptedError
     assert not held.storageLevel.useMemory
     assert shuffling_spark.conf.get("spark.sql.requireAllClusterKeysForCoPartition") == "true"
+
+
+def test_a_key_that_is_large_but_not_hot_does_not_move_the_rows_again(shuffling_spark):
+    columns = "id", "string(if(id < 4000, 0, id)) as k", "timestamp(id) as at", "1 as v"
+    rows = Keyed(shuffling_spark.range(4800).selectExpr(*columns, "1L as run_id"), ["id"])
+    with staging_scope():
+        blended = blend_jointly(rows, [Blend(rows, CREDIT)], 1)
+        assert shuffle_keys(blended) == {"k"}
+        assert tuples(blended, "id", "total") == [(n, 1) for n in range(4800)]
+
+
+def test_held_rows_stay_in_place_when_the_session_gets_more_partitions(spark):
+    session = configure(spark.newSession())
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = Keyed(events(session, 1).written_by(1), ["id"])
+    with staging_scope():
+        patches = joined_patches(rows, [Blend(rows, STATE), Blend(rows, CREDIT)], 1)
+        next(patches)
+        session.conf.set("spark.sql.shuffle.partitions", "11")
+        assert shuffle_keys(next(patches).after) == {"k"}
