@@ -32,6 +32,7 @@ from factmill.plans.runner import Runner
 from factmill.session import together
 from factmill.sources.metering import MeteredStore, Traffic
 from factmill.sources.raw import RawTables, as_loaded_before
+from factmill.sources.scratch import holding_scope, stage
 
 log = logging.getLogger(__name__)
 
@@ -145,15 +146,15 @@ def reconcile_incremental_credit(spark: SparkSession, data_dir: str) -> DataFram
     due = recipe_document(
         "blend_outcomes", scope="full", target_collapse_aggregations={"due": "sum(amount)"}
     )
-    return (
-        runner.run(due, dry_run=True)
-        .groupBy(F.trunc("time_call_start", "month").alias("date_month"))
-        .agg(
+    with holding_scope():
+        refreshed = runner.run(due, dry_run=True)
+        by_month = refreshed.groupBy(F.trunc("time_call_start", "month").alias("date_month"))
+        totals = by_month.agg(
             F.expr("count_if(sum_outcome_amount is distinct from due) as cnt_calls_adrift"),
             F.expr("zeroifnull(sum(sum_outcome_amount)) as amount_stored"),
             F.expr("zeroifnull(sum(due)) as amount_due"),
         )
-    )
+        return stage(totals)
 
 
 def _with_backfilled_credits(spark: SparkSession, data_dir: str) -> Runner:

@@ -75,7 +75,7 @@ class _Part(NamedTuple):
 def blend_jointly(target: Keyed, blends: Sequence[Blend], run_id: int = 0) -> DataFrame:
     """The same as a ``blend_join`` for each blend in turn. The target's key has to be unique.
 
-    The shuffle is shared inside a ``staging_scope``, if the blends have a key column in common and
+    The shuffle is shared inside a ``holding_scope``, if the blends have a key column in common and
     none of them reads what an earlier one writes.
     """
     if on := _shared_columns(target, blends, run_id):

@@ -68,12 +68,12 @@ def stage_all(*tables: DataFrame) -> list[DataFrame]:
 
 
 def can_hold() -> bool:
-    """Whether there is a ``staging_scope`` that would release held rows."""
+    """Whether there is a ``holding_scope`` that would release held rows."""
     return _held_in_scope.get() is not None
 
 
 def hold(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` and keep them, partitioned as they are, until the ``staging_scope`` ends.
+    """Compute ``rows`` and keep them, partitioned as they are, until the ``holding_scope`` ends.
 
     Nothing is written. What does not fit in memory is computed again from the last shuffle.
     """
@@ -86,7 +86,7 @@ def hold_together(tables: Sequence[DataFrame], on: Sequence[str]) -> list[DataFr
     """Hold tables partitioned alike, so that no join or grouping that includes ``on`` moves them.
 
     Spark has to be allowed to join on more keys than the tables are partitioned by. Elsewhere that
-    could undo the salting of a hot key, so the permission ends with the ``staging_scope``.
+    could undo the salting of a hot key, so the permission ends with the ``holding_scope``.
     """
     spark = tables[0].sparkSession
     if spark.conf.get(_NEEDS_ALL_KEYS) == "true":
@@ -96,20 +96,26 @@ def hold_together(tables: Sequence[DataFrame], on: Sequence[str]) -> list[DataFr
     return together(spark, hold, [t.repartition(partitions, *map(quoted, on)) for t in tables])
 
 
+@contextmanager
+def holding_scope() -> Iterator[None]:
+    """Release the rows held inside the block when it ends. What it stages is kept."""
+    with ExitStack() as held:
+        held.callback(_held_in_scope.reset, _held_in_scope.set(held))
+        yield
+
+
 @contextmanager
 def staging_scope() -> Iterator[None]:
-    """Remove the tables staged inside the block once it succeeds, and release held rows.
+    """A ``holding_scope`` that also removes the tables staged inside it, once it succeeds.
 
     After a failure the tables stay, because the error may carry a DataFrame that reads them.
     """
     staged: list[TemporaryFolder] = []
-    held = ExitStack()
-    token, held_token = _staged_in_scope.set(staged), _held_in_scope.set(held)
+    token = _staged_in_scope.set(staged)
     try:
-        with held:
+        with holding_scope():
             yield
     finally:
-        _held_in_scope.reset(held_token)
         _staged_in_scope.reset(token)
     for folder in staged:
         folder.remove()
