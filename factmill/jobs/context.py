@@ -14,12 +14,14 @@ from factmill.jobs.workspace import (
     recipe,
     recipes,
 )
-from factmill.model import FactSpec, Run
+from factmill.model import FactSpec, Keyed, Run
 from factmill.operators.as_of_join import as_of_join
 from factmill.operators.changes import Upsert
+from factmill.operators.colocation import per_key
+from factmill.operators.joint_blend import Blend, blend_in_place
 from factmill.operators.sliding_join import sliding_join
 from factmill.plans.reading import read_recipe_folder
-from factmill.sources.scratch import stage, stage_all
+from factmill.sources.scratch import stage, stage_all, staging_scope
 
 CALL_CONTEXT = FactSpec("call_context", entity=("call_id",), date="time_call_start")
 
@@ -112,13 +114,25 @@ def call_context_fact(spark: SparkSession, data_dir: str, run: Run = YEAR_2020)
     facts = runner.draft(run).apply(
         *recipes("collect_calls", "collect_outcomes", "collect_crm", "collect_ownership")
     )
-    calls, outcomes = facts.staged("calls", "outcomes")
-    history = stage(customer_history(facts.read("crm"), facts.read("ownership"), outcomes))
+    tables = facts.staged("calls", "outcomes", "crm", "ownership")
+
+    def context(calls, outcomes, crm, ownership, held_by) -> DataFrame:
+        history = customer_history(crm, ownership, outcomes)
+        credit = Blend(Keyed(outcomes, facts.fact("outcomes").key), recipe("blend_outcomes").rule)
+        # The credit is joined on while the rows are still narrow.
+        credited = blend_in_place(Keyed(calls, facts.fact("calls").key), [credit], run.id, held_by)
+        return _in_context(credited, history if held_by else stage(history))
+
+    with staging_scope():
+        # Counting prior calls sorts three rows for each call.
+        wide = per_key(tables, ["customer_id"], context, growth=3)
+        runner.store.commit(Upsert(CALL_CONTEXT, wide, run.id))
+    return runner.store.read(CALL_CONTEXT.id).drop("run_id")
+
 
+def _in_context(calls: DataFrame, history: DataFrame) -> DataFrame:
     state = ["snapshot", "cnt_products", "amount_prior_90d"]
-    # The credit is joined on while the rows are still narrow.
-    credited = facts.change(recipe("blend_outcomes")).applied_to(calls)
-    wide = _as_of_call_day(with_prior_calls(credited), history, "date_from", state).selectExpr(
+    return _as_of_call_day(with_prior_calls(calls), history, "date_from", state).selectExpr(
         "call_id",
         "customer_id",
         "agent_id",
@@ -130,8 +144,6 @@ def call_context_fact(spark: SparkSession, data_dir: str, run: Run = YEAR_2020)
         "sum_outcome_amount",
         "run_id",
     )
-    runner.store.commit(Upsert(CALL_CONTEXT, wide, run.id))
-    return runner.store.read(CALL_CONTEXT.id).drop("run_id")
 
 
 def with_snapshot(calls: DataFrame, crm: DataFrame) -> DataFrame:
@@ -154,11 +166,17 @@ def customer_history(crm: DataFrame, ownership: DataFrame, outcomes: DataFrame)
         "stack(2, date_outcome + 1, sum_outcome_amount, date_outcome + 91, -sum_outcome_amount)"
         " as (date_from, spend)",
     )
+    # Only with the key renamed in every part does Spark see that they may be partitioned alike.
+    snapshots, spend, holdings = (
+        part.withColumnRenamed("customer_id", "_customer")
+        for part in (snapshots, spend, holding_changes(ownership))
+    )
     # Each part has two rows per customer and day at most, so the calendar bounds a customer's rows.
     changes = (
         snapshots.unionByName(spend, allowMissingColumns=True)
-        .unionByName(holding_changes(ownership), allowMissingColumns=True)
-        .repartition("customer_id")
+        .unionByName(holdings, allowMissingColumns=True)
+        .repartition("_customer")
+        .withColumnRenamed("_customer", "customer_id")
         .groupBy("customer_id", "date_from")
         .agg(
             F.max("snapshot").alias("snapshot"),

@@ -9,8 +9,7 @@ not fit in one partition, so their rows take the plain way, which spreads them.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from functools import partial, reduce
-from operator import or_
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -27,12 +26,12 @@ from factmill.operators.blend_join import (
     placed_key,
 )
 from factmill.operators.changes import JoinedPatch, update_columns
+from factmill.operators.colocation import colocated
 from factmill.operators.lookup_join import is_broadcastable
 from factmill.operators.pairing import InRange, Side
-from factmill.operators.slices import hot_key_test, whole_keys
-from factmill.session import together
+from factmill.operators.slices import whole_keys
 from factmill.sizing import input_bytes
-from factmill.sources.scratch import can_hold, hold, hold_together
+from factmill.sources.scratch import can_hold, hold
 
 # A source smaller than this share of the target reaches too few rows to be worth moving them all.
 _MIN_SOURCE_SHARE = 1 / 64
@@ -87,6 +86,14 @@ def blend_jointly(target: Keyed, blends: Sequence[Blend], run_id: int = 0) -> Da
     return rows
 
 
+def blend_in_place(
+    target: Keyed, blends: Sequence[Blend], run_id: int, held_by: Sequence[str]
+) -> DataFrame:
+    """The target after blends that do not read each other's columns, within ``per_key``."""
+    part = _Part(target, blends, held_by)
+    return part.patched(part.patches(run_id), run_id)
+
+
 def joined_patches(
     target: Keyed, blends: Sequence[Blend], run_id: int = 0
 ) -> Iterator[JoinedPatch] | None:
@@ -156,17 +163,12 @@ def _parts(target: Keyed, blends: Sequence[Blend], on: Sequence[str], run_id: in
     """The ordinary keys, held together by ``on``, and the hot ones if there are any."""
 
     def part(tables: Sequence[DataFrame], held_by: Sequence[str]) -> _Part:
-        targets, *sources = hold_together(tables, held_by) if held_by else tables
+        targets, *sources = tables
         own = [Blend(Keyed(rows, b.source.key), b.rule) for rows, b in zip(sources, blends)]
         return _Part(Keyed(targets, target.key), own, held_by)
 
     tables = [target.rows, *(_needed_sources(target, blend, run_id) for blend in blends)]
-    tests = together(target.rows.sparkSession, partial(hot_key_test, key=on), tables)
-    if not (tests := [test for test in tests if test is not None]):
-        return [part(tables, on)]
-    is_hot = reduce(or_, tests)
-    ordinary, hot = ([rows.where(test) for rows in tables] for test in (~is_hot, is_hot))
-    return [part(ordinary, on), part(hot, ())]
+    return [part(*share) for share in colocated(tables, on)]
 
 
 def _needed_sources(target: Keyed, blend: Blend, run_id: int) -> DataFrame:

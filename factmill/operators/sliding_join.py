@@ -59,27 +59,30 @@ def sliding_join(
         folds[f"_head{index}"] = Fold(function, own, Frame.UP_TO_HERE)
         folds[f"_tail{index}"] = Fold(function, shifted, Frame.AFTER)
 
+    # Only with the key renamed on both sides does Spark see that they may be partitioned alike.
+    key = [f"_equal{index}" for index in range(len(on))]
     # A right row appears in its own block, for heads, and one width later, for tails.
     events = (
         right.select(
-            *map(quoted, on),
+            *(F.col(quoted(name)).alias(slot) for slot, name in zip(key, on)),
             clock.ticks(right_time).alias("_ticks"),
             *(value.alias(name) for name, value in values.items()),
         )
-        .where(all_present([*on, "_ticks"]))
+        .where(all_present([*key, "_ticks"]))
         .withColumn("_shift", F.expr("explode(array(0L, 1L))"))
         .withColumn("_ticks", F.expr(f"_ticks + _shift * {width}"))
     )
     # A left row stands at the end of its frame, behind the right rows of that instant.
     probes = left.withColumns(
         {"_ticks": clock.ticks(left_time) + last, "_probe": burst_splitter(left_key)}
-    )
+    ).withColumnsRenamed(dict(zip(on, key)))
     sequence = probes.unionByName(events, allowMissingColumns=True)
     folded = (
-        SplitWindow.over(sequence, [*on, floor_to(F.col("_ticks"), width)], ["_ticks", "_probe"])
+        SplitWindow.over(sequence, [*key, floor_to(F.col("_ticks"), width)], ["_ticks", "_probe"])
         .fold(**folds)
         .rows()
         .where("_probe is not null")
+        .withColumnsRenamed(dict(zip(key, on)))
     )
 
     results = []

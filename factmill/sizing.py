@@ -36,12 +36,13 @@ _INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum
 _fitting = threading.Lock()
 
 
-def fit_tasks(rows: DataFrame) -> DataFrame:
+def fit_tasks(rows: DataFrame, growth: int = 1) -> DataFrame:
     """Prepare the session for sorting and shuffling ``rows``, and return them.
 
     Tasks only ever get smaller and more. Small inputs, and those of unknown size, change nothing.
+    ``growth`` is how many times their size the rows take on before they are sorted.
     """
-    spark, shuffled = rows.sparkSession, input_bytes(rows) * _SHUFFLED_PER_STORED_BYTE
+    spark, shuffled = rows.sparkSession, input_bytes(rows) * growth * _SHUFFLED_PER_STORED_BYTE
     size = max(task_bytes(spark), math.ceil(shuffled / _MAX_PARTITIONS))
     needed = math.ceil(shuffled / size)
     limits = {

@@ -60,3 +60,13 @@ def test_credits_are_reconciled_where_they_are_paired(run, monkeypatch):
     assert refreshes == [{"customer_id"}]
     totals = tuples(report, "month(date_month)", "cnt_calls_adrift", "amount_stored", "amount_due")
     assert totals == [(2, 1, 13, 2), (3, 0, 0, 0), (11, 0, 11, 11)]
+
+
+def test_the_context_of_calls_takes_one_shuffle_by_customer(run):
+    context, keys = run("call_context_fact")
+    assert keys == {"customer_id"}
+    assert tuples(context.drop("customer_id", "agent_id", "time_call_start", "num_attrib")) == [
+        ("k02", None, 0, 0, 0, 2),
+        ("k03", "gold", 1, 1, 2, None),
+        ("k11", "gold", 0, 0, 0, 11),
+    ]
