@@ -30,7 +30,7 @@ from factmill.operators.colocation import colocated
 from factmill.operators.lookup_join import is_broadcastable
 from factmill.operators.pairing import InRange, Side
 from factmill.operators.slices import whole_keys
-from factmill.sizing import input_bytes
+from factmill.sizing import fit_tasks, input_bytes
 from factmill.sources.scratch import can_hold, hold
 
 # A source smaller than this share of the target reaches too few rows to be worth moving them all.
@@ -78,6 +78,8 @@ def blend_jointly(target: Keyed, blends: Sequence[Blend], run_id: int = 0) -> Da
     none of them reads what an earlier one writes.
     """
     if on := _shared_columns(target, blends, run_id):
+        # A task holds the sorts of all the blends at once.
+        fit_tasks(target.rows, growth=len(blends))
         parts = _parts(target, blends, on, run_id)
         return _stacked([part.patched(part.patches(run_id), run_id) for part in parts])
     rows = target.rows

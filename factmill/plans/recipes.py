@@ -6,17 +6,20 @@ from abc import ABC, abstractmethod
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from itertools import groupby, takewhile
+from itertools import groupby
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from factmill.errors import RecipeError, UnknownFactError
-from factmill.model import Fact, FactSpec, Run
-from factmill.operators.blend_join import JoinRule, blend_join, join_patch
+from factmill.functions.expressions import quoted
+from factmill.model import RUN_ID, Fact, FactSpec, Run
+from factmill.operators.blend_join import JoinRule, blend_join, join_patch, narrowed
 from factmill.operators.blend_window import WindowRule, blend_window, window_patch
 from factmill.operators.changes import Change, JoinedPatch, Rewrite, Update, Upsert
 from factmill.operators.collect import Collection, collect_fact, quarantined_rows
+from factmill.operators.columns import keep_mentioned
 from factmill.operators.joint_blend import Blend, blend_jointly, joined_patches
 from factmill.operators.rollup import Rollup, changed_groups, recompute_groups
 from factmill.operators.union import UnionRule, collect_union
@@ -80,6 +83,11 @@ class _BlendingRecipe(Recipe, ABC):
     def rewrites_all(self) -> bool:
         """Whether every row of the target is written again."""
 
+    @property
+    def outputs(self) -> list[str]:
+        """The columns that the recipe writes."""
+        return self.rule.outputs
+
 
 @dataclass(frozen=True)
 class CollectFact(_BuildingRecipe):
@@ -225,25 +233,51 @@ class FusedBlends(_BlendingRecipe):
     def rewrites_all(self) -> bool:
         return True
 
+    @property
+    def outputs(self) -> list[str]:
+        return [name for blend in self.blends for name in blend.outputs]
+
     def _change(self, facts: Facts, raw: RawTables, run: Run) -> Rewrite:
         target = facts(self.target_id)
 
         def facts_so_far(fact_id: str) -> Fact:
             return target if fact_id == self.target_id else facts(fact_id)
 
-        def joins_another_fact(blend: _BlendingRecipe) -> bool:
-            return isinstance(blend, BlendJoin) and blend.source_id != self.target_id
-
-        leading = takewhile(joins_another_fact, self.blends)
+        columns = [*target.columns, *self.outputs]
+        leading, others = self._joins_and_others(target)
         if joins := [Blend(facts(blend.source_id), blend.rule) for blend in leading]:
             target = target.changed_to(blend_jointly(target, joins, run.id))
-        for position, blend in enumerate(self.blends[len(joins) :], start=len(joins) + 1):
+        for position, blend in enumerate(others, start=1):
             if isinstance(blend, BlendWindow):
-                blend = replace(blend, is_followed=position < len(self.blends))
+                blend = replace(blend, is_followed=position < len(others))
             elif isinstance(blend, BlendJoin):
                 blend = replace(blend, follows=True)
             target = target.changed_to(blend.change(facts_so_far, raw, run).applied_to(target.rows))
-        return Rewrite(target.spec, target.rows, run.id, self.period)
+        rows = target.rows.select(*map(quoted, dict.fromkeys([*columns, *target.columns])))
+        return Rewrite(target.spec, rows, run.id, self.period)
+
+    def _joins_and_others(self, target: Fact) -> tuple[list[BlendJoin], list[_BlendingRecipe]]:
+        """The joins that can be worked out on the stored fact, sharing a shuffle, and the rest."""
+        joins, others = [], []
+        for blend in self.blends:
+            is_join = isinstance(blend, BlendJoin) and blend.source_id != self.target_id
+            can_lead = is_join and all(_are_unrelated(other, blend, target) for other in others)
+            (joins if can_lead else others).append(blend)
+        return joins, others
+
+
+def _are_unrelated(window: _BlendingRecipe, join: BlendJoin, target: Fact) -> bool:
+    """Whether neither of a window and a join may read or write what the other writes."""
+    if not isinstance(window, BlendWindow) or not window.rewrites_all or join.rule.target_grain:
+        return False
+    read = window.rule.expressions()
+    if set(window.outputs) & set(join.outputs) or any("*" in str(text) for text in read):
+        return False
+    windowed, joined = (
+        target.without_rows().select(*(F.lit(None).alias(name) for name in [RUN_ID, *b.outputs]))
+        for b in (window, join)
+    )
+    return not narrowed(windowed, (), join.rule).columns + keep_mentioned(joined, read).columns
 
 
 def shared_patches(

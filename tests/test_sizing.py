@@ -6,8 +6,13 @@ import pytest
 
 from factmill import Runner, configure
 from factmill.jobs.workspace import YEAR_2020, raw_tables, recipe
+from factmill.model import Keyed
+from factmill.operators.blend_join import JoinRule
+from factmill.operators.joint_blend import Blend, blend_jointly
+from factmill.operators.pairing import AsOf
 from factmill.session import shuffle_partitions
 from factmill.sizing import TASK_BYTES, fit_tasks, task_bytes
+from factmill.sources.scratch import staging_scope
 
 SPLIT = "spark.sql.files.maxPartitionBytes"
 
@@ -66,3 +71,15 @@ def test_small_inputs_leave_the_session_alone(session, tmp_path):
     fit_tasks(calls)
     assert session.conf.getAll == settings
     assert task_bytes(session) > 0
+
+
+def test_joins_that_share_their_tasks_get_smaller_ones(session, tmp_path):
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    calls = Keyed(fit_tasks(made_up_calls(session, tmp_path, 20_000)("calltable")), ["call_id"])
+    for_one = shuffle_partitions(session)
+    times = (f"timestamp({side}.call_start_epoch)" for side in "ts")
+    pairing = AsOf("target", *times, on=["customer_id"])
+    rules = [JoinRule({name: "s.call_duration"}, pairing=pairing, scope="full") for name in "xy"]
+    with staging_scope():
+        blend_jointly(calls, [Blend(calls, rule) for rule in rules])
+    assert shuffle_partitions(session) >= 2 * for_one - 1
