@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 
 from factmill.jobs.context import with_snapshot
 from factmill.jobs.workspace import YEAR_2020, draft, recipes
-from factmill.model import Run
+from factmill.model import Keyed, Run
 from factmill.operators.blend_window import WindowColumn, WindowRule, blend_window
+from factmill.operators.colocation import per_key
 from factmill.operators.columns import derive, project
-from factmill.sources.scratch import fresh_path, stage
+from factmill.operators.joint_blend import Blend, blend_in_place
+from factmill.sources.scratch import fresh_path, holding_scope, stage
 
 log = logging.getLogger(__name__)
 
@@ -53,7 +55,7 @@ def learn_call_conversion(
     training_end: dt.date = TRAINING_END,
 ) -> DataFrame:
     """Learn from earlier calls which lead to spend, store the model, and score the later calls."""
-    examples = stage(conversion_examples(spark, data_dir, run))
+    examples = conversion_examples(spark, data_dir, run)
     is_training = F.col("time_call_start") < F.lit(training_end)
     training, later = examples.where(is_training), examples.where(~is_training)
     if training.isEmpty():
@@ -68,21 +70,31 @@ def learn_call_conversion(
 
 
 def conversion_examples(spark: SparkSession, data_dir: str, run: Run) -> DataFrame:
-    """Every call with its features and the label ``converted``."""
+    """Every call with its features and the label ``converted``, staged."""
     facts = draft(spark, data_dir, run, "collect_calls", "collect_crm")
     facts.apply(*recipes("collect_dispositions", "collect_outcomes"))
-    calls, crm, *_ = facts.staged("calls", "crm", "dispositions", "outcomes")
-    # The blends are joined on while the rows are still narrow.
-    for blend in recipes("blend_dispositions", "blend_outcomes"):
-        calls = facts.change(blend).applied_to(calls)
-    known = with_snapshot(blend_window(calls, _PREVIOUS_CALL, key=["call_id"]), crm)
+    tables = facts.staged("calls", "crm", "dispositions", "outcomes")
+    joins = recipes("blend_dispositions", "blend_outcomes")
     labels = {
         "call_id": "call_id",
         "time_call_start": "time_call_start",
         "converted": "int(sum_outcome_amount is not null)",
         "category": "lower(trim(cat_attrib))",
     }
-    return project(known, labels | _CALL_FEATURES)
+
+    def examples(calls, crm, *sources, held_by) -> DataFrame:
+        blends = [
+            Blend(Keyed(rows, facts.fact(join.source_id).key), join.rule)
+            for rows, join in zip(sources, joins)
+        ]
+        # The blends are joined on while the rows are still narrow.
+        calls = blend_in_place(Keyed(calls, facts.fact("calls").key), blends, run.id, held_by)
+        known = with_snapshot(blend_window(calls, _PREVIOUS_CALL, key=["call_id"]), crm)
+        return project(known, labels | _CALL_FEATURES)
+
+    with holding_scope():
+        # The blends and the snapshot double the width of a call.
+        return stage(per_key(tables, ["customer_id"], examples, growth=2))
 
 
 def _even_odds(spark: SparkSession) -> DataFrame:

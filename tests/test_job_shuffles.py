@@ -70,3 +70,9 @@ def test_the_context_of_calls_takes_one_shuffle_by_customer(run):
         ("k03", "gold", 1, 1, 2, None),
         ("k11", "gold", 0, 0, 0, 11),
     ]
+
+
+def test_conversion_examples_take_one_shuffle_by_customer(run):
+    scored, keys = run("learn_call_conversion")
+    assert keys == {"customer_id"}
+    assert tuples(scored, "call_id", "converted") == [("k11", 1)]
