@@ -24,7 +24,8 @@ class Upsert:
     """Replace whole rows by key and add new ones, creating the fact if need be.
 
     Stored rows whose key is in ``retracted`` go away unless the batch brings them back.
-    ``quarantined`` holds the raw rows that the run set aside.
+    ``quarantined`` holds the raw rows that the run set aside. ``is_grouped`` says that the rows
+    come out of a grouping by their key, so that checking it moves nothing; it affects only speed.
     """
 
     spec: FactSpec
@@ -32,6 +33,7 @@ class Upsert:
     run_id: int
     retracted: DataFrame | None = None
     quarantined: DataFrame | None = None
+    is_grouped: bool = True
 
     def applied_to(self, fact: DataFrame | None, replacing: DataFrame | None = None) -> DataFrame:
         if fact is None:

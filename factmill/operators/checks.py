@@ -36,6 +36,16 @@ def key_violations(batch: DataFrame, key: Sequence[str]) -> DataFrame:
     return inspected_keys(batch, key).where(F.isnotnull(PROBLEM))
 
 
+def may_violate_key(batch: DataFrame, key: Sequence[str]) -> bool:
+    """False only if there are no ``key_violations``. Just a hash of each key is shuffled."""
+    # Collated texts can be equal and yet hash differently.
+    if any("collate" in kind for _, kind in batch.select(*map(quoted, key)).dtypes):
+        return True
+    digests = batch.select(F.when(all_present(key), F.xxhash64(*map(quoted, key))).alias("digest"))
+    # Nearly all are distinct, so counting them before the shuffle would only widen its rows.
+    return not key_violations(digests.repartition("digest"), ["digest"]).isEmpty()
+
+
 def run_counts(fact: DataFrame, runs: int = 5) -> DataFrame:
     """How many rows each of the latest ``runs`` wrote last; ``run_sequence`` 1 is the latest."""
     latest = fact.groupBy(RUN_ID).count().orderBy(F.desc(RUN_ID)).limit(runs)

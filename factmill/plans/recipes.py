@@ -117,7 +117,8 @@ class CollectUnion(_BuildingRecipe):
     def _change(self, facts: Facts, raw: RawTables, run: Run) -> Upsert:
         fact_ids = {branch.fact_id for branch in self.rule.branches}
         inputs = {fact_id: facts(fact_id) for fact_id in fact_ids}
-        return Upsert(self.target, collect_union(inputs, self.rule, run.id), run.id)
+        rows = collect_union(inputs, self.rule, run.id)
+        return Upsert(self.target, rows, run.id, is_grouped=self.rule.deduplication is not None)
 
 
 @dataclass(frozen=True)

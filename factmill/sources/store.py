@@ -33,7 +33,7 @@ from factmill.functions.expressions import all_present, quoted
 from factmill.functions.types import is_time
 from factmill.model import FACT_ID, ROW_ID, Days, Fact, FactSpec, check_fact_id, former_versions
 from factmill.operators.changes import Change, Rewrite, Update, Upsert, conform, with_keys
-from factmill.operators.checks import PROBLEM, inspected_keys, key_violations
+from factmill.operators.checks import PROBLEM, inspected_keys, key_violations, may_violate_key
 from factmill.operators.lookup_join import is_broadcastable
 from factmill.operators.sieve import candidates, sift
 from factmill.operators.stamps import assign_row_ids, written_by
@@ -237,7 +237,9 @@ class FactStore:
             changed = self._rewrite(current, change, set().union(*parts))
         else:
             with _cached(change.rows):
-                periods = _checked_periods(change.rows, current.spec)
+                is_scattered = isinstance(change, Upsert) and not change.is_grouped
+                is_sound = is_scattered and not may_violate_key(change.rows, current.spec.key)
+                periods = (_periods_in if is_sound else _checked_periods)(change.rows, current.spec)
                 write = self._upsert if isinstance(change, Upsert) else self._rewrite
                 changed = write(current, change, periods)
         if isinstance(change, Upsert) and change.quarantined is not None:
