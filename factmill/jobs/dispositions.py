@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 from functools import reduce
 
@@ -12,7 +13,9 @@ from factmill.errors import AmbiguousMatchError
 from factmill.jobs.workspace import YEAR_2020, draft, new_runner, recipe, recipes
 from factmill.model import Run
 from factmill.operators.backward_matching import match_backwards
+from factmill.operators.blend_join import placed_key
 from factmill.operators.changes import with_keys, without_keys
+from factmill.operators.colocation import per_key
 from factmill.operators.crowds import (
     RANGE_END,
     RANGE_START,
@@ -25,7 +28,7 @@ from factmill.operators.one_to_one import match_one_to_one
 from factmill.operators.range_join import range_join
 from factmill.operators.range_totals import range_totals
 from factmill.operators.split_window import Fold, Frame, SplitWindow
-from factmill.sources.scratch import stage, stage_all
+from factmill.sources.scratch import hold, hold_together, holding_scope, stage
 
 DISPOSITION_KEY = ["agent_id", "time_disposition_made"]
 
@@ -120,16 +123,24 @@ def rematch_dispositions_one_to_one(
     """
     calls, dispositions = _calls_and_dispositions(spark, data_dir, run)
     calls = calls.select(*PARTIES, "call_id", "time_call_start", "time_call_end")
+    dispositions = dispositions.select(*PARTIES, "time_disposition_made")
+    with holding_scope():
+        return per_key([calls, dispositions], PARTIES, _rematched)
+
+
+def _rematched(calls: DataFrame, dispositions: DataFrame, held_by: Sequence[str]) -> DataFrame:
+    """The result reads only staged tables, so it outlasts the rows that are held."""
+    keep = hold if held_by else stage
     free, distances, taken = dispositions, [_REACH_SECONDS], []
     crowds = find_crowds(calls, on=PARTIES, **_near_end(_REACH_SECONDS), size=_CROWD_SIZE)
     if crowds is not None:
-        calls, distances = stage(_without_surplus_copies(calls)), [*_CROWD_DISTANCES, *distances]
+        calls, distances = keep(_without_surplus_copies(calls)), [*_CROWD_DISTANCES, *distances]
     for seconds in distances:
         taken.append(_pair_off(calls, free, seconds))
-        calls, free = stage_all(
-            without_keys(calls, taken[-1], ["call_id"]),
-            without_keys(free, taken[-1], DISPOSITION_KEY),
-        )
+        (paired,) = hold_together(taken[-1:], held_by) if held_by else taken[-1:]
+        calls = keep(without_keys(calls, paired, placed_key(["call_id"], held_by)))
+        free = keep(without_keys(free, paired, placed_key(DISPOSITION_KEY, held_by)))
+    free = stage(free) if held_by else free
     earlier = match_backwards(
         with_keys(calls, free.select(*PARTIES).distinct(), PARTIES),
         free,
@@ -140,8 +151,9 @@ def rematch_dispositions_one_to_one(
         event_time="time_disposition_made",
         block=_BLOCK_SECONDS,
     )
-    pairs = reduce(DataFrame.union, taken, earlier.selectExpr(*_PAIR)).drop("customer_id")
-    return dispositions.select(*DISPOSITION_KEY).join(pairs, DISPOSITION_KEY, "left")
+    *pairs, swept = (rows.drop("customer_id") for rows in (*taken, earlier.selectExpr(*_PAIR)))
+    others = free.select(*DISPOSITION_KEY).join(swept, DISPOSITION_KEY, "left")
+    return reduce(DataFrame.union, pairs, others)
 
 
 def join_dispositions_all_calls(

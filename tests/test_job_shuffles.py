@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 
 from factmill import Runner
 from factmill.jobs.catalogue import all_jobs
+from factmill.operators.one_to_one import match_one_to_one
 from tests.support import epoch, shuffle_keys, tuples, write_raw_tables
 
 # The shuffles that deduplicate the raw tables.
@@ -76,3 +77,16 @@ def test_conversion_examples_take_one_shuffle_by_customer(run):
     scored, keys = run("learn_call_conversion")
     assert keys == {"customer_id"}
     assert tuples(scored, "call_id", "converted") == [("k11", 1)]
+
+
+def test_dispositions_are_paired_off_where_their_parties_lie(run, monkeypatch):
+    paired_by = []
+
+    def watching(pairs, **options):
+        paired_by.append(shuffle_keys(pairs))
+        return match_one_to_one(pairs, **options)
+
+    monkeypatch.setattr("factmill.jobs.dispositions.match_one_to_one", watching)
+    pairs, _ = run("rematch_dispositions_one_to_one")
+    assert paired_by == [{"agent_id, customer_id"}]
+    assert tuples(pairs, "call_id", "distance_seconds") == [(None, None), ("k02", 10)]
