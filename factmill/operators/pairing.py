@@ -256,7 +256,11 @@ class AsOf:
         keys = zip(self.on, self.source_on or self.on)
         limits = source.aliased().groupBy(*(F.col(quoted(name)).alias(ours) for ours, name in keys))
         limits = stage(limits.agg(F.expr(f"{farthest}({self.source_time})").alias("_limit")))
-        near = candidates(target.rows, limits, self.on)
+        # Targets beyond the farthest source row of all keys need not be shuffled to find that out.
+        horizon = limits.selectExpr(f"{farthest}(_limit) as _horizon")
+        near = target.aliased().withColumn("_horizon", horizon.scalar())
+        near = near.where(f"_horizon {reaches} ({self.target_time})").drop("_horizon")
+        near = candidates(near, limits, self.on)
         limited = lookup_join(near, limits, self.on, spread_by=target.key).alias(target.name)
         return limited.where(f"_limit {reaches} ({self.target_time})").drop("_limit")
 

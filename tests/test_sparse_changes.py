@@ -6,6 +6,7 @@ import pytest
 
 from factmill import FactSpec, FactStore
 from factmill.operators.changes import Rewrite, Update, Upsert
+from factmill.operators.pairing import AsOf, Side
 from tests.support import shuffled_rows, tuples
 
 EVENTS = FactSpec("events", ("id",), "day", period="day")
@@ -48,3 +49,13 @@ def test_a_rewrite_can_store_a_monthly_fact_by_day(store):
     assert fact.spec == EVENTS and len(fact.rows.inputFiles()) == 20
     assert tuples(fact.rows) == tuples(events(store.spark))
     assert not fact.written_by(2).inputFiles()
+
+
+@pytest.mark.parametrize("direction, day", [("backward", "2020-01-20"), ("forward", "2020-02-08")])
+def test_a_backfill_for_every_key_shuffles_no_target_beyond_it(shuffling_spark, direction, day):
+    targets = events(shuffling_spark)
+    news = shuffling_spark.range(500).selectExpr("id as k", f"date '{day}' as day")
+    pairing = AsOf("source", "t.day", "s.day", on=["k"], direction=direction)
+    reached = pairing.reached(Side("t", targets, ["id"]), Side("s", news, ["k"]), None)
+    assert tuples(reached, *targets.columns) == tuples(targets.where(f"day = '{day}'"))
+    assert shuffled_rows(reached) < 1000
